@@ -1,0 +1,12 @@
+"""Missing values."""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null; unlike ``dropna``, this test reaches the Parquet scan."""
+    return reduce(and_, map(F.isnotnull, columns))
