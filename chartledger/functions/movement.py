@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartledger.functions.columns import computed, named
+
 # Every movement status with the label that dashboards show for it.
 MOVEMENT_LABELS = {
     "baseline": "Baseline",
@@ -14,29 +16,38 @@ MOVEMENT_LABELS = {
     "dropped": "Dropped",
 }
 MOVEMENT_STATUSES = tuple(MOVEMENT_LABELS)
+STATUS_COUNTS = tuple(f"{status}_count" for status in MOVEMENT_STATUSES)
 
 SCORING_RANKS = 50
 
 
-def movement_status(*, charting: Column, opens_chart: Column, seen_before: Column) -> Column:
-    """The status of a row that has ``previous_chart_rank`` and ``rank_change``."""
-    change = F.col("rank_change")
-    stayed = F.when(change > 0, "moved_up").when(change < 0, "moved_down").otherwise("unchanged")
-    arrived = F.when(opens_chart, "baseline").when(seen_before, "re_entry").otherwise("first_observed")
-    return F.when(~charting, "dropped").when(F.isnull("previous_chart_rank"), arrived).otherwise(stayed)
+def movement_status() -> Column:
+    """The status of an event.
+
+    The row has ``is_charting_in_snapshot``, ``rank_change``, ``snapshot_number`` and ``seen_before``,
+    which says whether the chart ever held the track before.
+    """
+    stayed = "CASE sign(rank_change) WHEN 1 THEN 'moved_up' WHEN -1 THEN 'moved_down' WHEN 0 THEN 'unchanged' END"
+    arrived = "IF(snapshot_number = 1, 'baseline', IF(seen_before, 're_entry', 'first_observed'))"
+    return F.expr(f"IF(is_charting_in_snapshot, coalesce({stayed}, {arrived}), 'dropped')")
+
+
+def when_dropped(**expressions: str) -> dict[str, Column]:
+    """For ``withColumns``: the values that columns take in the rows where the track is not charting."""
+    return computed(**{name: f"IF(is_charting_in_snapshot, {name}, {value})" for name, value in expressions.items()})
 
 
-def movement_label(status: Column) -> Column:
+def movement_label(column: str) -> Column:
     """The display label of a status; an unknown status is shown as it is."""
-    labels = F.create_map(*[F.lit(text) for pair in MOVEMENT_LABELS.items() for text in pair])
-    return F.coalesce(labels[status], status)
+    labels = " ".join(f"WHEN '{status}' THEN '{label}'" for status, label in MOVEMENT_LABELS.items())
+    return F.expr(f"CASE {column} {labels} ELSE {column} END")
 
 
 def status_counts() -> list[Column]:
     """Aggregates ``<status>_count`` for every movement status."""
-    return [F.count_if(F.col("movement_status") == name).alias(f"{name}_count") for name in MOVEMENT_STATUSES]
+    return named(**{f"{status}_count": f"count_if(movement_status = '{status}')" for status in MOVEMENT_STATUSES})
 
 
-def rank_points(rank: Column) -> Column:
+def rank_points(column: str) -> Column:
     """Fifty points for rank 1, down to one point for rank 50, and none below."""
-    return F.greatest(SCORING_RANKS + 1 - rank, F.lit(0))
+    return F.expr(f"greatest({SCORING_RANKS + 1} - {column}, 0)")

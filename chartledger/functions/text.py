@@ -3,20 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property, in code point order.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085  "
-    "           "
-    "    　"
-)
+# The code points with the Unicode White_Space property.
+_CODES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "".join(map(chr, _CODES))
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(column: str) -> Column:
     """The text without Unicode white space at either end; Spark's ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and nearly every text has visible ASCII at both ends.
+    is_tight = f"ascii({column}) BETWEEN 33 AND 126 AND ascii(substring({column}, -1)) BETWEEN 33 AND 126"
+    return F.expr(f"IF({is_tight}, {column}, btrim({column}, '{WHITE_SPACE}'))")
 
 
 def composite_key(*columns: str) -> Column:
     """The columns as text with ``|`` between them, or null if any of them is null."""
-    parts = [part for name in columns for part in (F.lit("|"), F.col(name).cast("string"))]
-    return F.concat(*parts[1:])
+    return F.expr(" || '|' || ".join(f"string({name})" for name in columns))

@@ -1,7 +1,8 @@
 """Reading times from text and placing them in the reporting calendar.
 
 Every timestamp in the library is a ``timestamp_ntz`` that holds UTC, and nothing here depends on
-the session's time zone. The readers never raise: text that is not a real time gives null.
+the session's time zone. The functions take column names. The readers never raise: text that is
+not a real time gives null.
 """
 
 from datetime import datetime
@@ -11,8 +12,6 @@ from pyspark.sql import functions as F
 
 REPORTING_ZONE = "America/Chicago"
 
-_SECONDS_PER_DAY = 86_400
-
 # English day and month abbreviations, as feeds write them.
 _WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -25,86 +24,81 @@ _ISO_ZONE = rf"(?:Z|[+-]{_HOUR}:[0-5]\d)"
 _ISO_TIME = rf"^({_ISO_DATE}[T ]{_CLOCK}(?:\.\d{{1,6}})?){_ISO_ZONE}?\z"
 _FEED_TIME = rf"^(?:{_WEEKDAYS}), \d\d? (?:{_MONTHS}) {_YEAR} {_CLOCK} [+-]{_HOUR}[0-5]\d\z"
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+
+
+def _number_at(column: str, position: int, length: int = 2) -> str:
+    return f"try_cast(substring({column}, {position}, {length}) AS int)"
 
-def _number_at(text: Column, position: int, length: int = 2) -> Column:
-    return F.substring(text, position, length).try_cast("int")
 
+def _offset_at(column: str, position: int) -> str:
+    """The UTC offset that ends the text and has its sign at ``position``; zero if there is no sign."""
+    minutes = f"{_number_at(column, position + 1)} * 60 + {_number_at(column, -2)}"
+    signed = f"CASE substring({column}, {position}, 1) WHEN '+' THEN {minutes} WHEN '-' THEN -({minutes}) ELSE 0 END"
+    return f"make_dt_interval(0, 0, {signed})"
 
-def _utc_offset(sign: Column, hours: Column, minutes: Column) -> Column:
-    span = hours * 60 + minutes
-    signed = F.when(sign == "+", span).when(sign == "-", -span).otherwise(0)
-    return F.make_dt_interval(F.lit(0), F.lit(0), signed)
 
+def _ingestion_time(column: str) -> str:
+    return f"try_cast(regexp_extract({column}, r'{_ISO_TIME}', 1) AS timestamp_ntz) - {_offset_at(column, -6)}"
 
-def feed_time(text: Column) -> Column:
+
+def feed_time(column: str) -> Column:
     """The UTC time of a text like ``Mon, 9 Mar 2026 05:10:00 +0000``; the weekday need not fit."""
     # The day has one or two digits, so the other fields are counted from the end.
-    month = F.array_position(F.split(F.lit(_MONTHS), r"\|"), F.substring(text, -23, 3)).cast("int")
-    clock = [_number_at(text, position) for position in (-14, -11, -8)]
-    written = F.try_make_timestamp_ntz(_number_at(text, -19, 4), month, _number_at(text, 6), *clock)
-    offset = _utc_offset(F.substring(text, -5, 1), _number_at(text, -4), _number_at(text, -2))
-    return F.when(text.rlike(_FEED_TIME), written - offset)
+    month = f"int(array_position(split('{_MONTHS}', '[|]'), substring({column}, -23, 3)))"
+    fields = [_number_at(column, -19, 4), month, *[_number_at(column, position) for position in (6, -14, -11, -8)]]
+    written = f"try_make_timestamp_ntz({', '.join(fields)})"
+    return F.expr(f"IF({column} RLIKE r'{_FEED_TIME}', {written} - {_offset_at(column, -5)}, NULL)")
 
 
-def ingestion_time(text: Column) -> Column:
+def ingestion_time(column: str) -> Column:
     """The UTC time of an ISO date and time; the fraction is optional, and no zone means UTC."""
-    written = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    return written - _utc_offset(F.substring(text, -6, 1), _number_at(text, -5), _number_at(text, -2))
+    return F.expr(_ingestion_time(column))
 
 
-def names_zone(text: Column) -> Column:
+def names_zone(column: str) -> Column:
     """Whether an ISO time ends in ``Z`` or an offset."""
-    return text.rlike(rf"{_ISO_ZONE}\z")
+    return F.expr(rf"{column} RLIKE r'{_ISO_ZONE}\z'")
 
 
-def full_date(text: Column) -> Column:
+def full_date(column: str) -> Column:
     """The date of exactly ``YYYY-MM-DD``; a plain cast would also take a bare year or month."""
-    return F.when(text.rlike(rf"^{_ISO_DATE}\z"), text.try_cast("date"))
+    return F.expr(rf"IF({column} RLIKE r'^{_ISO_DATE}\z', try_cast({column} AS date), NULL)")
 
 
 def utc_literal(moment: datetime) -> Column:
     """A naive ``datetime`` that means UTC, as a column."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
+    return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat()}'")
 
-def _epoch() -> Column:
-    return utc_literal(datetime(1970, 1, 1))
 
-
-def utc_time(instant: Column) -> Column:
+def utc_time(column: str) -> Column:
     """A zoned Spark timestamp, such as a file's modification time, as UTC without a zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970."""
-    return (time - _epoch()).cast("bigint")
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({column}), {_EPOCH})")
 
 
-def epoch_micros(time: Column) -> Column:
+def epoch_micros(column: str) -> Column:
     """Microseconds since 1970."""
-    return ((time - _epoch()).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return F.expr(f"bigint(CAST({column} - {_EPOCH} AS decimal(18, 6)) * 1000000)")
 
 
-def iso_text(time: Column) -> Column:
+def iso_text(column: str) -> Column:
     """A time as ``YYYY-MM-DDTHH:MM:SS.ffffff+00:00``."""
-    text = time.cast("string")
-    whole_seconds = F.translate(F.substring(text, 1, 19), " ", "T")
-    return F.concat(whole_seconds, F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"), F.lit("+00:00"))
+    seconds = f"replace(substring(string({column}), 1, 19), ' ', 'T')"
+    return F.expr(f"{seconds} || '.' || rpad(substring(string({column}), 21), 6, '0') || '+00:00'")
 
 
-def local_date(time: Column) -> Column:
+def local_date(column: str) -> Column:
     """The date of a time in the reporting zone, clock changes respected."""
     # Several times faster than convert_timezone, which looks both zones up again for every row.
-    shifted = F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds(time)), REPORTING_ZONE)
-    return F.date_from_unix_date(F.floor(F.unix_seconds(shifted) / _SECONDS_PER_DAY).cast("int"))
+    shifted = f"from_utc_timestamp(timestamp_seconds(bigint({column} - {_EPOCH})), '{REPORTING_ZONE}')"
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({shifted}) / 86400)))")
 
 
-def ingestion_date(text: Column) -> Column:
-    """The reporting day of a load, from its ``ingested_at`` text."""
-    return local_date(ingestion_time(text))
+def local_week(column: str) -> Column:
+    """The Monday on or before a time's date in the reporting zone."""
+    return F.trunc(local_date(column), "week")
 
 
-def week_of(day: Column | str) -> Column:
-    """The Monday on or before a date."""
-    return F.trunc(day, "week")
+def ingestion_date(column: str) -> Column:
+    """The reporting day of a load, from its ``ingested_at`` text."""
+    return local_date(_ingestion_time(column))

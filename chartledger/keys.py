@@ -1,8 +1,6 @@
 """The column groups that identify things throughout the library."""
 
 CHART = ("country", "chart_type")
+CHART_TRACK = (*CHART, "track_id")
 SNAPSHOT = (*CHART, "feed_updated_at")
 PLACEMENT = (*SNAPSHOT, "track_id")
-
-# One track in one chart. The track leads because Spark sorts fastest on a selective first column.
-CHART_TRACK = ("track_id", *CHART)

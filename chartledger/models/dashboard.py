@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.functions.movement import MOVEMENT_STATUSES, status_counts
+from chartledger.functions.columns import each, named
+from chartledger.functions.movement import STATUS_COUNTS, status_counts
 from chartledger.functions.times import local_date
 from chartledger.keys import CHART, SNAPSHOT
 from chartledger.operators.ranking import top_k
@@ -52,19 +53,20 @@ def explore_snapshot(fact: DataFrame, selector: str) -> DataFrame:
 def daily_trends(fact: DataFrame) -> DataFrame:
     """How much the charts of each type moved on each day, over all storefronts, in date order."""
     snapshots = fact.groupBy(*SNAPSHOT).agg(
-        F.count_if("is_charting_in_snapshot").alias("charting_track_count"),
         *status_counts(),
-        F.sum(F.abs("rank_change")).alias("distance"),
-        F.count("rank_change").alias("moves"),
+        *named(
+            charting_track_count="count_if(is_charting_in_snapshot)",
+            distance="sum(abs(rank_change))",
+            moves="count(rank_change)",
+        ),
     )
-    counts = ["charting_track_count", *[f"{status}_count" for status in MOVEMENT_STATUSES]]
     return (
-        snapshots.groupBy("chart_type", local_date(F.col("feed_updated_at")).alias("snapshot_date"))
+        snapshots.withColumn("snapshot_date", local_date("feed_updated_at"))
+        .groupBy("chart_type", "snapshot_date")
         .agg(
-            F.count_distinct("country").alias("storefront_count"),
-            F.count("*").alias("snapshot_count"),
-            *[F.sum(name).alias(name) for name in counts],
-            F.try_divide(F.sum("distance"), F.sum("moves")).alias("average_absolute_rank_change"),
+            *named(storefront_count="count(DISTINCT country)", snapshot_count="count(*)"),
+            *each("sum", "charting_track_count", *STATUS_COUNTS),
+            *named(average_absolute_rank_change="try_divide(sum(distance), sum(moves))"),
         )
         .orderBy("snapshot_date", "chart_type")
     )

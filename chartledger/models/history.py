@@ -8,17 +8,16 @@ One window per track and chart finds the previous ranks, the drops, the first ob
 running values together. Tracks with too many rows for one task take a second route, by counting.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from chartledger.functions.movement import movement_label, movement_status
-from chartledger.functions.nulls import all_present
+from chartledger.functions.columns import all_present, computed, each, named
+from chartledger.functions.movement import movement_label, movement_status, when_dropped
 from chartledger.functions.text import composite_key
 from chartledger.functions.times import local_date
 from chartledger.keys import CHART, CHART_TRACK, PLACEMENT, SNAPSHOT
-from chartledger.models.snapshots import POSITION, in_neighbour, is_latest_snapshot, number_snapshots
-from chartledger.models.staging import HEADER_TEXT, entries_under, load_headers, staged_chart
-from chartledger.operators.concurrency import run_together
+from chartledger.models.snapshots import IS_LATEST, POSITION, WHOLE_CHART, in_neighbour, number_snapshots
+from chartledger.models.staging import HEADER_TEXT, load_headers
+from chartledger.models.timeline import TIMELINE, entries_and_crowds, on_timelines, snapshot_at
 from chartledger.operators.repeats import repeat_rows
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.schemas import Schema
@@ -81,11 +80,7 @@ FACT: Schema = {
 LATEST_SELECTOR = "Latest"
 SELECTOR_DATE_FORMAT = "MMM d, yyyy"
 
-# A track with about this many rows in one chart is kept out of the window.
-CROWDED_TRACK_ROWS = 20_000
-_PROBE_HITS = 20
-
-_VISIT = (*CHART_TRACK, "snapshot_number")
+_VISIT = [*CHART_TRACK, "snapshot_number"]
 _DETAILS = ("artist_id", "track_name", "artist_name", "primary_genre", "release_date", "ingested_at")
 
 
@@ -98,143 +93,115 @@ def history_calendar(loads: DataFrame) -> DataFrame:
     headers = (
         loads.where(all_present(*CHART))
         .groupBy(*HEADER_TEXT.values(), *SNAPSHOT)
-        .agg(F.max("ingested_at").alias("ingested_at"), F.sum("entry_count").alias("entry_count"))
+        .agg(*named(ingested_at="max(ingested_at)", has_entries="max(entry_count) > 0 AND feed_updated_at IS NOT NULL"))
     )
-    has_entries = (F.col("entry_count") > 0) & F.isnotnull("feed_updated_at")
-    last_with_entries = F.max(F.when(has_entries, F.col("snapshot_number"))).over(Window.partitionBy(*CHART))
-    return (
-        number_snapshots(headers)
-        .withColumn("next_ingested_at", in_neighbour("ingested_at", 1))
-        .withColumn("latest_snapshot_number", F.least("latest_snapshot_number", last_with_entries + 1))
-        .where(has_entries)
-        .select(*HEADER_TEXT.values(), *SNAPSHOT, *POSITION, "next_ingested_at")
+    last_with_entries = f"max(IF(has_entries, snapshot_number, NULL)) OVER ({WHOLE_CHART})"
+    ends = computed(
+        next_ingested_at=in_neighbour("ingested_at", "FOLLOWING"),
+        latest_snapshot_number=f"least(latest_snapshot_number, {last_with_entries} + 1)",
     )
-
-
-def _crowded_tracks(raw: DataFrame) -> DataFrame | None:
-    """The tracks with very many rows in one chart, if any.
-
-    An estimate is enough: it only chooses the route, and both routes give the same events.
-    """
-    fraction = min(1.0, _PROBE_HITS / CROWDED_TRACK_ROWS)
-    probe = raw.select(*CHART_TRACK).dropna().sample(fraction, seed=0).withColumns(staged_chart())
-    crowded = probe.groupBy(*CHART_TRACK).count().where(F.col("count") >= fraction * CROWDED_TRACK_ROWS)
-    return None if crowded.isEmpty() else broadcast_if_small(crowded.drop("count"))
-
-
-def _timeline() -> WindowSpec:
-    return Window.partitionBy(*CHART_TRACK).orderBy("snapshot_number")
+    calendar = number_snapshots(headers).withColumns(ends).where("has_entries")
+    return calendar.select(*HEADER_TEXT.values(), *SNAPSHOT, *POSITION, "next_ingested_at")
 
 
 def _track_record() -> dict[str, Column]:
     """What a track has done in its chart so far; repeated rows of one snapshot get equal values."""
-    is_gone = F.count("*").over(_timeline().rangeBetween(1, 1)) == 0
-    return {
-        "first_observed_at": F.min("feed_updated_at").over(_timeline()),
-        "best_rank_to_date": F.min("chart_rank").over(_timeline()),
-        "chart_appearances_to_date": F.dense_rank().over(_timeline()).cast("bigint"),
-        "drops_next": is_gone & F.isnotnull("next_feed_updated_at"),
-    }
+    return computed(
+        first_observed_at=f"min(feed_updated_at) OVER ({TIMELINE})",
+        best_rank_to_date=f"min(chart_rank) OVER ({TIMELINE})",
+        chart_appearances_to_date=f"bigint(dense_rank() OVER ({TIMELINE}))",
+        drops_next=f"count(*) OVER ({snapshot_at(1)}) = 0 AND next_feed_updated_at IS NOT NULL",
+    )
 
 
 def _compare_in_window(entries: DataFrame) -> DataFrame:
-    def outcome(previous_rank: Column, charting: bool) -> Column:
-        return F.struct(previous_rank.alias("previous_chart_rank"), F.lit(charting).alias("is_charting_in_snapshot"))
-
-    rank = F.col("chart_rank")
-    stays = F.collect_list(outcome(rank, True)).over(_timeline().rangeBetween(-1, -1))
-    arrival = F.array(outcome(F.lit(None).cast("bigint"), True))
-    appearances = F.when(F.size("stays") > 0, F.col("stays")).otherwise(arrival)
-    outcomes = F.when(F.col("drops_next"), F.concat(appearances, F.array(outcome(rank, False)))).otherwise(appearances)
-    return entries.withColumns({**_track_record(), "stays": stays}).select("*", F.inline(outcomes)).drop("stays")
+    """Each entry lists the previous rank of each of its events; a drop comes last, with the entry's own rank."""
+    previous_ranks = computed(previous_ranks=f"collect_list(struct(chart_rank)) OVER ({snapshot_at(-1)})")
+    appearances = "IF(size(previous_ranks) = 0, array(NULL), previous_ranks.chart_rank)"
+    events = f"IF(drops_next, concat({appearances}, array(chart_rank)), {appearances})"
+    return (
+        on_timelines(entries)
+        .withColumns({**_track_record(), **previous_ranks})
+        .withColumns(computed(appearance_count="greatest(size(previous_ranks), 1)"))
+        .selectExpr("*", f"posexplode({events}) AS (event, previous_chart_rank)")
+        .withColumns(computed(is_charting_in_snapshot="event < appearance_count"))
+        .drop("track_hash", "previous_ranks", "appearance_count", "event")
+    )
 
 
 def _compare_by_counting(entries: DataFrame) -> DataFrame:
     """Fold equal rows into a count, compare the folded rows, and unfold the events across tasks."""
-    folded = checkpointed(entries.groupBy(*entries.columns).agg(F.count("*").alias("copies")))
+    folded = checkpointed(entries.groupBy(*entries.columns).agg(*named(copies="count(*)")))
     record = _track_record()
-    visits = (
-        folded.groupBy(*_VISIT, "feed_updated_at", "next_feed_updated_at")
-        .agg(F.min("chart_rank").alias("chart_rank"))
-        .withColumns(record)
-        .select(*_VISIT, *record)
-    )
+    visits = folded.groupBy(*_VISIT, "feed_updated_at", "next_feed_updated_at").agg(*each("min", "chart_rank"))
+    visits = on_timelines(visits).withColumns(record).select(*_VISIT, *record)
     previous_ranks = (
-        folded.withColumn("snapshot_number", F.col("snapshot_number") + 1)
-        .groupBy(*_VISIT, F.col("chart_rank").alias("previous_chart_rank"))
-        .agg(F.sum("copies").alias("previous_copies"))
+        folded.withColumns(computed(snapshot_number="snapshot_number + 1", previous_chart_rank="chart_rank"))
+        .groupBy(*_VISIT, "previous_chart_rank")
+        .agg(*named(previous_copies="sum(copies)"))
     )
-    recorded = checkpointed(folded.join(broadcast_if_small(visits), list(_VISIT)))
+    recorded = checkpointed(folded.join(broadcast_if_small(visits), _VISIT))
     appearances = (
-        recorded.join(broadcast_if_small(previous_ranks), list(_VISIT), "left")
-        .withColumn("copies", F.col("copies") * F.coalesce("previous_copies", F.lit(1)))
-        .withColumn("is_charting_in_snapshot", F.lit(True))
+        recorded.join(broadcast_if_small(previous_ranks), _VISIT, "left")
+        .withColumns(computed(copies="copies * coalesce(previous_copies, 1)", is_charting_in_snapshot="true"))
         .drop("previous_copies")
     )
     drops = recorded.where("drops_next").withColumns(
-        {"previous_chart_rank": F.col("chart_rank"), "is_charting_in_snapshot": F.lit(False)}
+        computed(previous_chart_rank="chart_rank", is_charting_in_snapshot="false")
     )
     return repeat_rows(appearances.unionByName(drops), "copies", "copy").drop("copy")
 
 
 def track_events(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """The unclassified events of the raw rows that lie in the given part of a ``history_calendar``."""
-    headers, crowded = run_together(
-        raw.sparkSession, lambda: broadcast_if_small(calendar), lambda: _crowded_tracks(raw)
-    )
-    entries = entries_under(raw.where(F.isnotnull("track_id")), headers).select(
-        *PLACEMENT, "chart_rank", *_DETAILS, *POSITION, "next_ingested_at"
-    )
-    if crowded is None:
-        compared = _compare_in_window(entries)
+    entries, crowded = entries_and_crowds(raw.where("track_id IS NOT NULL"), calendar)
+    entries = entries.select(*PLACEMENT, "chart_rank", *_DETAILS, *POSITION, "next_ingested_at")
+    if crowded.row_count:
+        usual, hot = (entries.join(crowded.join_side, list(CHART_TRACK), how) for how in ("left_anti", "left_semi"))
+        compared = _compare_in_window(usual).unionByName(_compare_by_counting(hot))
     else:
-        usual = _compare_in_window(entries.join(crowded, list(CHART_TRACK), "left_anti"))
-        compared = usual.unionByName(_compare_by_counting(entries.join(crowded, list(CHART_TRACK), "left_semi")))
+        compared = _compare_in_window(entries)
 
     # A drop describes the track as last seen, but belongs to the snapshot that lacks it.
-    when_dropped = {
-        "snapshot_number": F.col("snapshot_number") + 1,
-        "feed_updated_at": F.col("next_feed_updated_at"),
-        "previous_feed_updated_at": F.col("feed_updated_at"),
-        "ingested_at": F.col("next_ingested_at"),
-        "chart_rank": F.lit(None),
-    }
-    charting = F.col("is_charting_in_snapshot")
-    placed = {name: F.when(charting, F.col(name)).otherwise(value) for name, value in when_dropped.items()}
-    return compared.withColumns(placed).drop("drops_next", "next_feed_updated_at", "next_ingested_at")
+    moved = when_dropped(
+        snapshot_number="snapshot_number + 1",
+        feed_updated_at="next_feed_updated_at",
+        previous_feed_updated_at="feed_updated_at",
+        ingested_at="next_ingested_at",
+        chart_rank="NULL",
+    )
+    return compared.withColumns(moved).drop("drops_next", "next_feed_updated_at", "next_ingested_at")
 
 
 def describe_events(events: DataFrame) -> DataFrame:
     """Turn ``track_events`` into fact rows: key, movement, local dates, release age and flags."""
-    charting = F.col("is_charting_in_snapshot")
-    release_age = F.datediff("snapshot_date", "release_date").cast("bigint")
-    date_label = F.date_format("snapshot_date", SELECTOR_DATE_FORMAT)
-    status = movement_status(
-        charting=charting,
-        opens_chart=F.col("snapshot_number") == 1,
-        seen_before=F.col("chart_appearances_to_date") > 1,
+    basics = {
+        "chart_history_key": composite_key(*PLACEMENT),
+        "snapshot_date": local_date("feed_updated_at"),
+        "first_observed_date": local_date("first_observed_at"),
+        **computed(
+            rank_change="previous_chart_rank - chart_rank",
+            seen_before="chart_appearances_to_date > 1",
+            is_latest_snapshot=IS_LATEST,
+        ),
+    }
+    date_label = f"date_format(snapshot_date, '{SELECTOR_DATE_FORMAT}')"
+    reporting = computed(
+        snapshot_selector=f"IF(is_latest_snapshot, '{LATEST_SELECTOR}', {date_label})",
+        days_since_release="IF(release_date <= snapshot_date, bigint(datediff(snapshot_date, release_date)), NULL)",
+        is_currently_charting="is_latest_snapshot AND is_charting_in_snapshot",
     )
     return (
-        events.withColumn("rank_change", F.col("previous_chart_rank") - F.col("chart_rank"))
-        .withColumns({"movement_status": status, "snapshot_date": local_date(F.col("feed_updated_at"))})
-        .withColumns(
-            {
-                "chart_history_key": composite_key(*PLACEMENT),
-                "movement_label": movement_label(F.col("movement_status")),
-                "snapshot_selector": F.when(is_latest_snapshot(), LATEST_SELECTOR).otherwise(date_label),
-                "days_since_release": F.when(release_age >= 0, release_age),
-                "first_observed_date": local_date(F.col("first_observed_at")),
-                "is_latest_snapshot": is_latest_snapshot(),
-                "is_currently_charting": is_latest_snapshot() & charting,
-            }
-        )
+        events.withColumns(basics)
+        .withColumns({"movement_status": movement_status(), **reporting})
+        .withColumn("movement_label", movement_label("movement_status"))
         .select(*FACT)
     )
 
 
-def track_history(raw: DataFrame) -> DataFrame:
-    """The fact model: every event of every track in every chart."""
-    return describe_events(track_events(raw, history_calendar(load_headers(raw))))
+def track_history(raw: DataFrame, loads: DataFrame | None = None) -> DataFrame:
+    """The fact model: every event of every track in every chart. ``loads`` are the rows' ``load_headers``."""
+    return describe_events(track_events(raw, history_calendar(load_headers(raw) if loads is None else loads)))
 
 
 def rank_history_of(fact: DataFrame) -> DataFrame:

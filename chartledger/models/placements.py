@@ -2,24 +2,22 @@
 
 A placement is one track in one snapshot. Rows without a chart, feed time, track id or positive rank
 are left out, and the rows of one placement are merged: each column takes its least non-null value.
-Repeats are merged before the first shuffle, and afterwards a track has at most one row per snapshot
-of a chart, so a window over one track in one chart is as long as the chart's history at most.
+Columns that a query doesn't use are never read or merged.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chartledger.functions.movement import movement_status
-from chartledger.functions.nulls import all_present
-from chartledger.functions.times import local_date
-from chartledger.keys import CHART_TRACK, PLACEMENT, SNAPSHOT
+from chartledger.functions.columns import all_present, computed, each, named
+from chartledger.functions.movement import movement_status, when_dropped
+from chartledger.functions.times import local_date, local_week
+from chartledger.keys import PLACEMENT
 from chartledger.models.snapshots import number_snapshots
-from chartledger.models.staging import entries_under, feed_headers, stage_entries
+from chartledger.models.staging import STAGED_COLUMNS, entries_under, feed_headers, stage_entries
+from chartledger.models.timeline import TIMELINE, entries_and_crowds, on_timelines, snapshot_at
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.schemas import Schema
 
-PLACEMENT_COLUMNS = (
-    *PLACEMENT,
+_MERGED = (
     "chart_rank",
     "track_name",
     "artist_id",
@@ -28,8 +26,8 @@ PLACEMENT_COLUMNS = (
     "release_date",
     "content_advisory_rating",
     "ingested_at",
-    "row_count",
 )
+PLACEMENT_COLUMNS = (*PLACEMENT, *_MERGED, "row_count")
 
 MOVEMENTS: Schema = {
     "country": "string",
@@ -42,96 +40,86 @@ MOVEMENTS: Schema = {
     "movement_status": "string",
 }
 
+# SQL over numbered placements: the track's rank in the chart's preceding and next snapshot, null if absent there.
+_FOLLOWS_ON = f"lag(snapshot_number) OVER ({TIMELINE}) = snapshot_number - 1"
+_GOES_ON = f"lead(snapshot_number) OVER ({TIMELINE}) = snapshot_number + 1"
+PREVIOUS_RANK = f"IF({_FOLLOWS_ON}, lag(chart_rank) OVER ({TIMELINE}), NULL)"
+NEXT_RANK = f"IF({_GOES_ON}, lead(chart_rank) OVER ({TIMELINE}), NULL)"
+
+# SQL over numbered placements: how often the track has been placed in the chart, this time included.
+APPEARANCE = f"row_number() OVER ({TIMELINE})"
+
 
 def placeable(raw: DataFrame) -> DataFrame:
     """The raw rows that become placements if their feed time is readable; the scan applies this filter."""
-    return raw.where(all_present("country", "chart_type", "feed_updated", "track_id") & (F.col("rank") >= 1))
+    return raw.where(all_present("country", "chart_type", "feed_updated", "track_id")).where("rank >= 1")
 
 
 def placed_entries(raw: DataFrame) -> DataFrame:
     """The staged rows behind the placements, for work that repeats don't disturb."""
-    return stage_entries(placeable(raw))
+    rows = placeable(raw)
+    return stage_entries(rows, feed_headers(rows))
+
+
+def dated(headers: DataFrame) -> DataFrame:
+    """Add a snapshot's ``snapshot_date`` and ``week`` in the reporting zone."""
+    return headers.withColumns({"snapshot_date": local_date("feed_updated_at"), "week": local_week("feed_updated_at")})
 
 
 def placement_calendar(raw: DataFrame) -> DataFrame:
-    """The headers that have placements, with their position among the chart's snapshots that have some."""
-    return number_snapshots(feed_headers(placeable(raw)))
+    """The ``dated`` headers that have placements, with their position among the chart's snapshots that have some."""
+    return dated(number_snapshots(feed_headers(placeable(raw))))
 
 
 def numbered_entries(raw: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """``placed_entries`` with the columns of a ``placement_calendar``, which may be filtered or extended."""
-    headers = placement_calendar(raw) if calendar is None else calendar
-    return entries_under(placeable(raw), broadcast_if_small(headers))
+    return entries_under(placeable(raw), broadcast_if_small(placement_calendar(raw) if calendar is None else calendar))
 
 
 def merge_repeats(entries: DataFrame) -> DataFrame:
-    """One row per placement, with ``row_count`` and ``snapshot_date``; unused columns cost nothing."""
-    least = [F.min(name).alias(name) for name in entries.columns if name not in PLACEMENT]
-    merged = entries.groupBy("feed_updated_at", *CHART_TRACK).agg(*least, F.count("*").alias("row_count"))
-    return merged.withColumn("snapshot_date", local_date(F.col("feed_updated_at")))
-
-
-def placements_of(raw: DataFrame) -> DataFrame:
-    """The placements of the raw rows."""
-    return merge_repeats(placed_entries(raw))
-
+    """One row per placement, with its ``row_count``. Repeats are merged before the shuffle."""
+    others = [name for name in entries.columns if name not in PLACEMENT]
+    return entries.groupBy(*PLACEMENT).agg(*each("min", *others), *named(row_count="count(*)"))
 
-def numbered_placements(raw: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """The placements with their snapshot's position in the chart."""
-    return merge_repeats(numbered_entries(raw, calendar))
-
-
-def with_positions(placements: DataFrame) -> DataFrame:
-    """Number the snapshots of placements that don't come straight from raw rows."""
-    positions = number_snapshots(placements.select(*SNAPSHOT).distinct())
-    return placements.join(positions, list(SNAPSHOT))
-
-
-def track_timeline() -> WindowSpec:
-    """One track's numbered placements in one chart, oldest first."""
-    return Window.partitionBy(*CHART_TRACK).orderBy("snapshot_number")
-
-
-def previous_rank() -> Column:
-    """The track's rank in the chart's preceding snapshot, null if it wasn't placed there."""
-    adjoins = F.lag("snapshot_number").over(track_timeline()) == F.col("snapshot_number") - 1
-    return F.when(adjoins, F.lag("chart_rank").over(track_timeline()))
 
+def _merge_on_timelines(entries: DataFrame) -> DataFrame:
+    """``merge_repeats`` within the one shuffle and sort that the timelines need anyway."""
+    merged = computed(
+        **{name: f"min({name}) OVER ({snapshot_at(0)})" for name in _MERGED},
+        row_count=f"count(*) OVER ({snapshot_at(0)})",
+        is_repeat=f"lag(snapshot_number) OVER ({TIMELINE}) <=> snapshot_number",
+    )
+    return on_timelines(entries).withColumns(merged).where("NOT is_repeat").drop("is_repeat")
 
-def next_rank() -> Column:
-    """The track's rank in the chart's next snapshot, null if it isn't placed there."""
-    adjoins = F.lead("snapshot_number").over(track_timeline()) == F.col("snapshot_number") + 1
-    return F.when(adjoins, F.lead("chart_rank").over(track_timeline()))
 
+def placements_of(raw: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """The placements on their timelines, with the columns of a ``placement_calendar``.
 
-def rank_after(snapshots: int) -> Column:
-    """The track's rank that many snapshots later, or earlier if negative; null if it isn't placed there."""
-    return F.min("chart_rank").over(track_timeline().rangeBetween(snapshots, snapshots))
+    A filtered calendar limits the work to its snapshots.
+    """
+    entries, crowded = entries_and_crowds(placeable(raw), placement_calendar(raw) if calendar is None else calendar)
+    entries = entries.drop(*[name for name in STAGED_COLUMNS if name not in PLACEMENT_COLUMNS])
+    return on_timelines(merge_repeats(entries)) if crowded.row_count else _merge_on_timelines(entries)
 
 
-def movements_of(placements: DataFrame) -> DataFrame:
-    """From numbered placements: one movement per snapshot and track placed in it or in the one before."""
-    compared = placements.withColumns(
-        {
-            "previous_chart_rank": previous_rank(),
-            "seen_before": F.row_number().over(track_timeline()) > 1,
-            "drops_next": next_rank().isNull() & F.isnotnull("next_feed_updated_at"),
-        }
+def movement_events(placements: DataFrame) -> DataFrame:
+    """One event per snapshot and track that is placed in it or in the one before."""
+    compared = computed(
+        previous_chart_rank=PREVIOUS_RANK,
+        seen_before=f"{APPEARANCE} > 1",
+        drops_next=f"{NEXT_RANK} IS NULL AND next_feed_updated_at IS NOT NULL",
     )
-    sides = F.when(F.col("drops_next"), F.lit([True, False])).otherwise(F.lit([True]))
-    charting = F.col("charting")
-    when_dropped = {
-        "feed_updated_at": F.col("next_feed_updated_at"),
-        "chart_rank": F.lit(None),
-        "previous_chart_rank": F.col("chart_rank"),
-    }
-    status = movement_status(
-        charting=charting, opens_chart=F.col("snapshot_number") == 1, seen_before=F.col("seen_before")
+    moved = when_dropped(
+        snapshot_number="snapshot_number + 1",
+        feed_updated_at="next_feed_updated_at",
+        chart_rank="NULL",
+        previous_chart_rank="chart_rank",
     )
     return (
-        compared.withColumn("charting", F.explode(sides))
-        .withColumns({name: F.when(charting, F.col(name)).otherwise(value) for name, value in when_dropped.items()})
-        .withColumn("rank_change", F.col("previous_chart_rank") - F.col("chart_rank"))
-        .withColumn("movement_status", status)
-        .select(*MOVEMENTS)
+        placements.withColumns(compared)
+        .selectExpr("*", "explode(IF(drops_next, array(true, false), array(true))) AS is_charting_in_snapshot")
+        .withColumns(moved)
+        .withColumns(computed(rank_change="previous_chart_rank - chart_rank"))
+        .withColumn("movement_status", movement_status())
+        .select(*MOVEMENTS, "snapshot_number")
     )

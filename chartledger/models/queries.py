@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.models import dashboard
-from chartledger.models.history import FACT, rank_history_of, track_history
-from chartledger.models.marts import CURRENT_MOMENTUM, SNAPSHOT_SUMMARY, current_momentum, snapshot_summary
-from chartledger.models.placements import PLACEMENT_COLUMNS, movements_of, numbered_placements, placements_of
+from chartledger.models.history import rank_history_of, track_history
+from chartledger.models.marts import current_momentum, snapshot_summary
+from chartledger.models.placements import MOVEMENTS, PLACEMENT_COLUMNS, movement_events, placements_of
 from chartledger.models.snapshots import snapshots_of
 from chartledger.models.staging import load_headers, stage_entries, unreadable_entries, with_build_time
 from chartledger.operators.concurrency import run_together
 from chartledger.sources.inputs import read_raw_entries
-from chartledger.sources.schemas import RAW_ENTRIES
 from chartledger.sources.tables import stored_as
 
 
@@ -22,8 +21,8 @@ def stage_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_entries(spark, data_dir)
     staged, _ = run_together(
         spark,
-        lambda: stage_entries(raw),
-        lambda: stored_as("unreadable_entries", RAW_ENTRIES, unreadable_entries(raw)),
+        lambda: stage_entries(raw, load_headers(raw)),
+        lambda: stored_as("unreadable_entries", unreadable_entries(raw)),
     )
     with_build_time(staged).createOrReplaceTempView("stage_chart_entries")
     return staged
@@ -45,19 +44,19 @@ def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, written and read back."""
-    return stored_as("track_chart_history", FACT, track_history(read_raw_entries(spark, data_dir)))
+    return stored_as("track_chart_history", track_history(read_raw_entries(spark, data_dir)))
 
 
 def current_track_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of the tracks now charting, written and read back."""
     momentum = current_momentum(track_history(read_raw_entries(spark, data_dir)))
-    return stored_as("current_track_momentum", CURRENT_MOMENTUM, momentum)
+    return stored_as("current_track_momentum", momentum)
 
 
 def chart_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart with one row of statistics per snapshot, written and read back."""
     summary = snapshot_summary(track_history(read_raw_entries(spark, data_dir)))
-    return stored_as("chart_snapshot_summary", SNAPSHOT_SUMMARY, summary)
+    return stored_as("chart_snapshot_summary", summary)
 
 
 def current_top_50(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +86,4 @@ def chart_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placement_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one movement per chart, snapshot and track, however often a feed was loaded."""
-    return movements_of(numbered_placements(read_raw_entries(spark, data_dir)))
+    return movement_events(placements_of(read_raw_entries(spark, data_dir))).select(*MOVEMENTS)

@@ -4,10 +4,10 @@ The windows here run over snapshots, never over entries, so a chart's share of t
 the length of its history but not with the depth of its list.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chartledger.keys import CHART, SNAPSHOT
+from chartledger.functions.columns import computed, named
+from chartledger.keys import SNAPSHOT
 from chartledger.sources.schemas import Schema
 
 SNAPSHOTS: Schema = {
@@ -20,13 +20,17 @@ SNAPSHOTS: Schema = {
     "previous_feed_updated_at": "timestamp_ntz",
 }
 
-# What number_snapshots adds.
+# What number_snapshots adds, and the SQL test for a row in its chart's latest snapshot.
 POSITION = ("snapshot_number", "previous_feed_updated_at", "next_feed_updated_at", "latest_snapshot_number")
+IS_LATEST = "snapshot_number = latest_snapshot_number"
 
+# The SQL window of all of a chart's snapshots.
+WHOLE_CHART = "PARTITION BY country, chart_type"
 
-def in_neighbour(column: str, step: int) -> Column:
-    """After ``number_snapshots``: the column's greatest value in the snapshot ``step`` places later."""
-    return F.max(column).over(Window.partitionBy(*CHART).orderBy("snapshot_number").rangeBetween(step, step))
+
+def in_neighbour(column: str, side: str) -> str:
+    """SQL for the column's greatest value in the chart's ``PRECEDING`` or ``FOLLOWING`` numbered snapshot."""
+    return f"max({column}) OVER ({WHOLE_CHART} ORDER BY snapshot_number RANGE BETWEEN 1 {side} AND 1 {side})"
 
 
 def number_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -34,30 +38,21 @@ def number_snapshots(snapshots: DataFrame) -> DataFrame:
 
     A snapshot may have several rows, one for each way in which its header is spelt.
     """
-    chart = Window.partitionBy(*CHART)
-    number = F.dense_rank().over(chart.orderBy(F.asc_nulls_first("feed_updated_at")))
-    return snapshots.withColumn("snapshot_number", number.cast("bigint")).withColumns(
-        {
-            "previous_feed_updated_at": in_neighbour("feed_updated_at", -1),
-            "next_feed_updated_at": in_neighbour("feed_updated_at", 1),
-            "latest_snapshot_number": F.max("snapshot_number").over(chart),
-        }
+    number = f"bigint(dense_rank() OVER ({WHOLE_CHART} ORDER BY feed_updated_at NULLS FIRST))"
+    return snapshots.withColumns(computed(snapshot_number=number)).withColumns(
+        computed(
+            previous_feed_updated_at=in_neighbour("feed_updated_at", "PRECEDING"),
+            next_feed_updated_at=in_neighbour("feed_updated_at", "FOLLOWING"),
+            latest_snapshot_number=f"max(snapshot_number) OVER ({WHOLE_CHART})",
+        )
     )
 
 
-def is_latest_snapshot() -> Column:
-    """After ``number_snapshots``: whether the row is in its chart's latest snapshot."""
-    return F.col("snapshot_number") == F.col("latest_snapshot_number")
-
-
 def snapshots_of(loads: DataFrame) -> DataFrame:
     """The snapshot model, from loads with their ``ingested_at`` and ``row_count``.
 
     A null country or feed time is a value of its own, and a feed loaded twice has double size, so
     that the checks can see both faults.
     """
-    sizes = loads.groupBy(*SNAPSHOT).agg(
-        F.max("ingested_at").alias("ingested_at"),
-        F.sum("row_count").alias("chart_size"),
-    )
+    sizes = loads.groupBy(*SNAPSHOT).agg(*named(ingested_at="max(ingested_at)", chart_size="sum(row_count)"))
     return number_snapshots(sizes).select(*SNAPSHOTS)

@@ -1,20 +1,20 @@
 """Cleaning and typing the raw entries.
 
-All rows of a feed share their header: country, chart type and feed time. Reading those texts is
-the costliest part of staging, so the batch jobs first reduce the raw table to its distinct headers,
-read each once, and look the result up for every row. The lookup also carries whatever else is known
-per snapshot, such as its number in the chart, at no further cost.
+All rows of a feed share their header: country, chart type, feed time and ingestion time. Reading
+those texts is the costliest part of staging, so the batch jobs first reduce the raw table to its
+distinct headers, read each once, and look the result up for every row. The lookup also carries
+whatever else is known per snapshot, such as its number in the chart, at no further cost.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.functions.columns import computed, named
 from chartledger.functions.text import trimmed
 from chartledger.functions.times import feed_time, full_date, ingestion_time, utc_time
-from chartledger.keys import SNAPSHOT
+from chartledger.operators.joins import join_with_nulls
 from chartledger.operators.parsing import with_costly_column
-from chartledger.operators.sizing import broadcast_if_small, fits_broadcast
-from chartledger.sources.scratch import checkpointed
+from chartledger.operators.sizing import broadcast_if_small, sized
 
 STAGED_COLUMNS = (
     "chart_rank",
@@ -42,6 +42,7 @@ MISSPELT_RATING, EXPLICIT_RATING = "Explict", "Explicit"
 
 # The raw columns of a header, and the names under which header tables keep their text.
 HEADER_TEXT = {"country": "country_text", "chart_type": "chart_type_text", "feed_updated": "feed_updated_text"}
+LOAD_TEXT = {**HEADER_TEXT, "ingested_at": "ingested_at_text"}
 
 
 def staged_chart() -> dict[str, Column]:
@@ -50,31 +51,20 @@ def staged_chart() -> dict[str, Column]:
 
 
 def with_feed_time(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``feed_updated_at``, which is null if ``feed_updated`` is null or unreadable."""
-    return with_costly_column(raw, "feed_updated_at", feed_time(F.col("feed_updated")))
+    """Add ``feed_updated_at``, and ``is_unreadable``, which says that a feed time is there but can't be read."""
+    timed = with_costly_column(raw, "feed_updated_at", feed_time("feed_updated"))
+    return timed.withColumns(computed(is_unreadable="feed_updated IS NOT NULL AND feed_updated_at IS NULL"))
 
 
-def has_unreadable_feed_time() -> Column:
-    """After ``with_feed_time``: whether the feed time is there but can't be read."""
-    return F.isnotnull("feed_updated") & F.isnull("feed_updated_at")
-
-
-def _stage_header(raw: DataFrame) -> DataFrame:
-    return with_feed_time(raw).where(~has_unreadable_feed_time()).withColumns(staged_chart())
-
-
-def _stage_body(raw: DataFrame) -> DataFrame:
-    rating = F.col("content_advisory_rating")
-    return raw.withColumns(
-        {
-            **{name: trimmed(name) for name in ("artist_name", "track_name", "primary_genre", "chart_title")},
-            "media_kind": trimmed("kind"),
-            "chart_rank": F.col("rank").cast("bigint"),
-            "release_date": full_date(F.col("release_date")),
-            "content_advisory_rating": F.when(rating == MISSPELT_RATING, EXPLICIT_RATING).otherwise(rating),
-            "ingested_at": ingestion_time(F.col("ingested_at")),
-        }
-    )
+def _staged_body() -> dict[str, Column]:
+    rating = "content_advisory_rating"
+    return {
+        **{name: trimmed(name) for name in ("artist_name", "track_name", "primary_genre", "chart_title")},
+        "media_kind": trimmed("kind"),
+        "chart_rank": F.expr("bigint(rank)"),
+        "release_date": full_date("release_date"),
+        rating: F.expr(f"IF({rating} = '{MISSPELT_RATING}', '{EXPLICIT_RATING}', {rating})"),
+    }
 
 
 def stage_rows(raw: DataFrame) -> DataFrame:
@@ -82,54 +72,68 @@ def stage_rows(raw: DataFrame) -> DataFrame:
 
     Repeats are kept. Only rows with an unreadable feed time are left out; a null one stays null.
     """
-    return _stage_body(_stage_header(raw)).select(*STAGED_COLUMNS)
+    cleaned = {**staged_chart(), **_staged_body(), "ingested_at": ingestion_time("ingested_at")}
+    return with_feed_time(raw).where("NOT is_unreadable").withColumns(cleaned).select(*STAGED_COLUMNS)
+
+
+def stage_entries(raw: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows of ``stage_rows``, faster where their headers fit a broadcast. The rows are never shuffled.
+
+    ``headers`` are the rows' ``load_headers``, or their ``feed_headers`` if the ingestion time isn't used.
+    """
+    lookup = sized(headers.drop("row_count", "entry_count"))
+    return entries_under(raw, lookup.join_side) if lookup.is_small else stage_rows(raw)
 
 
-def stage_entries(raw: DataFrame) -> DataFrame:
-    """The rows of ``stage_rows``, faster where the headers fit a broadcast. The rows are never shuffled."""
-    headers = checkpointed(feed_headers(raw))
-    return entries_under(raw, F.broadcast(headers)) if fits_broadcast(headers) else stage_rows(raw)
+def read_headers(grouped: DataFrame) -> DataFrame:
+    """Stage the header columns of grouped raw rows and keep their text; ``is_unreadable`` flags what staging drops."""
+    texts = {kept: name for name, kept in LOAD_TEXT.items() if name in grouped.columns}
+    staged = {**computed(**texts), **staged_chart()}
+    if "ingested_at" in grouped.columns:
+        staged["ingested_at"] = ingestion_time("ingested_at")
+    return with_feed_time(grouped).withColumns(staged).drop("feed_updated")
 
 
-def _read_headers(grouped: DataFrame) -> DataFrame:
-    with_text = grouped.withColumns({kept: F.col(name) for name, kept in HEADER_TEXT.items()})
-    return _stage_header(with_text).drop("feed_updated")
+def readable(headers: DataFrame) -> DataFrame:
+    """Of ``read_headers``, those that staging accepts."""
+    return headers.where("NOT is_unreadable").drop("is_unreadable")
 
 
 def feed_headers(raw: DataFrame) -> DataFrame:
-    """One row per distinct header that staging accepts: its text and the snapshot it names."""
-    return _read_headers(raw.select(*HEADER_TEXT).distinct())
+    """One row per distinct way in which a snapshot is named: the text and the snapshot."""
+    return readable(read_headers(raw.select(*HEADER_TEXT).distinct()))
 
 
-def load_headers(raw: DataFrame) -> DataFrame:
-    """One row per load: ``feed_headers`` split by ingestion time, with the number of rows.
+def all_loads(raw: DataFrame) -> DataFrame:
+    """``read_headers`` for every load, with its ``row_count`` and the ``entry_count`` of rows that have a track id."""
+    return read_headers(raw.groupBy(*LOAD_TEXT).agg(*named(row_count="count(*)", entry_count="count(track_id)")))
 
-    ``entry_count`` counts the rows that have a track id.
-    """
-    loads = raw.groupBy(*HEADER_TEXT, F.col("ingested_at").alias("ingested_at_text")).agg(
-        F.count("*").alias("row_count"),
-        F.count("track_id").alias("entry_count"),
-    )
-    return _read_headers(loads).withColumn("ingested_at", ingestion_time(F.col("ingested_at_text")))
+
+def load_headers(raw: DataFrame) -> DataFrame:
+    """The loads that staging accepts: ``feed_headers`` split by ingestion time, with their sizes."""
+    return readable(all_loads(raw))
 
 
 def entries_under(raw: DataFrame, headers: DataFrame) -> DataFrame:
     """The staged rows whose header is in ``headers``, with any further columns that it has.
 
-    ``headers`` holds each header text at most once.
+    ``headers`` has at most one row for each row of ``feed_headers``, or for each of ``load_headers``.
     """
-    extra = [name for name in headers.columns if name not in (*HEADER_TEXT.values(), *SNAPSHOT)]
-    rows = _stage_body(raw).withColumnsRenamed({name: f"_{name}" for name in HEADER_TEXT})
-    same_header = [F.col(f"_{name}").eqNullSafe(F.col(kept)) for name, kept in HEADER_TEXT.items()]
-    return rows.join(headers, same_header).select(*STAGED_COLUMNS, *extra)
+    texts = {name: kept for name, kept in LOAD_TEXT.items() if kept in headers.columns}
+    cleaned = _staged_body()
+    if "ingested_at" not in texts:
+        cleaned["ingested_at"] = ingestion_time("ingested_at")
+    extra = [name for name in headers.columns if name not in (*texts.values(), *STAGED_COLUMNS)]
+    rows = join_with_nulls(raw.withColumnsRenamed(texts), headers, list(texts.values()))
+    return rows.withColumns(cleaned).select(*STAGED_COLUMNS, *extra)
 
 
 def unreadable_entries(raw: DataFrame) -> DataFrame:
     """The raw rows that staging leaves out."""
-    texts = with_feed_time(raw.select("feed_updated").distinct()).where(has_unreadable_feed_time())
+    texts = with_feed_time(raw.select("feed_updated").distinct()).where("is_unreadable")
     return raw.join(broadcast_if_small(texts.select("feed_updated")), "feed_updated", "left_semi").select(*raw.columns)
 
 
 def with_build_time(rows: DataFrame) -> DataFrame:
     """Add ``built_at``, the UTC time at which the rows are computed."""
-    return rows.withColumn("built_at", utc_time(F.current_timestamp()))
+    return rows.withColumn("built_at", F.current_timestamp()).withColumn("built_at", utc_time("built_at"))

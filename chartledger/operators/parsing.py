@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.sources.schemas import Schema, struct_of
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,20 +20,19 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, struct_type: str) -> DataFrame:
-    """Add the text as a struct, or null unless it is exactly one complete JSON object.
+def with_json_object(rows: DataFrame, name: str, text_column: str, fields: Schema) -> DataFrame:
+    """Add the text as a struct of the given fields, or null unless it is exactly one complete JSON object.
 
     A value that doesn't fit its declared type becomes null and spoils nothing around it.
     """
-    # Spark's parsers stop after the first value; inside an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('{"enclosed":['), text, F.lit('],"sealed":true}'))
-    fields = f"enclosed array<{struct_type}>, sealed boolean"
-    parsed = F.col(name)
+    # Spark's parsers stop after the first value. In a list with a seal after it, trailing text shows.
+    envelope = F.concat(F.lit('{"pair":['), text_column, F.lit(',{"_seal":"end"}]}'))
+    pair = f"array<{struct_of({**fields, '_seal': 'string'})}>"
 
     # The typed parser is the fast one, but can't tell bad syntax from a value of the wrong type.
     # The few texts that it refuses are read again as variants.
-    typed = with_costly_column(rows, name, F.from_json(envelope, f"{fields}, unfit string", _STRICT_JSON))
-    lenient = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{fields}>")
-    either = F.when(parsed["unfit"].isNull(), parsed.dropFields("unfit")).otherwise(lenient)
-    is_single = parsed["sealed"] & (F.size(parsed["enclosed"]) == 1)
-    return with_costly_column(typed, name, either).withColumn(name, F.when(is_single, F.get(parsed["enclosed"], 0)))
+    typed = with_costly_column(rows, name, F.from_json(envelope, f"pair {pair}, unfit string", _STRICT_JSON))
+    lenient = F.try_variant_get(F.try_parse_json(envelope), "$.pair", pair)
+    either = with_costly_column(typed, name, F.nvl2(f"{name}.unfit", lenient, f"{name}.pair"))
+    is_single = f"size({name}) = 2 AND get({name}, 1)._seal = 'end'"
+    return either.withColumn(name, F.expr(f"IF({is_single}, get({name}, 0), NULL)"))

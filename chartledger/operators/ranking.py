@@ -5,37 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartledger.functions.columns import computed, named
+from chartledger.operators.joins import join_with_nulls
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.scratch import written
 
+# A group of up to this many rows is sorted by a single task.
+ONE_TASK_ROWS = 200_000
 
-def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
+Order = Sequence[Column | str]
+
+
+def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in column ``name``.
 
     Spark recognises this form and keeps ``k`` rows per group and task before it shuffles.
     """
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("bigint"))
+    return numbered.where(f"{name} <= {k}").withColumn(name, F.expr(f"bigint({name})"))
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """``row_number`` over whole groups, without ever giving one task a whole group.
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str, largest_group: int) -> DataFrame:
+    """``row_number`` over whole groups; ``largest_group`` is an upper bound on their size.
 
-    A range sort cuts large groups into slices. A row's number is its place in its slice plus the
-    size of the group's earlier slices. The sorted rows are stored, because the cuts differ from one
-    computation to the next.
+    If a group may be too large for one task, a range sort cuts it into slices. A row's number is then
+    its place in its slice plus the size of the group's earlier slices. The sorted rows are stored,
+    because the cuts differ from one computation to the next.
     """
-    in_order = rows.orderBy(*group, *order)
-    placed = in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    placed = written(placed, "sorted")
+    if largest_group <= ONE_TASK_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
 
+    places = computed(_slice="spark_partition_id()", _place="monotonically_increasing_id()")
+    placed = written(rows.orderBy(*group, *order).withColumns(places), "sorted")
     key = [*group, "_slice"]
-    slices = placed.groupBy(*key).agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
+    slices = placed.groupBy(*key).agg(*named(_first="min(_place)", _size="count(*)"))
     earlier = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("_size")
-    shifts = slices.select(
-        *[F.col(column).alias(f"_of_{column}") for column in key],
-        (earlier - F.col("_first") + 1).alias("_shift"),
-    )
-    same_slice = [F.col(column).eqNullSafe(F.col(f"_of_{column}")) for column in key]
-    shifted = placed.join(broadcast_if_small(shifts), same_slice)
-    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    shifts = slices.select(*key, (earlier - F.col("_first") + 1).alias("_shift"))
+    shifted = join_with_nulls(placed, broadcast_if_small(shifts), key)
+    return shifted.selectExpr(*rows.columns, f"_place + _shift AS {name}")

@@ -1,25 +1,49 @@
 """Choices that depend on how large a table turns out to be."""
 
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from chartledger.sources.scratch import checkpointed
+from chartledger.sources.scratch import measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-_FIELD_BYTES = 8
+_WORD_BYTES = 8
+
+
+@dataclass(frozen=True)
+class Sized:
+    """A table that has been computed once and measured, with any further ``totals`` that were asked for."""
+
+    rows: DataFrame
+    row_count: int
+    byte_count: int
+    totals: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a copy."""
+        return self.byte_count <= BROADCAST_BYTES
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast only if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns and say whether every executor can hold a copy."""
+def sized(rows: DataFrame, **totals: str) -> Sized:
+    """Checkpoint a table of flat columns, and take its size and the given aggregates in the same pass."""
     fields = rows.schema.fields
     if not all(isinstance(field.dataType, AtomicType) for field in fields):
         raise TypeError(f"Only flat columns can be measured: {rows.schema.simpleString()}")
     texts = [field.name for field in fields if isinstance(field.dataType, (StringType, BinaryType))]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * (len(fields) + 1)).cast("bigint"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    row_bytes = " + ".join([f"{_WORD_BYTES * (1 + len(fields) + len(texts))}L", *lengths])
+    stored, found = measured(rows, row_count="count(*)", byte_count=f"coalesce(sum({row_bytes}), 0)", **totals)
+    return Sized(stored, found["row_count"], found["byte_count"], {name: found[name] for name in totals})
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -28,8 +52,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark's adaptive planner would come to the same choice, but only after shuffling the other side.
     A larger table is joined by shuffle, where Spark splits the hot keys.
     """
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return sized(rows).join_side
 
 
 def task_count(spark: SparkSession) -> int:
@@ -38,6 +61,6 @@ def task_count(spark: SparkSession) -> int:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that are costly to process, unless their scan already occupies the cluster."""
+    """Spread freshly scanned rows that are costly to process, unless the scan already occupies the cluster."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -3,37 +3,33 @@
 from pyspark.sql import SparkSession
 
 
-class Folders:
-    """Files and folders below one root; all names are relative to it."""
+class Folder:
+    """A folder that need not exist yet."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
+        self.path = path.rstrip("/")
         self._to_path = context._jvm.org.apache.hadoop.fs.Path
-        self._root = root.rstrip("/")
-        self._system = self._to_path(root).getFileSystem(context._jsc.hadoopConfiguration())
+        self._system = self._to_path(path).getFileSystem(context._jsc.hadoopConfiguration())
 
-    def _path(self, name: str):
-        return self._to_path(f"{self._root}/{name}")
+    def _child(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
 
-    def glob(self, pattern: str) -> list[str]:
-        """The names that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._path(pattern)) or []
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+    def names(self, subfolder: str = "") -> list[str]:
+        """What the folder, or one below it, holds, in order of name."""
+        path = self._child(subfolder)
+        found = self._system.listStatus(path) if self._system.exists(path) else []
+        return sorted(status.getPath().getName() for status in found)
 
     def make(self, name: str) -> None:
-        """Create a folder unless it exists."""
-        self._system.mkdirs(self._path(name))
+        """Create a subfolder unless it exists."""
+        self._system.mkdirs(self._child(name))
 
     def touch(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
-        self._system.create(self._path(name), False).close()
+        self._system.create(self._child(name), False).close()
 
     def move(self, name: str, new_name: str) -> None:
-        """Give a file or folder a new name."""
-        if not self._system.rename(self._path(name), self._path(new_name)):
-            raise OSError(f"Could not move {name} to {new_name} in {self._root}")
-
-    def modified_millis(self, name: str) -> int:
-        """When a file was last written, in milliseconds since 1970."""
-        return self._system.getFileStatus(self._path(name)).getModificationTime()
+        """Give a file or subfolder a new name."""
+        if not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")

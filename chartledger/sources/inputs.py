@@ -7,14 +7,9 @@ from chartledger.sources.schemas import FILES, LOOKUPS, RAW_ENTRIES, ddl
 _ENTRY_FILES = {"file_name": "string", "modified_at": "timestamp_ntz", "content": "string"}
 
 
-def raw_entries_path(data_dir: str) -> str:
-    """Where the raw table of a data folder lies."""
-    return f"{data_dir}/raw_chart_entries.parquet"
-
-
 def read_raw_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only raw table: one row per rank per load."""
-    return spark.read.schema(ddl(RAW_ENTRIES)).parquet(raw_entries_path(data_dir))
+    return spark.read.schema(ddl(RAW_ENTRIES)).parquet(f"{data_dir}/raw_chart_entries.parquet")
 
 
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 Schema = Mapping[str, str]
 
 RAW_ENTRIES: Schema = {
@@ -39,3 +41,8 @@ def ddl(schema: Schema) -> str:
 def struct_of(schema: Schema) -> str:
     """The schema as the type of a nested column."""
     return f"struct<{ddl(schema)}>"
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty frame, which Spark knows to be empty and drops from unions and joins."""
+    return spark.range(1).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]).limit(0)

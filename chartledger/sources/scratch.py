@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from chartledger.functions.columns import named
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -11,12 +14,13 @@ _SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="chartledger-")
-    if not context.getCheckpointDir():
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -32,8 +36,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpointed``, together with some aggregates over all rows that are taken in the same pass."""
+    observation = Observation()
+    stored = checkpointed(rows.observe(observation, *named(**aggregates)))
+    return stored, observation.get
+
+
 def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into Parquet; better than a checkpoint if readers need few columns."""
+    """Compute the rows once into Parquet; better than a checkpoint for many rows, or if readers need few columns."""
     folder = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,181 +1,203 @@
-"""Stored tables that survive a failed or repeated write.
+"""Folders of Parquet or JSON files that survive a failed or repeated write.
 
-Every write goes to a new subfolder, and a marker file is put there last. Readers take only marked
-folders, so a write shows whole or not at all, on any file system and without renames. A write may
-carry a batch label; a second write with the same label does nothing, which makes retries safe.
-Nothing is ever overwritten or removed. A table has one writer at a time.
+Spark's ``append`` and ``overwrite`` modes can leave half a write behind, and can't replace a table
+from its own rows. So every write here goes to a new version folder, and counts only once a marker
+file names it. Tables that share a journal of markers change together or not at all. Nothing is ever
+overwritten or removed.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from datetime import date
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.sources.folders import Folders
-from chartledger.sources.schemas import Schema, ddl
+from chartledger.sources.folders import Folder
+from chartledger.sources.schemas import Schema, ddl, no_rows
 from chartledger.sources.scratch import fresh_folder
 
-Period = date | None
-Verifier = Callable[[DataFrame], None]
+# A period is a date as text. Rows without a date have this one, which sorts before all others.
+NO_PERIOD = ""
 
-_MARKER = "_COMMITTED"
-_NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+_NO_PERIOD_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
 
-def new_label() -> str:
-    """A batch label that no other write has."""
+def _random_label() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _label_of(folder: str) -> str:
-    return folder.rsplit(".", 2)[1]
+def label_of(version: str) -> str:
+    """The label under which a version was written."""
+    return version.split(".")[1]
+
+
+class Journal:
+    """The finished writes of a group of tables. A job that may be retried labels its write and asks first."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._markers = Folder(spark, f"{self.path}/_committed")
+
+    def versions(self) -> list[str]:
+        """The finished versions, oldest first."""
+        return self._markers.names()
+
+    def labels(self) -> list[str]:
+        """The labels of the finished versions, oldest first."""
+        return [label_of(version) for version in self.versions()]
+
+    @contextmanager
+    def commit(self, label: str | None = None) -> Iterator[str]:
+        """Yield a new version to write to; readers see it only if the block ends without an error."""
+        label = label or _random_label()
+        before = self.versions()
+        if not _LABEL.fullmatch(label) or label in map(label_of, before):
+            raise ValueError(f"A label must be new and hold only letters, digits, '_' and '-': {label!r}")
+        version = f"{len(before) + 1:010d}.{label}.{_random_label()}"
+        yield version
+        if self.versions() != before:
+            raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run one writer at a time")
+        self._markers.touch(version)
 
 
 class Table:
-    """What all stored tables share. ``period`` names a date column that splits the rows into folders."""
+    """What all stored tables share. ``split_by`` names a column whose values get subfolders."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        journal: Journal,
+        name: str,
         schema: Schema,
         *,
-        period: str | None = None,
+        split_by: str | None = None,
         file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.journal = journal
+        self.name = name
         self.schema = schema
-        self._period = period
+        self.path = f"{journal.path}/{name}"
+        self._split_by = split_by
         self._format = file_format
-        self._folders = Folders(spark, self.path)
+        self._options = options or {}
+        self._folder = Folder(journal.spark, self.path)
 
-    def batches(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [_label_of(folder) for folder in self._commits()]
+    def write(self, rows: DataFrame, version: str) -> None:
+        """Store the rows as this table's part of an open commit."""
+        writer = rows.selectExpr(*self.schema).write.format(self._format).options(**self._options)
+        writer.save(f"{self.path}/version={version}", partitionBy=self._split_by)
 
-    def _commits(self) -> list[str]:
-        return sorted(marker.removesuffix(f"/{_MARKER}") for marker in self._folders.glob(f"commit=*/{_MARKER}"))
+    def read_versions(self, versions: Iterable[str]) -> DataFrame:
+        """What the given versions wrote to this table, whether they are finished or not."""
+        return self._load(self._folders_of(versions))
 
-    def _period_folders(self, commit: str) -> dict[Period, str]:
-        folders = self._folders.glob(f"{commit}/{self._period}=*")
-        values = [folder.rpartition("=")[2] for folder in folders]
-        return dict(zip([None if text == _NULL_PERIOD else date.fromisoformat(text) for text in values], folders))
+    def _folders_of(self, versions: Iterable[str]) -> list[str]:
+        present = set(self._folder.names())
+        return [f"version={version}" for version in versions if f"version={version}" in present]
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.format(self._format).schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.load(paths).select(*self.schema)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        batch: str | None,
-        verify: Verifier | None = None,
-        periods: Iterable[Period] = (),
-    ) -> None:
-        label = batch or new_label()
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"A batch label may hold only letters, digits, '_' and '-': {label!r}")
-        commits = self._commits()
-        if label in map(_label_of, commits):
-            return
-        number = int(commits[-1].removeprefix("commit=").partition(".")[0]) + 1 if commits else 1
-        folder = f"commit={number:010d}.{label}.{new_label()}"
-        writer = rows.select(*self.schema).write.format(self._format).option("ignoreNullFields", "false")
-        if self._period:
-            writer = writer.partitionBy(self._period)
-        writer.save(f"{self.path}/{folder}")
-        for period in periods:
-            self._folders.make(f"{folder}/{self._period}={period or _NULL_PERIOD}")
-        if verify:
-            verify(self._load([folder]))
-        self._folders.touch(f"{folder}/{_MARKER}")
+            return no_rows(self.journal.spark, self.schema)
+        rows = self.journal.spark.read.load(paths, self._format, ddl(self.schema), basePath=self.path)
+        return rows.selectExpr(*self.schema)
 
 
 class AppendTable(Table):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, batch: str | None = None, verify: Verifier | None = None) -> None:
-        """Add the rows. ``verify`` sees them as stored and may raise to keep them out."""
-        self._write(rows, batch, verify)
-
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load(self._commits())
+        return self.read_versions(self.journal.versions())
 
-    def read_batches(self, batches: Iterable[str]) -> DataFrame:
-        """The rows that were added under the given labels."""
-        wanted = set(batches)
-        return self._load(folder for folder in self._commits() if _label_of(folder) in wanted)
+    def read_label(self, label: str) -> DataFrame:
+        """The rows that were added under a label."""
+        return self.read_versions(version for version in self.journal.versions() if label_of(version) == label)
 
 
 class ReplacedTable(Table):
     """A table whose every write takes the place of all that it held."""
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make the rows the table's content; they may be computed from its present content."""
-        self._write(rows, batch)
-
     def read(self) -> DataFrame:
-        """The present content. The frame keeps showing it after a later ``replace``."""
-        return self._load(self._commits()[-1:])
+        """The present content. The frame keeps showing it after a later write."""
+        return self._load(self._folders_of(self.journal.versions())[-1:])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
-        return [f"{self.path}/{folder}" for folder in self._commits()[:-1]]
+        return [f"{self.path}/{folder}" for folder in self._folders_of(self.journal.versions())[:-1]]
 
 
 class PeriodTable(Table):
-    """A table with one folder per day or week, in which single periods can be replaced."""
+    """A table with one folder per day or week, whose writes replace single periods.
 
-    def replace_periods(
-        self,
-        rows: DataFrame,
-        periods: Iterable[Period] = (),
-        batch: str | None = None,
-        verify: Verifier | None = None,
-    ) -> None:
+    ``period`` computes a row's date, which is stored in the further column ``period_name``.
+    """
+
+    def __init__(self, journal: Journal, name: str, schema: Schema, period_name: str, period: Column):
+        super().__init__(journal, name, {**schema, period_name: "date"}, split_by=period_name)
+        self._period = period
+
+    def write(self, rows: DataFrame, version: str, periods: Iterable[str] = ()) -> None:
         """Replace the periods that occur in the rows, and empty those of ``periods`` that don't."""
-        self._write(rows, batch, verify, periods)
+        # The rebalance gives each period few files, and Spark splits a period too large for one task.
+        super().write(rows.withColumn(self._split_by, self._period).hint("rebalance", self._split_by), version)
+        for period in periods:
+            self._folder.make(f"version={version}/{self._split_by}={period or _NO_PERIOD_FOLDER}")
 
-    def periods(self) -> list[Period]:
-        """The periods that have a folder."""
-        return list(self._live_folders())
+    def periods(self, first: str = NO_PERIOD) -> list[str]:
+        """The stored periods from ``first`` on."""
+        return sorted({period for period, _ in self._period_folders() if period >= first})
 
-    def periods_from(self, first: Period) -> list[Period]:
-        """The stored periods from ``first`` on; the null period comes before all others."""
-        return [period for period in self.periods() if (period or date.min) >= (first or date.min)]
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods in which the rows would be stored."""
+        found = rows.select(self._period.cast("string")).distinct().collect()
+        return [period or NO_PERIOD for (period,) in found]
 
-    def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
+    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given periods without opening the other folders."""
-        live = self._live_folders()
-        wanted = set(live if periods is None else periods)
-        return self._load(folder for period, folder in live.items() if period in wanted)
+        return self.read_with_period(periods).drop(self._split_by)
+
+    def read_with_period(self, periods: Iterable[str] | None = None) -> DataFrame:
+        """``read`` with the period as a column."""
+        live = dict(self._period_folders())
+        return self._load(live[period] for period in sorted(live if periods is None else live.keys() & periods))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
-        every = {folder for commit in self._commits() for folder in self._period_folders(commit).values()}
-        return [f"{self.path}/{folder}" for folder in sorted(every - set(self._live_folders().values()))]
+        folders = self._period_folders()
+        live = set(dict(folders).values())
+        return [f"{self.path}/{folder}" for _, folder in folders if folder not in live]
+
+    def _period_folders(self) -> list[tuple[str, str]]:
+        prefix = f"{self._split_by}="
+        return [
+            (name.removeprefix(prefix).replace(_NO_PERIOD_FOLDER, NO_PERIOD), f"{version}/{name}")
+            for version in self._folders_of(self.journal.versions())
+            for name in self._folder.names(version)
+            if name.startswith(prefix)
+        ]
+
+
+def weekly_table(journal: Journal, name: str, schema: Schema, time_column: str) -> PeriodTable:
+    """A table with one folder per UTC week of a time column."""
+    return PeriodTable(journal, name, schema, "week", F.trunc(time_column, "week"))
+
 
-    def _live_folders(self) -> dict[Period, str]:
-        live: dict[Period, str] = {}
-        for commit in self._commits():
-            live.update(self._period_folders(commit))
-        return live
+def first_week(time: str) -> str:
+    """The SQL aggregate for the earliest period of a ``weekly_table`` in which the times lie."""
+    return f"min(coalesce(string(trunc({time}, 'week')), '{NO_PERIOD}'))"
 
 
-def stored_as(name: str, schema: Schema, rows: DataFrame) -> DataFrame:
+def stored_as(name: str, rows: DataFrame) -> DataFrame:
     """Write the rows as a table in the shared folder, point the view ``name`` at it and return it."""
-    table = ReplacedTable(rows.sparkSession, fresh_folder(rows.sparkSession, name), schema)
-    table.replace(rows)
+    journal = Journal(rows.sparkSession, fresh_folder(rows.sparkSession, name))
+    table = ReplacedTable(journal, name, dict(rows.dtypes))
+    with journal.commit() as version:
+        table.write(rows, version)
     stored = table.read()
     stored.createOrReplaceTempView(name)
     return stored

@@ -2,27 +2,37 @@
 
 Each package keeps one file per result in its ``sql`` folder. The files favour directness over
 speed and share no code with the Spark jobs, so the tests use them as a second opinion. A file
-names the results it builds on in a line ``-- uses: a, b``.
+names the results it builds on in a line ``-- uses: a, b``. A line ``-- with: table = result``
+makes those read that result in place of an input table.
 """
 
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_WITH = re.compile(r"^-- with: (\w+) = (\w+)$", re.MULTILINE)
 
 
-def _statement(name: str) -> str:
-    (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    return path.read_text(encoding="utf-8")
+def _steps(name: str) -> dict[str, str]:
+    statement = _FILES[name].read_text(encoding="utf-8")
+    steps: dict[str, str] = {}
+    for line in _USES.findall(statement):
+        for used in line.split(","):
+            steps |= _steps(used.strip())
+    for table, result in _WITH.findall(statement):
+        steps = {result: sql_definition(result)} | {
+            step: re.sub(rf"\b{table}\b", result, text) for step, text in steps.items()
+        }
+    return steps | {name: statement}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [part.strip() for line in _USES.findall(_statement(name)) for part in line.split(",")]
-    return list(dict.fromkeys([step for part in used for step in _with_dependencies(part)] + [name]))
+def has_sql_definition(name: str) -> bool:
+    """Whether the named result is stated in SQL."""
+    return name in _FILES
 
 
 def sql_definition(name: str) -> str:
     """One self-contained statement for the named result, over the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_statement(step)})" for step in _with_dependencies(name))
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
