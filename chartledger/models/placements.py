@@ -14,7 +14,7 @@ from chartledger.keys import PLACEMENT
 from chartledger.models.snapshots import number_snapshots
 from chartledger.models.staging import STAGED_COLUMNS, entries_under, feed_headers, stage_entries
 from chartledger.models.timeline import TIMELINE, entries_and_crowds, on_timelines, snapshot_at
-from chartledger.operators.sizing import broadcast_if_small
+from chartledger.operators.sizing import Sized, broadcast_if_small
 from chartledger.sources.schemas import Schema
 
 _MERGED = (
@@ -49,6 +49,9 @@ NEXT_RANK = f"IF({_GOES_ON}, lead(chart_rank) OVER ({TIMELINE}), NULL)"
 # SQL over numbered placements: how often the track has been placed in the chart, this time included.
 APPEARANCE = f"row_number() OVER ({TIMELINE})"
 
+# SQL over numbered placements: the snapshot of the track's first placement. It is a debut unless that is number 1.
+DEBUT_NUMBER = f"min(snapshot_number) OVER ({TIMELINE})"
+
 
 def placeable(raw: DataFrame) -> DataFrame:
     """The raw rows that become placements if their feed time is readable; the scan applies this filter."""
@@ -82,10 +85,15 @@ def merge_repeats(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*PLACEMENT).agg(*each("min", *others), *named(row_count="count(*)"))
 
 
-def _merge_on_timelines(entries: DataFrame) -> DataFrame:
-    """``merge_repeats`` within the one shuffle and sort that the timelines need anyway."""
+def merge_on_timelines(entries: DataFrame, crowded: Sized) -> DataFrame:
+    """``merge_repeats`` for numbered entries, which end up on their timelines.
+
+    Without ``crowded_tracks`` the merge takes only the one shuffle and sort that the timelines need anyway.
+    """
+    if crowded.row_count:
+        return on_timelines(merge_repeats(entries))
     merged = computed(
-        **{name: f"min({name}) OVER ({snapshot_at(0)})" for name in _MERGED},
+        **{name: f"min({name}) OVER ({snapshot_at(0)})" for name in _MERGED if name in entries.columns},
         row_count=f"count(*) OVER ({snapshot_at(0)})",
         is_repeat=f"lag(snapshot_number) OVER ({TIMELINE}) <=> snapshot_number",
     )
@@ -98,12 +106,11 @@ def placements_of(raw: DataFrame, calendar: DataFrame | None = None) -> DataFram
     A filtered calendar limits the work to its snapshots.
     """
     entries, crowded = entries_and_crowds(placeable(raw), placement_calendar(raw) if calendar is None else calendar)
-    entries = entries.drop(*[name for name in STAGED_COLUMNS if name not in PLACEMENT_COLUMNS])
-    return on_timelines(merge_repeats(entries)) if crowded.row_count else _merge_on_timelines(entries)
+    return merge_on_timelines(entries.drop(*set(STAGED_COLUMNS) - set(PLACEMENT_COLUMNS)), crowded)
 
 
-def movement_events(placements: DataFrame) -> DataFrame:
-    """One event per snapshot and track that is placed in it or in the one before."""
+def movement_events(placements: DataFrame, *kept: str) -> DataFrame:
+    """One event per snapshot and track that is placed in it or in the one before, with any ``kept`` columns."""
     compared = computed(
         previous_chart_rank=PREVIOUS_RANK,
         seen_before=f"{APPEARANCE} > 1",
@@ -121,5 +128,5 @@ def movement_events(placements: DataFrame) -> DataFrame:
         .withColumns(moved)
         .withColumns(computed(rank_change="previous_chart_rank - chart_rank"))
         .withColumn("movement_status", movement_status())
-        .select(*MOVEMENTS, "snapshot_number")
+        .select(*MOVEMENTS, *kept)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartledger.models import dashboard
 from chartledger.models.history import rank_history_of, track_history
 from chartledger.models.marts import current_momentum, snapshot_summary
-from chartledger.models.placements import MOVEMENTS, PLACEMENT_COLUMNS, movement_events, placements_of
+from chartledger.models.placements import PLACEMENT_COLUMNS, movement_events, placements_of
 from chartledger.models.snapshots import snapshots_of
 from chartledger.models.staging import load_headers, stage_entries, unreadable_entries, with_build_time
 from chartledger.operators.concurrency import run_together
@@ -86,4 +86,4 @@ def chart_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placement_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one movement per chart, snapshot and track, however often a feed was loaded."""
-    return movement_events(placements_of(read_raw_entries(spark, data_dir))).select(*MOVEMENTS)
+    return movement_events(placements_of(read_raw_entries(spark, data_dir)))

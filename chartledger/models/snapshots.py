@@ -24,8 +24,9 @@ SNAPSHOTS: Schema = {
 POSITION = ("snapshot_number", "previous_feed_updated_at", "next_feed_updated_at", "latest_snapshot_number")
 IS_LATEST = "snapshot_number = latest_snapshot_number"
 
-# The SQL window of all of a chart's snapshots.
+# The SQL windows of a chart's snapshots: all of them, and in order.
 WHOLE_CHART = "PARTITION BY country, chart_type"
+BY_FEED_TIME = f"{WHOLE_CHART} ORDER BY feed_updated_at NULLS FIRST"
 
 
 def in_neighbour(column: str, side: str) -> str:
@@ -38,7 +39,7 @@ def number_snapshots(snapshots: DataFrame) -> DataFrame:
 
     A snapshot may have several rows, one for each way in which its header is spelt.
     """
-    number = f"bigint(dense_rank() OVER ({WHOLE_CHART} ORDER BY feed_updated_at NULLS FIRST))"
+    number = f"bigint(dense_rank() OVER ({BY_FEED_TIME}))"
     return snapshots.withColumns(computed(snapshot_number=number)).withColumns(
         computed(
             previous_feed_updated_at=in_neighbour("feed_updated_at", "PRECEDING"),

@@ -81,7 +81,7 @@ def stage_entries(raw: DataFrame, headers: DataFrame) -> DataFrame:
 
     ``headers`` are the rows' ``load_headers``, or their ``feed_headers`` if the ingestion time isn't used.
     """
-    lookup = sized(headers.drop("row_count", "entry_count"))
+    lookup = sized(headers.drop("header_rows", "row_count", "entry_count"))
     return entries_under(raw, lookup.join_side) if lookup.is_small else stage_rows(raw)
 
 
@@ -100,8 +100,8 @@ def readable(headers: DataFrame) -> DataFrame:
 
 
 def feed_headers(raw: DataFrame) -> DataFrame:
-    """One row per distinct way in which a snapshot is named: the text and the snapshot."""
-    return readable(read_headers(raw.select(*HEADER_TEXT).distinct()))
+    """One row per distinct way in which a snapshot is named: the text, the snapshot and its ``header_rows``."""
+    return readable(read_headers(raw.groupBy(*HEADER_TEXT).agg(*named(header_rows="count(*)"))))
 
 
 def all_loads(raw: DataFrame) -> DataFrame:

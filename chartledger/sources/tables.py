@@ -152,11 +152,6 @@ class PeriodTable(Table):
         """The stored periods from ``first`` on."""
         return sorted({period for period, _ in self._period_folders() if period >= first})
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods in which the rows would be stored."""
-        found = rows.select(self._period.cast("string")).distinct().collect()
-        return [period or NO_PERIOD for (period,) in found]
-
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given periods without opening the other folders."""
         return self.read_with_period(periods).drop(self._split_by)
@@ -187,9 +182,9 @@ def weekly_table(journal: Journal, name: str, schema: Schema, time_column: str)
     return PeriodTable(journal, name, schema, "week", F.trunc(time_column, "week"))
 
 
-def first_week(time: str) -> str:
-    """The SQL aggregate for the earliest period of a ``weekly_table`` in which the times lie."""
-    return f"min(coalesce(string(trunc({time}, 'week')), '{NO_PERIOD}'))"
+def weeks_of(time_column: str) -> str:
+    """The SQL aggregate for the periods of a ``weekly_table`` in which the times lie."""
+    return f"collect_set(coalesce(string(trunc({time_column}, 'week')), '{NO_PERIOD}'))"
 
 
 def stored_as(name: str, rows: DataFrame) -> DataFrame:

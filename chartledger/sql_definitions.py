@@ -14,17 +14,22 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _WITH = re.compile(r"^-- with: (\w+) = (\w+)$", re.MULTILINE)
 
 
+def _statement(steps: dict[str, str], result: str) -> str:
+    chain = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {chain}\nSELECT * FROM {result}"
+
+
 def _steps(name: str) -> dict[str, str]:
-    statement = _FILES[name].read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     steps: dict[str, str] = {}
-    for line in _USES.findall(statement):
+    for line in _USES.findall(text):
         for used in line.split(","):
             steps |= _steps(used.strip())
-    for table, result in _WITH.findall(statement):
-        steps = {result: sql_definition(result)} | {
-            step: re.sub(rf"\b{table}\b", result, text) for step, text in steps.items()
-        }
-    return steps | {name: statement}
+    if not (stand_in := _WITH.search(text)):
+        return steps | {name: text}
+    table, result = stand_in.groups()
+    redirected = {step: re.sub(rf"\b{table}\b", result, used) for step, used in steps.items()}
+    return {name: _statement({result: sql_definition(result), **redirected, name: text}, name)}
 
 
 def has_sql_definition(name: str) -> bool:
@@ -34,5 +39,4 @@ def has_sql_definition(name: str) -> bool:
 
 def sql_definition(name: str) -> str:
     """One self-contained statement for the named result, over the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return _statement(_steps(name), name)
