@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.ingestion.entry_files import ENTRY_FILES
-from chartledger.ingestion.feeds import FEED_FILES
+from chartledger.ingestion.feeds import FEED_FILES, result_keys
 from chartledger.ingestion.guard import answer_lookups
 from chartledger.ingestion.landing import FeedArchive, NormalizedFeeds
 from chartledger.ingestion.raw_table import RawTable
@@ -33,6 +33,11 @@ def normalize_newest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return NormalizedFeeds(spark, fresh_folder(spark, "normalized")).add(newest)
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and types that feed results use, so that a change in the feed shows before it empties a column."""
+    return result_keys(read_feed_files(spark, data_dir))
+
+
 def load_entry_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting files, at most one per chart and reporting day; the audit row of each."""
     return _copy_of_raw_table(spark, data_dir).load_entry_files(read_entry_files(spark, data_dir)).drop("fault")

@@ -50,6 +50,19 @@ def explore_snapshot(fact: DataFrame, selector: str) -> DataFrame:
     )
 
 
+def selector_choices(fact: DataFrame) -> DataFrame:
+    """What ``explore_snapshot`` can be asked for, newest first, with how much each choice shows."""
+    snapshots = fact.groupBy("snapshot_selector", "is_latest_snapshot", "snapshot_date", *SNAPSHOT).count()
+    sizes = named(
+        newest_date="max(snapshot_date)",
+        chart_count="count(DISTINCT country, chart_type)",
+        snapshot_count="count(*)",
+        event_count="sum(count)",
+    )
+    choices = snapshots.groupBy("snapshot_selector", "is_latest_snapshot").agg(*sizes)
+    return choices.orderBy(F.desc("is_latest_snapshot"), F.desc("newest_date")).drop("is_latest_snapshot")
+
+
 def daily_trends(fact: DataFrame) -> DataFrame:
     """How much the charts of each type moved on each day, over all storefronts, in date order."""
     snapshots = fact.groupBy(*SNAPSHOT).agg(

@@ -69,6 +69,11 @@ def snapshot_explorer(spark: SparkSession, data_dir: str, selector: str = "Mar 8
     return dashboard.explore_snapshot(track_history(read_raw_entries(spark, data_dir)), selector)
 
 
+def snapshot_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the snapshot explorer offers."""
+    return dashboard.selector_choices(track_history(read_raw_entries(spark, data_dir)))
+
+
 def trends_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the charts move from day to day."""
     return dashboard.daily_trends(track_history(read_raw_entries(spark, data_dir)))

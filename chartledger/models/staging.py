@@ -76,12 +76,13 @@ def stage_rows(raw: DataFrame) -> DataFrame:
     return with_feed_time(raw).where("NOT is_unreadable").withColumns(cleaned).select(*STAGED_COLUMNS)
 
 
-def stage_entries(raw: DataFrame, headers: DataFrame) -> DataFrame:
+def stage_entries(raw: DataFrame, loads: DataFrame | None = None) -> DataFrame:
     """The rows of ``stage_rows``, faster where their headers fit a broadcast. The rows are never shuffled.
 
-    ``headers`` are the rows' ``load_headers``, or their ``feed_headers`` if the ingestion time isn't used.
+    Given the rows' ``load_headers``, the ingestion time is looked up too.
     """
-    lookup = sized(headers.drop("header_rows", "row_count", "entry_count"))
+    headers = feed_headers(raw) if loads is None else loads
+    lookup = sized(headers.select(*[name for name in headers.columns if name in (*LOAD_TEXT.values(), *STAGED_COLUMNS)]))
     return entries_under(raw, lookup.join_side) if lookup.is_small else stage_rows(raw)
 
 
@@ -100,8 +101,9 @@ def readable(headers: DataFrame) -> DataFrame:
 
 
 def feed_headers(raw: DataFrame) -> DataFrame:
-    """One row per distinct way in which a snapshot is named: the text, the snapshot and its ``header_rows``."""
-    return readable(read_headers(raw.groupBy(*HEADER_TEXT).agg(*named(header_rows="count(*)"))))
+    """One row per distinct way in which a snapshot is named: the text, the snapshot and the size of its list."""
+    sizes = named(header_rows="count(*)", deepest_rank="max(rank)")
+    return readable(read_headers(raw.groupBy(*HEADER_TEXT).agg(*sizes)))
 
 
 def all_loads(raw: DataFrame) -> DataFrame:

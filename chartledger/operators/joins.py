@@ -1,13 +1,36 @@
-"""Joins in which null is a key value like any other."""
+"""Joins for keys that may be null, and for keys that may be hot on both sides."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.operators.sizing import broadcast_if_small, task_count
+
+LANE_ROWS = 256
+
 
 def join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, in which two nulls match."""
     aliases = {name: f"_right_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def with_group_size(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows that share the key. Unlike a window, this leaves a hot key's rows spread out."""
+    return rows.join(broadcast_if_small(rows.groupBy(*key).agg(F.count("*").alias(name))), list(key))
+
+
+def join_in_lanes(left: DataFrame, right: DataFrame, key: Sequence[str], group_size: str) -> DataFrame:
+    """A many-to-many join whose hot keys are shared among tasks. Both sides carry the key's ``group_size``.
+
+    Spark splits a key by the size of its input, which may be small where its output is huge. Here the
+    left rows of a large key are dealt into lanes, and its right rows are copied to every lane.
+    """
+    lanes = f"ceil({group_size} / {LANE_ROWS})"
+    on = [*key, group_size, "_lane"]
+    tasks = task_count(left.sparkSession)
+    dealt = left.withColumn("_lane", F.pmod(F.xxhash64(*left.columns), F.expr(lanes)))
+    copied = right.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
+    return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on).drop("_lane")

@@ -10,6 +10,7 @@ from chartledger.keys import CHART
 from chartledger.operators.slices import slice_number
 from chartledger.plans.daily import DailyRun
 from chartledger.plans.warehouse import Warehouse
+from chartledger.quality.repair import first_copies
 from chartledger.sources.inputs import read_feed_files, read_raw_entries
 from chartledger.sources.scratch import fresh_folder
 
@@ -26,6 +27,13 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.verdicts.read()
 
 
+def publish_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``publish_gate`` with only each entry's first copy, which frees the charts that a reloaded feed holds back."""
+    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    warehouse.build(first_copies(read_raw_entries(spark, data_dir)))
+    return warehouse.verdicts.read()
+
+
 def daily_chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed feed documents through every stage; the published snapshot summary."""
     daily = DailyRun(spark, fresh_folder(spark, "daily"), base=read_raw_entries(spark, data_dir))

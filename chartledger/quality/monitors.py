@@ -1,4 +1,4 @@
-"""Monitors of the collection itself: reloads, broken lists, missed days and stale charts."""
+"""Monitors of the collection itself: reloads, broken or short lists, missed days and stale charts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.columns import all_present, computed, named
 from chartledger.functions.times import local_date
 from chartledger.keys import CHART, SNAPSHOT
-from chartledger.models.snapshots import WHOLE_CHART
+from chartledger.models.snapshots import BY_FEED_TIME, WHOLE_CHART
 from chartledger.models.staging import HEADER_TEXT, entries_under, load_headers
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.scratch import checkpointed, measured
@@ -52,6 +52,21 @@ def broken_lists(entries: DataFrame) -> DataFrame:
     return uses.groupBy(*SNAPSHOT).agg(*faults).where("greatest(missing_ranks, repeated_ranks, repeated_tracks) > 0")
 
 
+def short_lists(headers: DataFrame, below_share: float = 0.8, snapshots_back: int = 7) -> DataFrame:
+    """From ``feed_headers``, the snapshots whose list ends well before the median of the few before it.
+
+    Such a list passes every check, yet it makes all tracks below the cut seem to drop and return.
+    """
+    before = f"{BY_FEED_TIME} ROWS BETWEEN {snapshots_back} PRECEDING AND 1 PRECEDING"
+    return (
+        headers.where(all_present(*SNAPSHOT))
+        .groupBy(*SNAPSHOT)
+        .agg(*named(depth="max(deepest_rank)"))
+        .withColumns(computed(usual_depth=f"percentile(depth, 0.5) OVER ({before})"))
+        .where(f"depth < {below_share}D * usual_depth")
+    )
+
+
 def collection_gaps(loads: DataFrame) -> DataFrame:
     """The stretches of reporting days without a load, between two days on which the chart was collected."""
     collected = loads.where(all_present("country", "ingested_at"))

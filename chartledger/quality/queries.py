@@ -51,8 +51,12 @@ def stale_feed_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_rank_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that are not a clean list with each rank and each track exactly once."""
-    raw = read_raw_entries(spark, data_dir)
-    return monitors.broken_lists(stage_entries(raw, feed_headers(raw)))
+    return monitors.broken_lists(stage_entries(read_raw_entries(spark, data_dir)))
+
+
+def truncated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots whose list was cut short, which fakes drops without failing any check."""
+    return monitors.short_lists(feed_headers(read_raw_entries(spark, data_dir)))
 
 
 def missing_reporting_days(spark: SparkSession, data_dir: str) -> DataFrame:
