@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartledger.analytics.tracks import run_ends
+from chartledger.analytics.tracks import run_openings
 from chartledger.functions.columns import computed, named
 from chartledger.models.placements import DEBUT_NUMBER
 from chartledger.models.timeline import TIMELINE
@@ -38,7 +38,7 @@ def run_survival(placements: DataFrame) -> DataFrame:
     still going counts as at risk only at the lengths that it has outlasted.
     """
     lengths = (
-        run_ends(placements)
+        run_openings(placements)
         .where("snapshot_number > 1")
         .groupBy("chart_type", "primary_genre", "run_length")
         .agg(*named(ended_count="count_if(has_ended)", run_count="count(*)"))

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.columns import computed, each, named
 from chartledger.functions.movement import rank_points
-from chartledger.keys import CHART, CHART_TRACK, SNAPSHOT
+from chartledger.keys import CHART, SNAPSHOT
 from chartledger.models.marts import CATALOG_DAYS, NEW_RELEASE_DAYS
 from chartledger.models.snapshots import WHOLE_CHART
 from chartledger.models.staging import EXPLICIT_RATING
+from chartledger.models.timeline import per_timeline
 
 
 def _track_weeks(placements: DataFrame, detail: str) -> DataFrame:
-    totals = named(placement_count="count(*)", best_rank="min(chart_rank)", points="sum(points)")
-    return placements.withColumn("points", rank_points("chart_rank")).groupBy(*CHART_TRACK, "week", detail).agg(*totals)
+    totals = {"placement_count": "count(*)", "best_rank": "min(chart_rank)", "points": "sum(points)"}
+    return per_timeline(placements.withColumn("points", rank_points("chart_rank")), "week", detail, **totals)
 
 
 def artist_weeks(placements: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def release_mix(placements: DataFrame) -> DataFrame:
         "explicit_count": f"count_if(content_advisory_rating = '{EXPLICIT_RATING}')",
     }
     dates = computed(month="trunc(snapshot_date, 'month')", age="datediff(snapshot_date, release_date)")
-    track_months = placements.withColumns(dates).groupBy(*CHART_TRACK, "month").agg(*named(**counts))
+    track_months = per_timeline(placements.withColumns(dates), "month", **counts)
 
     levels = ("chart_type", "country", "month")
     level = F.get(F.lit(["month", "chart", "chart_type", "total"]), F.bit_count(F.grouping_id()))

@@ -1,7 +1,6 @@
 """What single tracks did in a chart.
 
-Everything here takes placements on their timelines and needs no further shuffle. A stretch of
-successive snapshots shows as a constant difference between the snapshot's number and the row's.
+Everything here takes placements on their timelines and needs no further shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -11,18 +10,20 @@ from chartledger.functions.times import epoch_micros
 from chartledger.keys import CHART_TRACK, PLACEMENT
 from chartledger.models.placements import APPEARANCE, PREVIOUS_RANK
 from chartledger.models.snapshots import IS_LATEST
-from chartledger.models.timeline import TIMELINE, TRACK
+from chartledger.models.timeline import TIMELINE, TRACK, per_timeline
 
 VERSIONED_DETAILS = ("track_name", "artist_name", "primary_genre", "content_advisory_rating")
 
-_STRETCH = f"snapshot_number - {APPEARANCE}"
+_OPENS_RUN = f"NOT lag(snapshot_number) OVER ({TIMELINE}) <=> snapshot_number - 1"
+_BEST_BEFORE = f"min(chart_rank) OVER ({TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_IS_NEW_PEAK = f"coalesce(chart_rank < {_BEST_BEFORE}, true)"
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def run_ends(placements: DataFrame) -> DataFrame:
+def run_openings(placements: DataFrame) -> DataFrame:
     """The first placement of each unbroken run, with the run's ``run_length`` and whether it ``has_ended``."""
     edges = computed(
-        opens=f"NOT lag(snapshot_number) OVER ({TIMELINE}) <=> snapshot_number - 1",
+        opens=_OPENS_RUN,
         closes=f"NOT lead(snapshot_number) OVER ({TIMELINE}) <=> snapshot_number + 1",
     )
     last_number = f"IF(closes, snapshot_number, lead(snapshot_number) OVER ({TIMELINE}))"
@@ -33,23 +34,18 @@ def run_ends(placements: DataFrame) -> DataFrame:
 
 def runs_of(placements: DataFrame) -> DataFrame:
     """One row per unbroken run of a track through a chart's successive snapshots."""
-    runs = (
-        placements.withColumns(computed(stretch=_STRETCH))
-        .groupBy("track_hash", *CHART_TRACK, "stretch")
-        .agg(
-            *named(
-                started_at="min(feed_updated_at)",
-                last_seen_at="max(feed_updated_at)",
-                dropped_at="max_by(next_feed_updated_at, snapshot_number)",
-                snapshot_count="count(*)",
-                entry_rank="min_by(chart_rank, snapshot_number)",
-                best_rank="min(chart_rank)",
-                last_rank="max_by(chart_rank, snapshot_number)",
-            )
-        )
+    marked = placements.withColumns(computed(opens=_OPENS_RUN))
+    return per_timeline(
+        marked.withColumns(computed(run_number=f"count_if(opens) OVER ({TIMELINE})")),
+        "run_number",
+        started_at="min(feed_updated_at)",
+        last_seen_at="max(feed_updated_at)",
+        dropped_at="max_by(next_feed_updated_at, snapshot_number)",
+        snapshot_count="count(*)",
+        entry_rank="min_by(chart_rank, snapshot_number)",
+        best_rank="min(chart_rank)",
+        last_rank="max_by(chart_rank, snapshot_number)",
     )
-    details = runs.columns[runs.columns.index("started_at") :]
-    return runs.select(*CHART_TRACK, *named(run_number=f"bigint(row_number() OVER ({TRACK} ORDER BY stretch))"), *details)
 
 
 def re_entries(placements: DataFrame) -> DataFrame:
@@ -61,14 +57,15 @@ def re_entries(placements: DataFrame) -> DataFrame:
         last_rank=f"lag(chart_rank) OVER ({TIMELINE})",
         snapshots_away=f"snapshot_number - lag(snapshot_number) OVER ({TIMELINE}) - 1",
         days_away=f"bigint(datediff(snapshot_date, lag(snapshot_date) OVER ({TIMELINE})))",
-        is_new_peak=f"chart_rank < min(chart_rank) OVER ({TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        is_new_peak=_IS_NEW_PEAK,
     )
     return placements.select(*CHART_TRACK, *comeback).where("snapshots_away > 0")
 
 
 def careers(placements: DataFrame) -> DataFrame:
     """One row per chart and track: its whole record there."""
-    record = named(
+    return per_timeline(
+        placements.withColumns(computed(opens=_OPENS_RUN, is_new_peak=_IS_NEW_PEAK)),
         first_observed_at="min(feed_updated_at)",
         last_observed_at="max(feed_updated_at)",
         first_rank="min_by(chart_rank, snapshot_number)",
@@ -77,15 +74,9 @@ def careers(placements: DataFrame) -> DataFrame:
         appearances="count(*)",
         top_10_appearances="count_if(chart_rank <= 10)",
         median_rank="median(chart_rank)",
-        re_entry_count="count_if(is_return)",
+        re_entry_count="count_if(opens) - 1",
         is_currently_charting=f"bool_or({IS_LATEST})",
     )
-    best_before = f"min(chart_rank) OVER ({TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    milestones = computed(
-        is_return=f"lag(snapshot_number) OVER ({TIMELINE}) < snapshot_number - 1",
-        is_new_peak=f"coalesce(chart_rank < {best_before}, true)",
-    )
-    return placements.withColumns(milestones).groupBy("track_hash", *CHART_TRACK).agg(*record).drop("track_hash")
 
 
 def trailing_momentum(placements: DataFrame, hours: int = 168) -> DataFrame:
@@ -103,7 +94,10 @@ def trailing_momentum(placements: DataFrame, hours: int = 168) -> DataFrame:
 def rising_streaks(placements: DataFrame, min_rises: int = 3) -> DataFrame:
     """The stretches of successive snapshots in each of which a track rose."""
     rises = placements.withColumns(computed(previous_rank=PREVIOUS_RANK)).where("chart_rank < previous_rank")
-    streak = named(
+    # Along a streak, the snapshot's number and the rise's number grow in step.
+    streaks = per_timeline(
+        rises.withColumns(computed(stretch=f"snapshot_number - {APPEARANCE}")),
+        "stretch",
         first_rise_at="min(feed_updated_at)",
         last_rise_at="max(feed_updated_at)",
         rise_count="count(*)",
@@ -111,7 +105,6 @@ def rising_streaks(placements: DataFrame, min_rises: int = 3) -> DataFrame:
         to_rank="min(chart_rank)",
         is_ongoing=f"bool_or({IS_LATEST})",
     )
-    streaks = rises.withColumns(computed(stretch=_STRETCH)).groupBy(*CHART_TRACK, "stretch").agg(*streak)
     return streaks.where(f"rise_count >= {min_rises}").drop("stretch")
 
 

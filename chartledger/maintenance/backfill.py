@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from chartledger.functions.columns import computed, named
 from chartledger.functions.times import epoch_micros
-from chartledger.keys import PLACEMENT, SNAPSHOT
+from chartledger.keys import CHART, PLACEMENT, SNAPSHOT
 from chartledger.models.placements import movement_events, placeable, placements_of
 from chartledger.models.snapshots import WHOLE_CHART, in_neighbour, number_snapshots
-from chartledger.models.staging import HEADER_TEXT, load_headers
+from chartledger.models.staging import load_headers
 from chartledger.operators.concurrency import run_together
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.scratch import checkpointed
@@ -16,13 +16,13 @@ _MICROS_PER_SECOND = 1_000_000
 
 
 def _arrivals(raw: DataFrame) -> DataFrame:
-    """The headers that have placements, with when their snapshot first arrived and whether it ``is_late``."""
-    loads = load_headers(placeable(raw))
-    first_load = computed(first_ingested_at=f"min(ingested_at) OVER ({WHOLE_CHART}, feed_updated_at)")
-    headers = loads.withColumns(first_load).select(*HEADER_TEXT.values(), *SNAPSHOT, "first_ingested_at").distinct()
+    """The loads that have placements, with when their snapshot first arrived and whether it ``is_late``."""
     arrived_before = f"{WHOLE_CHART} ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        headers.withColumn("arrival", epoch_micros("first_ingested_at"))
+        load_headers(placeable(raw))
+        .repartition(*CHART)
+        .withColumns(computed(first_ingested_at=f"min(ingested_at) OVER ({WHOLE_CHART}, feed_updated_at)"))
+        .withColumn("arrival", epoch_micros("first_ingested_at"))
         .withColumns(computed(newest_known_at=f"max(nvl2(arrival, feed_updated_at, NULL)) OVER ({arrived_before})"))
         .withColumns(computed(is_late="coalesce(newest_known_at > feed_updated_at, false)"))
     )

@@ -1,8 +1,11 @@
 """All six models of one raw table, built in dependency order."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
-from chartledger.models.history import rank_history_of, track_history
+from chartledger.functions.columns import computed
+from chartledger.models.history import FACT, rank_history_of, track_history
 from chartledger.models.marts import current_momentum, snapshot_summary
 from chartledger.models.snapshots import snapshots_of
 from chartledger.models.staging import readable, stage_entries
@@ -12,14 +15,18 @@ from chartledger.sources.scratch import written
 VIEWS = ("stage_chart_entries", "chart_snapshots", "rank_history")
 
 
-def build_models(raw: DataFrame, loads: DataFrame) -> dict[str, DataFrame]:
+def build_models(raw: DataFrame, loads: DataFrame, skipped: Collection[str] = ()) -> dict[str, DataFrame]:
     """The unchecked models of all charts, by name; ``loads`` are the raw rows' ``all_loads``.
 
-    The fact is stored, since the rank history, both marts and most checks read it.
+    The fact is stored, since the rank history, both marts and most checks read it. Its ``skipped``
+    columns are left null, and so never computed.
     """
     loads = readable(loads)
+    blanks = computed(**{name: f"CAST(NULL AS {FACT[name]})" for name in skipped})
     staged, fact = run_together(
-        raw.sparkSession, lambda: stage_entries(raw, loads), lambda: written(track_history(raw, loads), "fact")
+        raw.sparkSession,
+        lambda: stage_entries(raw, loads),
+        lambda: written(track_history(raw, loads).withColumns(blanks), "fact"),
     )
     return {
         "stage_chart_entries": staged,

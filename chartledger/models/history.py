@@ -14,10 +14,10 @@ from chartledger.functions.columns import all_present, computed, each, named
 from chartledger.functions.movement import movement_label, movement_status, when_dropped
 from chartledger.functions.text import composite_key
 from chartledger.functions.times import local_date
-from chartledger.keys import CHART, CHART_TRACK, PLACEMENT, SNAPSHOT
+from chartledger.keys import CHART, CHART_TRACK, PLACEMENT
 from chartledger.models.snapshots import IS_LATEST, POSITION, WHOLE_CHART, in_neighbour, number_snapshots
-from chartledger.models.staging import HEADER_TEXT, load_headers
-from chartledger.models.timeline import TIMELINE, entries_and_crowds, on_timelines, snapshot_at
+from chartledger.models.staging import load_headers
+from chartledger.models.timeline import TIMELINE, on_timelines, sharded_entries, snapshot_at
 from chartledger.operators.repeats import repeat_rows
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.schemas import Schema
@@ -85,23 +85,18 @@ _DETAILS = ("artist_id", "track_name", "artist_name", "primary_genre", "release_
 
 
 def history_calendar(loads: DataFrame) -> DataFrame:
-    """One row per header that can have events, with its snapshot's position in the chart.
+    """The loads that can have events, with their snapshot's position in the chart.
 
     Snapshots without a feed time or without track ids still take a number. The latest snapshot is
     the last one with events: the last with entries, or the one after it, which holds their drops.
     """
-    headers = (
-        loads.where(all_present(*CHART))
-        .groupBy(*HEADER_TEXT.values(), *SNAPSHOT)
-        .agg(*named(ingested_at="max(ingested_at)", has_entries="max(entry_count) > 0 AND feed_updated_at IS NOT NULL"))
-    )
-    last_with_entries = f"max(IF(has_entries, snapshot_number, NULL)) OVER ({WHOLE_CHART})"
+    has_entries = "entry_count > 0 AND feed_updated_at IS NOT NULL"
+    last_with_entries = f"max(IF({has_entries}, snapshot_number, NULL)) OVER ({WHOLE_CHART})"
     ends = computed(
         next_ingested_at=in_neighbour("ingested_at", "FOLLOWING"),
         latest_snapshot_number=f"least(latest_snapshot_number, {last_with_entries} + 1)",
     )
-    calendar = number_snapshots(headers).withColumns(ends).where("has_entries")
-    return calendar.select(*HEADER_TEXT.values(), *SNAPSHOT, *POSITION, "next_ingested_at")
+    return number_snapshots(loads.where(all_present(*CHART))).withColumns(ends).where(has_entries).drop("entry_count")
 
 
 def _track_record() -> dict[str, Column]:
@@ -125,7 +120,7 @@ def _compare_in_window(entries: DataFrame) -> DataFrame:
         .withColumns(computed(appearance_count="greatest(size(previous_ranks), 1)"))
         .selectExpr("*", f"posexplode({events}) AS (event, previous_chart_rank)")
         .withColumns(computed(is_charting_in_snapshot="event < appearance_count"))
-        .drop("track_hash", "previous_ranks", "appearance_count", "event")
+        .drop("sort_key", "shard", "previous_ranks", "appearance_count", "event")
     )
 
 
@@ -154,13 +149,13 @@ def _compare_by_counting(entries: DataFrame) -> DataFrame:
 
 def track_events(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """The unclassified events of the raw rows that lie in the given part of a ``history_calendar``."""
-    entries, crowded = entries_and_crowds(raw.where("track_id IS NOT NULL"), calendar)
-    entries = entries.select(*PLACEMENT, "chart_rank", *_DETAILS, *POSITION, "next_ingested_at")
-    if crowded.row_count:
-        usual, hot = (entries.join(crowded.join_side, list(CHART_TRACK), how) for how in ("left_anti", "left_semi"))
-        compared = _compare_in_window(usual).unionByName(_compare_by_counting(hot))
-    else:
+    entries, crowded = sharded_entries(raw.where("track_id IS NOT NULL"), calendar)
+    entries = entries.select(*PLACEMENT, "chart_rank", *_DETAILS, *POSITION, "next_ingested_at", "shard_count")
+    if crowded is None:
         compared = _compare_in_window(entries)
+    else:
+        usual, hot = (entries.join(crowded, list(CHART_TRACK), how) for how in ("left_anti", "left_semi"))
+        compared = _compare_in_window(usual).unionByName(_compare_by_counting(hot.drop("shard_count")))
 
     # A drop describes the track as last seen, but belongs to the snapshot that lacks it.
     moved = when_dropped(

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chartledger.models import dashboard
 from chartledger.models.history import rank_history_of, track_history
 from chartledger.models.marts import current_momentum, snapshot_summary
-from chartledger.models.placements import PLACEMENT_COLUMNS, movement_events, placements_of
-from chartledger.models.snapshots import snapshots_of
+from chartledger.models.placements import PLACEMENT_COLUMNS, movement_events, placeable, placements_of
+from chartledger.models.snapshots import number_snapshots, snapshots_of
 from chartledger.models.staging import load_headers, stage_entries, unreadable_entries, with_build_time
 from chartledger.operators.concurrency import run_together
 from chartledger.sources.inputs import read_raw_entries
@@ -86,7 +86,8 @@ def snapshot_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per chart, snapshot and track."""
-    return placements_of(read_raw_entries(spark, data_dir)).select(*PLACEMENT_COLUMNS)
+    raw = read_raw_entries(spark, data_dir)
+    return placements_of(raw, number_snapshots(load_headers(placeable(raw)))).select(*PLACEMENT_COLUMNS)
 
 
 def placement_movements(spark: SparkSession, data_dir: str) -> DataFrame:

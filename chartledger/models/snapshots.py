@@ -50,10 +50,10 @@ def number_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshots_of(loads: DataFrame) -> DataFrame:
-    """The snapshot model, from loads with their ``ingested_at`` and ``row_count``.
+    """The snapshot model, from loads with their ``ingested_at`` and ``header_rows``.
 
     A null country or feed time is a value of its own, and a feed loaded twice has double size, so
     that the checks can see both faults.
     """
-    sizes = loads.groupBy(*SNAPSHOT).agg(*named(ingested_at="max(ingested_at)", chart_size="sum(row_count)"))
+    sizes = loads.groupBy(*SNAPSHOT).agg(*named(ingested_at="max(ingested_at)", chart_size="sum(header_rows)"))
     return number_snapshots(sizes).select(*SNAPSHOTS)

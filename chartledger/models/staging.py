@@ -82,7 +82,7 @@ def stage_entries(raw: DataFrame, loads: DataFrame | None = None) -> DataFrame:
     Given the rows' ``load_headers``, the ingestion time is looked up too.
     """
     headers = feed_headers(raw) if loads is None else loads
-    lookup = sized(headers.select(*[name for name in headers.columns if name in (*LOAD_TEXT.values(), *STAGED_COLUMNS)]))
+    lookup = sized(headers.drop(*_further_columns(headers)))
     return entries_under(raw, lookup.join_side) if lookup.is_small else stage_rows(raw)
 
 
@@ -107,8 +107,8 @@ def feed_headers(raw: DataFrame) -> DataFrame:
 
 
 def all_loads(raw: DataFrame) -> DataFrame:
-    """``read_headers`` for every load, with its ``row_count`` and the ``entry_count`` of rows that have a track id."""
-    return read_headers(raw.groupBy(*LOAD_TEXT).agg(*named(row_count="count(*)", entry_count="count(track_id)")))
+    """``read_headers`` for every load, with its ``header_rows`` and the ``entry_count`` of those with a track id."""
+    return read_headers(raw.groupBy(*LOAD_TEXT).agg(*named(header_rows="count(*)", entry_count="count(track_id)")))
 
 
 def load_headers(raw: DataFrame) -> DataFrame:
@@ -116,6 +116,10 @@ def load_headers(raw: DataFrame) -> DataFrame:
     return readable(all_loads(raw))
 
 
+def _further_columns(headers: DataFrame) -> list[str]:
+    return [name for name in headers.columns if name not in (*LOAD_TEXT.values(), *STAGED_COLUMNS)]
+
+
 def entries_under(raw: DataFrame, headers: DataFrame) -> DataFrame:
     """The staged rows whose header is in ``headers``, with any further columns that it has.
 
@@ -125,9 +129,8 @@ def entries_under(raw: DataFrame, headers: DataFrame) -> DataFrame:
     cleaned = _staged_body()
     if "ingested_at" not in texts:
         cleaned["ingested_at"] = ingestion_time("ingested_at")
-    extra = [name for name in headers.columns if name not in (*texts.values(), *STAGED_COLUMNS)]
     rows = join_with_nulls(raw.withColumnsRenamed(texts), headers, list(texts.values()))
-    return rows.withColumns(cleaned).select(*STAGED_COLUMNS, *extra)
+    return rows.withColumns(cleaned).select(*STAGED_COLUMNS, *_further_columns(headers))
 
 
 def unreadable_entries(raw: DataFrame) -> DataFrame:

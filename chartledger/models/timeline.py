@@ -1,23 +1,31 @@
 """The timeline of one track in one chart, along which nearly all comparisons run.
 
-Entries are shuffled by chart and track, so neither a deep chart nor a hit in every chart is a hot
-key. A timeline is as long as its chart's history, unless the track is repeated within snapshots.
-Tracks with very many repeats are found beforehand, and their rows are folded before the shuffle.
+Entries are shuffled by shard. A chart of usual size is one shard, so that later sums per snapshot
+are all but finished before their own shuffle. A large chart is split by track into as many shards as
+its size calls for, so neither a deep chart nor a hit in every chart is a hot key. What remains is a
+track repeated very often in one chart. Those are found beforehand, and folded before the shuffle.
 """
 
 from pyspark.sql import DataFrame
 
+from chartledger.functions.columns import computed, named
 from chartledger.keys import CHART_TRACK
+from chartledger.models.snapshots import WHOLE_CHART
 from chartledger.models.staging import entries_under, staged_chart
-from chartledger.operators.concurrency import run_together
-from chartledger.operators.sizing import Sized, broadcast_if_small, sized
+from chartledger.operators.sizing import sized
+
+# A shard holds about this many rows at most; smaller data is cut finer, to keep all cores evenly busy.
+SHARD_ROWS = 500_000
+_SHARDS_PER_CORE = 32
 
 # A track with about this many rows in one chart counts as crowded.
 CROWDED_TRACK_ROWS = 20_000
 _PROBE_HITS = 20
 
-# The SQL window of a timeline. The hash leads because Spark sorts fastest on a selective number.
-TRACK = "PARTITION BY track_hash, country, chart_type, track_id"
+TIMELINE_KEY = ("sort_key", "shard", *CHART_TRACK)
+
+# The SQL windows of a timeline: all of its rows, and in order.
+TRACK = f"PARTITION BY {', '.join(TIMELINE_KEY)}"
 TIMELINE = f"{TRACK} ORDER BY snapshot_number"
 
 
@@ -28,21 +36,38 @@ def snapshot_at(step: int) -> str:
 
 
 def on_timelines(entries: DataFrame) -> DataFrame:
-    """Bring each timeline's rows together; later windows and groupings per chart and track need no shuffle."""
-    return entries.repartition(*CHART_TRACK).selectExpr("*", "xxhash64(country, chart_type, track_id) AS track_hash")
+    """Bring each timeline's rows together. Without a column ``shard_count``, each is a shard of its own."""
+    part = "pmod(hash(track_id), shard_count)" if "shard_count" in entries.columns else "track_id"
+    sharded = entries.withColumns(computed(shard=f"xxhash64(country, chart_type, {part})")).drop("shard_count")
+    # Spark sorts fastest by a leading number that nearly settles the order. This one keeps a shard together.
+    return sharded.repartition("shard").withColumns(computed(sort_key="(shard << 32) | (xxhash64(track_id) >>> 32)"))
+
+
+def per_timeline(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+    """Group rows that are on their timelines by chart, track and any further keys, without a shuffle."""
+    return rows.groupBy(*TIMELINE_KEY, *keys).agg(*named(**aggregates)).drop("sort_key", "shard")
 
 
-def crowded_tracks(raw: DataFrame) -> Sized:
-    """The charts and tracks with very many rows.
+def crowded_tracks(raw: DataFrame) -> DataFrame | None:
+    """The charts and tracks with very many rows, if there are any.
 
     An estimate is enough: it only chooses a route, and all routes give the same rows.
     """
     fraction = min(1.0, _PROBE_HITS / CROWDED_TRACK_ROWS)
     probe = raw.select(*CHART_TRACK).sample(fraction, seed=0).dropna().withColumns(staged_chart())
-    return sized(probe.groupBy(*CHART_TRACK).count().where(f"count >= {fraction * CROWDED_TRACK_ROWS}").drop("count"))
+    hits = probe.groupBy(*CHART_TRACK).count()
+    crowded = sized(hits.where(f"count >= {fraction * CROWDED_TRACK_ROWS}").drop("count"))
+    return crowded.join_side if crowded.row_count else None
 
 
-def entries_and_crowds(raw: DataFrame, calendar: DataFrame) -> tuple[DataFrame, Sized]:
-    """The staged rows under the calendar's headers, and the ``crowded_tracks`` among the raw rows."""
-    headers, crowded = run_together(raw.sparkSession, lambda: broadcast_if_small(calendar), lambda: crowded_tracks(raw))
-    return entries_under(raw, headers), crowded
+def sharded_entries(raw: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The staged rows under a calendar's headers with their chart's ``shard_count``, and the ``crowded_tracks``."""
+    headers = sized(
+        calendar.withColumns(computed(chart_rows=f"sum(header_rows) OVER ({WHOLE_CHART})")),
+        rows="coalesce(sum(header_rows), 0)",
+        may_be_crowded=f"bool_or(chart_rows > {SHARD_ROWS} OR header_rows >= {CROWDED_TRACK_ROWS})",
+    )
+    even_share = headers.totals["rows"] // (_SHARDS_PER_CORE * raw.sparkSession.sparkContext.defaultParallelism)
+    shard_count = computed(shard_count=f"chart_rows DIV {min(even_share + 1, SHARD_ROWS)} + 1")
+    entries = entries_under(raw, headers.join_side.withColumns(shard_count))
+    return entries, crowded_tracks(raw) if headers.totals["may_be_crowded"] else None

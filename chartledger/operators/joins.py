@@ -10,11 +10,14 @@ from chartledger.operators.sizing import broadcast_if_small, task_count
 LANE_ROWS = 256
 
 
-def join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def join_with_nulls(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", condition: str = "true"
+) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, in which two nulls match."""
     aliases = {name: f"_right_{name}" for name in key}
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    same_key = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(f"{same_key} AND ({condition})"), how)
+    return joined.drop(*aliases.values())
 
 
 def with_group_size(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:

@@ -34,7 +34,7 @@ class Sized:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
-def sized(rows: DataFrame, **totals: str) -> Sized:
+def sized(rows: DataFrame, /, **totals: str) -> Sized:
     """Checkpoint a table of flat columns, and take its size and the given aggregates in the same pass."""
     fields = rows.schema.fields
     if not all(isinstance(field.dataType, AtomicType) for field in fields):

@@ -24,7 +24,7 @@ def reloaded_snapshots(raw: DataFrame) -> DataFrame:
                 load_count="count(DISTINCT ingested_at)",
                 first_ingested_at="min(ingested_at)",
                 last_ingested_at="max(ingested_at)",
-                row_count="sum(row_count)",
+                row_count="sum(header_rows)",
             )
         )
         .where("load_count > 1")

@@ -8,7 +8,7 @@ from chartledger.quality import monitors
 from chartledger.quality.checks import Models, check_report, failures_by_chart, repeated_keys
 from chartledger.quality.profile import profile_columns
 from chartledger.quality.quarantine import SortedEntries
-from chartledger.quality.suite import MODEL_CHECKS
+from chartledger.quality.suite import MODEL_CHECKS, UNCHECKED_FACT_COLUMNS
 from chartledger.sources.inputs import read_raw_entries
 from chartledger.sources.scratch import checkpointed, fresh_folder
 from chartledger.sources.tables import stored_as
@@ -16,7 +16,7 @@ from chartledger.sources.tables import stored_as
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
     raw = read_raw_entries(spark, data_dir)
-    return build_models(raw, checkpointed(all_loads(raw)))
+    return build_models(raw, checkpointed(all_loads(raw)), skipped=UNCHECKED_FACT_COLUMNS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,18 @@ MODEL_CHECKS = (
         unique=("snapshot_key",),
     ),
 )
+
+# Fact columns that no check depends on, directly or through a mart. A run that only checks can skip them.
+UNCHECKED_FACT_COLUMNS = (
+    "artist_id",
+    "track_name",
+    "artist_name",
+    "primary_genre",
+    "snapshot_selector",
+    "previous_feed_updated_at",
+    "ingested_at",
+    "release_date",
+    "days_since_release",
+    "first_observed_at",
+    "first_observed_date",
+)

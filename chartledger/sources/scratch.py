@@ -36,7 +36,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``checkpointed``, together with some aggregates over all rows that are taken in the same pass."""
     observation = Observation()
     stored = checkpointed(rows.observe(observation, *named(**aggregates)))

@@ -29,6 +29,11 @@ def _random_label() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def number_of(version: str) -> int:
+    """A version's place in its journal, from 1."""
+    return int(version.split(".")[0])
+
+
 def label_of(version: str) -> str:
     """The label under which a version was written."""
     return version.split(".")[1]
@@ -89,18 +94,25 @@ class Table:
     def write(self, rows: DataFrame, version: str) -> None:
         """Store the rows as this table's part of an open commit."""
         writer = rows.selectExpr(*self.schema).write.format(self._format).options(**self._options)
-        writer.save(f"{self.path}/version={version}", partitionBy=self._split_by)
+        writer.save(self.folder_of(version), partitionBy=self._split_by)
+
+    def versions(self) -> list[str]:
+        """The finished versions that wrote to this table, oldest first."""
+        return self._written(self.journal.versions())
+
+    def folder_of(self, version: str) -> str:
+        """Where a version's files lie."""
+        return f"{self.path}/version={version}"
 
     def read_versions(self, versions: Iterable[str]) -> DataFrame:
         """What the given versions wrote to this table, whether they are finished or not."""
-        return self._load(self._folders_of(versions))
+        return self._load([self.folder_of(version) for version in self._written(versions)])
 
-    def _folders_of(self, versions: Iterable[str]) -> list[str]:
+    def _written(self, versions: Iterable[str]) -> list[str]:
         present = set(self._folder.names())
-        return [f"version={version}" for version in versions if f"version={version}" in present]
+        return [version for version in versions if f"version={version}" in present]
 
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+    def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.journal.spark, self.schema)
         rows = self.journal.spark.read.load(paths, self._format, ddl(self.schema), basePath=self.path)
@@ -124,11 +136,11 @@ class ReplacedTable(Table):
 
     def read(self) -> DataFrame:
         """The present content. The frame keeps showing it after a later write."""
-        return self._load(self._folders_of(self.journal.versions())[-1:])
+        return self.read_versions(self.versions()[-1:])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
-        return [f"{self.path}/{folder}" for folder in self._folders_of(self.journal.versions())[:-1]]
+        return [self.folder_of(version) for version in self.versions()[:-1]]
 
 
 class PeriodTable(Table):
@@ -159,32 +171,27 @@ class PeriodTable(Table):
     def read_with_period(self, periods: Iterable[str] | None = None) -> DataFrame:
         """``read`` with the period as a column."""
         live = dict(self._period_folders())
-        return self._load(live[period] for period in sorted(live if periods is None else live.keys() & periods))
+        return self._load([live[period] for period in sorted(live if periods is None else live.keys() & periods)])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
         folders = self._period_folders()
         live = set(dict(folders).values())
-        return [f"{self.path}/{folder}" for _, folder in folders if folder not in live]
+        return [folder for _, folder in folders if folder not in live]
 
     def _period_folders(self) -> list[tuple[str, str]]:
         prefix = f"{self._split_by}="
         return [
-            (name.removeprefix(prefix).replace(_NO_PERIOD_FOLDER, NO_PERIOD), f"{version}/{name}")
-            for version in self._folders_of(self.journal.versions())
-            for name in self._folder.names(version)
+            (name.removeprefix(prefix).replace(_NO_PERIOD_FOLDER, NO_PERIOD), f"{self.folder_of(version)}/{name}")
+            for version in self.versions()
+            for name in self._folder.names(f"version={version}")
             if name.startswith(prefix)
         ]
 
 
-def weekly_table(journal: Journal, name: str, schema: Schema, time_column: str) -> PeriodTable:
-    """A table with one folder per UTC week of a time column."""
-    return PeriodTable(journal, name, schema, "week", F.trunc(time_column, "week"))
-
-
-def weeks_of(time_column: str) -> str:
-    """The SQL aggregate for the periods of a ``weekly_table`` in which the times lie."""
-    return f"collect_set(coalesce(string(trunc({time_column}, 'week')), '{NO_PERIOD}'))"
+def weeks_of(time: str) -> str:
+    """The SQL aggregate for the UTC weeks in which some times lie, as periods."""
+    return f"collect_set(string(trunc({time}, 'week')))"
 
 
 def stored_as(name: str, rows: DataFrame) -> DataFrame:

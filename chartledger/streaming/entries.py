@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.functions.columns import all_present, computed, each
-from chartledger.keys import CHART_TRACK, PLACEMENT
+from chartledger.functions.columns import all_present, computed, each, named
+from chartledger.keys import CHART, CHART_TRACK, PLACEMENT
 from chartledger.maintenance.merging import RANK_COLUMNS, MergedTable
+from chartledger.maintenance.tails import Tails, TailTable
 from chartledger.models.placements import merge_repeats, placeable
 from chartledger.models.staging import entries_under, feed_headers, load_headers
 from chartledger.models.timeline import TRACK, on_timelines
 from chartledger.operators.sizing import sized
 from chartledger.sources.schemas import Schema
-from chartledger.sources.tables import AppendTable, weekly_table, weeks_of
+from chartledger.sources.tables import AppendTable, weeks_of
 
 SESSION_GAP_HOURS = 36
 
@@ -87,7 +88,7 @@ class TrackSessions(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = weekly_table(self.journal, "track_sessions", SESSIONS, "last_seen_at")
+        self.table = TailTable(self.journal, "track_sessions", SESSIONS, "last_seen_at")
         self._seen = _SeenEntries(self, "seen_placements", {"is_first_copy": "boolean"})
 
     def read(self) -> DataFrame:
@@ -95,13 +96,7 @@ class TrackSessions(MergedTable):
 
     def _absorb(self, raw: DataFrame, version: str) -> None:
         rows = placeable(raw)
-        headers = sized(
-            feed_headers(rows),
-            weeks=weeks_of("feed_updated_at"),
-            weeks_in_reach=weeks_of(f"feed_updated_at - INTERVAL {SESSION_GAP_HOURS} HOURS"),
-        )
-        if not headers.row_count:
-            return
+        headers = sized(feed_headers(rows), weeks=weeks_of("feed_updated_at"))
         placements = merge_repeats(entries_under(rows, headers.join_side).select(*_RANKED))
         seen = self._seen.read_weeks(headers.totals["weeks"]).where("is_first_copy").select(*PLACEMENT, "is_first_copy")
         marked = placements.join(seen, list(PLACEMENT), "left")
@@ -115,5 +110,7 @@ class TrackSessions(MergedTable):
             best_rank="chart_rank",
         )
         pieces = self._seen.read_versions([version]).withColumns(as_session).select(*SESSIONS)
-        weeks = self.table.periods(min(headers.totals["weeks_in_reach"]))
-        self.table.write(join_sessions(pieces.union(self.table.read(weeks))), version, weeks)
+        in_reach = named(cut_at=f"min(feed_updated_at) - INTERVAL {SESSION_GAP_HOURS} HOURS")
+        tails = Tails(headers.rows.groupBy(*CHART).agg(*in_reach))
+        sessions = join_sessions(pieces.union(tails.within(self.read(), "last_seen_at")))
+        self.table.replace_tails(tails, sessions, version)

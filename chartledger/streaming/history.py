@@ -1,18 +1,21 @@
 """Live tables in which a late snapshot corrects the snapshots after it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.functions.columns import computed, named
 from chartledger.keys import CHART, PLACEMENT, SNAPSHOT
-from chartledger.maintenance.merging import RANK_COLUMNS, MergedTable, Tails
+from chartledger.maintenance.merging import RANK_COLUMNS, MergedTable
+from chartledger.maintenance.tails import Tails, TailTable
 from chartledger.models.placements import MOVEMENTS, merge_on_timelines, movement_events, placeable
 from chartledger.models.snapshots import SNAPSHOTS, number_snapshots, snapshots_of
 from chartledger.models.staging import HEADER_TEXT, LOAD_TEXT, entries_under, feed_headers, load_headers
 from chartledger.models.timeline import crowded_tracks
 from chartledger.operators.concurrency import run_together
-from chartledger.operators.sizing import sized
+from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.scratch import checkpointed
-from chartledger.sources.tables import AppendTable, weekly_table, weeks_of
+from chartledger.sources.tables import AppendTable
 
 _HEADERS = {**dict.fromkeys((*HEADER_TEXT.values(), *CHART), "string"), "feed_updated_at": "timestamp_ntz"}
 
@@ -30,16 +33,16 @@ class SnapshotList(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = weekly_table(self.journal, "chart_snapshots", SNAPSHOTS, "feed_updated_at")
+        self.table = TailTable(self.journal, "chart_snapshots", SNAPSHOTS)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _absorb(self, raw: DataFrame, version: str) -> None:
-        arriving = checkpointed(load_headers(raw).select(*SNAPSHOT, "ingested_at", "row_count"))
+        arriving = checkpointed(load_headers(raw).select(*SNAPSHOT, "ingested_at", "header_rows"))
         tails = _tails_from(arriving)
-        known = tails.with_cut(self.read()).select(*SNAPSHOT, "ingested_at", *named(row_count="chart_size"))
-        tails.replace(self.table, tails.within(snapshots_of(arriving.union(known))), version)
+        known = tails.with_cut(self.read()).select(*SNAPSHOT, "ingested_at", *named(header_rows="chart_size"))
+        self.table.replace_tails(tails, tails.within(snapshots_of(arriving.union(known))), version)
 
 
 class RankMovements(MergedTable):
@@ -53,7 +56,7 @@ class RankMovements(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = weekly_table(self.journal, "rank_movements", MOVEMENTS, "feed_updated_at")
+        self.table = TailTable(self.journal, "rank_movements", MOVEMENTS)
         self._headers = AppendTable(self.journal, "headers", _HEADERS)
 
     def read(self) -> DataFrame:
@@ -70,19 +73,22 @@ class RankMovements(MergedTable):
         # A stored snapshot has one row without header text, an arriving one has a row for each spelling.
         known = self._headers.read().select(*SNAPSHOT).distinct()
         snapshots = number_snapshots(tails.with_cut(arriving.unionByName(known, allowMissingColumns=True)))
-        needed = snapshots.where("coalesce(next_feed_updated_at, feed_updated_at) >= cut_at")
-        calendar = sized(needed, weeks=weeks_of("feed_updated_at"))
+        calendar = broadcast_if_small(snapshots.where("coalesce(next_feed_updated_at, feed_updated_at) >= cut_at"))
 
+        stored = self.read().where("chart_rank IS NOT NULL")
+        parts = (
+            entries_under(rows, calendar.where("country_text IS NOT NULL")),
+            stored.join(calendar.where("country_text IS NULL"), list(SNAPSHOT)),
+            _earlier_sightings(stored, tails),
+        )
         columns = (*PLACEMENT, "chart_rank", "snapshot_number", "next_feed_updated_at", "cut_at")
-        new = entries_under(rows, calendar.join_side.where("country_text IS NOT NULL"))
-        stored = self.table.read(calendar.totals["weeks"]).where("chart_rank IS NOT NULL")
-        recent = stored.join(calendar.join_side.where("country_text IS NULL"), list(SNAPSHOT))
-        entries = new.select(*columns).union(recent.select(*columns)).union(self._firsts(tails).select(*columns))
+        entries = reduce(DataFrame.union, [part.select(*columns) for part in parts])
         events = movement_events(merge_on_timelines(entries, crowded), "cut_at")
-        tails.replace(self.table, events.where("feed_updated_at >= cut_at").drop("cut_at"), version)
+        self.table.replace_tails(tails, events.where("feed_updated_at >= cut_at"), version)
+
 
-    def _firsts(self, tails: Tails) -> DataFrame:
-        """Each track's first placement before the cut, put far from all others: it only tells a return from a debut."""
-        firsts = tails.with_cut(self.read().where("movement_status IN ('baseline', 'first_observed')"))
-        long_ago = computed(snapshot_number="-1L", next_feed_updated_at="CAST(NULL AS timestamp_ntz)")
-        return firsts.where("feed_updated_at < cut_at").withColumns(long_ago)
+def _earlier_sightings(movements: DataFrame, tails: Tails) -> DataFrame:
+    """Each track's first placement before the cut, numbered apart from all others: it tells a return from a debut."""
+    firsts = tails.with_cut(movements.where("movement_status IN ('baseline', 'first_observed')"))
+    long_ago = computed(snapshot_number="-1L", next_feed_updated_at="CAST(NULL AS timestamp_ntz)")
+    return firsts.where("feed_updated_at < cut_at").withColumns(long_ago)

@@ -12,7 +12,7 @@ from chartledger.operators.concurrency import run_together
 from chartledger.operators.sizing import sized
 from chartledger.quality.quarantine import FAULTY_ENTRIES, REQUIRED_VALUES, with_reasons
 from chartledger.sources.schemas import Schema
-from chartledger.sources.tables import AppendTable, ReplacedTable, weekly_table, weeks_of
+from chartledger.sources.tables import AppendTable, PeriodTable, ReplacedTable, weeks_of
 
 ACTIVITY_DAYS = 7
 
@@ -36,7 +36,8 @@ class ArtistActivity(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = weekly_table(self.journal, "artist_activity", ARTIST_ACTIVITY, "window_start")
+        week = F.trunc("window_start", "week")
+        self.table = PeriodTable(self.journal, "artist_activity", ARTIST_ACTIVITY, "week", week)
 
     def read(self) -> DataFrame:
         return self.table.read()
