@@ -1,13 +1,16 @@
 """Small inputs for tests. All names, ids and links are made up."""
 
 import json
+import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartledger.sources.schemas import FILES, LOOKUPS, RAW_ENTRIES, Schema, ddl
 
@@ -79,6 +82,27 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def scattered(raw: DataFrame, batches: int = 3) -> list[DataFrame]:
+    """The rows dealt into batches without regard to load or time."""
+    return [raw.where(F.pmod(F.hash(*raw.columns), batches) == number) for number in range(batches)]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def put_files(folder: Path, files: Iterable[dict]) -> str:
+    """Write real files with their modification times and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for file in files:
+        path, seconds = folder / file["file_name"], file["modified_at"].replace(tzinfo=UTC).timestamp()
+        path.write_bytes(file["payload"].encode())
+        os.utime(path, (seconds, seconds))
+    return str(folder)
+
+
 def write_data_folder(folder: Path, raw=(), feeds=(), entry_files=(), lookups=()) -> str:
     """Write the four input tables and return the folder."""
     tables = {
