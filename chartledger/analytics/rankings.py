@@ -67,5 +67,11 @@ def reigns(raw: DataFrame) -> DataFrame:
         successor_track_id="max_by(successor, feed_updated_at)",
         is_current="bool_or(is_last)",
     )
-    numbered = leaders.withColumns(neighbours).withColumns(computed(reign=f"count_if(takes_over) OVER ({BY_FEED_TIME})"))
-    return numbered.where("track_id IS NOT NULL").groupBy(*CHART, "reign").agg(*reign).drop("reign")
+    return (
+        leaders.withColumns(neighbours)
+        .withColumns(computed(reign=f"count_if(takes_over) OVER ({BY_FEED_TIME})"))
+        .where("track_id IS NOT NULL")
+        .groupBy(*CHART, "reign")
+        .agg(*reign)
+        .drop("reign")
+    )

@@ -11,7 +11,8 @@ steps AS (
     GROUP BY ALL
 )
 SELECT *,
-    product(1 - ended_count / at_risk_count) OVER (PARTITION BY chart_type, primary_genre ORDER BY run_length) AS survival
+    product(1 - ended_count / at_risk_count) OVER (PARTITION BY chart_type, primary_genre ORDER BY run_length)
+        AS survival
 FROM (
     SELECT *, ended_count + (
         SELECT count(*) FROM runs r

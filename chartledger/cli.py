@@ -18,6 +18,7 @@ from chartledger.plans.warehouse import Build
 from chartledger.session import build_session
 from chartledger.sources.files import read_folder
 from chartledger.sources.schemas import RAW_ENTRIES, ddl
+from chartledger.sources.scratch import tidy_scratch
 
 Options = argparse.Namespace
 
@@ -129,4 +130,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.command(spark or build_session(), options)
+    spark = spark or build_session()
+    with tidy_scratch(spark):
+        return options.command(spark, options)

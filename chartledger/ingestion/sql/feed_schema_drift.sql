@@ -1,9 +1,12 @@
 -- uses: inspected_feeds
-WITH results AS (SELECT file_name, modified_at, unnest(json_extract(feed, '$.results[*]')) AS result FROM inspected_feeds),
+WITH results AS (
+    SELECT file_name, modified_at, unnest(json_extract(feed, '$.results[*]')) AS result FROM inspected_feeds
+),
 used AS (SELECT *, unnest(json_keys(result)) AS result_key FROM results)
 SELECT result_key,
     CASE json_type(result, result_key)
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+        WHEN 'VARCHAR' THEN 'string'
+        WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
         ELSE lower(json_type(result, result_key))
     END AS json_type,
     count(*) AS result_count, count(DISTINCT file_name) AS file_count,

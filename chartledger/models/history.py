@@ -10,14 +10,16 @@ running values together. Tracks with too many rows for one task take a second ro
 
 from pyspark.sql import Column, DataFrame
 
-from chartledger.functions.columns import all_present, computed, each, named
+from chartledger.functions.columns import all_present, computed, named
 from chartledger.functions.movement import movement_label, movement_status, when_dropped
 from chartledger.functions.text import composite_key
 from chartledger.functions.times import local_date
 from chartledger.keys import CHART, CHART_TRACK, PLACEMENT
 from chartledger.models.snapshots import IS_LATEST, POSITION, WHOLE_CHART, in_neighbour, number_snapshots
 from chartledger.models.staging import load_headers
-from chartledger.models.timeline import TIMELINE, on_timelines, sharded_entries, snapshot_at
+from chartledger.models.timeline import TIMELINE, crowded_tracks, on_timelines, sharded_entries, snapshot_at
+from chartledger.operators.concurrency import run_together
+from chartledger.operators.joins import join_in_lanes
 from chartledger.operators.repeats import repeat_rows
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.schemas import Schema
@@ -80,6 +82,9 @@ FACT: Schema = {
 LATEST_SELECTOR = "Latest"
 SELECTOR_DATE_FORMAT = "MMM d, yyyy"
 
+# A track with more rows in one chart is kept out of the window, where its repeats would multiply in one task.
+WINDOW_TRACK_ROWS = 5_000
+
 _VISIT = [*CHART_TRACK, "snapshot_number"]
 _DETAILS = ("artist_id", "track_name", "artist_name", "primary_genre", "release_date", "ingested_at")
 
@@ -128,28 +133,34 @@ def _compare_by_counting(entries: DataFrame) -> DataFrame:
     """Fold equal rows into a count, compare the folded rows, and unfold the events across tasks."""
     folded = checkpointed(entries.groupBy(*entries.columns).agg(*named(copies="count(*)")))
     record = _track_record()
-    visits = folded.groupBy(*_VISIT, "feed_updated_at", "next_feed_updated_at").agg(*each("min", "chart_rank"))
-    visits = on_timelines(visits).withColumns(record).select(*_VISIT, *record)
+    visits = folded.groupBy(*_VISIT, "feed_updated_at", "next_feed_updated_at").agg(
+        *named(chart_rank="min(chart_rank)", variants="count(*)")
+    )
+    visits = broadcast_if_small(on_timelines(visits).withColumns(record).select(*_VISIT, "variants", *record))
     previous_ranks = (
         folded.withColumns(computed(snapshot_number="snapshot_number + 1", previous_chart_rank="chart_rank"))
-        .groupBy(*_VISIT, "previous_chart_rank")
+        .join(visits, _VISIT)
+        .groupBy(*_VISIT, "variants", "previous_chart_rank")
         .agg(*named(previous_copies="sum(copies)"))
     )
-    recorded = checkpointed(folded.join(broadcast_if_small(visits), _VISIT))
+    recorded = folded.join(visits, _VISIT)
     appearances = (
-        recorded.join(broadcast_if_small(previous_ranks), _VISIT, "left")
+        join_in_lanes(recorded, previous_ranks, _VISIT, "variants", "left")
         .withColumns(computed(copies="copies * coalesce(previous_copies, 1)", is_charting_in_snapshot="true"))
         .drop("previous_copies")
     )
     drops = recorded.where("drops_next").withColumns(
         computed(previous_chart_rank="chart_rank", is_charting_in_snapshot="false")
     )
-    return repeat_rows(appearances.unionByName(drops), "copies", "copy").drop("copy")
+    return repeat_rows(appearances.unionByName(drops), "copies", "copy").drop("copy", "variants")
 
 
 def track_events(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """The unclassified events of the raw rows that lie in the given part of a ``history_calendar``."""
-    entries, crowded = sharded_entries(raw.where("track_id IS NOT NULL"), calendar)
+    rows = raw.where("track_id IS NOT NULL")
+    (entries, _), crowded = run_together(
+        raw.sparkSession, lambda: sharded_entries(rows, calendar), lambda: crowded_tracks(rows, WINDOW_TRACK_ROWS)
+    )
     entries = entries.select(*PLACEMENT, "chart_rank", *_DETAILS, *POSITION, "next_ingested_at", "shard_count")
     if crowded is None:
         compared = _compare_in_window(entries)

@@ -13,7 +13,7 @@ from chartledger.functions.times import local_date, local_week
 from chartledger.keys import PLACEMENT
 from chartledger.models.snapshots import number_snapshots
 from chartledger.models.staging import STAGED_COLUMNS, entries_under, feed_headers, stage_entries
-from chartledger.models.timeline import TIMELINE, on_timelines, sharded_entries, snapshot_at
+from chartledger.models.timeline import TIMELINE, has_crowded_tracks, on_timelines, sharded_entries, snapshot_at
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.schemas import Schema
 
@@ -84,12 +84,12 @@ def merge_repeats(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*PLACEMENT).agg(*each("min", *others), *named(row_count="count(*)"))
 
 
-def merge_on_timelines(entries: DataFrame, crowded: DataFrame | None) -> DataFrame:
+def merge_on_timelines(entries: DataFrame, is_crowded: bool) -> DataFrame:
     """``merge_repeats`` for numbered entries, which end up on their timelines.
 
-    Without ``crowded_tracks`` the merge takes only the one shuffle and sort that the timelines need anyway.
+    Without crowded tracks the merge takes only the one shuffle and sort that the timelines need anyway.
     """
-    if crowded is not None:
+    if is_crowded:
         return on_timelines(merge_repeats(entries))
     merged = computed(
         **{name: f"min({name}) OVER ({snapshot_at(0)})" for name in _MERGED if name in entries.columns},
@@ -104,8 +104,10 @@ def placements_of(raw: DataFrame, calendar: DataFrame | None = None) -> DataFram
 
     A filtered calendar limits the work to its snapshots.
     """
-    entries, crowded = sharded_entries(placeable(raw), placement_calendar(raw) if calendar is None else calendar)
-    return merge_on_timelines(entries.drop(*set(STAGED_COLUMNS) - set(PLACEMENT_COLUMNS)), crowded)
+    rows = placeable(raw)
+    entries, may_be_crowded = sharded_entries(rows, placement_calendar(raw) if calendar is None else calendar)
+    unmerged = set(STAGED_COLUMNS) - set(PLACEMENT_COLUMNS)
+    return merge_on_timelines(entries.drop(*unmerged), may_be_crowded and has_crowded_tracks(rows))
 
 
 def movement_events(placements: DataFrame, *kept: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The models and dashboard pages over a data folder. Tables go to a new folder in the shared one."""
+"""The models and dashboard pages over a data folder.
+
+A table replaces the one of its name below ``root``; without a root it goes to a new folder in the shared one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,21 +45,21 @@ def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history
 
 
-def track_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_chart_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The fact table, written and read back."""
-    return stored_as("track_chart_history", track_history(read_raw_entries(spark, data_dir)))
+    return stored_as("track_chart_history", track_history(read_raw_entries(spark, data_dir)), root)
 
 
-def current_track_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_track_momentum(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The mart of the tracks now charting, written and read back."""
     momentum = current_momentum(track_history(read_raw_entries(spark, data_dir)))
-    return stored_as("current_track_momentum", momentum)
+    return stored_as("current_track_momentum", momentum, root)
 
 
-def chart_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_snapshot_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The mart with one row of statistics per snapshot, written and read back."""
     summary = snapshot_summary(track_history(read_raw_entries(spark, data_dir)))
-    return stored_as("chart_snapshot_summary", summary)
+    return stored_as("chart_snapshot_summary", summary, root)
 
 
 def current_top_50(spark: SparkSession, data_dir: str) -> DataFrame:

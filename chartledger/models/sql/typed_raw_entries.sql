@@ -2,10 +2,12 @@
 WITH parts AS (
     SELECT *,
         regexp_extract(feed_updated,
-            '^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d\d? [A-Z][a-z]{2} \d{4} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d) ([+-])([01]\d|2[0-3])([0-5]\d)$',
+            '^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d\d? [A-Z][a-z]{2} \d{4} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d) '
+                || '([+-])([01]\d|2[0-3])([0-5]\d)$',
             ['clock', 'sign', 'hours', 'minutes']) AS fed,
         regexp_extract(ingested_at,
-            '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$',
+            '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'
+                || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$',
             ['clock', 'sign', 'hours', 'minutes']) AS loaded
     FROM raw_chart_entries
 ),

@@ -48,26 +48,32 @@ def per_timeline(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
     return rows.groupBy(*TIMELINE_KEY, *keys).agg(*named(**aggregates)).drop("sort_key", "shard")
 
 
-def crowded_tracks(raw: DataFrame) -> DataFrame | None:
-    """The charts and tracks with very many rows, if there are any.
+def crowded_tracks(raw: DataFrame, rows: int) -> DataFrame | None:
+    """The tracks with about that many rows or more in one chart, if there are any.
 
-    An estimate is enough: it only chooses a route, and all routes give the same rows.
+    An estimate is enough: it only chooses a route, and all routes give the same result.
     """
-    fraction = min(1.0, _PROBE_HITS / CROWDED_TRACK_ROWS)
+    fraction = min(1.0, _PROBE_HITS / rows)
     probe = raw.select(*CHART_TRACK).sample(fraction, seed=0).dropna().withColumns(staged_chart())
-    hits = probe.groupBy(*CHART_TRACK).count()
-    crowded = sized(hits.where(f"count >= {fraction * CROWDED_TRACK_ROWS}").drop("count"))
+    crowded = sized(probe.groupBy(*CHART_TRACK).count().where(f"count >= {fraction * rows}").drop("count"))
     return crowded.join_side if crowded.row_count else None
 
 
-def sharded_entries(raw: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The staged rows under a calendar's headers with their chart's ``shard_count``, and the ``crowded_tracks``."""
+def has_crowded_tracks(raw: DataFrame) -> bool:
+    """Whether any track has so many rows in one chart that its repeats should be merged before the shuffle."""
+    return crowded_tracks(raw, CROWDED_TRACK_ROWS) is not None
+
+
+def sharded_entries(raw: DataFrame, calendar: DataFrame) -> tuple[DataFrame, bool]:
+    """The staged rows under a calendar's headers with their chart's ``shard_count``.
+
+    The flag says whether any chart or list is large enough to hide a crowded track.
+    """
     headers = sized(
         calendar.withColumns(computed(chart_rows=f"sum(header_rows) OVER ({WHOLE_CHART})")),
         rows="coalesce(sum(header_rows), 0)",
-        may_be_crowded=f"bool_or(chart_rows > {SHARD_ROWS} OR header_rows >= {CROWDED_TRACK_ROWS})",
+        large=f"count_if(chart_rows > {SHARD_ROWS} OR header_rows >= {CROWDED_TRACK_ROWS})",
     )
     even_share = headers.totals["rows"] // (_SHARDS_PER_CORE * raw.sparkSession.sparkContext.defaultParallelism)
     shard_count = computed(shard_count=f"chart_rows DIV {min(even_share + 1, SHARD_ROWS)} + 1")
-    entries = entries_under(raw, headers.join_side.withColumns(shard_count))
-    return entries, crowded_tracks(raw) if headers.totals["may_be_crowded"] else None
+    return entries_under(raw, headers.join_side.withColumns(shard_count)), headers.totals["large"] > 0

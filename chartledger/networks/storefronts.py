@@ -42,14 +42,17 @@ def markets(entries: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
     similar = charts.similar_pairs(threshold).selectExpr("scope", "owner_a AS a", "owner_b AS b")
     links = similar.union(charts.sets.select("scope", "owner", "original"))
     groups = connected_components(charts.sets.selectExpr("scope", "owner AS node"), links, ["scope"])
-    return groups.select(*named(country="node", chart_type="scope", market_id="component", market_size="component_size"))
+    market = named(country="node", chart_type="scope", market_id="component", market_size="component_size")
+    return groups.select(*market)
 
 
 def trendsetters(entries: DataFrame) -> DataFrame:
     """From numbered entries, each country's PageRank when every later debut of a track points to its first."""
-    arrivals = written(entries.groupBy(*CHART_TRACK).agg(*each("min", "feed_updated_at", "snapshot_number")), "arrivals")
+    earliest = each("min", "feed_updated_at", "snapshot_number")
+    arrivals = written(entries.groupBy(*CHART_TRACK).agg(*earliest), "arrivals")
     debuts = arrivals.where("snapshot_number > 1")
-    origins = debuts.groupBy("track_id", "chart_type").agg(*named(target="min(struct(feed_updated_at, country)).country"))
+    first_country = named(target="min(struct(feed_updated_at, country)).country")
+    origins = debuts.groupBy("track_id", "chart_type").agg(*first_country)
     follows = checkpointed(
         debuts.join(broadcast_if_small(origins), ["track_id", "chart_type"])
         .where("country != target")

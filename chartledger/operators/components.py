@@ -31,10 +31,8 @@ def _stars(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame
         lifted = links.join(nodes.join_side.withColumnRenamed("node", "parent"), [*scope, "parent"])
         # Then a child and all its parents attach to the least of those.
         lowest = broadcast_if_small(lifted.groupBy(*scope, "child").agg(*named(lowest="min(least)")))
-        directed = (
-            lifted.join(lowest, [*scope, "child"])
-            .selectExpr(*scope, "IF(least = lowest, child, least) AS child", "lowest AS parent")
-        )
+        rewired = named(child="IF(least = lowest, child, least)", parent="lowest")
+        directed = lifted.join(lowest, [*scope, "child"]).select(*scope, *rewired)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -25,7 +25,9 @@ def with_group_size(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame
     return rows.join(broadcast_if_small(rows.groupBy(*key).agg(F.count("*").alias(name))), list(key))
 
 
-def join_in_lanes(left: DataFrame, right: DataFrame, key: Sequence[str], group_size: str) -> DataFrame:
+def join_in_lanes(
+    left: DataFrame, right: DataFrame, key: Sequence[str], group_size: str, how: str = "inner"
+) -> DataFrame:
     """A many-to-many join whose hot keys are shared among tasks. Both sides carry the key's ``group_size``.
 
     Spark splits a key by the size of its input, which may be small where its output is huge. Here the
@@ -36,4 +38,4 @@ def join_in_lanes(left: DataFrame, right: DataFrame, key: Sequence[str], group_s
     tasks = task_count(left.sparkSession)
     dealt = left.withColumn("_lane", F.pmod(F.xxhash64(*left.columns), F.expr(lanes)))
     copied = right.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
-    return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on).drop("_lane")
+    return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on, how).drop("_lane")

@@ -58,7 +58,7 @@ def _solve_by_joins(transitions: DataFrame, horizon: int) -> DataFrame:
     )
     life = transitions.withColumns(computed(life_after="0D")).groupBy(*CHART, "chart_rank").agg(*step)
     for _ in range(horizon - 1):
-        after = broadcast_if_small(life.selectExpr(*CHART, "chart_rank AS next_rank", "expected_snapshots AS life_after"))
+        after = broadcast_if_small(life.select(*CHART, *named(next_rank="chart_rank", life_after="expected_snapshots")))
         life = transitions.join(after, [*CHART, "next_rank"], "left").groupBy(*CHART, "chart_rank").agg(*step)
     return life
 

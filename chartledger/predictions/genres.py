@@ -36,8 +36,8 @@ def genre_proposals(placements: DataFrame) -> DataFrame:
     sightings = written(placements.select(*CHART_TRACK, "artist_id", "primary_genre").distinct(), "track-sightings")
     known_genre = f"min(IF(primary_genre IN ('', '{GENERIC_GENRE}'), NULL, primary_genre))"
     is_held_out = f"known_genre IS NOT NULL AND right(track_id, 1) IN {HELD_OUT_ENDINGS}"
-    tracks = sightings.groupBy("track_id").agg(*named(known_genre=known_genre, charts="count(DISTINCT country, chart_type)"))
-    tracks = sized(tracks.withColumns(computed(is_held_out=is_held_out)))
+    facts = named(known_genre=known_genre, charts="count(DISTINCT country, chart_type)")
+    tracks = sized(sightings.groupBy("track_id").agg(*facts).withColumns(computed(is_held_out=is_held_out)))
     training = tracks.join_side.where("known_genre IS NOT NULL AND NOT is_held_out")
     training = training.selectExpr("track_id", "known_genre AS genre")
 

@@ -69,5 +69,6 @@ def next_entries(entries: DataFrame, cutoff: date, count: int = 10) -> DataFrame
         .agg(*each("max", "is_known", "place"), *named(trend="round(sum(trend), 9)"))
     )
     candidates = evidence.where("is_known IS NOT TRUE AND coalesce(trend, place) IS NOT NULL")
-    best = top_k(candidates, CHART, [F.desc_nulls_last("trend"), F.asc_nulls_last("place"), "track_id"], count, "position")
+    order = [F.desc_nulls_last("trend"), F.asc_nulls_last("place"), "track_id"]
+    best = top_k(candidates, CHART, order, count, "position")
     return best.select(*CHART, "position", "track_id", *named(entered="is_known IS NOT NULL"))

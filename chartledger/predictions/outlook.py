@@ -12,7 +12,7 @@ from chartledger.models.placements import APPEARANCE, NEXT_RANK, PREVIOUS_RANK,
 from chartledger.models.snapshots import WHOLE_CHART
 from chartledger.models.timeline import TIMELINE, snapshot_at
 from chartledger.operators.regression import ridge_fit
-from chartledger.operators.sizing import sized
+from chartledger.operators.sizing import broadcast_if_small, sized
 from chartledger.sources.scratch import written
 
 # A list is cut into this many bands from top to bottom.
@@ -29,21 +29,8 @@ def _placements_with_depth(raw: DataFrame) -> DataFrame:
     return placements_of(raw, calendar).withColumns(computed(relative_rank="chart_rank / depth"))
 
 
-def _drop_rates(outcomes: DataFrame) -> DataFrame:
-    """The drop rate per chart type and band, with the rates of the band and of all rows that it is drawn towards."""
-
-    def rate(window: str, prior: str) -> str:
-        return f"(sum(drops) OVER ({window}) + {PRIOR_WEIGHT} * {prior}) / (sum(seen) OVER ({window}) + {PRIOR_WEIGHT})"
-
-    cells = sized(
-        outcomes.groupBy("band", "chart_type").agg(*named(drops="count_if(dropped)", seen="count(*)")),
-        base_rate="coalesce(try_divide(sum(drops), sum(seen)), 0)",
-    )
-    return (
-        cells.rows.withColumn("base_rate", F.lit(cells.totals["base_rate"]))
-        .withColumns(computed(band_rate=rate("PARTITION BY band", "base_rate")))
-        .withColumns(computed(cell_rate=rate("PARTITION BY band, chart_type", "band_rate")))
-    )
+def _rate(drops: str, seen: str, prior: str) -> str:
+    return f"(coalesce({drops}, 0) + {PRIOR_WEIGHT} * {prior}) / (coalesce({seen}, 0) + {PRIOR_WEIGHT})"
 
 
 def drop_risks(raw: DataFrame, cutoff: date) -> DataFrame:
@@ -58,14 +45,19 @@ def drop_risks(raw: DataFrame, cutoff: date) -> DataFrame:
     )
     placements = _placements_with_depth(raw).select(*PLACEMENT, "chart_rank", "snapshot_date", "next_date", *observed)
     outcomes = written(placements, "drop-outcomes")
-    rates = sized(_drop_rates(outcomes.where(F.col("next_date") < cutoff)), base_rate="coalesce(max(base_rate), 0)")
-    band_rates = rates.rows.select("band", "band_rate").distinct()
-    chance = F.coalesce("cell_rate", "band_rate", F.lit(rates.totals["base_rate"]))
+
+    training = outcomes.where(F.col("next_date") < cutoff)
+    cells = sized(
+        training.groupBy("band", "chart_type").agg(*named(drops="count_if(dropped)", seen="count(*)")),
+        base_rate="coalesce(try_divide(sum(drops), sum(seen)), 0)",
+    )
+    bands = cells.rows.groupBy("band").agg(*named(band_drops="sum(drops)", band_seen="sum(seen)"))
+    chance = _rate("drops", "seen", _rate("band_drops", "band_seen", f"{cells.totals['base_rate']}D"))
     return (
         outcomes.where(F.col("snapshot_date") >= cutoff)
-        .join(rates.join_side.drop("band_rate"), ["band", "chart_type"], "left")
-        .join(sized(band_rates).join_side, "band", "left")
-        .select(*PLACEMENT, "chart_rank", chance.alias("drop_probability"), "dropped")
+        .join(cells.join_side, ["band", "chart_type"], "left")
+        .join(broadcast_if_small(bands), "band", "left")
+        .select(*PLACEMENT, "chart_rank", *named(drop_probability=chance), "dropped")
     )
 
 

@@ -9,7 +9,8 @@ life AS (
         avg(if(next_rank IS NULL, 0, 1 + coalesce(later.expected_snapshots, 0))), own.step + 1
     FROM observations o
     JOIN life own USING (country, chart_type, chart_rank)
-    LEFT JOIN life later ON later.country = o.country AND later.chart_type = o.chart_type AND later.chart_rank = next_rank
+    LEFT JOIN life later
+        ON later.country = o.country AND later.chart_type = o.chart_type AND later.chart_rank = next_rank
     WHERE own.step < 14
     GROUP BY 1, 2, 3, own.step
 )

@@ -1,5 +1,6 @@
 WITH cells AS (
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_chart_entries) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_chart_entries)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, count(cells.column_name) AS row_count,
     row_count - count(cell) AS null_count,

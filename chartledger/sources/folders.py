@@ -33,3 +33,7 @@ class Folder:
         """Give a file or subfolder a new name."""
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._system.delete(self._to_path(self.path), True)

@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from chartledger.functions.columns import named
+from chartledger.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
+# The folders that ``written`` has created in this process.
+_written_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -47,4 +53,19 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into Parquet; better than a checkpoint for many rows, or if readers need few columns."""
     folder = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    _written_folders.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """Wrap a whole job: on leaving, the folders that ``written`` created meanwhile are removed.
+
+    Frames built inside the block must be written or shown inside it too.
+    """
+    earlier = len(_written_folders)
+    try:
+        yield
+    finally:
+        while len(_written_folders) > earlier:
+            Folder(spark, _written_folders.pop()).remove()

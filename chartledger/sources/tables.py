@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartledger.sources.folders import Folder
 from chartledger.sources.schemas import Schema, ddl, no_rows
@@ -194,9 +193,12 @@ def weeks_of(time: str) -> str:
     return f"collect_set(string(trunc({time}, 'week')))"
 
 
-def stored_as(name: str, rows: DataFrame) -> DataFrame:
-    """Write the rows as a table in the shared folder, point the view ``name`` at it and return it."""
-    journal = Journal(rows.sparkSession, fresh_folder(rows.sparkSession, name))
+def stored_as(name: str, rows: DataFrame, root: str | None = None) -> DataFrame:
+    """Make the rows the whole content of a table, point the view ``name`` at it and return it as read back.
+
+    The table lies below ``root``, by default a new folder in the shared one.
+    """
+    journal = Journal(rows.sparkSession, root or fresh_folder(rows.sparkSession, name))
     table = ReplacedTable(journal, name, dict(rows.dtypes))
     with journal.commit() as version:
         table.write(rows, version)

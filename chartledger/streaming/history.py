@@ -11,7 +11,7 @@ from chartledger.maintenance.tails import Tails, TailTable
 from chartledger.models.placements import MOVEMENTS, merge_on_timelines, movement_events, placeable
 from chartledger.models.snapshots import SNAPSHOTS, number_snapshots, snapshots_of
 from chartledger.models.staging import HEADER_TEXT, LOAD_TEXT, entries_under, feed_headers, load_headers
-from chartledger.models.timeline import crowded_tracks
+from chartledger.models.timeline import has_crowded_tracks
 from chartledger.operators.concurrency import run_together
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.scratch import checkpointed
@@ -64,8 +64,8 @@ class RankMovements(MergedTable):
 
     def _absorb(self, raw: DataFrame, version: str) -> None:
         rows = placeable(raw)
-        crowded, _ = run_together(
-            raw.sparkSession, lambda: crowded_tracks(rows), lambda: self._headers.write(feed_headers(rows), version)
+        is_crowded, _ = run_together(
+            raw.sparkSession, lambda: has_crowded_tracks(rows), lambda: self._headers.write(feed_headers(rows), version)
         )
         arriving = self._headers.read_versions([version])
         tails = _tails_from(arriving)
@@ -83,7 +83,7 @@ class RankMovements(MergedTable):
         )
         columns = (*PLACEMENT, "chart_rank", "snapshot_number", "next_feed_updated_at", "cut_at")
         entries = reduce(DataFrame.union, [part.select(*columns) for part in parts])
-        events = movement_events(merge_on_timelines(entries, crowded), "cut_at")
+        events = movement_events(merge_on_timelines(entries, is_crowded), "cut_at")
         self.table.replace_tails(tails, events.where("feed_updated_at >= cut_at"), version)
 
 

@@ -7,6 +7,7 @@ from chartledger.functions.times import epoch_micros
 from chartledger.ingestion.landing import FeedIntake
 from chartledger.maintenance.current_chart import CurrentChart
 from chartledger.maintenance.merging import MergedTable
+from chartledger.sources.files import WHOLE_FILE_OPTIONS
 from chartledger.sources.inputs import read_feed_files, read_raw_entries
 from chartledger.sources.scratch import fresh_folder
 from chartledger.streaming.entries import DistinctEntries, TrackSessions
@@ -26,7 +27,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each new day's feed document to a copy of the raw table as it arrives; the appended rows."""
     intake = FeedIntake(spark, fresh_folder(spark, "intake"), base=read_raw_entries(spark, data_dir))
     files = read_feed_files(spark, data_dir)
-    replay(files, epoch_micros("modified_at"), files.columns, lambda arriving: follow_feeds(arriving, intake))
+    arrival = epoch_micros("modified_at")
+    replay(files, arrival, files.columns, lambda arriving: follow_feeds(arriving, intake), **WHOLE_FILE_OPTIONS)
     return intake.raw.appended.read()
 
 

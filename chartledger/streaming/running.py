@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from chartledger.ingestion.landing import FeedIntake
 from chartledger.maintenance.merging import MergedTable
 from chartledger.operators.slices import slice_number
-from chartledger.sources.files import WHOLE_FILE_OPTIONS
 from chartledger.sources.folders import Folder
 from chartledger.sources.schemas import RAW_ENTRIES, ddl, no_rows
 from chartledger.sources.scratch import fresh_folder
@@ -51,6 +50,7 @@ def replay(
     columns: Sequence[str],
     follow: Callable[[DataFrame], StreamingQuery],
     deliveries: int = REPLAY_DELIVERIES,
+    **write_options: str,
 ) -> None:
     """Feed some columns of a stored table to a stream, in order of a numeric ``arrival``, to fill a new live table.
 
@@ -60,8 +60,7 @@ def replay(
     spark = rows.sparkSession
     folder = Folder(spark, fresh_folder(spark, "replay"))
     parts = rows.select(*columns, slice_number(rows, arrival, deliveries).alias("delivery"))
-    options = WHOLE_FILE_OPTIONS if "payload" in columns else {}
-    parts.write.options(**options).partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    parts.write.options(**write_options).partitionBy("delivery").parquet(f"{folder.path}/waiting")
 
     folder.make("watched")
     watched = spark.readStream.schema(rows.select(*columns).schema).option("recursiveFileLookup", "true")

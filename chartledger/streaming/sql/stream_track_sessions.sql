@@ -8,7 +8,8 @@ WITH gaps AS (
 SELECT country, chart_type, track_id, min(feed_updated_at) AS started_at, max(feed_updated_at) AS last_seen_at,
     count(*) AS placement_count, min(chart_rank) AS best_rank
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY country, chart_type, track_id ORDER BY feed_updated_at) AS spell
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY country, chart_type, track_id ORDER BY feed_updated_at) AS spell
     FROM gaps
 )
 GROUP BY 1, 2, 3, spell

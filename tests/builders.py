@@ -51,8 +51,9 @@ def snapshot(time: datetime, tracks: Iterable[str | None], **values) -> list[dic
 
 def feed_payload(time: datetime, results: Iterable, country: str | None = "us") -> str:
     """A feed document. A text among the results stands for a track with that id."""
-    listed = [{"id": one, "name": f"Song {one}", "artistName": "Band"} if isinstance(one, str) else one for one in results]
-    return json.dumps({"feed": {"title": "List", "country": country, "updated": feed_text(time), "results": listed}}, indent=2)
+    listed = [{"id": one, "name": one, "artistName": "Band"} if isinstance(one, str) else one for one in results]
+    feed = {"title": "List", "country": country, "updated": feed_text(time), "results": listed}
+    return json.dumps({"feed": feed}, indent=2)
 
 
 def feed_file(storefront: str, time: datetime, payload: str) -> dict:
@@ -63,7 +64,8 @@ def feed_file(storefront: str, time: datetime, payload: str) -> dict:
 def entry_file(storefront: str, time: datetime, lines: Iterable[dict | str], end: str = "\n") -> dict:
     """A file of JSON lines; texts among the lines are written as they are."""
     payload = "".join((line if isinstance(line, str) else json.dumps(line, ensure_ascii=False)) + end for line in lines)
-    return {"file_name": f"chart_entries_{storefront}_{time:%Y%m%dT%H%M%SZ}.jsonl", "modified_at": time, "payload": payload}
+    name = f"chart_entries_{storefront}_{time:%Y%m%dT%H%M%SZ}.jsonl"
+    return {"file_name": name, "modified_at": time, "payload": payload}
 
 
 def arrow_table(rows: Sequence[dict], schema: Schema) -> pa.Table:

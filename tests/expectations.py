@@ -64,11 +64,12 @@ def quantiles_lie_near_their_positions(rows: Rows, defined: Defined) -> None:
 
 
 def frequent_artists_are_found(rows: Rows, defined: Defined) -> None:
-    found, exact = keyed(rows, "chart_type", "artist_id"), keyed(defined("artist_row_counts"), "chart_type", "artist_id")
+    found, exact = (keyed(side, "chart_type", "artist_id") for side in (rows, defined("artist_row_counts")))
     assert found.keys() >= {key for key, row in exact.items() if row["row_count"] >= 0.01 * row["total_count"]}
     for key, row in found.items():
         assert row["total_count"] == exact[key]["total_count"]
-        assert abs(row["estimated_count"] - exact[key]["row_count"]) <= 0.005 * row["total_count"] <= exact[key]["row_count"]
+        assert abs(row["estimated_count"] - exact[key]["row_count"]) <= 0.005 * row["total_count"]
+        assert exact[key]["row_count"] >= 0.005 * row["total_count"]
 
 
 def similar_histories_are_found(rows: Rows, defined: Defined) -> None:

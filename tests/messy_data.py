@@ -6,7 +6,7 @@ from random import Random
 
 from tests.builders import PLAYED, entry_file, feed_file, feed_payload, feed_text, march, snapshot
 
-_PADDING = ("", " ", "\t", " ", "　\n")
+_PADDING = ("", " ", "\t", "\u00a0", "\u3000\n")
 _GENRES = ("Pop", "Rock", "pop", "Söl", "Music", "", None)
 _RELEASES = ("2026-02-20", "2025-03-10", "2026-03-12", "2019-07-04", "2026-02-30", "2026", "2026-3-1", "", None)
 _BAD_FEED_TIMES = (None, None, "", "Mon, 30 Feb 2026 05:00:00 +0000", "Mon, 9 Mar 2026 ", "9 Mar 2026 05:00:00 +0000")
@@ -28,8 +28,8 @@ def _details(track: str | None) -> dict:
 
 
 def _load_text(time: datetime, random: Random) -> str:
-    west = time - timedelta(hours=7)
-    return random.choice([f"{time.isoformat()}.250000+00:00", f"{time.isoformat()}Z", f"{west.isoformat()}-07:00", str(time)])
+    utc, west = time.isoformat(), (time - timedelta(hours=7)).isoformat()
+    return random.choice([f"{utc}.250000+00:00", f"{utc}Z", f"{west}-07:00", str(time)])
 
 
 def _spoil_row(row: dict, random: Random) -> dict:
@@ -53,7 +53,7 @@ def _spoil_load(rows: list[dict], time: datetime, random: Random) -> list[dict]:
         [row | {"track_id": None} for row in rows],
         *[[row | {"feed_updated": text} for row in rows] for text in random.sample(_BAD_FEED_TIMES, 1)],
         *[[row | {"ingested_at": text} for row in rows] for text in random.sample(_BAD_LOAD_TIMES, 1)],
-        [row | {"chart_type": f" {row['chart_type']} "} for row in rows],
+        [row | {"chart_type": f"\u00a0{row['chart_type']} "} for row in rows],
     ]
     return [_spoil_row(row, random) for row in (random.choice(faults) if random.random() < 0.4 else rows)]
 
@@ -88,7 +88,9 @@ def _raw(random: Random) -> list[dict]:
 
 def _feeds() -> list[dict]:
     genres = [[{"name": "Music"}, {"name": "Pop"}], [{"name": "Music"}], [{"genreId": "7"}, {"name": "Pop"}], [], None]
-    odd_results = [{"id": 7 + place, "name": " é  ", "genres": listed, "new": {}} for place, listed in enumerate(genres)]
+    odd_results = [
+        {"id": 7 + place, "name": " é\u2028 ", "genres": listed, "new": {}} for place, listed in enumerate(genres)
+    ]
     whole = feed_payload(march(20), ["30", "31"], "ca")
     payloads = [
         ("ca", march(15, 9), feed_payload(march(15, 7), ["30"], "ca")),
@@ -103,8 +105,9 @@ def _feeds() -> list[dict]:
         ("odd", march(17), feed_payload(march(17), [*odd_results, None, 5, [1]], "odd")),
         ("nowhere", march(17), feed_payload(march(17), ["1"], None)),
     ]
-    broken = ["", "<html>busy</html>", whole[:-9], whole + "}", whole + whole, f"[{whole}]", "null", "{}", '{"feed": 3}']
-    broken += [json.dumps({"feed": {"country": "de", "results": results}}) for results in ([], None, {"id": "1"}, "[1]")]
+    broken = ["", "<html>busy</html>", whole[:-9], whole + "}", whole + whole, f"[{whole}]", "null", "{}"]
+    feeds = [3, *[{"country": "de", "results": results} for results in ([], None, {"id": "1"}, "[1]")]]
+    broken += [json.dumps({"feed": feed}) for feed in feeds]
     payloads += [("de", march(28, hour), payload) for hour, payload in enumerate(broken, start=7)]
     files = [feed_file(*described) for described in payloads]
     names = ("top_songs_ca_copy.json", "top_songs_ca_1.json.tmp", "Top_songs_ca_1.json", "top_songs_plain.json")
@@ -112,17 +115,20 @@ def _feeds() -> list[dict]:
 
 
 def _entry_files() -> list[dict]:
-    rows = snapshot(march(30), ["1", "2 "])
-    odd_rows = [rows[0], "", " \t", rows[0], {"extra": [1]}, *[rows[1] | {"rank": rank} for rank in ("2", 2.5, None, True)]]
+    rows = snapshot(march(30), ["1", "2\u2028"])
+    odd_rows = [rows[0], "", " \t", rows[0], {"extra": [1]}]
+    odd_rows += [rows[1] | {"rank": rank} for rank in ("2", 2.5, None, True)]
+    next_day_there = "2026-03-03T22:30:00-08:00"
     files = [
         entry_file("us", march(30), odd_rows, "\r\n"),
         entry_file("us", march(30, 13), rows),
         entry_file("upper", march(30), snapshot(march(30), ["1"], country="US")),
         entry_file("once", march(3), snapshot(march(3), ["1"], country="once")),
-        entry_file("west", march(3), snapshot(march(3), ["1"], country="once", ingested_at="2026-03-03T22:30:00-08:00")),
+        entry_file("west", march(3), snapshot(march(3), ["1"], country="once", ingested_at=next_day_there)),
         entry_file("us", march(31), rows) | {"file_name": "chart_entries_us_1.jsonl.tmp"},
     ]
-    first_rows = [{"country": None}, {"chart_type": None}, {"ingested_at": "2026-03-31T10:00:00"}, {"ingested_at": "soon"}]
+    first_rows = [{"country": None}, {"chart_type": None}]
+    first_rows += [{"ingested_at": "2026-03-31T10:00:00"}, {"ingested_at": "soon"}]
     broken = [[], ["", " "], [rows[0], json.dumps(rows[1])[:-5]], [rows[0], "[1]"], [json.dumps(rows[0]) + " x"]]
     broken += [[rows[0] | fault, rows[1]] for fault in first_rows]
     return files + [entry_file("de", march(31, hour), lines) for hour, lines in enumerate(broken)]

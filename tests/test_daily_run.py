@@ -6,6 +6,7 @@ import pytest
 
 from chartledger.cli import main
 from chartledger.ingestion.landing import FeedIntake
+from chartledger.models.graph import VIEWS
 from chartledger.operators.concurrency import run_together
 from chartledger.plans.warehouse import Warehouse
 from chartledger.sources.folders import Folder
@@ -52,11 +53,12 @@ def test_a_failing_chart_keeps_what_was_published_while_the_others_move_on(spark
 
     assert values(warehouse.verdicts.read(), "country", "failed_model") == [("de", "rank_history"), ("us", None)]
     assert values(warehouse.summary.read(), "country", "snapshot_number") == [("de", 1), ("us", 1), ("us", 2)]
-    assert values(warehouse.momentum.read(), "country", "track_id") == [("de", "A"), ("de", "B"), ("us", "B"), ("us", "C")]
+    current = values(warehouse.momentum.read(), "country", "track_id")
+    assert current == [("de", "A"), ("de", "B"), ("us", "B"), ("us", "C")]
     assert values(warehouse.fact.read().where("country = 'de'"), "movement_status") == ["baseline", "baseline"]
     assert [status for _, status in values(warehouse.builds.read(), "built_at", "status")] == ["succeeded", "failed"]
     assert values(warehouse.report.read(), "passed") == [False] * 4 + [True] * 48
-    assert [spark.table(view).count() for view in ("stage_chart_entries", "chart_snapshots", "rank_history")] == [8, 4, 11]
+    assert [spark.table(view).count() for view in VIEWS] == [8, 4, 11]
 
 
 def test_the_commands_work_on_real_folders(spark, tmp_path, capsys):

@@ -27,8 +27,8 @@ CASES = {
         f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b",
         "tight": "tight",
         "é♪\t": "é♪",
-        "\x1f​kept​": "\x1f​kept​",
-        " 　": "",
+        "\x1f\u200bkept\u200b": "\x1f\u200bkept\u200b",
+        " \u3000": "",
         "": "",
         None: None,
     },
@@ -57,8 +57,12 @@ CASES = {
         "2026-03-09": None,
     },
     names_zone: {"2026-03-09T07:41:05Z": True, "2026-03-09T07:41:05-06:00": True, "2026-03-09T07:41:05": False},
-    ingestion_date: {"2026-03-09T04:59:59.999999Z": date(2026, 3, 8), "2026-03-09T05:00:00": date(2026, 3, 9), "?": None},
-    full_date: {"2024-02-29": date(2024, 2, 29), "2026-02-29": None, "2026": None, "2026-3-1": None, "2026-03-01 ": None},
+    ingestion_date: {
+        "2026-03-09T04:59:59.999999Z": date(2026, 3, 8),
+        "2026-03-09T05:00:00": date(2026, 3, 9),
+        "?": None,
+    },
+    full_date: {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(["2026-02-29", "2026", "2026-3-1", "2026-03-01 "])},
     local_date: {
         datetime(2025, 11, 2, 4, 59, 59): date(2025, 11, 1),
         datetime(2025, 11, 2, 5): date(2025, 11, 2),

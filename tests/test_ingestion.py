@@ -19,7 +19,8 @@ def test_the_primary_genre_is_the_first_that_is_not_generic(spark):
     lists = [[music, pop], [pop, music], [music, music], [nameless, pop], [{"name": "music"}], [], "Pop"]
     payload = feed_payload(march(1), [{"genres": genres} for genres in lists])
     rows = flatten_feeds(frame(spark, [feed_file("us", march(1), payload)], FILES))
-    assert values(rows, "rank", "primary_genre") == list(enumerate(["Pop", "Pop", "Music", None, "music", None, None], 1))
+    expected = ["Pop", "Pop", "Music", None, "music", None, None]
+    assert values(rows, "rank", "primary_genre") == list(enumerate(expected, start=1))
 
 
 def test_landing_keeps_payloads_unchanged_and_stores_no_file_twice(spark, tmp_path):
@@ -55,7 +56,8 @@ def test_a_second_load_adds_only_audit_rows(spark, tmp_path):
     table = RawTable(spark, str(tmp_path), base=frame(spark, stored))
     first, second = (table.load_entry_files(frame(spark, files, FILES)) for _ in range(2))
 
-    assert [status for _, status in values(first, "file_name", "status")] == ["skipped", "loaded", "rejected", "rejected"]
+    statuses = [status for _, status in values(first, "file_name", "status")]
+    assert statuses == ["skipped", "loaded", "rejected", "rejected"]
     assert values(second, "rows_added") == [0, 0, 0, 0]
     assert (table.read().count(), table.audit.read().count()) == (4, 8)
     assert values(table.quarantine.read(), "fault", "payload") == [
@@ -72,7 +74,9 @@ def test_a_load_that_lost_rows_stores_nothing(spark, tmp_path):
     assert table.read().isEmpty() and table.audit.read().isEmpty()
 
 
-@pytest.mark.parametrize("ingested_at", ["2026-03-01T07:00:00-23:00", "2026-03-04T04:59:59+23:00", "2026-03-03 05:59:59"])
+@pytest.mark.parametrize(
+    "ingested_at", ["2026-03-01T07:00:00-23:00", "2026-03-04T04:59:59+23:00", "2026-03-03 05:59:59"]
+)
 def test_a_day_is_found_however_its_time_is_written(spark, ingested_at):
     raw = frame(spark, snapshot(march(9), "A", ingested_at=ingested_at))
     assert [day for day in (1, 2, 3) if is_day_loaded(raw, "us", PLAYED, date(2026, 3, day))] == [2]

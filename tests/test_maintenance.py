@@ -29,7 +29,7 @@ def test_the_fact_is_right_after_scattered_and_repeated_batches(spark, messy_raw
 
 def test_a_refresh_writes_only_the_tail_of_the_charts_that_changed(spark, tmp_path):
     lists = {1: "AB", 2: "BC", 3: "CB", 5: "CD", 6: "DA"}
-    old = [row for day in lists for country in ("us", "de") for row in snapshot(march(day), lists[day], country=country)]
+    old = [row for day in lists for code in ("us", "de") for row in snapshot(march(day), lists[day], country=code)]
     late = snapshot(march(4), "DA")
     history = IncrementalHistory(spark, str(tmp_path))
     history.refresh(frame(spark, old), frame(spark, old))

@@ -33,7 +33,8 @@ TRACKS = {
 def fact(spark):
     rows = [row for time, tracks in STORY.items() for row in snapshot(time, tracks)]
     details = ("artist_name", "primary_genre", "release_date")
-    return written(track_history(frame(spark, [row | dict(zip(details, TRACKS[row["track_id"]])) for row in rows])), "fact")
+    raw = frame(spark, [row | dict(zip(details, TRACKS[row["track_id"]])) for row in rows])
+    return written(track_history(raw), "fact")
 
 
 def test_every_event_of_the_story(fact):

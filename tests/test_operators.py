@@ -25,7 +25,8 @@ def table(spark, rows, **schema: str):
 
 def test_only_a_single_complete_object_is_parsed(spark):
     whole = {'{"n": 1}': 1, ' {"other": {"deep": []}, "n": 2}\r\n': 2, '{"n": [3]}': None, "{}": None}
-    broken = ["", "null", "7", '[{"n": 1}]', '{"n": 1', '{"n": 1}}', '{"n": 1},{}', '{"n": 1}]}', "{'n': 1}", '{"n": NaN}']
+    broken = ["", "null", "7", '[{"n": 1}]', '{"n": 1', '{"n": 1}}']
+    broken += ['{"n": 1},{}', '{"n": 1}]}', "{'n': 1}", '{"n": NaN}']
     parsed = with_json_object(table(spark, zip([*whole, *broken]), text="string"), "found", "text", {"n": "bigint"})
     assert dict(values(parsed.where("found IS NOT NULL"), "text", "found.n")) == whole
 
@@ -69,7 +70,8 @@ def _overlapping_sets() -> dict[tuple[str, str], set[int]]:
     sets = {}
     for number in range(70):
         pool = range(number % 4 * 6, number % 4 * 6 + random.choice([3, 8, 20]))
-        sets[random.choice("xy"), f"set {number}"] = {99, *random.sample(pool, random.randint(len(pool) // 2, len(pool)))}
+        chosen = random.sample(pool, random.randint(len(pool) // 2, len(pool)))
+        sets[random.choice("xy"), f"set {number}"] = {99, *chosen}
     exactly_half = {("x", "half"): {200, 201}, ("x", "whole"): {200, 201, 202, 203}}
     return sets | exactly_half | {("x", f"copy {number}"): {200, 201} for number in range(3)}
 
@@ -109,7 +111,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_nodes(spark):
 )
 def test_pagerank_reaches_the_fixed_point(spark, weights):
     nodes = ["", "a", "b", "c", "d"]
-    edges = table(spark, [(*pair, weights[pair]) for pair in weights], source="string", target="string", weight="bigint")
+    weighted = [(*pair, weight) for pair, weight in weights.items()]
+    edges = table(spark, weighted, source="string", target="string", weight="bigint")
     scores = pagerank(table(spark, zip(nodes), node="string"), edges)
     assert dict(values(scores, "node", "score")) == pytest.approx(exact_pagerank(nodes, weights), abs=1e-9)
 

@@ -23,7 +23,8 @@ def test_no_check_reads_a_skipped_fact_column():
 def test_each_rule_counts_its_own_faults(spark):
     rows = snapshot(march(1), ["A", "A", "A", "B", None, None], kind="songs")
     rows += snapshot(march(1), "BC", country="de", kind="films") + snapshot(march(1), "D", country=None, kind=None)
-    suite = [Expectations("raw", not_null=["track_id", "rank"], unique=["track_id"], accepted_values={"kind": ["songs"]})]
+    kinds = {"kind": ["songs"]}
+    suite = [Expectations("raw", not_null=["track_id", "rank"], unique=["track_id"], accepted_values=kinds)]
     failures = failures_by_chart({"raw": frame(spark, rows)}, suite)
     assert values(failures, "country", "rule") == [("de", "accepted_values"), ("us", "not_null"), ("us", "unique")]
     assert values(check_report(failures, suite), "column_name", "rule", "failures", "passed") == [
@@ -37,7 +38,8 @@ def test_each_rule_counts_its_own_faults(spark):
 def test_the_clean_and_quarantined_rows_make_up_the_input(spark, messy_raw, tmp_path):
     tables = SortedEntries(spark, str(tmp_path))
     tables.sort(messy_raw)
-    assert_same_table(tables.clean.read().union(tables.quarantine.read().drop("reasons")).toArrow(), messy_raw.toArrow())
+    together = tables.clean.read().union(tables.quarantine.read().drop("reasons"))
+    assert_same_table(together.toArrow(), messy_raw.toArrow())
 
 
 def test_the_first_copy_is_the_best_rank_of_the_first_load(spark):

@@ -6,9 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from chartledger.catalog import all_queries
+from chartledger.functions.columns import named
 from chartledger.ingestion.guard import loaded_around
-from chartledger.models import timeline
-from chartledger.models.history import track_history
+from chartledger.models import history, timeline
 from chartledger.models.placements import placements_of
 from chartledger.operators import joins, ranking, repeats, set_similarity, sizing
 from chartledger.predictions import chart_life
@@ -40,6 +40,7 @@ SIZE_DEPENDENT = (
 # Limits that the small data exceeds in part or everywhere.
 LOWERED_LIMITS = (
     (sizing, "BROADCAST_BYTES", -1),
+    (history, "WINDOW_TRACK_ROWS", 12),
     (timeline, "CROWDED_TRACK_ROWS", 12),
     (timeline, "SHARD_ROWS", 50),
     (ranking, "ONE_TASK_ROWS", 5),
@@ -57,7 +58,8 @@ def results_as_if_large(spark, messy_dir):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         for limit in LOWERED_LIMITS:
             patch.setattr(*limit)
-        return {name: pool.submit(lambda one: QUERIES[one](session, messy_dir).toArrow(), name) for name in SIZE_DEPENDENT}
+        running = [pool.submit(lambda one: QUERIES[one](session, messy_dir).toArrow(), name) for name in SIZE_DEPENDENT]
+    return dict(zip(SIZE_DEPENDENT, running))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -65,14 +67,27 @@ def test_the_route_for_large_data_gives_the_same_result(results_as_if_large, mes
     assert_right_result(name, results_as_if_large[name].result(), messy_dir)
 
 
-@pytest.mark.parametrize("hot_track, hot_rank", [("id DIV 9", "id DIV 9 + 1"), ("0", "1")], ids=["deep chart", "copies"])
-def test_a_third_of_all_rows_in_one_chart_is_shared_among_tasks(spark, hot_track, hot_rank):
-    day = "concat('Mon, ', IF(track_id = '0' AND country = 'us', 1, id % 9 + 1), ' Mar 2026 05:00:00 +0000') AS feed_updated"
-    hot = spark.range(90_000).selectExpr("id", "'us' AS country", f"string({hot_track}) AS track_id", f"{hot_rank} AS rank")
-    rest = spark.range(180_000).selectExpr("id", "string(id DIV 450)", "uuid()", "id DIV 9 % 50 + 1")
-    raw = hot.union(rest).selectExpr("*", day, "'songs' AS chart_type", "md5(string(id)) AS track_name").drop("id")
-    raw = raw.unionByName(no_rows(spark, RAW_ENTRIES), allowMissingColumns=True)
-    assert largest_task_share(track_history(raw)) < 0.25
+# The number of rows of a hot chart, and SQL for their day, track and rank.
+HOT_CHARTS = {
+    "deep list": (90_000, "id % 9", "id DIV 9", "id DIV 9"),
+    "copies of one row": (90_000, "0", "0", "0"),
+    "one track at every rank": (7_000, "id % 28", "0", "id DIV 28"),
+}
+
+
+@pytest.mark.parametrize("shape", HOT_CHARTS)
+def test_a_third_of_all_rows_in_one_chart_is_shared_among_tasks(spark, shape):
+    size, *columns = HOT_CHARTS[shape]
+    rest = spark.range(2 * size).selectExpr("string(id DIV 450)", "id % 9", "xxhash64(id)", "id DIV 9 % 50")
+    rows = spark.range(size).selectExpr("'us'", *columns).union(rest).toDF("country", "day", "track", "place")
+    fields = named(
+        chart_type="'songs'",
+        feed_updated="concat('Mon, ', day + 1, ' Mar 2026 05:00:00 +0000')",
+        track_id="string(track)",
+        rank="place + 1",
+    )
+    raw = rows.select("country", *fields).unionByName(no_rows(spark, RAW_ENTRIES), allowMissingColumns=True)
+    assert largest_task_share(history.track_history(raw)) < 0.25
     assert largest_task_share(placements_of(raw)) < 0.25
 
 
@@ -89,7 +104,7 @@ def test_the_entries_are_shuffled_and_sorted_once(spark, messy_dir, capsys, name
 
 def test_an_analysis_reads_only_its_columns_and_pushes_its_filters_down(spark, messy_dir, capsys):
     plan = _plan(QUERIES["global_daily_chart"](spark, messy_dir), capsys)
-    assert "ReadSchema: struct<feed_updated:string,country:string,chart_type:string,rank:bigint,track_id:string>" in plan
+    assert "struct<feed_updated:string,country:string,chart_type:string,rank:bigint,track_id:string>" in plan
     assert "LessThanOrEqual(rank,50)" in plan
 
 

@@ -1,13 +1,15 @@
 """Stored tables and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartledger.sources.scratch import shared_folder
-from chartledger.sources.tables import NO_PERIOD, AppendTable, Journal, PeriodTable, ReplacedTable
+from chartledger.sources.scratch import shared_folder, tidy_scratch, written
+from chartledger.sources.tables import NO_PERIOD, AppendTable, Journal, PeriodTable, ReplacedTable, stored_as
 from tests.builders import frame, values
 
 NUMBERS = {"id": "bigint"}
@@ -65,6 +67,21 @@ def test_single_periods_are_replaced_or_emptied(spark, journal):
     assert len(table.superseded()) == 2
 
 
+def test_storing_under_a_name_replaces_the_table_and_its_view(spark, tmp_path):
+    for size in (5, 2):
+        assert stored_as("numbers", spark.range(size), str(tmp_path)).count() == size
+    assert spark.table("numbers").count() == 2
+
+
+def test_only_the_intermediate_results_of_the_job_are_tidied_away(spark):
+    earlier = written(spark.range(1), "earlier")
+    with tidy_scratch(spark):
+        intermediate = written(spark.range(1), "intermediate")
+        result = stored_as("result", intermediate)
+    assert not any(Path(urlparse(file).path).exists() for file in intermediate.inputFiles())
+    assert earlier.count() == result.count() == 1
+
+
 def _session_like(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
