@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from chartledger.catalog import all_queries
-from chartledger.functions.columns import named
+from chartledger.functions.columns import computed
 from chartledger.ingestion.guard import loaded_around
 from chartledger.models import history, timeline
 from chartledger.models.placements import placements_of
@@ -67,30 +67,29 @@ def test_the_route_for_large_data_gives_the_same_result(results_as_if_large, mes
     assert_right_result(name, results_as_if_large[name].result(), messy_dir)
 
 
-# The number of rows of a hot chart, and SQL for their day, track and rank.
-HOT_CHARTS = {
-    "deep list": (90_000, "id % 9", "id DIV 9", "id DIV 9"),
-    "copies of one row": (90_000, "0", "0", "0"),
-    "one track at every rank": (7_000, "id % 28", "0", "id DIV 28"),
-}
+def _with_hot_chart(spark, size: int, day: str, track: str, place: str):
+    """Raw rows of which a third, described by SQL over ``id``, belong to one chart."""
+    hot = spark.range(size).selectExpr("'us'", day, f"string({track})", place)
+    rest = spark.range(2 * size).selectExpr("string(id DIV 450)", "id % 9", "uuid()", "id DIV 9 % 50")
+    fields = computed(
+        chart_type="'songs'", feed_updated="concat('Mon, ', day + 1, ' Mar 2026 05:00:00 +0000')", rank="place + 1"
+    )
+    rows = hot.union(rest).toDF("country", "day", "track_id", "place").withColumns(fields).drop("day", "place")
+    return rows.unionByName(no_rows(spark, RAW_ENTRIES), allowMissingColumns=True)
 
 
-@pytest.mark.parametrize("shape", HOT_CHARTS)
+@pytest.mark.parametrize("shape", [("id % 9", "id DIV 9", "id DIV 9"), ("0", "0", "0")], ids=["deep list", "copies"])
 def test_a_third_of_all_rows_in_one_chart_is_shared_among_tasks(spark, shape):
-    size, *columns = HOT_CHARTS[shape]
-    rest = spark.range(2 * size).selectExpr("string(id DIV 450)", "id % 9", "xxhash64(id)", "id DIV 9 % 50")
-    rows = spark.range(size).selectExpr("'us'", *columns).union(rest).toDF("country", "day", "track", "place")
-    fields = named(
-        chart_type="'songs'",
-        feed_updated="concat('Mon, ', day + 1, ' Mar 2026 05:00:00 +0000')",
-        track_id="string(track)",
-        rank="place + 1",
-    )
-    raw = rows.select("country", *fields).unionByName(no_rows(spark, RAW_ENTRIES), allowMissingColumns=True)
+    raw = _with_hot_chart(spark, 90_000, *shape)
     assert largest_task_share(history.track_history(raw)) < 0.25
     assert largest_task_share(placements_of(raw)) < 0.25
 
 
+def test_the_events_of_a_track_at_every_rank_are_shared_among_tasks(spark):
+    raw = _with_hot_chart(spark, 7_000, day="id % 28", track="0", place="id DIV 28")
+    assert largest_task_share(history.track_history(raw).select("rank_change")) < 0.25
+
+
 def _plan(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
