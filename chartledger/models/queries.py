@@ -6,6 +6,7 @@ A table replaces the one of its name below ``root``; without a root it goes to a
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.models import dashboard
+from chartledger.models.excerpts import latest_history, selected_history
 from chartledger.models.history import rank_history_of, track_history
 from chartledger.models.marts import current_momentum, snapshot_summary
 from chartledger.models.placements import PLACEMENT_COLUMNS, movement_events, placeable, placements_of
@@ -52,7 +53,7 @@ def track_chart_history(spark: SparkSession, data_dir: str, root: str | None = N
 
 def current_track_momentum(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The mart of the tracks now charting, written and read back."""
-    momentum = current_momentum(track_history(read_raw_entries(spark, data_dir)))
+    momentum = current_momentum(latest_history(read_raw_entries(spark, data_dir)))
     return stored_as("current_track_momentum", momentum, root)
 
 
@@ -64,12 +65,12 @@ def chart_snapshot_summary(spark: SparkSession, data_dir: str, root: str | None
 
 def current_top_50(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest top 50 of every chart."""
-    return dashboard.current_top(current_momentum(track_history(read_raw_entries(spark, data_dir))))
+    return dashboard.current_top(current_momentum(latest_history(read_raw_entries(spark, data_dir))))
 
 
 def snapshot_explorer(spark: SparkSession, data_dir: str, selector: str = "Mar 8, 2026") -> DataFrame:
     """Everything that happened in every chart on one day."""
-    return dashboard.explore_snapshot(track_history(read_raw_entries(spark, data_dir)), selector)
+    return dashboard.explore_snapshot(selected_history(read_raw_entries(spark, data_dir), selector), selector)
 
 
 def snapshot_selectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ pytest.register_assert_rewrite("tests.compare", "tests.expectations")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

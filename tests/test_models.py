@@ -1,17 +1,19 @@
 """The six models on stories small enough to work out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from random import Random
 
 import pytest
 
 from chartledger.models import dashboard
+from chartledger.models.excerpts import selected_history
 from chartledger.models.history import FACT, track_history
 from chartledger.models.marts import CURRENT_MOMENTUM, SNAPSHOT_SUMMARY, current_momentum, snapshot_summary
 from chartledger.models.queries import stage_chart_entries
 from chartledger.models.staging import stage_rows
 from chartledger.sources.scratch import written
 from tests.builders import frame, march, snapshot, values
-from tests.compare import assert_as_defined
+from tests.compare import assert_as_defined, assert_same_table
 
 # The second snapshot is taken on the day the clocks go forward, and the third late on the same local day.
 STORY = {
@@ -88,6 +90,14 @@ def test_the_latest_snapshot_answers_only_to_its_own_selector(fact, selector, nu
     assert set(values(dashboard.explore_snapshot(fact, selector), "snapshot_number")) == numbers
 
 
+@pytest.mark.parametrize("selector", ["Latest", "Jul 1, 2026", "Jul 01, 2026", "Mar 1, 2026", "someday"])
+def test_an_excerpt_of_a_long_history_equals_that_part_of_the_fact(spark, selector):
+    lists = [Random(day).choices("ABCDEFG", k=4) for day in range(140)]
+    raw = frame(spark, [row for day, ids in enumerate(lists) for row in snapshot(march(1) + timedelta(day), ids)])
+    expected = track_history(raw).where(f"snapshot_selector = '{selector}'")
+    assert_same_table(selected_history(raw, selector).toArrow(), expected.toArrow())
+
+
 def test_repeats_in_successive_snapshots_multiply(spark):
     fact = track_history(frame(spark, snapshot(march(1), "AA") + snapshot(march(2), "AA") + snapshot(march(3), "B")))
     assert values(fact.where("snapshot_number > 1"), "track_id", "chart_rank", "previous_chart_rank") == [
