@@ -16,16 +16,16 @@ _STATE = "'>' || {}"
 def _moves(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
     """The chance of every step of the walk.
 
-    With the hub a step is a single join, with no total to fetch. Every state, the hub too, goes there
-    with a chance of at least ``1 - damping``, so the walk settles at least as fast as plain power iteration.
+    With the hub a step is a single join, with no total to fetch. The hub keeps half of its mass at each
+    step, which leaves the nodes' proportions as they are and stops the mass from swinging back and forth.
     """
     totals = broadcast_if_small(edges.groupBy("source").agg(*named(total="sum(weight)")))
     source, target = _STATE.format("source"), _STATE.format("target")
     sources = nodes.selectExpr("node AS source").join(totals, "source", "left")
     along_edges = edges.join(totals, "source").selectExpr(source, target, f"{damping}D * weight / total")
     to_hub = sources.selectExpr(source, _HUB, f"IF(total IS NULL, 1, 1 - {damping}D)")
-    from_hub = sources.selectExpr(_HUB, source, f"{damping}D / {node_count}")
-    at_hub = nodes.sparkSession.sql(f"SELECT {_HUB}, {_HUB}, 1 - {damping}D")
+    from_hub = sources.selectExpr(_HUB, source, f"0.5D / {node_count}")
+    at_hub = nodes.sparkSession.sql(f"SELECT {_HUB}, {_HUB}, 0.5D")
     return along_edges.union(to_hub).union(from_hub).union(at_hub).toDF("state", "next_state", "chance")
 
 

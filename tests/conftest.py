@@ -18,7 +18,10 @@ pytest.register_assert_rewrite("tests.compare", "tests.expectations")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Many tiny jobs finish sooner without the optimising compiler and without describing each plan.
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
