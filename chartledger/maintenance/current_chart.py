@@ -8,7 +8,7 @@ from chartledger.maintenance.merging import RANK_COLUMNS, MergedTable
 from chartledger.models.placements import merge_repeats, placeable
 from chartledger.models.snapshots import WHOLE_CHART
 from chartledger.models.staging import entries_under, feed_headers
-from chartledger.operators.sizing import broadcast_if_small
+from chartledger.operators.sizing import sized
 from chartledger.sources.schemas import Schema
 from chartledger.sources.tables import ReplacedTable
 
@@ -42,9 +42,10 @@ class CurrentChart(MergedTable):
         rows, stored = placeable(raw), self.read()
         snapshots = feed_headers(rows).unionByName(stored.select(*SNAPSHOT).distinct(), allowMissingColumns=True)
         is_latest = computed(is_latest=f"feed_updated_at = max(feed_updated_at) OVER ({WHOLE_CHART})")
-        latest = broadcast_if_small(snapshots.withColumns(is_latest).where("is_latest"))
+        latest = sized(snapshots.withColumns(is_latest).where("is_latest"))
         arriving = entries_under(rows, latest.where("header_rows > 0")).select(*CURRENT_CHART)
-        self.table.write(merge_repeats(arriving.unionByName(stored.join(latest, list(SNAPSHOT), "left_semi"))), version)
+        staying = stored.join(latest.join_side, list(SNAPSHOT), "left_semi")
+        self.table.write(merge_repeats(arriving.unionByName(staying)), version)
 
 
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.functions.columns import computed, each
+from chartledger.functions.columns import computed, each, named
 from chartledger.keys import CHART
 from chartledger.maintenance.merging import RANK_COLUMNS, MergedTable
 from chartledger.models.placements import placed_entries
-from chartledger.operators.ranking import top_k
-from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.schemas import Schema
 from chartledger.sources.tables import ReplacedTable
 
@@ -46,14 +44,10 @@ class TrackCatalog(MergedTable):
         as_record = computed(first_seen_at="feed_updated_at", last_seen_at="feed_updated_at", best_rank="chart_rank")
         sightings = placed_entries(raw).withColumns(as_record).select(*_STORED).union(self.table.read())
 
-        # The narrow pass finds each track's last time, so that only those rows' details are shuffled.
-        records = sightings.groupBy("track_id").agg(
-            *each("min", "first_seen_at", "best_rank"), *each("max", "last_seen_at")
-        )
-        newest = (
-            sightings.drop("first_seen_at", "best_rank")
-            .join(broadcast_if_small(records), ["track_id", "last_seen_at"])
-            .groupBy(*records.columns, *CHART)
-            .agg(*each("min", *_DETAILS))
-        )
-        self.table.write(top_k(newest, ["track_id"], CHART, 1, "preference"), version)
+        # A track has few variants of its details, so the first grouping leaves little to shuffle.
+        record = [*each("min", "first_seen_at", "best_rank"), *each("max", "last_seen_at")]
+        newest = named(newest="min(struct(TIMESTAMP_NTZ'1970-01-01' - last_seen_at, country, chart_type))")
+        variants = sightings.groupBy("track_id", *_DETAILS).agg(*record, *newest)
+        placements = variants.groupBy("track_id", "newest").agg(*record, *each("min", *_DETAILS))
+        of_newest = named(**{name: f"min_by({name}, newest)" for name in (*_DETAILS, *CHART)})
+        self.table.write(placements.select("*", "newest.*").groupBy("track_id").agg(*record, *of_newest), version)

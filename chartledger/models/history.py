@@ -16,8 +16,8 @@ from chartledger.functions.text import composite_key
 from chartledger.functions.times import local_date
 from chartledger.keys import CHART, CHART_TRACK, PLACEMENT
 from chartledger.models.snapshots import IS_LATEST, POSITION, WHOLE_CHART, in_neighbour, number_snapshots
-from chartledger.models.staging import load_headers
-from chartledger.models.timeline import TIMELINE, crowded_tracks, on_timelines, sharded_entries, snapshot_at
+from chartledger.models.staging import entries_under, load_headers
+from chartledger.models.timeline import TIMELINE, crowded_tracks, on_timelines, plan_shards, snapshot_at
 from chartledger.operators.concurrency import run_together
 from chartledger.operators.joins import join_in_lanes
 from chartledger.operators.repeats import repeat_rows
@@ -87,6 +87,7 @@ WINDOW_TRACK_ROWS = 5_000
 
 _VISIT = [*CHART_TRACK, "snapshot_number"]
 _DETAILS = ("artist_id", "track_name", "artist_name", "primary_genre", "release_date", "ingested_at")
+_ENTRY = (*PLACEMENT, "chart_rank", *_DETAILS, *POSITION, "next_ingested_at")
 
 
 def history_calendar(loads: DataFrame) -> DataFrame:
@@ -158,15 +159,17 @@ def _compare_by_counting(entries: DataFrame) -> DataFrame:
 def track_events(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """The unclassified events of the raw rows that lie in the given part of a ``history_calendar``."""
     rows = raw.where("track_id IS NOT NULL")
-    (entries, _), crowded = run_together(
-        raw.sparkSession, lambda: sharded_entries(rows, calendar), lambda: crowded_tracks(rows, WINDOW_TRACK_ROWS)
+    headers, crowded = run_together(
+        raw.sparkSession, lambda: plan_shards(calendar), lambda: crowded_tracks(rows, WINDOW_TRACK_ROWS)
     )
-    entries = entries.select(*PLACEMENT, "chart_rank", *_DETAILS, *POSITION, "next_ingested_at", "shard_count")
+    entries = entries_under(rows, headers).select(*_ENTRY, "shard_count")
     if crowded is None:
         compared = _compare_in_window(entries)
     else:
-        usual, hot = (entries.join(crowded, list(CHART_TRACK), how) for how in ("left_anti", "left_semi"))
-        compared = _compare_in_window(usual).unionByName(_compare_by_counting(hot.drop("shard_count")))
+        usual = entries.join(crowded, list(CHART_TRACK), "left_anti")
+        in_any_chart = entries_under(rows.join(crowded, "track_id", "left_semi"), headers).select(*_ENTRY)
+        hot = in_any_chart.join(crowded, list(CHART_TRACK), "left_semi")
+        compared = _compare_in_window(usual).unionByName(_compare_by_counting(hot))
 
     # A drop describes the track as last seen, but belongs to the snapshot that lacks it.
     moved = when_dropped(

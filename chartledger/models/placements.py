@@ -13,8 +13,8 @@ from chartledger.functions.times import local_date, local_week
 from chartledger.keys import PLACEMENT
 from chartledger.models.snapshots import number_snapshots
 from chartledger.models.staging import STAGED_COLUMNS, entries_under, feed_headers, stage_entries
-from chartledger.models.timeline import TIMELINE, has_crowded_tracks, on_timelines, sharded_entries, snapshot_at
-from chartledger.operators.sizing import broadcast_if_small
+from chartledger.models.timeline import TIMELINE, has_crowded_tracks, on_timelines, plan_shards, snapshot_at
+from chartledger.operators.sizing import sized
 from chartledger.sources.schemas import Schema
 
 _MERGED = (
@@ -75,7 +75,7 @@ def placement_calendar(raw: DataFrame) -> DataFrame:
 
 def numbered_entries(raw: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """``placed_entries`` with the columns of a ``placement_calendar``, which may be filtered or extended."""
-    return entries_under(placeable(raw), broadcast_if_small(placement_calendar(raw) if calendar is None else calendar))
+    return entries_under(placeable(raw), sized(placement_calendar(raw) if calendar is None else calendar))
 
 
 def merge_repeats(entries: DataFrame) -> DataFrame:
@@ -105,9 +105,9 @@ def placements_of(raw: DataFrame, calendar: DataFrame | None = None) -> DataFram
     A filtered calendar limits the work to its snapshots.
     """
     rows = placeable(raw)
-    entries, may_be_crowded = sharded_entries(rows, placement_calendar(raw) if calendar is None else calendar)
-    unmerged = set(STAGED_COLUMNS) - set(PLACEMENT_COLUMNS)
-    return merge_on_timelines(entries.drop(*unmerged), may_be_crowded and has_crowded_tracks(rows))
+    headers = plan_shards(placement_calendar(raw) if calendar is None else calendar)
+    entries = entries_under(rows, headers).drop(*[name for name in STAGED_COLUMNS if name not in PLACEMENT_COLUMNS])
+    return merge_on_timelines(entries, headers.totals["may_be_crowded"] and has_crowded_tracks(rows))
 
 
 def movement_events(placements: DataFrame, *kept: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from chartledger.functions.columns import computed, named
 from chartledger.functions.text import trimmed
 from chartledger.functions.times import feed_time, full_date, ingestion_time, utc_time
-from chartledger.operators.joins import join_with_nulls
+from chartledger.operators.joins import look_up
 from chartledger.operators.parsing import with_costly_column
-from chartledger.operators.sizing import broadcast_if_small, sized
+from chartledger.operators.sizing import Sized, broadcast_if_small, sized
 
 STAGED_COLUMNS = (
     "chart_rank",
@@ -81,9 +81,8 @@ def stage_entries(raw: DataFrame, loads: DataFrame | None = None) -> DataFrame:
 
     Given the rows' ``load_headers``, the ingestion time is looked up too.
     """
-    headers = feed_headers(raw) if loads is None else loads
-    lookup = sized(headers.drop(*_further_columns(headers)))
-    return entries_under(raw, lookup.join_side) if lookup.is_small else stage_rows(raw)
+    headers = sized(feed_headers(raw) if loads is None else loads)
+    return entries_under(raw, headers).select(*STAGED_COLUMNS) if headers.is_small else stage_rows(raw)
 
 
 def read_headers(grouped: DataFrame) -> DataFrame:
@@ -116,21 +115,19 @@ def load_headers(raw: DataFrame) -> DataFrame:
     return readable(all_loads(raw))
 
 
-def _further_columns(headers: DataFrame) -> list[str]:
-    return [name for name in headers.columns if name not in (*LOAD_TEXT.values(), *STAGED_COLUMNS)]
-
-
-def entries_under(raw: DataFrame, headers: DataFrame) -> DataFrame:
+def entries_under(raw: DataFrame, headers: Sized) -> DataFrame:
     """The staged rows whose header is in ``headers``, with any further columns that it has.
 
-    ``headers`` has at most one row for each row of ``feed_headers``, or for each of ``load_headers``.
+    ``headers`` are some or all of the rows' ``feed_headers`` or ``load_headers``.
     """
-    texts = {name: kept for name, kept in LOAD_TEXT.items() if kept in headers.columns}
+    known = headers.rows.columns
+    texts = {name: kept for name, kept in LOAD_TEXT.items() if kept in known}
+    further = [name for name in known if name not in (*texts.values(), *STAGED_COLUMNS)]
     cleaned = _staged_body()
     if "ingested_at" not in texts:
         cleaned["ingested_at"] = ingestion_time("ingested_at")
-    rows = join_with_nulls(raw.withColumnsRenamed(texts), headers, list(texts.values()))
-    return rows.withColumns(cleaned).select(*STAGED_COLUMNS, *_further_columns(headers))
+    rows = look_up(raw.withColumnsRenamed(texts), headers, list(texts.values()), "header_rows")
+    return rows.withColumns(cleaned).select(*STAGED_COLUMNS, *further)
 
 
 def unreadable_entries(raw: DataFrame) -> DataFrame:

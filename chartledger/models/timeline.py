@@ -6,13 +6,15 @@ its size calls for, so neither a deep chart nor a hit in every chart is a hot ke
 track repeated very often in one chart. Those are found beforehand, and folded before the shuffle.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from chartledger.functions.columns import computed, named
 from chartledger.keys import CHART_TRACK
 from chartledger.models.snapshots import WHOLE_CHART
-from chartledger.models.staging import entries_under, staged_chart
-from chartledger.operators.sizing import sized
+from chartledger.models.staging import staged_chart
+from chartledger.operators.sizing import Sized, sized
 
 # A shard holds about this many rows at most; smaller data is cut finer, to keep all cores evenly busy.
 SHARD_ROWS = 500_000
@@ -64,16 +66,16 @@ def has_crowded_tracks(raw: DataFrame) -> bool:
     return crowded_tracks(raw, CROWDED_TRACK_ROWS) is not None
 
 
-def sharded_entries(raw: DataFrame, calendar: DataFrame) -> tuple[DataFrame, bool]:
-    """The staged rows under a calendar's headers with their chart's ``shard_count``.
+def plan_shards(calendar: DataFrame) -> Sized:
+    """Compute a calendar and give each header its chart's ``shard_count``.
 
-    The flag says whether any chart or list is large enough to hide a crowded track.
+    The total ``may_be_crowded`` says whether any chart or list is large enough to hide a crowded track.
     """
     headers = sized(
         calendar.withColumns(computed(chart_rows=f"sum(header_rows) OVER ({WHOLE_CHART})")),
         rows="coalesce(sum(header_rows), 0)",
-        large=f"count_if(chart_rows > {SHARD_ROWS} OR header_rows >= {CROWDED_TRACK_ROWS})",
+        may_be_crowded=f"count_if(chart_rows > {SHARD_ROWS} OR header_rows >= {CROWDED_TRACK_ROWS}) > 0",
     )
-    even_share = headers.totals["rows"] // (_SHARDS_PER_CORE * raw.sparkSession.sparkContext.defaultParallelism)
+    even_share = headers.totals["rows"] // (_SHARDS_PER_CORE * calendar.sparkSession.sparkContext.defaultParallelism)
     shard_count = computed(shard_count=f"chart_rows DIV {min(even_share + 1, SHARD_ROWS)} + 1")
-    return entries_under(raw, headers.join_side.withColumns(shard_count)), headers.totals["large"] > 0
+    return replace(headers, rows=headers.rows.withColumns(shard_count).drop("chart_rows"))

@@ -1,14 +1,17 @@
-"""Joins for keys that may be null, and for keys that may be hot on both sides."""
+"""Joins for keys that may be null, and for keys that may be hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.operators.sizing import broadcast_if_small, task_count
+from chartledger.operators.sizing import Sized, shuffle_partitions, sized, task_count
 
 LANE_ROWS = 256
 
+# A task builds a hash table of up to this size rather than sort both sides of a join.
+_HASH_TABLE_BYTES = 32 * 1024 * 1024
+
 
 def join_with_nulls(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", condition: str = "true"
@@ -20,9 +23,27 @@ def join_with_nulls(
     return joined.drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, table: Sized, key: Sequence[str], weight: str) -> DataFrame:
+    """An inner join to a table with one row per key, whose column ``weight`` says how many rows have that key.
+
+    If the table is too large to broadcast, only its hot keys are: those that fill half a task, of which
+    there are at most two per task. Spark's own skew handling goes by bytes and misses rows that compress well.
+    """
+    if table.is_small:
+        return join_with_nulls(rows, table.join_side, key)
+    tasks = shuffle_partitions(rows.sparkSession)
+    total = table.rows.agg(F.sum(weight)).first()[0] or 0
+    hot = sized(table.rows.where(F.col(weight) >= total / (2 * tasks)))
+    shuffled = table.rows.hint("shuffle_hash") if table.byte_count <= tasks * _HASH_TABLE_BYTES else table.rows
+    if not hot.row_count:
+        return join_with_nulls(rows, shuffled, key)
+    others = join_with_nulls(rows, hot.join_side, key, "left_anti")
+    return join_with_nulls(rows, hot.join_side, key).union(join_with_nulls(others, shuffled, key))
+
+
 def with_group_size(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share the key. Unlike a window, this leaves a hot key's rows spread out."""
-    return rows.join(broadcast_if_small(rows.groupBy(*key).agg(F.count("*").alias(name))), list(key))
+    return look_up(rows, sized(rows.groupBy(*key).agg(F.count("*").alias(name))), key, name)
 
 
 def join_in_lanes(

@@ -1,9 +1,9 @@
 """Choices that depend on how large a table turns out to be."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -33,6 +33,10 @@ class Sized:
         """The rows, marked for broadcast only if they are small."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def where(self, condition: Column | str) -> "Sized":
+        """Some of the rows; the measurements of all remain as upper bounds."""
+        return replace(self, rows=self.rows.where(condition))
+
 
 def sized(rows: DataFrame, /, **totals: str) -> Sized:
     """Checkpoint a table of flat columns, and take its size and the given aggregates in the same pass."""
@@ -55,9 +59,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return sized(rows).join_side
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step whose work is far larger than its input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

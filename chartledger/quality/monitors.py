@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.functions.columns import all_present, computed, named
+from chartledger.functions.columns import all_present, computed, each, named
 from chartledger.functions.times import local_date
 from chartledger.keys import CHART, SNAPSHOT
 from chartledger.models.snapshots import BY_FEED_TIME, WHOLE_CHART
 from chartledger.models.staging import HEADER_TEXT, entries_under, load_headers
-from chartledger.operators.sizing import broadcast_if_small
+from chartledger.operators.sizing import sized
 from chartledger.sources.scratch import checkpointed, measured
 
 STALE_AFTER_DAYS = 2
@@ -29,8 +29,8 @@ def reloaded_snapshots(raw: DataFrame) -> DataFrame:
         )
         .where("load_count > 1")
     )
-    headers = loads.select(*HEADER_TEXT.values(), *SNAPSHOT).distinct().join(reloaded, list(SNAPSHOT))
-    entries = entries_under(raw, broadcast_if_small(headers))
+    headers = loads.groupBy(*HEADER_TEXT.values(), *SNAPSHOT).agg(*each("sum", "header_rows"))
+    entries = entries_under(raw, sized(headers.join(reloaded, list(SNAPSHOT))))
     return entries.groupBy(*reloaded.columns).agg(*named(track_count="count(DISTINCT track_id)"))
 
 

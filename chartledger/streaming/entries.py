@@ -62,7 +62,7 @@ class DistinctEntries(MergedTable):
     def _absorb(self, raw: DataFrame, version: str) -> None:
         rows = raw.where(all_present("country", "feed_updated", "track_id"))
         loads = sized(load_headers(rows), weeks=weeks_of("feed_updated_at"))
-        entries = entries_under(rows, loads.join_side).groupBy(*_RANKED).agg(*each("min", "ingested_at"))
+        entries = entries_under(rows, loads).groupBy(*_RANKED).agg(*each("min", "ingested_at"))
         seen = self.table.read_weeks(loads.totals["weeks"])
         self.table.write(entries.join(seen, list(_RANKED), "left_anti"), version)
 
@@ -97,7 +97,7 @@ class TrackSessions(MergedTable):
     def _absorb(self, raw: DataFrame, version: str) -> None:
         rows = placeable(raw)
         headers = sized(feed_headers(rows), weeks=weeks_of("feed_updated_at"))
-        placements = merge_repeats(entries_under(rows, headers.join_side).select(*_RANKED))
+        placements = merge_repeats(entries_under(rows, headers).select(*_RANKED))
         seen = self._seen.read_weeks(headers.totals["weeks"]).where("is_first_copy").select(*PLACEMENT, "is_first_copy")
         marked = placements.join(seen, list(PLACEMENT), "left")
         self._seen.write(marked.withColumns(computed(is_first_copy="is_first_copy IS NULL")), version)

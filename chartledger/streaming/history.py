@@ -13,11 +13,15 @@ from chartledger.models.snapshots import SNAPSHOTS, number_snapshots, snapshots_
 from chartledger.models.staging import HEADER_TEXT, LOAD_TEXT, entries_under, feed_headers, load_headers
 from chartledger.models.timeline import has_crowded_tracks
 from chartledger.operators.concurrency import run_together
-from chartledger.operators.sizing import broadcast_if_small
+from chartledger.operators.sizing import sized
 from chartledger.sources.scratch import checkpointed
 from chartledger.sources.tables import AppendTable
 
-_HEADERS = {**dict.fromkeys((*HEADER_TEXT.values(), *CHART), "string"), "feed_updated_at": "timestamp_ntz"}
+_HEADERS = {
+    **dict.fromkeys((*HEADER_TEXT.values(), *CHART), "string"),
+    "feed_updated_at": "timestamp_ntz",
+    "header_rows": "bigint",
+}
 
 
 def _tails_from(arriving: DataFrame) -> Tails:
@@ -73,12 +77,12 @@ class RankMovements(MergedTable):
         # A stored snapshot has one row without header text, an arriving one has a row for each spelling.
         known = self._headers.read().select(*SNAPSHOT).distinct()
         snapshots = number_snapshots(tails.with_cut(arriving.unionByName(known, allowMissingColumns=True)))
-        calendar = broadcast_if_small(snapshots.where("coalesce(next_feed_updated_at, feed_updated_at) >= cut_at"))
+        calendar = sized(snapshots.where("coalesce(next_feed_updated_at, feed_updated_at) >= cut_at"))
 
         stored = self.read().where("chart_rank IS NOT NULL")
         parts = (
             entries_under(rows, calendar.where("country_text IS NOT NULL")),
-            stored.join(calendar.where("country_text IS NULL"), list(SNAPSHOT)),
+            stored.join(calendar.join_side.where("country_text IS NULL"), list(SNAPSHOT)),
             _earlier_sightings(stored, tails),
         )
         columns = (*PLACEMENT, "chart_rank", "snapshot_number", "next_feed_updated_at", "cut_at")

@@ -9,6 +9,7 @@ from chartledger.functions.times import ingestion_date
 from chartledger.maintenance.merging import MergedTable
 from chartledger.models.staging import with_feed_time
 from chartledger.operators.concurrency import run_together
+from chartledger.operators.joins import look_up
 from chartledger.operators.sizing import sized
 from chartledger.quality.quarantine import FAULTY_ENTRIES, REQUIRED_VALUES, with_reasons
 from chartledger.sources.schemas import Schema
@@ -44,16 +45,16 @@ class ArtistActivity(MergedTable):
 
     def _absorb(self, raw: DataFrame, version: str) -> None:
         rows = raw.where(all_present("feed_updated", "artist_id"))
-        times = with_feed_time(rows.select("feed_updated").distinct()).where("NOT is_unreadable")
+        times = with_feed_time(rows.groupBy("feed_updated").count()).where("NOT is_unreadable")
         days = sized(
-            times.selectExpr("feed_updated", "CAST(date(feed_updated_at) AS timestamp_ntz) AS day"),
+            times.selectExpr("feed_updated", "count", "CAST(date(feed_updated_at) AS timestamp_ntz) AS day"),
             last_weeks=weeks_of("day"),
             first_weeks=weeks_of(f"day - INTERVAL {ACTIVITY_DAYS - 1} DAYS"),
         )
         # Summing by day first means that only the sums, not the entries, are copied into seven windows.
         totals = named(entry_count="count(*)", top_10_count="count_if(rank <= 10)", best_rank="min(rank)")
         windows = (
-            rows.join(days.join_side, "feed_updated")
+            look_up(rows, days, ["feed_updated"], "count")
             .groupBy("day", "artist_id")
             .agg(*totals)
             .withColumn("window", F.window("day", f"{ACTIVITY_DAYS} days", "1 day"))

@@ -58,6 +58,14 @@ def test_a_key_hot_on_both_sides_is_joined_by_many_tasks(spark, monkeypatch):
     assert largest_task_share(pairs) < 0.3
 
 
+def test_a_lookup_too_large_to_broadcast_leaves_a_hot_key_spread_out(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1_000)
+    keys = spark.range(0, 3_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
+    counted = joins.with_group_size(keys, ["key"], "size")
+    assert values(counted, "id", "size") == [(number, 1 if number % 3 else 1_000) for number in range(3_000)]
+    assert largest_task_share(counted.where("size > 1")) < 0.2
+
+
 def test_a_table_is_broadcast_only_while_its_bytes_allow(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1_000)
     short, long = (sizing.sized(spark.range(3).select(F.repeat(F.lit("é"), size).alias("text"))) for size in (1, 200))
