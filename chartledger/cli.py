@@ -13,7 +13,7 @@ from chartledger.ingestion.feeds import FEED_FILES
 from chartledger.ingestion.guard import is_day_loaded
 from chartledger.models import dashboard
 from chartledger.models.history import LATEST_SELECTOR
-from chartledger.plans.daily import DailyRun
+from chartledger.plans.daily import BuildMode, DailyRun
 from chartledger.plans.warehouse import Build
 from chartledger.session import build_session
 from chartledger.sources.files import read_folder
@@ -37,18 +37,18 @@ def _deliver(rows: DataFrame, options: Options) -> int:
 
 
 def _report(build: Build, options: Options) -> int:
-    _deliver(build.verdicts.orderBy("published", "country", "chart_type"), options)
+    _deliver(build.verdicts.rows.orderBy("published", "country", "chart_type"), options)
     return 1 if build.held_charts else 0
 
 
 def daily(spark: SparkSession, options: Options) -> int:
     """Take a landing folder through to the published marts; exits with 1 if a chart was held back."""
-    return _report(_installation(spark, options).run(read_folder(spark, options.folder), options.drop_repeats), options)
+    return _report(_installation(spark, options).run(read_folder(spark, options.folder), options.mode), options)
 
 
 def build(spark: SparkSession, options: Options) -> int:
     """Rebuild, check and publish the models; exits with 1 if a chart was held back."""
-    return _report(_installation(spark, options).publish(options.drop_repeats), options)
+    return _report(_installation(spark, options).publish(options.mode), options)
 
 
 def normalize(spark: SparkSession, options: Options) -> int:
@@ -91,14 +91,14 @@ def query(spark: SparkSession, options: Options) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shown, rooted, folder, newest, repeats = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shown, rooted, folder, newest, mode = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     shown.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
     rooted.add_argument("--root", required=True, help="the folder that holds all tables")
     rooted.add_argument("--base", help="Parquet raw entries from before the root existed; they are only read")
     folder.add_argument("folder", help="the folder of files to read")
     newest.add_argument("--newest", action="store_true", help="take only each storefront's newest file")
-    repeats.add_argument("--drop-repeats", action="store_true", help="build from each entry's first copy only")
+    mode.add_argument("--mode", type=BuildMode, choices=BuildMode, default=BuildMode.FULL, help=BuildMode.__doc__)
 
     parser = argparse.ArgumentParser(prog="chartledger", description="Ranked-chart analytics on Spark.")
     subparsers = parser.add_subparsers(required=True)
@@ -108,8 +108,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(daily, folder, rooted, repeats, shown)
-    add(build, rooted, repeats, shown)
+    add(daily, folder, rooted, mode, shown)
+    add(build, rooted, mode, shown)
     add(normalize, folder, rooted, newest, shown)
     add(load, folder, rooted, newest, shown)
     lookup = add(loaded, rooted)

@@ -5,16 +5,14 @@ The raw table is cut at ingestion times into the rows that were there and the ba
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartledger.maintenance.backfill import backfill_changes, late_arrivals
 from chartledger.maintenance.compaction import DailyRawEntries
 from chartledger.maintenance.current_chart import CurrentChart, rank_changes
 from chartledger.maintenance.incremental import IncrementalHistory
-from chartledger.maintenance.merging import ingested_since
+from chartledger.maintenance.merging import as_it_grew, ingested_since
 from chartledger.maintenance.track_catalog import TrackCatalog
 from chartledger.sources.inputs import read_raw_entries
 from chartledger.sources.scratch import fresh_folder
@@ -27,11 +25,10 @@ def incremental_history_refresh(
     spark: SparkSession, data_dir: str, batch_starts: Sequence[datetime] = BATCH_STARTS
 ) -> DataFrame:
     """The fact table after a first build and a refresh with each later batch, as read back."""
-    raw = read_raw_entries(spark, data_dir)
     history = IncrementalHistory(spark, fresh_folder(spark, "history"))
-    for has_begun, is_later in pairwise([F.lit(True), *map(ingested_since, batch_starts), F.lit(False)]):
-        history.refresh(raw.where(~is_later), raw.where(has_begun & ~is_later))
-    return history.read()
+    for raw in as_it_grew(read_raw_entries(spark, data_dir), batch_starts):
+        history.refresh(raw)
+    return history.fact.read()
 
 
 def late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

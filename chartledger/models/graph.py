@@ -8,31 +8,35 @@ from chartledger.functions.columns import computed
 from chartledger.models.history import FACT, rank_history_of, track_history
 from chartledger.models.marts import current_momentum, snapshot_summary
 from chartledger.models.snapshots import snapshots_of
-from chartledger.models.staging import readable, stage_entries
+from chartledger.models.staging import stage_entries
 from chartledger.operators.concurrency import run_together
 from chartledger.sources.scratch import written
 
 VIEWS = ("stage_chart_entries", "chart_snapshots", "rank_history")
 
 
+def derive_models(staged: DataFrame, loads: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+    """The models by name, given staged rows, ``load_headers`` and the stored fact rows of whole snapshots."""
+    return {
+        "stage_chart_entries": staged,
+        "chart_snapshots": snapshots_of(loads),
+        "rank_history": rank_history_of(fact),
+        "track_chart_history": fact,
+        "current_track_momentum": current_momentum(fact),
+        "chart_snapshot_summary": snapshot_summary(fact),
+    }
+
+
 def build_models(raw: DataFrame, loads: DataFrame, skipped: Collection[str] = ()) -> dict[str, DataFrame]:
-    """The unchecked models of all charts, by name; ``loads`` are the raw rows' ``all_loads``.
+    """The unchecked models of all charts; ``loads`` are the raw rows' ``load_headers``.
 
     The fact is stored, since the rank history, both marts and most checks read it. Its ``skipped``
     columns are left null, and so never computed.
     """
-    loads = readable(loads)
     blanks = computed(**{name: f"CAST(NULL AS {FACT[name]})" for name in skipped})
     staged, fact = run_together(
         raw.sparkSession,
         lambda: stage_entries(raw, loads),
         lambda: written(track_history(raw, loads).withColumns(blanks), "fact"),
     )
-    return {
-        "stage_chart_entries": staged,
-        "chart_snapshots": snapshots_of(loads),
-        "rank_history": rank_history_of(fact),
-        "track_chart_history": fact,
-        "current_track_momentum": current_momentum(fact),
-        "chart_snapshot_summary": snapshot_summary(fact),
-    }
+    return derive_models(staged, loads, fact)

@@ -28,11 +28,11 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str, largest_group: int) -> DataFrame:
     """``row_number`` over whole groups; ``largest_group`` is an upper bound on their size.
 
-    If a group may be too large for one task, a range sort cuts it into slices. A row's number is then
-    its place in its slice plus the size of the group's earlier slices. The sorted rows are stored,
-    because the cuts differ from one computation to the next.
+    If a group may be too large for one task, or is the whole table, a range sort cuts it into slices. A
+    row's number is then its place in its slice plus the size of the group's earlier slices. The sorted
+    rows are stored, because the cuts differ from one computation to the next.
     """
-    if largest_group <= ONE_TASK_ROWS:
+    if group and largest_group <= ONE_TASK_ROWS:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
 
     places = computed(_slice="spark_partition_id()", _place="monotonically_increasing_id()")

@@ -1,12 +1,17 @@
 """The end-to-end jobs over a data folder. Each works on new tables in the shared folder."""
 
+from collections.abc import Sequence
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.functions.columns import each, named
 from chartledger.functions.times import epoch_micros, ingestion_date
 from chartledger.keys import CHART
+from chartledger.maintenance.merging import as_it_grew
+from chartledger.maintenance.queries import BATCH_STARTS
+from chartledger.models.marts import SNAPSHOT_SUMMARY
 from chartledger.operators.slices import slice_number
 from chartledger.plans.daily import DailyRun
 from chartledger.plans.warehouse import Warehouse
@@ -34,6 +39,15 @@ def publish_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.verdicts.read()
 
 
+def incremental_publish(
+    spark: SparkSession, data_dir: str, batch_starts: Sequence[datetime] = BATCH_STARTS[-1:]
+) -> DataFrame:
+    """Build once, then check and publish only what later loads change; the summary of the charts that pass."""
+    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    builds = [warehouse.refresh(raw) for raw in as_it_grew(read_raw_entries(spark, data_dir), batch_starts)]
+    return builds[-1].passing(warehouse.summary.read()).select(*SNAPSHOT_SUMMARY)
+
+
 def daily_chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed feed documents through every stage; the published snapshot summary."""
     daily = DailyRun(spark, fresh_folder(spark, "daily"), base=read_raw_entries(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.models.graph import build_models
-from chartledger.models.staging import all_loads, feed_headers, load_headers, stage_entries
+from chartledger.models.staging import feed_headers, load_headers, stage_entries
 from chartledger.quality import monitors
 from chartledger.quality.checks import Models, check_report, failures_by_chart, repeated_keys
 from chartledger.quality.profile import profile_columns
@@ -16,7 +16,7 @@ from chartledger.sources.tables import stored_as
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
     raw = read_raw_entries(spark, data_dir)
-    return build_models(raw, checkpointed(all_loads(raw)), skipped=UNCHECKED_FACT_COLUMNS)
+    return build_models(raw, checkpointed(load_headers(raw)), skipped=UNCHECKED_FACT_COLUMNS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

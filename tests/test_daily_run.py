@@ -6,12 +6,14 @@ import pytest
 
 from chartledger.cli import main
 from chartledger.ingestion.landing import FeedIntake
+from chartledger.maintenance.merging import as_it_grew
 from chartledger.models.graph import VIEWS
 from chartledger.operators.concurrency import run_together
 from chartledger.plans.warehouse import Warehouse
 from chartledger.sources.folders import Folder
 from chartledger.sources.schemas import FILES
 from tests.builders import PLAYED, entry_file, feed_file, feed_payload, frame, march, put_files, snapshot, values
+from tests.compare import assert_same_table
 
 FEEDS = [
     feed_file("us", march(1), feed_payload(march(1), "AB")),
@@ -61,6 +63,20 @@ def test_a_failing_chart_keeps_what_was_published_while_the_others_move_on(spark
     assert [spark.table(view).count() for view in VIEWS] == [8, 4, 11]
 
 
+def test_a_refresh_publishes_what_a_full_build_does(spark, messy_raw, tmp_path):
+    def published(update) -> list:
+        warehouse = Warehouse(spark, str(tmp_path / update.__name__))
+        for raw in as_it_grew(messy_raw.union(frame(spark, late_faults)), [march(4), march(11)]):
+            update(warehouse, raw)
+        tables = (warehouse.fact, warehouse.momentum, warehouse.summary, warehouse.verdicts)
+        return [table.read().toArrow() for table in tables]
+
+    late_faults = snapshot(march(5), "AA", country="ca-2") + snapshot(march(12), "A", country="ca-3", track_name=None)
+    both = run_together(spark, partial(published, Warehouse.build), partial(published, Warehouse.refresh))
+    for full, refreshed in zip(*both):
+        assert_same_table(refreshed, full)
+
+
 def test_the_commands_work_on_real_folders(spark, tmp_path, capsys):
     root = ["--root", str(tmp_path / "root")]
     landing = put_files(tmp_path / "landing", FEEDS)
@@ -78,5 +94,5 @@ def test_the_commands_work_on_real_folders(spark, tmp_path, capsys):
     assert main(["loaded", "us", PLAYED, "2026-03-03", *root], spark) == 1
     assert main(["load", put_files(tmp_path / "waiting", [stale]), *root], spark) == 0
     assert main(["loaded", "us", PLAYED, "2026-03-03", *root], spark) == 0
-    assert main(["build", *root], spark) == 1
-    assert main(["build", "--drop-repeats", *root], spark) == 0
+    assert main(["build", "--mode", "incremental", *root], spark) == 1
+    assert main(["build", "--mode", "without-repeats", *root], spark) == 0

@@ -18,13 +18,13 @@ def test_the_fact_is_right_after_scattered_and_repeated_batches(spark, messy_raw
     history, so_far = IncrementalHistory(spark, str(tmp_path)), messy_raw.limit(0)
     for batch in scattered(messy_raw):
         so_far = so_far.union(batch)
-        history.refresh(so_far, batch)
-    assert_as_defined(history.read(), "track_chart_history", messy_dir)
+        history.refresh(so_far)
+    assert_as_defined(history.fact.read(), "track_chart_history", messy_dir)
 
-    history.refresh(messy_raw, messy_raw.where("ingested_at > '2026-03-12'"))
-    assert_as_defined(history.read(), "track_chart_history", messy_dir)
+    history.refresh(messy_raw)
+    assert_as_defined(history.fact.read(), "track_chart_history", messy_dir)
     unneeded = history.fact.superseded()
-    assert unneeded and not any(folder in file for folder in unneeded for file in history.read().inputFiles())
+    assert unneeded and not any(folder in file for folder in unneeded for file in history.fact.read().inputFiles())
 
 
 def test_a_refresh_writes_only_the_tail_of_the_charts_that_changed(spark, tmp_path):
@@ -32,10 +32,10 @@ def test_a_refresh_writes_only_the_tail_of_the_charts_that_changed(spark, tmp_pa
     old = [row for day in lists for code in ("us", "de") for row in snapshot(march(day), lists[day], country=code)]
     late = snapshot(march(4), "DA")
     history = IncrementalHistory(spark, str(tmp_path))
-    history.refresh(frame(spark, old), frame(spark, old))
-    history.refresh(frame(spark, old + late), frame(spark, late))
+    history.refresh(frame(spark, old))
+    history.refresh(frame(spark, old + late))
 
-    assert_same_table(history.read().toArrow(), track_history(frame(spark, old + late)).toArrow())
+    assert_same_table(history.fact.read().toArrow(), track_history(frame(spark, old + late)).toArrow())
     rewritten = spark.read.parquet(str(tmp_path / "track_chart_history_tails"))
     assert set(values(rewritten, "country", "snapshot_number")) == {("us", 4), ("us", 5), ("us", 6)}
 
