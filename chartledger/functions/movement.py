@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chartledger.functions.columns import computed, named
+from chartledger.functions.folding import count_where
 
 # Every movement status with the label that dashboards show for it.
 MOVEMENT_LABELS = {
@@ -44,8 +45,8 @@ def movement_label(column: str) -> Column:
 
 
 def status_counts() -> list[Column]:
-    """Aggregates ``<status>_count`` for every movement status."""
-    return named(**{f"{status}_count": f"count_if(movement_status = '{status}')" for status in MOVEMENT_STATUSES})
+    """Aggregates ``<status>_count`` over folded rows, for every movement status."""
+    return named(**{f"{status}_count": count_where(f"movement_status = '{status}'") for status in MOVEMENT_STATUSES})
 
 
 def rank_points(column: str) -> Column:

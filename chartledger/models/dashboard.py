@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.columns import each, named
+from chartledger.functions.folding import as_folded, count_where, sum_of
 from chartledger.functions.movement import STATUS_COUNTS, status_counts
 from chartledger.functions.times import local_date
 from chartledger.keys import CHART, SNAPSHOT
@@ -52,12 +53,13 @@ def explore_snapshot(fact: DataFrame, selector: str) -> DataFrame:
 
 def selector_choices(fact: DataFrame) -> DataFrame:
     """What ``explore_snapshot`` can be asked for, newest first, with how much each choice shows."""
-    snapshots = fact.groupBy("snapshot_selector", "is_latest_snapshot", "snapshot_date", *SNAPSHOT).count()
+    by_snapshot = as_folded(fact).groupBy("snapshot_selector", "is_latest_snapshot", "snapshot_date", *SNAPSHOT)
+    snapshots = by_snapshot.agg(*named(events=count_where()))
     sizes = named(
         newest_date="max(snapshot_date)",
         chart_count="count(DISTINCT country, chart_type)",
         snapshot_count="count(*)",
-        event_count="sum(count)",
+        event_count="sum(events)",
     )
     choices = snapshots.groupBy("snapshot_selector", "is_latest_snapshot").agg(*sizes)
     return choices.orderBy(F.desc("is_latest_snapshot"), F.desc("newest_date")).drop("is_latest_snapshot")
@@ -65,12 +67,12 @@ def selector_choices(fact: DataFrame) -> DataFrame:
 
 def daily_trends(fact: DataFrame) -> DataFrame:
     """How much the charts of each type moved on each day, over all storefronts, in date order."""
-    snapshots = fact.groupBy(*SNAPSHOT).agg(
+    snapshots = as_folded(fact).groupBy(*SNAPSHOT).agg(
         *status_counts(),
         *named(
-            charting_track_count="count_if(is_charting_in_snapshot)",
-            distance="sum(abs(rank_change))",
-            moves="count(rank_change)",
+            charting_track_count=count_where("is_charting_in_snapshot"),
+            distance=sum_of("abs(rank_change)"),
+            moves=count_where("rank_change IS NOT NULL"),
         ),
     )
     return (

@@ -31,12 +31,13 @@ def build_models(raw: DataFrame, loads: DataFrame, skipped: Collection[str] = ()
     """The unchecked models of all charts; ``loads`` are the raw rows' ``load_headers``.
 
     The fact is stored, since the rank history, both marts and most checks read it. Its ``skipped``
-    columns are left null, and so never computed.
+    columns are left null, and so never computed. It stays folded, so that a chart with masses of
+    repeats can't stall the build; a chart that passes its checks has one copy of every row.
     """
     blanks = computed(**{name: f"CAST(NULL AS {FACT[name]})" for name in skipped})
     staged, fact = run_together(
         raw.sparkSession,
         lambda: stage_entries(raw, loads),
-        lambda: written(track_history(raw, loads).withColumns(blanks), "fact"),
+        lambda: written(track_history(raw, loads, folded=True).withColumns(blanks), "fact"),
     )
     return derive_models(staged, loads, fact)

@@ -6,11 +6,13 @@ track is missing from the next snapshot also gives a drop event there.
 
 One window per track and chart finds the previous ranks, the drops, the first observation and the
 running values together. Tracks with too many rows for one task take a second route, by counting.
+Work that only counts events can leave them folded, and so never pays for the multiplication.
 """
 
 from pyspark.sql import Column, DataFrame
 
 from chartledger.functions.columns import all_present, computed, named
+from chartledger.functions.folding import COPIES, as_folded, select_folded
 from chartledger.functions.movement import movement_label, movement_status, when_dropped
 from chartledger.functions.text import composite_key
 from chartledger.functions.times import local_date
@@ -131,7 +133,7 @@ def _compare_in_window(entries: DataFrame) -> DataFrame:
 
 
 def _compare_by_counting(entries: DataFrame) -> DataFrame:
-    """Fold equal rows into a count, compare the folded rows, and unfold the events across tasks."""
+    """Fold equal rows into a count and compare those, which gives folded events."""
     folded = checkpointed(entries.groupBy(*entries.columns).agg(*named(copies="count(*)")))
     record = _track_record()
     visits = folded.groupBy(*_VISIT, "feed_updated_at", "next_feed_updated_at").agg(
@@ -153,10 +155,10 @@ def _compare_by_counting(entries: DataFrame) -> DataFrame:
     drops = recorded.where("drops_next").withColumns(
         computed(previous_chart_rank="chart_rank", is_charting_in_snapshot="false")
     )
-    return repeat_rows(appearances.unionByName(drops), "copies", "copy").drop("copy", "variants")
+    return appearances.unionByName(drops).drop("variants")
 
 
-def track_events(raw: DataFrame, calendar: DataFrame) -> DataFrame:
+def track_events(raw: DataFrame, calendar: DataFrame, folded: bool = False) -> DataFrame:
     """The unclassified events of the raw rows that lie in the given part of a ``history_calendar``."""
     rows = raw.where("track_id IS NOT NULL")
     headers, crowded = run_together(
@@ -166,10 +168,13 @@ def track_events(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     if crowded is None:
         compared = _compare_in_window(entries)
     else:
-        usual = entries.join(crowded, list(CHART_TRACK), "left_anti")
+        usual = _compare_in_window(entries.join(crowded, list(CHART_TRACK), "left_anti"))
         in_any_chart = entries_under(rows.join(crowded, "track_id", "left_semi"), headers).select(*_ENTRY)
-        hot = in_any_chart.join(crowded, list(CHART_TRACK), "left_semi")
-        compared = _compare_in_window(usual).unionByName(_compare_by_counting(hot))
+        hot = _compare_by_counting(in_any_chart.join(crowded, list(CHART_TRACK), "left_semi"))
+        if folded:
+            compared = as_folded(usual).unionByName(hot)
+        else:
+            compared = usual.unionByName(repeat_rows(hot, COPIES, "copy").drop("copy"))
 
     # A drop describes the track as last seen, but belongs to the snapshot that lacks it.
     moved = when_dropped(
@@ -200,19 +205,19 @@ def describe_events(events: DataFrame) -> DataFrame:
         days_since_release="IF(release_date <= snapshot_date, bigint(datediff(snapshot_date, release_date)), NULL)",
         is_currently_charting="is_latest_snapshot AND is_charting_in_snapshot",
     )
-    return (
-        events.withColumns(basics)
-        .withColumns({"movement_status": movement_status(), **reporting})
-        .withColumn("movement_label", movement_label("movement_status"))
-        .select(*FACT)
-    )
+    described = events.withColumns(basics).withColumns({"movement_status": movement_status(), **reporting})
+    return select_folded(described.withColumn("movement_label", movement_label("movement_status")), *FACT)
 
 
-def track_history(raw: DataFrame, loads: DataFrame | None = None) -> DataFrame:
-    """The fact model: every event of every track in every chart. ``loads`` are the rows' ``load_headers``."""
-    return describe_events(track_events(raw, history_calendar(load_headers(raw) if loads is None else loads)))
+def track_history(raw: DataFrame, loads: DataFrame | None = None, folded: bool = False) -> DataFrame:
+    """The fact model: every event of every track in every chart. ``loads`` are the rows' ``load_headers``.
+
+    If ``folded``, a further column ``copies`` says how many equal events a row stands for.
+    """
+    calendar = history_calendar(load_headers(raw) if loads is None else loads)
+    return describe_events(track_events(raw, calendar, folded))
 
 
 def rank_history_of(fact: DataFrame) -> DataFrame:
     """The rank history model: the fact without its reporting columns, which Spark then never computes."""
-    return fact.select(*RANK_HISTORY_COLUMNS)
+    return select_folded(fact, *RANK_HISTORY_COLUMNS)

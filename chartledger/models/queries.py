@@ -59,7 +59,7 @@ def current_track_momentum(spark: SparkSession, data_dir: str, root: str | None
 
 def chart_snapshot_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The mart with one row of statistics per snapshot, written and read back."""
-    summary = snapshot_summary(track_history(read_raw_entries(spark, data_dir)))
+    summary = snapshot_summary(track_history(read_raw_entries(spark, data_dir), folded=True))
     return stored_as("chart_snapshot_summary", summary, root)
 
 
@@ -75,12 +75,12 @@ def snapshot_explorer(spark: SparkSession, data_dir: str, selector: str = "Mar 8
 
 def snapshot_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the snapshot explorer offers."""
-    return dashboard.selector_choices(track_history(read_raw_entries(spark, data_dir)))
+    return dashboard.selector_choices(track_history(read_raw_entries(spark, data_dir), folded=True))
 
 
 def trends_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the charts move from day to day."""
-    return dashboard.daily_trends(track_history(read_raw_entries(spark, data_dir)))
+    return dashboard.daily_trends(track_history(read_raw_entries(spark, data_dir), folded=True))
 
 
 def snapshot_top_five(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from chartledger.functions.columns import each, named
 from chartledger.keys import CHART_TRACK
-from chartledger.operators.components import connected_components
 from chartledger.operators.pagerank import pagerank
 from chartledger.operators.set_similarity import SetFamily
 from chartledger.operators.sizing import broadcast_if_small
@@ -38,10 +37,7 @@ def likely_similar_chart_pairs(entries: DataFrame, threshold: float = SIMILAR_FR
 
 def markets(entries: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
     """Every chart with its market: the charts that chains of ``similar_chart_pairs`` connect it to."""
-    charts = _track_sets(entries)
-    similar = charts.similar_pairs(threshold).selectExpr("scope", "owner_a AS a", "owner_b AS b")
-    links = similar.union(charts.sets.select("scope", "owner", "original"))
-    groups = connected_components(charts.sets.selectExpr("scope", "owner AS node"), links, ["scope"])
+    groups = _track_sets(entries).groups(threshold)
     market = named(country="node", chart_type="scope", market_id="component", market_size="component_size")
     return groups.select(*market)
 

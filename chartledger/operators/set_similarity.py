@@ -11,15 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chartledger.functions.columns import computed, named
-from chartledger.operators.joins import join_in_lanes, with_group_size
+from chartledger.operators.components import connected_components
+from chartledger.operators.joins import join_in_lanes, look_up, with_group_size
 from chartledger.operators.ranking import number_rows
 from chartledger.operators.sizing import sized, task_count
-from chartledger.sources.scratch import checkpointed
+from chartledger.sources.scratch import checkpointed, measured
 
 # A large set is measured in pieces of about this many elements.
 PIECE_ELEMENTS = 4096
 
+# Grouping compares all sets that meet on an element only up to this many.
+CROWD_SETS = 1_000
+
 _SET = ["scope", "owner"]
+_ELEMENT = ["scope", "element"]
+_PREFIX = [*_SET, "size", "element", "frequency", "rest"]
 _PAIR = ["scope", "owner_a", "size_a", "owner_b", "size_b"]
 _FINGERPRINT = ["scope", "size", "hash_1", "hash_2"]
 
@@ -39,6 +45,28 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in ("owner", "size", "rest", "elements")})
 
 
+def _shared_part(threshold: float) -> float:
+    """Two sets reach the threshold if they share this part of their summed sizes."""
+    return threshold / (1 + threshold)
+
+
+def _sides(prefixes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The prefixes for the smaller set of a pair, which can be shorter, and for the larger."""
+    return _side(prefixes.where(f"rest >= 2 * size * {_shared_part(threshold)}D"), "a"), _side(prefixes, "b")
+
+
+def _meetings_across(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The meetings of prefixes, except those within the ``component`` that most of an element's sets are in."""
+    parts = prefixes.groupBy(*_ELEMENT, "component").count()
+    crowds = parts.groupBy(*_ELEMENT).agg(*named(crowd="max_by(component, count)", holders="sum(count)"))
+    placed = look_up(prefixes, sized(crowds), _ELEMENT, "holders")
+    (inner_a, inner_b), (outer_a, outer_b) = (
+        _sides(placed.where(f"component {test} crowd").select(*_PREFIX), threshold) for test in ("=", "!=")
+    )
+    with_larger_outsider = join_in_lanes(inner_a.union(outer_a), outer_b, _ELEMENT, "frequency")
+    return with_larger_outsider.unionByName(join_in_lanes(inner_b, outer_a, _ELEMENT, "frequency"))
+
+
 class SetFamily:
     """Sets given as distinct rows of ``scope``, ``owner`` and ``element``.
 
@@ -64,16 +92,26 @@ class SetFamily:
         With all elements ordered rarest first, two such sets must meet early. So the elements that
         are in most sets, which would pair everything with everything, are never joined on.
         """
-        counted = with_group_size(self._members, ["scope", "element"], "frequency")
-        ordered = number_rows(counted, _SET, ["frequency", "element"], "position", self._largest)
-        shared = ordered.where("frequency > 1").withColumns(computed(rest=f"size - position + 1 + {_SLACK}"))
-        shared = shared.drop("position")
-        # Two sets reach the threshold if they share this part of their summed sizes.
-        needed = threshold / (1 + threshold)
-        smaller = _side(shared.where(f"rest >= 2 * size * {needed}D"), "a")
-        larger = _side(shared.where(f"rest >= size * {threshold}D"), "b")
-        meetings = join_in_lanes(smaller, larger, ["scope", "element"], "frequency")
-        return self._measured(meetings.where(f"least(rest_a, rest_b) >= (size_a + size_b) * {needed}D"), threshold)
+        smaller, larger = _sides(self._prefixes(threshold), threshold)
+        return self._verified(join_in_lanes(smaller, larger, _ELEMENT, "frequency"), threshold)
+
+    def groups(self, threshold: float) -> DataFrame:
+        """The ``connected_components`` of all sets, linked where they have at least this similarity.
+
+        Where very many sets meet on an element, each is first compared with just one of them. Sets that
+        this already connects need not be compared, so a crowd of near copies costs no more than its size.
+        """
+        prefixes, found = measured(self._prefixes(threshold), busiest="coalesce(max(frequency), 0)")
+        nodes = self.sets.selectExpr("scope", "owner AS node")
+        links = self.sets.selectExpr("scope", "owner AS a", "original AS b")
+        if found["busiest"] <= CROWD_SETS:
+            meetings = join_in_lanes(*_sides(prefixes, threshold), _ELEMENT, "frequency")
+        else:
+            connected = checkpointed(connected_components(nodes, self._links_to_hubs(prefixes, threshold), ["scope"]))
+            links = links.union(connected.select("scope", "node", "component"))
+            meetings = _meetings_across(prefixes.join(connected.withColumnRenamed("node", "owner"), _SET), threshold)
+        similar = self._verified(meetings, threshold).select("scope", "owner_a", "owner_b")
+        return connected_components(nodes, links.union(similar), ["scope"])
 
     def likely_similar_pairs(self, threshold: float, bands: int, hashes: int) -> DataFrame:
         """The pairs with at least this similarity that share one of their ``minhash_buckets``."""
@@ -81,7 +119,7 @@ class SetFamily:
         buckets = checkpointed(minhash_buckets(spread, [*_SET, "size"], "element", bands, hashes))
         shared = with_group_size(buckets, ["scope", "bucket"], "sharers").where("sharers > 1")
         meetings = join_in_lanes(_side(shared, "a"), _side(shared, "b"), ["bucket", "scope"], "sharers")
-        return self._measured(meetings, threshold)
+        return self._intersected(meetings, threshold)
 
     def with_copies(self, pairs: DataFrame) -> DataFrame:
         """Turn pairs of originals into pairs of all sets, equal ones included, with the lesser owner first."""
@@ -98,7 +136,25 @@ class SetFamily:
             .select("scope", "owner_a", "owner_b", "shared_count", "similarity")
         )
 
-    def _measured(self, meetings: DataFrame, threshold: float) -> DataFrame:
+    def _prefixes(self, threshold: float) -> DataFrame:
+        """Each set's rarest elements, with the number of elements from there to its end as ``rest``."""
+        counted = with_group_size(self._members, _ELEMENT, "frequency")
+        ordered = number_rows(counted, _SET, ["frequency", "element"], "position", self._largest)
+        shared = ordered.where("frequency > 1").withColumns(computed(rest=f"size - position + 1 + {_SLACK}"))
+        return shared.where(f"rest >= size * {threshold}D").drop("position")
+
+    def _links_to_hubs(self, prefixes: DataFrame, threshold: float) -> DataFrame:
+        """The similar pairs between each element's smallest set and its other sets."""
+        smallest = named(size_a="min(size)", owner_a="min(struct(size, owner)).owner", holders="count(*)")
+        spokes = look_up(_side(prefixes, "b"), sized(prefixes.groupBy(*_ELEMENT).agg(*smallest)), _ELEMENT, "holders")
+        return self._intersected(spokes, threshold).selectExpr("scope", "owner_a AS a", "owner_b AS b")
+
+    def _verified(self, meetings: DataFrame, threshold: float) -> DataFrame:
+        """Measure the pairs that, where they meet, have enough elements left to reach the threshold."""
+        has_room = f"least(rest_a, rest_b) >= (size_a + size_b) * {_shared_part(threshold)}D"
+        return self._intersected(meetings.where(has_room), threshold)
+
+    def _intersected(self, meetings: DataFrame, threshold: float) -> DataFrame:
         """Both sets of a pair are cut into as many pieces as the larger needs, and intersected piece by piece."""
         comparable = f"(size_a < size_b OR size_a = size_b AND owner_a < owner_b) AND size_a / size_b >= {threshold}D"
         candidates = meetings.where(comparable).select(*_PAIR).distinct()

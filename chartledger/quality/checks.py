@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartledger.functions.columns import computed, each, named
+from chartledger.functions.folding import COPIES, as_folded, count_where
 from chartledger.keys import CHART
 
 CHECK = ("model", "column_name", "rule")
@@ -46,7 +47,8 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
 def _row_failures(rows: DataFrame, expected: Expectations) -> DataFrame:
     faults = expected.row_faults()
     names = ", ".join(f"'{column}', '{rule}', counts[{place}]" for place, (column, rule) in enumerate(faults))
-    counted = rows.groupBy(*CHART).agg(F.array(*map(F.count_if, faults.values())).alias("counts"))
+    counts = F.array(*[F.sum(F.when(is_faulty, F.col(COPIES))) for is_faulty in faults.values()])
+    counted = as_folded(rows).groupBy(*CHART).agg(counts.alias("counts"))
     listed = f"stack({len(faults)}, {names}) AS (column_name, rule, failures)"
     return counted.selectExpr(*CHART, f"'{expected.model}' AS model", listed).where("failures > 0")
 
@@ -55,8 +57,8 @@ def repeated_keys(models: Models, suite: Sequence[Expectations]) -> DataFrame:
     """The values that break a uniqueness check, with their ``row_count``."""
 
     def repeats(model: str, column: str) -> DataFrame:
-        keys = models[model].selectExpr(*CHART, f"string({column}) AS key_value").where("key_value IS NOT NULL")
-        counted = keys.groupBy(*CHART, "key_value").agg(*named(row_count="count(*)")).where("row_count > 1")
+        keys = as_folded(models[model]).withColumns(computed(key_value=f"string({column})")).dropna(subset="key_value")
+        counted = keys.groupBy(*CHART, "key_value").agg(*named(row_count=count_where())).where("row_count > 1")
         return counted.selectExpr(f"'{model}' AS model", f"'{column}' AS column_name", "*")
 
     return _union(repeats(expected.model, column) for expected in suite for column in expected.unique)

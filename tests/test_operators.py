@@ -84,30 +84,53 @@ def _overlapping_sets() -> dict[tuple[str, str], set[int]]:
     return sets | exactly_half | {("x", f"copy {number}"): {200, 201} for number in range(3)}
 
 
+def _family(spark, sets: dict) -> set_similarity.SetFamily:
+    members = [(*name, element) for name, elements in sets.items() for element in elements]
+    return set_similarity.SetFamily(table(spark, members, scope="string", owner="string", element="bigint"))
+
+
+def _jaccard(a: set, b: set) -> float:
+    return len(a & b) / len(a | b)
+
+
 @pytest.mark.parametrize("search, threshold", [("exact", 0.5), ("exact", 0.3), ("exact", 1.0), ("minhash", 0.5)])
 def test_similar_sets_are_those_that_comparing_every_pair_finds(spark, monkeypatch, search, threshold):
     monkeypatch.setattr(set_similarity, "PIECE_ELEMENTS", 3)
     monkeypatch.setattr(joins, "LANE_ROWS", 4)
     sets = _overlapping_sets()
-    members = [(*name, element) for name, elements in sets.items() for element in elements]
-    family = set_similarity.SetFamily(table(spark, members, scope="string", owner="string", element="bigint"))
+    family = _family(spark, sets)
     pairs = family.similar_pairs(threshold) if search == "exact" else family.likely_similar_pairs(threshold, 64, 2)
     assert values(family.with_copies(pairs), "scope", "owner_a", "owner_b", "shared_count", "similarity") == [
-        (*first, second[1], len(a & b), len(a & b) / len(a | b))
+        (*first, second[1], len(a & b), _jaccard(a, b))
         for (first, a), (second, b) in combinations(sorted(sets.items()), 2)
-        if first[0] == second[0] and len(a & b) / len(a | b) >= threshold
+        if first[0] == second[0] and _jaccard(a, b) >= threshold
     ]
 
 
+def _merged_groups(nodes, edges) -> dict:
+    groups = {node: {node} for node in nodes}
+    for a, b in edges:
+        merged = groups[a] | groups[b]
+        groups |= dict.fromkeys(merged, merged)
+    return groups
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_grouping_finds_every_link_although_it_skips_pairs_within_crowds(spark, monkeypatch, threshold):
+    monkeypatch.setattr(set_similarity, "CROWD_SETS", 2)
+    sets = _overlapping_sets()
+    links = [(a, b) for a, b in combinations(sets, 2) if a[0] == b[0] and _jaccard(sets[a], sets[b]) >= threshold]
+    expected = [(*name, min(group)[1], len(group)) for name, group in _merged_groups(sorted(sets), links).items()]
+    groups = _family(spark, sets).groups(threshold)
+    assert values(groups, *groups.columns) == expected
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_nodes(spark):
     random = Random(5)
     chain = random.sample(range(300), 300)
     tangle = [(random.randrange(500, 600), random.randrange(500, 600)) for _ in range(60)]
     edges = [*pairwise(chain), *[(450, spoke) for spoke in range(400, 450)], *tangle, *tangle, (700, 700)]
-    groups = {node: {node} for node in range(702)}
-    for a, b in edges:
-        merged = groups[a] | groups[b]
-        groups |= dict.fromkeys(merged, merged)
+    groups = _merged_groups(range(702), edges)
     found = connected_components(spark.range(702).toDF("node"), table(spark, edges, a="bigint", b="bigint"))
     assert values(found, *found.columns) == [(node, min(group), len(group)) for node, group in groups.items()]
 

@@ -11,9 +11,10 @@ from chartledger.ingestion.guard import loaded_around
 from chartledger.models import history, timeline
 from chartledger.models.placements import placements_of
 from chartledger.operators import joins, ranking, repeats, set_similarity, sizing
+from chartledger.plans.warehouse import Warehouse
 from chartledger.predictions import chart_life
 from chartledger.sources.schemas import RAW_ENTRIES, no_rows
-from tests.builders import largest_task_share
+from tests.builders import frame, largest_task_share, march, snapshot, values
 from tests.expectations import assert_right_result
 
 QUERIES = all_queries()
@@ -90,6 +91,17 @@ def test_the_events_of_a_track_at_every_rank_are_shared_among_tasks(spark):
     assert largest_task_share(history.track_history(raw).select("rank_change")) < 0.25
 
 
+def test_a_chart_with_ten_billion_repeated_events_does_not_stall_the_build(spark, tmp_path):
+    repeated = frame(spark, snapshot(march(1), "A") + snapshot(march(2), "A"))
+    copies = repeated.selectExpr("*", "explode(sequence(1, 100000)) AS copy").drop("copy")
+    warehouse = Warehouse(spark, str(tmp_path))
+    build = warehouse.build(copies.union(frame(spark, snapshot(march(1), "AB", country="de"))))
+    fact_size = build.model_sizes().where("model = 'track_chart_history'")
+    assert values(fact_size, "row_count", "published_row_count") == [(10**10 + 10**5 + 2, 2)]
+    assert values(build.models["chart_snapshot_summary"], "unchanged_count") == [0, 0, 10**10]
+    assert values(warehouse.fact.read(), "country") == ["de", "de"]
+
+
 def _plan(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
