@@ -61,7 +61,7 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
     """Wrap a whole job: on leaving, the folders that ``written`` created meanwhile are removed.
 
-    Frames built inside the block must be written or shown inside it too.
+    Frames built inside the block must be written or shown inside it, and the process may run no other job meanwhile.
     """
     earlier = len(_written_folders)
     try:
