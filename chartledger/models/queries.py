@@ -59,8 +59,9 @@ def current_track_momentum(spark: SparkSession, data_dir: str, root: str | None
 
 def chart_snapshot_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The mart with one row of statistics per snapshot, written and read back."""
-    summary = snapshot_summary(track_history(read_raw_entries(spark, data_dir), folded=True))
-    return stored_as("chart_snapshot_summary", summary, root)
+    raw = read_raw_entries(spark, data_dir)
+    fact, entries = run_together(spark, lambda: track_history(raw, folded=True), lambda: stage_entries(raw))
+    return stored_as("chart_snapshot_summary", snapshot_summary(fact, entries), root)
 
 
 def current_top_50(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,9 @@ class Sized:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
     def where(self, condition: Column | str) -> "Sized":
-        """Some of the rows; the measurements of all remain as upper bounds."""
-        return replace(self, rows=self.rows.where(condition))
+        """Some of the rows. They are measured anew only if all together are too large."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=rows) if self.is_small else sized(rows)
 
 
 def sized(rows: DataFrame, /, **totals: str) -> Sized:

@@ -17,7 +17,7 @@ from chartledger.sources.folders import Folder
 from chartledger.sources.schemas import Schema, ddl, no_rows
 from chartledger.sources.scratch import fresh_folder
 
-# A period is a date as text. Rows without a date have this one, which sorts before all others.
+# A period is a date as text. Rows without a date have this one.
 NO_PERIOD = ""
 
 _NO_PERIOD_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -159,10 +159,6 @@ class PeriodTable(Table):
         for period in periods:
             self._folder.make(f"version={version}/{self._split_by}={period or _NO_PERIOD_FOLDER}")
 
-    def periods(self, first: str = NO_PERIOD) -> list[str]:
-        """The stored periods from ``first`` on."""
-        return sorted({period for period, _ in self._period_folders() if period >= first})
-
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given periods without opening the other folders."""
         return self.read_with_period(periods).drop(self._split_by)
