@@ -13,7 +13,7 @@ from chartledger.plans.warehouse import Warehouse
 from chartledger.sources.folders import Folder
 from chartledger.sources.schemas import FILES
 from tests.builders import PLAYED, entry_file, feed_file, feed_payload, frame, march, put_files, snapshot, values
-from tests.compare import assert_same_table
+from tests.compare import assert_as_defined, assert_same_table
 
 FEEDS = [
     feed_file("us", march(1), feed_payload(march(1), "AB")),
@@ -96,3 +96,9 @@ def test_the_commands_work_on_real_folders(spark, tmp_path, capsys):
     assert main(["loaded", "us", PLAYED, "2026-03-03", *root], spark) == 0
     assert main(["build", "--mode", "incremental", *root], spark) == 1
     assert main(["build", "--mode", "without-repeats", *root], spark) == 0
+
+
+def test_any_query_can_be_run_by_name(spark, messy_dir, tmp_path):
+    output = str(tmp_path / "snapshots")
+    assert main(["query", "chart_snapshots", messy_dir, "--output", output], spark) == 0
+    assert_as_defined(spark.read.parquet(output), "chart_snapshots", messy_dir)
