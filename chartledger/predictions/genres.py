@@ -16,19 +16,16 @@ from chartledger.sources.scratch import written
 # Tracks whose id ends like this are kept out of training, to measure how often the proposals are right.
 HELD_OUT_ENDINGS = ("0", "5")
 
-# A genre is typical of an artist or a chart from this share of their tracks on.
-TYPICAL_SHARE = 0.02
-
-# What a genre is credited with where it is not typical.
+# What a genre is credited with where an artist or a chart has no track of it.
 _BASE_VOTES, _BASE_TASTE = 0.1, 0.01
 
 
-def _typical_genres(sightings: DataFrame, training: DataFrame, clue: Sequence[str]) -> DataFrame:
-    """For each track and each of its artists or charts, the genres typical of that, with ``votes`` and ``share``."""
+def _seen_genres(sightings: DataFrame, training: DataFrame, clue: Sequence[str]) -> DataFrame:
+    """For each track and each of its artists or charts, all genres seen with that, with ``votes`` and ``share``."""
     clues = sightings.select("track_id", *clue).distinct()
     votes = clues.join(training, "track_id").groupBy(*clue, "genre").agg(*named(votes="count(*)"))
     shares = votes.withColumns(computed(share=f"votes / sum(votes) OVER (PARTITION BY {', '.join(clue)})"))
-    return clues.join(broadcast_if_small(shares.where(f"share >= {TYPICAL_SHARE}")), list(clue))
+    return clues.join(broadcast_if_small(shares), list(clue))
 
 
 def genre_proposals(placements: DataFrame) -> DataFrame:
@@ -43,8 +40,8 @@ def genre_proposals(placements: DataFrame) -> DataFrame:
 
     by_artist, by_chart, commonest = run_together(
         placements.sparkSession,
-        lambda: _typical_genres(sightings, training, ["artist_id"]),
-        lambda: _typical_genres(sightings, training, CHART),
+        lambda: _seen_genres(sightings, training, ["artist_id"]),
+        lambda: _seen_genres(sightings, training, CHART),
         lambda: training.groupBy("genre").count().orderBy(F.desc("count"), "genre").first(),
     )
     evidence = (

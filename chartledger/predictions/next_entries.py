@@ -2,8 +2,8 @@
 
 Tracks spread among charts of like taste within days. Charts are put into taste groups by MinHash, many
 times over, so that two charts share more groups the more alike they are, and no pair of charts is ever
-compared. A track scores by how recently it entered the charts of those groups. Every other candidate
-ranks behind these, by how recently it entered any chart.
+compared. A track scores by how recently it entered the charts of the group where it does best. Every
+other candidate ranks behind these, by how recently it entered any chart.
 """
 
 from datetime import date
@@ -18,7 +18,7 @@ from chartledger.operators.joins import with_group_size
 from chartledger.operators.ranking import number_rows, top_k
 from chartledger.operators.repeats import repeat_rows
 from chartledger.operators.set_similarity import minhash_buckets
-from chartledger.operators.sizing import broadcast_if_small, sized
+from chartledger.operators.sizing import Sized, broadcast_if_small, sized
 from chartledger.sources.scratch import checkpointed, written
 
 TASTE_GROUPINGS, HASHES_PER_GROUP = 32, 3
@@ -26,29 +26,32 @@ TASTE_GROUPINGS, HASHES_PER_GROUP = 32, 3
 # An entry's freshness falls to about a third in this many days.
 FADING_DAYS = 5
 
-# A track is a trend in a group if its mean freshness over the group's charts reaches this.
-TREND_FROM = 0.01
+# A group's mean freshness is taken as if it had so many more charts, which tempers small groups.
+PRIOR_CHARTS = 2
 
 
-def _group_trends(known: DataFrame) -> DataFrame:
-    """Per chart and track, the ``trend`` summed over the chart's taste groups."""
+def taste_groups(known: DataFrame) -> DataFrame:
+    """One row per chart and group, named by ``bucket``, that it shares with others; ``charts`` is the group's size."""
     buckets = checkpointed(minhash_buckets(known, CHART, "track_id", TASTE_GROUPINGS, HASHES_PER_GROUP))
-    groups = broadcast_if_small(with_group_size(buckets, ["bucket"], "charts").where("charts > 1"))
-    trends = (
-        known.where(f"freshness >= {TREND_FROM}")
-        .join(groups, list(CHART))
-        .groupBy("bucket", "track_id")
-        .agg(*named(trend="sum(freshness / charts)", is_everywhere="count(*) = max(charts)"))
-        .where(f"trend >= {TREND_FROM} AND NOT is_everywhere")
-    )
-    return trends.join(groups, "bucket").select(*CHART_TRACK, "trend")
+    return broadcast_if_small(with_group_size(buckets, ["bucket"], "charts").where("charts > 1"))
+
+
+def _group_trends(known: DataFrame, needs: DataFrame, track_count: int) -> DataFrame:
+    """Per chart and group, the tracks with the highest ``trend`` there: as many as the chart needs.
 
+    A track further down has enough candidates before it in that group alone, so none is missed.
+    """
+    groups = taste_groups(known)
+    trend = named(trend=f"round(sum(freshness) / (max(charts) + {PRIOR_CHARTS}), 9)")
+    trends = known.join(groups, list(CHART)).groupBy("bucket", "track_id").agg(*trend)
+    ordered = number_rows(trends, ["bucket"], [F.desc("trend"), "track_id"], "place", track_count)
+    wanted = repeat_rows(needs.join(groups, list(CHART)), "needed", "place")
+    return wanted.join(ordered, ["bucket", "place"]).select(*CHART_TRACK, "trend")
 
-def _overall_favourites(known: DataFrame, count: int) -> DataFrame:
-    """Per chart, the freshest tracks of all: enough of them that ``count`` remain once its own are taken out."""
-    tracks = sized(known.groupBy("track_id").agg(*each("sum", "freshness")))
+
+def _overall_favourites(tracks: Sized, needs: DataFrame) -> DataFrame:
+    """Per chart, as many of the freshest tracks of all as it needs."""
     ordered = number_rows(tracks.rows, [], [F.desc("freshness"), "track_id"], "place", tracks.row_count)
-    needs = known.groupBy(*CHART).agg(*named(needed=f"count(*) + {count}"))
     return repeat_rows(needs, "needed", "place").join(broadcast_if_small(ordered.drop("freshness")), "place")
 
 
@@ -58,17 +61,22 @@ def next_entries(entries: DataFrame, cutoff: date, count: int = 10) -> DataFrame
     is_known = F.col("first_date") < cutoff
     known = firsts.where(is_known).withColumn("freshness", F.exp(F.datediff("first_date", F.lit(cutoff)) / FADING_DAYS))
 
+    # Of so many tracks, enough remain once a chart's own are taken out.
+    needs = known.groupBy(*CHART).agg(*named(needed=f"count(*) + {count}"))
+    tracks = sized(known.groupBy("track_id").agg(*named(freshness="round(sum(freshness), 9)")))
     trends, favourites = run_together(
-        entries.sparkSession, lambda: _group_trends(known), lambda: _overall_favourites(known, count)
+        entries.sparkSession,
+        lambda: _group_trends(known, needs, tracks.row_count),
+        lambda: _overall_favourites(tracks, needs),
     )
     evidence = (
         firsts.select(*CHART_TRACK, is_known.alias("is_known"))
         .unionByName(trends, allowMissingColumns=True)
         .unionByName(favourites, allowMissingColumns=True)
         .groupBy(*CHART_TRACK)
-        .agg(*each("max", "is_known", "place"), *named(trend="round(sum(trend), 9)"))
+        .agg(*each("max", "is_known", "place", "trend"))
     )
     candidates = evidence.where("is_known IS NOT TRUE AND coalesce(trend, place) IS NOT NULL")
-    order = [F.desc_nulls_last("trend"), F.asc_nulls_last("place"), "track_id"]
+    order = [F.desc_nulls_last("trend"), F.expr("IF(trend IS NULL, place, 0)"), "track_id"]
     best = top_k(candidates, CHART, order, count, "position")
     return best.select(*CHART, "position", "track_id", *named(entered="is_known IS NOT NULL"))

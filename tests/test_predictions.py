@@ -1,12 +1,16 @@
-"""The models use nothing that they are not allowed to know."""
+"""The models use all that they may know, and nothing else."""
+
+import math
+from collections import Counter, defaultdict
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from chartledger.functions.times import feed_time, utc_literal
-from chartledger.keys import CHART_TRACK, PLACEMENT
+from chartledger.keys import CHART, CHART_TRACK, PLACEMENT
 from chartledger.models.placements import numbered_entries, placements_of
 from chartledger.predictions.genres import genre_proposals
-from chartledger.predictions.next_entries import next_entries
+from chartledger.predictions.next_entries import FADING_DAYS, PRIOR_CHARTS, next_entries, taste_groups
 from chartledger.predictions.outlook import drop_risks, rank_forecasts
 from chartledger.predictions.queries import TRAINING_CUTOFF
 from tests.builders import march, values
@@ -35,6 +39,40 @@ def test_suggestions_do_not_depend_on_what_entered_later(messy_raw):
     assert values(early, *CHART_TRACK, "position") == values(full, *CHART_TRACK, "position") != []
 
 
+def test_suggestions_are_those_of_scoring_every_candidate(spark, messy_raw):
+    entries = numbered_entries(messy_raw)
+    known = entries.where(F.col("snapshot_date") < TRAINING_CUTOFF)
+    freshness, members = defaultdict(Counter), defaultdict(list)
+    for *chart, track, first in known.groupBy(*CHART_TRACK).agg(F.min("snapshot_date")).collect():
+        freshness[*chart][track] = math.exp((first - TRAINING_CUTOFF).days / FADING_DAYS)
+    for row in taste_groups(known).collect():
+        members[row.bucket].append((row.country, row.chart_type))
+    groups = [(charts, sum(map(freshness.get, charts), Counter())) for charts in members.values()]
+    overall = sum(freshness.values(), Counter())
+
+    def order(chart, track):
+        trends = [sums[track] / (len(charts) + PRIOR_CHARTS) for charts, sums in groups if chart in charts and track in sums]
+        return not trends, -round(max(trends, default=overall[track]), 9), track
+
+    expected = [
+        (*chart, position, track)
+        for chart, own in freshness.items()
+        for position, track in enumerate(sorted(overall.keys() - own.keys(), key=partial(order, chart))[:3], start=1)
+    ]
+    assert values(next_entries(entries, TRAINING_CUTOFF, 3), *CHART, "position", "track_id") == sorted(expected)
+
+
+def test_a_genre_with_a_tiny_share_still_counts_as_evidence(spark):
+    def tracks(ids, genre, artist, country):
+        return snapshot(march(1), ids, primary_genre=genre, artist_id=artist, country=country)
+
+    rows = tracks([f"pop{number}x" for number in range(99)], "Pop", "other", "us") + tracks(["a"], "Rock", "one", "us")
+    rows += tracks([f"jazz{number}x" for number in range(20)], "Jazz", "own", "de") + tracks(["unknown"], None, "own", "us")
+    rows += tracks([f"rock{number}x" for number in range(20)], "Rock", "own", "fr")
+    proposals = genre_proposals(placements_of(frame(spark, rows)))
+    assert values(proposals.where("track_id = 'unknown'"), "predicted_genre") == ["Rock"]
+
+
 def test_genre_proposals_do_not_depend_on_the_held_out_genres(messy_raw):
     swapped = messy_raw.withColumn("primary_genre", F.expr("IF(track_id RLIKE '[05]$', 'Polka', primary_genre)"))
     real, changed = (genre_proposals(placements_of(rows)) for rows in (messy_raw, swapped))
