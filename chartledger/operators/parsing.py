@@ -1,9 +1,12 @@
 """Strict JSON parsing, and computing a costly column only once."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from chartledger.sources.schemas import Schema, struct_of
+from chartledger.sources.schemas import Schema, ddl, struct_of
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -11,6 +14,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unfit",
 }
 
+# An escaped backslash, and the two ways to put a quote inside a JSON string.
+_ESCAPES = r'\\\\|\\"|\\u0022'
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a value that must be computed once per row.
@@ -20,19 +26,59 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _with_text_elements(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_text_elements(field.dataType)) for field in kind])
+    return ArrayType(StringType()) if isinstance(kind, ArrayType) else kind
+
+
+def _parse_leniently(text: Column, kind: StructType) -> Column:
+    """Parse a valid object whose lists of objects may hold anything, which makes Spark's parser lose its place.
+
+    The elements are read as text and parsed one by one. In a twin of the text without quotes inside
+    strings, an object with keys is the only element that has any, so a string can't pass for one.
+    """
+
+    def finish(value: Column, twin: Column, kind: DataType) -> Column:
+        if isinstance(kind, ArrayType):
+            element = kind.elementType
+            return F.zip_with(value, twin, lambda one, bare: F.when(bare.contains('"'), _parse_leniently(one, element)))
+        if kind == _with_text_elements(kind):
+            return value
+        fields = (finish(value[name], twin[name], kind[name].dataType).alias(name) for name in kind.names)
+        return F.struct(*fields)
+
+    flat = _with_text_elements(kind)
+    if flat == kind:
+        return F.from_json(text, kind)
+    twins = (F.array(F.from_json(source, flat)) for source in (text, F.regexp_replace(text, _ESCAPES, "x")))
+    return F.zip_with(*twins, lambda value, twin: finish(value, twin, kind))[0]
+
+
 def with_json_object(rows: DataFrame, name: str, text_column: str, fields: Schema) -> DataFrame:
     """Add the text as a struct of the given fields, or null unless it is exactly one complete JSON object.
 
-    A value that doesn't fit its declared type becomes null and spoils nothing around it.
+    A value that doesn't fit its declared type becomes null and spoils nothing around it. Of repeated
+    keys the last counts. Lists must be declared as lists of structs.
     """
-    # Spark's parsers stop after the first value. In a list with a seal after it, trailing text shows.
-    envelope = F.concat(F.lit('{"pair":['), text_column, F.lit(',{"_seal":"end"}]}'))
-    pair = f"array<{struct_of({**fields, '_seal': 'string'})}>"
-
-    # The typed parser is the fast one, but can't tell bad syntax from a value of the wrong type.
-    # The few texts that it refuses are read again as variants.
-    typed = with_costly_column(rows, name, F.from_json(envelope, f"pair {pair}, unfit string", _STRICT_JSON))
-    lenient = F.try_variant_get(F.try_parse_json(envelope), "$.pair", pair)
-    either = with_costly_column(typed, name, F.nvl2(f"{name}.unfit", lenient, f"{name}.pair"))
-    is_single = f"size({name}) = 2 AND get({name}, 1)._seal = 'end'"
-    return either.withColumn(name, F.expr(f"IF({is_single}, get({name}, 0), NULL)"))
+    # Spark's parsers stop after the first value. Between two seals that no text can guess, trailing text shows.
+    secret = secrets.token_hex(16)
+    seal = f'{{"_seal":"{secret}"}}'
+    envelope = F.concat(F.lit(f'{{"items":[{seal},'), text_column, F.lit(f",{seal}]}}"))
+
+    def opened(wanted: Schema) -> Column:
+        item = struct_of({**wanted, "_seal": "string"})
+        return F.from_json(envelope, f"items array<{item}>, unfit string", _STRICT_JSON)
+
+    def is_whole(parsed: Column) -> Column:
+        first, content, last = (F.get(parsed["items"], place) for place in range(3))
+        is_sealed = (F.size(parsed["items"]) == 3) & (first["_seal"] == secret) & (last["_seal"] == secret)
+        return parsed["unfit"].isNull() & is_sealed & content.isNotNull()
+
+    # The typed parse can't tell bad syntax from a value of the wrong type, so the few texts that it refuses
+    # are checked for their syntax alone.
+    typed = F.col(name)
+    lenient = _parse_leniently(F.col(text_column), StructType.fromDDL(ddl(fields)))
+    value = F.when(is_whole(typed), typed["items"][1].dropFields("_seal"))
+    value = value.when(F.exists(F.array(opened({})), is_whole), lenient)
+    return with_costly_column(with_costly_column(rows, name, opened(fields)), name, value)
