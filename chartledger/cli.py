@@ -15,7 +15,7 @@ from chartledger.models import dashboard
 from chartledger.models.history import LATEST_SELECTOR
 from chartledger.plans.daily import BuildMode, DailyRun
 from chartledger.plans.warehouse import Build
-from chartledger.session import build_session
+from chartledger.session import build_session, sibling_session
 from chartledger.sources.files import read_folder
 from chartledger.sources.schemas import RAW_ENTRIES, ddl
 from chartledger.sources.scratch import tidy_scratch
@@ -25,7 +25,7 @@ Options = argparse.Namespace
 
 def _installation(spark: SparkSession, options: Options) -> DailyRun:
     base = spark.read.schema(ddl(RAW_ENTRIES)).parquet(options.base) if options.base else None
-    return DailyRun(spark, options.root, base)
+    return DailyRun(spark, options.root, base, options.database)
 
 
 def _deliver(rows: DataFrame, options: Options) -> int:
@@ -52,17 +52,18 @@ def build(spark: SparkSession, options: Options) -> int:
 
 
 def normalize(spark: SparkSession, options: Options) -> int:
-    """Flatten a folder of feed documents into JSON lines, without loading them."""
+    """Turn a folder of feed documents into entry files, which ``load`` picks up."""
     files = read_folder(spark, options.folder)
     chosen = FEED_FILES.newest(files) if options.newest else files
-    return _deliver(_installation(spark, options).intake.normalized.add(chosen), options)
+    return _deliver(_installation(spark, options).entry_folder.add(chosen), options)
 
 
 def load(spark: SparkSession, options: Options) -> int:
     """Append a folder of entry files to the raw table, at most one per chart and reporting day."""
-    files = read_folder(spark, options.folder)
+    installation = _installation(spark, options)
+    files = read_folder(spark, options.folder) if options.folder else installation.entry_folder.files()
     chosen = ENTRY_FILES.newest(files) if options.newest else files
-    return _deliver(_installation(spark, options).intake.raw.load_entry_files(chosen), options)
+    return _deliver(installation.intake.raw.load_entry_files(chosen), options)
 
 
 def loaded(spark: SparkSession, options: Options) -> int:
@@ -78,13 +79,21 @@ def page(spark: SparkSession, options: Options) -> int:
     warehouse = _installation(spark, options).warehouse
     pages = {
         "top": lambda: dashboard.current_top(warehouse.momentum.read()),
-        "explorer": lambda: dashboard.explore_snapshot(warehouse.fact.read(), options.selector),
+        "explorer": lambda: dashboard.explore_snapshot(warehouse.fact_around(options.selector), options.selector),
         "selectors": lambda: dashboard.selector_choices(warehouse.fact.read()),
         "trends": lambda: dashboard.daily_trends(warehouse.fact.read()),
     }
     return _deliver(pages[options.name](), options)
 
 
+def sql(spark: SparkSession, options: Options) -> int:
+    """Run a SQL statement in which the six models have their plain names."""
+    client, options.database = sibling_session(spark), options.database or "charts"
+    _installation(client, options)
+    client.catalog.setCurrentDatabase(options.database)
+    return _deliver(client.sql(options.statement), options)
+
+
 def query(spark: SparkSession, options: Options) -> int:
     """Run a named query on a data folder."""
     return _deliver(all_queries()[options.name](spark, options.data_dir), options)
@@ -96,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
     rooted.add_argument("--root", required=True, help="the folder that holds all tables")
     rooted.add_argument("--base", help="Parquet raw entries from before the root existed; they are only read")
+    rooted.add_argument("--database", help="keep the raw and the published tables under their names in this database")
     folder.add_argument("folder", help="the folder of files to read")
     newest.add_argument("--newest", action="store_true", help="take only each storefront's newest file")
     mode.add_argument("--mode", type=BuildMode, choices=BuildMode, default=BuildMode.FULL, help=BuildMode.__doc__)
@@ -111,7 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     add(daily, folder, rooted, mode, shown)
     add(build, rooted, mode, shown)
     add(normalize, folder, rooted, newest, shown)
-    add(load, folder, rooted, newest, shown)
+    loader = add(load, rooted, newest, shown)
+    loader.add_argument("folder", nargs="?", help="the folder of entry files; by default that of the normalizer")
+    add(sql, rooted, shown).add_argument("statement")
     lookup = add(loaded, rooted)
     lookup.add_argument("country")
     lookup.add_argument("chart_type")

@@ -2,40 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.ingestion.entry_files import ENTRY_FILES
-from chartledger.ingestion.feeds import FEED_FILES, result_keys
+from chartledger.ingestion.drift import used_paths
+from chartledger.ingestion.entry_files import ENTRY_FILES, entry_lines, entry_offers
+from chartledger.ingestion.feeds import FEED_FILES
 from chartledger.ingestion.guard import answer_lookups
 from chartledger.ingestion.landing import FeedArchive, NormalizedFeeds
 from chartledger.ingestion.raw_table import RawTable
+from chartledger.ingestion.reconciliation import reconcile_files
 from chartledger.sources.inputs import read_entry_files, read_feed_files, read_lookups, read_raw_entries
-from chartledger.sources.scratch import fresh_folder
+from chartledger.sources.scratch import scratch_folder, written
 
 
 def _copy_of_raw_table(spark: SparkSession, data_dir: str) -> RawTable:
-    return RawTable(spark, fresh_folder(spark, "raw"), base=read_raw_entries(spark, data_dir))
+    return RawTable(spark, scratch_folder(spark, "raw"), base=read_raw_entries(spark, data_dir))
 
 
 def land_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preserve the fetched documents and quarantine those without results; one row per file."""
-    archive = FeedArchive(spark, fresh_folder(spark, "landed"))
+    archive = FeedArchive(spark, scratch_folder(spark, "landed"))
     archive.land(read_feed_files(spark, data_dir))
     return archive.files.read().drop("modified_at", "payload")
 
 
 def normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw entries of all valid feed documents, written as JSON lines and read back."""
-    return NormalizedFeeds(spark, fresh_folder(spark, "normalized")).add(read_feed_files(spark, data_dir))
+    return NormalizedFeeds(spark, scratch_folder(spark, "normalized")).add(read_feed_files(spark, data_dir))
 
 
 def normalize_newest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """``normalize_feeds`` for each storefront's newest document; an older one never stands in."""
     newest = FEED_FILES.newest(read_feed_files(spark, data_dir))
-    return NormalizedFeeds(spark, fresh_folder(spark, "normalized")).add(newest)
+    return NormalizedFeeds(spark, scratch_folder(spark, "normalized")).add(newest)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and types that feed results use, so that a change in the feed shows before it empties a column."""
-    return result_keys(read_feed_files(spark, data_dir))
+    """The paths and types that feed documents use, so that a change in the feed shows before it empties a column."""
+    return used_paths(read_feed_files(spark, data_dir))
 
 
 def load_entry_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,14 @@ def append_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def reconcile_entry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting files; how each differs from the rows that the raw table then holds for its day."""
+    table, files = _copy_of_raw_table(spark, data_dir), read_entry_files(spark, data_dir)
+    lines = written(entry_lines(files), "entry-lines")
+    audit = table.load(entry_offers(lines), lines, files=files)
+    return reconcile_files(audit, lines, table.read_by_day())
+
+
 def snapshot_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lookup, whether the raw table holds that chart on that reporting day."""
     return answer_lookups(read_lookups(spark, data_dir), read_raw_entries(spark, data_dir))

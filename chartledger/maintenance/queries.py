@@ -12,10 +12,10 @@ from chartledger.maintenance.backfill import backfill_changes, late_arrivals
 from chartledger.maintenance.compaction import DailyRawEntries
 from chartledger.maintenance.current_chart import CurrentChart, rank_changes
 from chartledger.maintenance.incremental import IncrementalHistory
-from chartledger.maintenance.merging import as_it_grew, ingested_since
+from chartledger.maintenance.merging import growth_steps, ingested_since
 from chartledger.maintenance.track_catalog import TrackCatalog
 from chartledger.sources.inputs import read_raw_entries
-from chartledger.sources.scratch import fresh_folder
+from chartledger.sources.scratch import scratch_folder
 
 # The UTC times at which the later batches begin, unless the caller names others.
 BATCH_STARTS = (datetime(2026, 3, 9), datetime(2026, 3, 13))
@@ -25,9 +25,9 @@ def incremental_history_refresh(
     spark: SparkSession, data_dir: str, batch_starts: Sequence[datetime] = BATCH_STARTS
 ) -> DataFrame:
     """The fact table after a first build and a refresh with each later batch, as read back."""
-    history = IncrementalHistory(spark, fresh_folder(spark, "history"))
-    for raw in as_it_grew(read_raw_entries(spark, data_dir), batch_starts):
-        history.refresh(raw)
+    history = IncrementalHistory(spark, scratch_folder(spark, "history"))
+    for raw, arrivals in growth_steps(read_raw_entries(spark, data_dir), batch_starts):
+        history.refresh(raw, arrivals)
     return history.fact.read()
 
 
@@ -44,7 +44,7 @@ def backfill_movement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_chart(spark: SparkSession, data_dir: str, batch_start: datetime = BATCH_STARTS[1]) -> DataFrame:
     """Merge the later loads into the stored current ranks; what happened to each chart and track."""
     raw = read_raw_entries(spark, data_dir)
-    current = CurrentChart(spark, fresh_folder(spark, "current-chart"))
+    current = CurrentChart(spark, scratch_folder(spark, "current-chart"))
     current.merge(raw.where(~ingested_since(batch_start)))
     before = current.read()
     current.merge(raw.where(ingested_since(batch_start)))
@@ -54,7 +54,7 @@ def upsert_current_chart(spark: SparkSession, data_dir: str, batch_start: dateti
 def upsert_track_catalog(spark: SparkSession, data_dir: str, batch_start: datetime = BATCH_STARTS[0]) -> DataFrame:
     """The stored track catalogue after the later loads were merged into it."""
     raw = read_raw_entries(spark, data_dir)
-    catalog = TrackCatalog(spark, fresh_folder(spark, "track-catalog"))
+    catalog = TrackCatalog(spark, scratch_folder(spark, "track-catalog"))
     catalog.merge(raw.where(~ingested_since(batch_start)))
     catalog.merge(raw.where(ingested_since(batch_start)))
     return catalog.read()
@@ -62,6 +62,6 @@ def upsert_track_catalog(spark: SparkSession, data_dir: str, batch_start: dateti
 
 def compact_raw_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw table with one folder per reporting day; the size of each day as read back."""
-    days = DailyRawEntries(spark, fresh_folder(spark, "raw-by-day"))
+    days = DailyRawEntries(spark, scratch_folder(spark, "raw-by-day"))
     days.write(read_raw_entries(spark, data_dir))
     return days.day_sizes()

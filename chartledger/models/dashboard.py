@@ -1,4 +1,4 @@
-"""What the dashboard's pages show. Each takes a model, freshly computed or as published."""
+"""What the dashboard's pages show. Most take a model, freshly computed or as published."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from chartledger.functions.folding import as_folded, count_where, sum_of
 from chartledger.functions.movement import STATUS_COUNTS, status_counts
 from chartledger.functions.times import local_date
 from chartledger.keys import CHART, SNAPSHOT
+from chartledger.models.placements import leading_placements
 from chartledger.operators.ranking import top_k
 
 
@@ -87,7 +88,8 @@ def daily_trends(fact: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_heads(placements: DataFrame, depth: int = 5) -> DataFrame:
-    """A preview of every snapshot: its first tracks by rank, ties to the least track id."""
-    heads = top_k(placements, SNAPSHOT, ["chart_rank", "track_id"], depth, "position")
+def snapshot_heads(raw: DataFrame, depth: int = 5) -> DataFrame:
+    """A preview of every snapshot in the raw rows: its first tracks by rank, ties to the least track id."""
+    order = ["chart_rank", "track_id"]
+    heads = leading_placements(raw, depth, lambda placements: top_k(placements, SNAPSHOT, order, depth, "position"))
     return heads.select(*SNAPSHOT, "position", "chart_rank", "track_id", "track_name", "artist_name", "primary_genre")

@@ -5,21 +5,36 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from chartledger.functions.columns import computed
-from chartledger.models.history import FACT, rank_history_of, track_history
+from chartledger.models.history import FACT, live_rank_history, rank_history_of, track_history
 from chartledger.models.marts import current_momentum, snapshot_summary
 from chartledger.models.snapshots import snapshots_of
-from chartledger.models.staging import stage_entries
-from chartledger.operators.concurrency import run_together
+from chartledger.models.staging import load_headers, stage_entries, stage_rows, with_build_time
+from chartledger.operators.sizing import Sized, sized
 from chartledger.sources.scratch import written
 
-VIEWS = ("stage_chart_entries", "chart_snapshots", "rank_history")
+# The models that are kept as views. Their plans hold nothing that was computed beforehand.
+VIEWS = {
+    "stage_chart_entries": lambda raw: with_build_time(stage_rows(raw)),
+    "chart_snapshots": lambda raw: snapshots_of(load_headers(raw)),
+    "rank_history": live_rank_history,
+}
 
 
-def derive_models(staged: DataFrame, loads: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
-    """The models by name, given staged rows, ``load_headers`` and the stored fact rows of whole snapshots."""
+def define_view(name: str, raw: DataFrame) -> DataFrame:
+    """Register one of the ``VIEWS`` in the session and return it. It shows whatever ``raw`` holds when it is read."""
+    view = VIEWS[name](raw)
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def upstream_models(raw: DataFrame, loads: Sized) -> dict[str, DataFrame]:
+    """The two models before the fact, by name; ``loads`` are the raw rows' ``load_headers``."""
+    return {"stage_chart_entries": stage_entries(raw, loads), "chart_snapshots": snapshots_of(loads.rows)}
+
+
+def fact_models(fact: DataFrame) -> dict[str, DataFrame]:
+    """The other four models, given the stored fact rows of whole snapshots."""
     return {
-        "stage_chart_entries": staged,
-        "chart_snapshots": snapshots_of(loads),
         "rank_history": rank_history_of(fact),
         "track_chart_history": fact,
         "current_track_momentum": current_momentum(fact),
@@ -27,17 +42,14 @@ def derive_models(staged: DataFrame, loads: DataFrame, fact: DataFrame) -> dict[
     }
 
 
-def build_models(raw: DataFrame, loads: DataFrame, skipped: Collection[str] = ()) -> dict[str, DataFrame]:
-    """The unchecked models of all charts; ``loads`` are the raw rows' ``load_headers``.
+def build_models(raw: DataFrame, skipped: Collection[str] = ()) -> dict[str, DataFrame]:
+    """The unchecked models of all charts.
 
     The fact is stored, since the rank history, both marts and most checks read it. Its ``skipped``
     columns are left null, and so never computed. It stays folded, so that a chart with masses of
     repeats can't stall the build; a chart that passes its checks has one copy of every row.
     """
+    loads = sized(load_headers(raw))
     blanks = computed(**{name: f"CAST(NULL AS {FACT[name]})" for name in skipped})
-    staged, fact = run_together(
-        raw.sparkSession,
-        lambda: stage_entries(raw, loads),
-        lambda: written(track_history(raw, loads, folded=True).withColumns(blanks), "fact"),
-    )
-    return derive_models(staged, loads, fact)
+    fact = written(track_history(raw, loads.rows, folded=True).drop(*skipped), "fact").withColumns(blanks)
+    return upstream_models(raw, loads) | fact_models(fact)

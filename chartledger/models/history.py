@@ -5,7 +5,7 @@ one if there was none, so repeated loads multiply and fail the uniqueness checks
 track is missing from the next snapshot also gives a drop event there.
 
 One window per track and chart finds the previous ranks, the drops, the first observation and the
-running values together. Tracks with too many rows for one task take a second route, by counting.
+running values together. Tracks with too many rows or repeats for one task take a second route, by counting.
 Work that only counts events can leave them folded, and so never pays for the multiplication.
 """
 
@@ -16,10 +16,19 @@ from chartledger.functions.folding import COPIES, as_folded, select_folded
 from chartledger.functions.movement import movement_label, movement_status, when_dropped
 from chartledger.functions.text import composite_key
 from chartledger.functions.times import local_date
-from chartledger.keys import CHART, CHART_TRACK, PLACEMENT
+from chartledger.keys import CHART, CHART_TRACK, PLACEMENT, SNAPSHOT
 from chartledger.models.snapshots import IS_LATEST, POSITION, WHOLE_CHART, in_neighbour, number_snapshots
-from chartledger.models.staging import entries_under, load_headers
-from chartledger.models.timeline import TIMELINE, crowded_tracks, on_timelines, plan_shards, snapshot_at
+from chartledger.models.staging import entries_under, load_headers, stage_rows
+from chartledger.models.timeline import (
+    TIMELINE,
+    entries_for_timelines,
+    on_timelines,
+    plan_shards,
+    probe_repeats,
+    snapshot_at,
+    split_crowded,
+    with_room_for_repeats,
+)
 from chartledger.operators.concurrency import run_together
 from chartledger.operators.joins import join_in_lanes
 from chartledger.operators.repeats import repeat_rows
@@ -117,19 +126,26 @@ def _track_record() -> dict[str, Column]:
     )
 
 
-def _compare_in_window(entries: DataFrame) -> DataFrame:
-    """Each entry lists the previous rank of each of its events; a drop comes last, with the entry's own rank."""
-    previous_ranks = computed(previous_ranks=f"collect_list(struct(chart_rank)) OVER ({snapshot_at(-1)})")
-    appearances = "IF(size(previous_ranks) = 0, array(NULL), previous_ranks.chart_rank)"
-    events = f"IF(drops_next, concat({appearances}, array(chart_rank)), {appearances})"
-    return (
-        on_timelines(entries)
-        .withColumns({**_track_record(), **previous_ranks})
-        .withColumns(computed(appearance_count="greatest(size(previous_ranks), 1)"))
-        .selectExpr("*", f"posexplode({events}) AS (event, previous_chart_rank)")
-        .withColumns(computed(is_charting_in_snapshot="event < appearance_count"))
-        .drop("sort_key", "shard", "previous_ranks", "appearance_count", "event")
+def _compare_in_window(entries: DataFrame, folded: bool) -> DataFrame:
+    """Each entry lists the previous entry of each of its events; a drop comes last, with the entry's own rank.
+
+    If the events are to be ``folded``, equal previous entries are listed once, and the entries may be folded too.
+    """
+    previous = computed(previous=f"collect_list(struct(chart_rank, {COPIES})) OVER ({snapshot_at(-1)})")
+    single = f"array(struct({{}} AS chart_rank, 1L AS {COPIES}))"
+    listed = "array_distinct(previous)" if folded else "previous"
+    events = f"IF(drops_next, concat(appearances, {single.format('chart_rank')}), appearances)"
+    equals = "IF(size(previous) > 1 AND is_charting_in_snapshot, size(previous) - size(array_remove(previous, met)), 1)"
+    compared = (
+        as_folded(on_timelines(entries))
+        .withColumns({**_track_record(), **previous})
+        .withColumns(computed(appearances=f"IF(size(previous) = 0, {single.format('bigint(NULL)')}, {listed})"))
+        .selectExpr("*", "size(appearances) AS appearance_count", f"posexplode({events}) AS (event, met)")
+        .withColumns(computed(previous_chart_rank="met.chart_rank", is_charting_in_snapshot="event < appearance_count"))
+        .withColumns(computed(copies=f"copies * met.copies * {equals}"))
+        .drop("sort_key", "shard", "previous", "appearances", "appearance_count", "event", "met")
     )
+    return compared if folded else compared.drop(COPIES)
 
 
 def _compare_by_counting(entries: DataFrame) -> DataFrame:
@@ -161,22 +177,24 @@ def _compare_by_counting(entries: DataFrame) -> DataFrame:
 def track_events(raw: DataFrame, calendar: DataFrame, folded: bool = False) -> DataFrame:
     """The unclassified events of the raw rows that lie in the given part of a ``history_calendar``."""
     rows = raw.where("track_id IS NOT NULL")
-    headers, crowded = run_together(
-        raw.sparkSession, lambda: plan_shards(calendar), lambda: crowded_tracks(rows, WINDOW_TRACK_ROWS)
+    headers, repeats = run_together(
+        raw.sparkSession, lambda: plan_shards(calendar), lambda: probe_repeats(rows, WINDOW_TRACK_ROWS)
     )
-    entries = entries_under(rows, headers).select(*_ENTRY, "shard_count")
-    if crowded is None:
-        compared = _compare_in_window(entries)
-    else:
-        usual = _compare_in_window(entries.join(crowded, list(CHART_TRACK), "left_anti"))
-        in_any_chart = entries_under(rows.join(crowded, "track_id", "left_semi"), headers).select(*_ENTRY)
-        hot = _compare_by_counting(in_any_chart.join(crowded, list(CHART_TRACK), "left_semi"))
-        if folded:
-            compared = as_folded(usual).unionByName(hot)
-        else:
-            compared = usual.unionByName(repeat_rows(hot, COPIES, "copy").drop("copy"))
-
-    # A drop describes the track as last seen, but belongs to the snapshot that lacks it.
+    usual, crowded = split_crowded(rows, repeats) if repeats.totals["crowded"] else (rows, None)
+    entries = entries_for_timelines(usual, with_room_for_repeats(headers, repeats))
+    compared = _compare_in_window(entries.select(*_ENTRY, entries.colRegex("`shard(_count)?`")), folded)
+    if crowded is not None:
+        counted = _compare_by_counting(entries_under(crowded, headers).select(*_ENTRY))
+        compared = compared.unionByName(counted if folded else _unfolded(counted))
+    return _with_drops_moved(compared)
+
+
+def _unfolded(events: DataFrame) -> DataFrame:
+    return repeat_rows(events, COPIES, "copy").drop("copy")
+
+
+def _with_drops_moved(compared: DataFrame) -> DataFrame:
+    """A drop describes the track as last seen, but belongs to the snapshot that lacks it."""
     moved = when_dropped(
         snapshot_number="snapshot_number + 1",
         feed_updated_at="next_feed_updated_at",
@@ -221,3 +239,14 @@ def track_history(raw: DataFrame, loads: DataFrame | None = None, folded: bool =
 def rank_history_of(fact: DataFrame) -> DataFrame:
     """The rank history model: the fact without its reporting columns, which Spark then never computes."""
     return select_folded(fact, *RANK_HISTORY_COLUMNS)
+
+
+def live_rank_history(raw: DataFrame) -> DataFrame:
+    """The rank history as one plan that measures and stores nothing, so that a view of it follows the raw table.
+
+    Since it can't look for crowded tracks first, it folds all equal entries, which takes further shuffles.
+    """
+    snapshots = history_calendar(load_headers(raw)).select(*SNAPSHOT, *POSITION, "next_ingested_at").distinct()
+    entries = stage_rows(raw.where("track_id IS NOT NULL")).groupBy(*PLACEMENT, "chart_rank", *_DETAILS)
+    folded = entries.agg(*named(copies="count(*)")).join(snapshots, list(SNAPSHOT))
+    return _unfolded(rank_history_of(describe_events(_with_drops_moved(_compare_in_window(folded, folded=True)))))

@@ -5,6 +5,8 @@ are left out, and the rows of one placement are merged: each column takes its le
 Columns that a query doesn't use are never read or merged.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from chartledger.functions.columns import all_present, computed, each, named
@@ -12,8 +14,15 @@ from chartledger.functions.movement import movement_status, when_dropped
 from chartledger.functions.times import local_date, local_week
 from chartledger.keys import PLACEMENT
 from chartledger.models.snapshots import number_snapshots
-from chartledger.models.staging import STAGED_COLUMNS, entries_under, feed_headers, stage_entries
-from chartledger.models.timeline import TIMELINE, has_crowded_tracks, on_timelines, plan_shards, snapshot_at
+from chartledger.models.staging import STAGED_COLUMNS, entries_under, feed_headers, stage_rows
+from chartledger.models.timeline import (
+    TIMELINE,
+    entries_for_timelines,
+    has_crowded_tracks,
+    on_timelines,
+    plan_shards,
+    snapshot_at,
+)
 from chartledger.operators.sizing import sized
 from chartledger.sources.schemas import Schema
 
@@ -60,7 +69,7 @@ def placeable(raw: DataFrame) -> DataFrame:
 
 def placed_entries(raw: DataFrame) -> DataFrame:
     """The staged rows behind the placements, for work that repeats don't disturb."""
-    return stage_entries(placeable(raw))
+    return stage_rows(placeable(raw))
 
 
 def dated(headers: DataFrame) -> DataFrame:
@@ -106,8 +115,23 @@ def placements_of(raw: DataFrame, calendar: DataFrame | None = None) -> DataFram
     """
     rows = placeable(raw)
     headers = plan_shards(placement_calendar(raw) if calendar is None else calendar)
-    entries = entries_under(rows, headers).drop(*[name for name in STAGED_COLUMNS if name not in PLACEMENT_COLUMNS])
-    return merge_on_timelines(entries, headers.totals["may_be_crowded"] and has_crowded_tracks(rows))
+    is_crowded = headers.totals["may_be_crowded"] and has_crowded_tracks(rows)
+    entries = entries_under(rows, headers) if is_crowded else entries_for_timelines(rows, headers)
+    return merge_on_timelines(entries.drop(*set(STAGED_COLUMNS) - set(PLACEMENT_COLUMNS)), is_crowded)
+
+
+def leading_placements(raw: DataFrame, depth: int, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The placements that ``choose`` picks from each snapshot's head, by their keys and ``chart_rank`` alone.
+
+    They are picked on those few columns first. Details are then merged only for the rows within ``depth``,
+    which the scan selects, and for the rare picked tracks that also have rows further down.
+    """
+    near, far = (placed_entries(raw.where(f"rank {side} {depth}")) for side in ("<=", ">"))
+    ranks = placed_entries(raw).groupBy(*PLACEMENT).agg(*named(chart_rank="min(chart_rank)", worst="max(chart_rank)"))
+    stragglers = sized(choose(ranks).where(f"worst > {depth}").select(*PLACEMENT))
+    if stragglers.row_count:
+        near = near.unionByName(far.join(stragglers.join_side, list(PLACEMENT), "left_semi"))
+    return choose(merge_repeats(near))
 
 
 def movement_events(placements: DataFrame, *kept: str) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.models import dashboard
 from chartledger.models.excerpts import latest_history, selected_history
+from chartledger.models.graph import define_view
 from chartledger.models.history import rank_history_of, track_history
 from chartledger.models.marts import current_momentum, snapshot_summary
 from chartledger.models.placements import PLACEMENT_COLUMNS, movement_events, placeable, placements_of
-from chartledger.models.snapshots import number_snapshots, snapshots_of
-from chartledger.models.staging import load_headers, stage_entries, unreadable_entries, with_build_time
+from chartledger.models.snapshots import number_snapshots
+from chartledger.models.staging import load_headers, stage_entries, unreadable_entries
 from chartledger.operators.concurrency import run_together
+from chartledger.operators.sizing import sized
 from chartledger.sources.inputs import read_raw_entries
 from chartledger.sources.tables import stored_as
 
@@ -23,27 +25,20 @@ def stage_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with an unreadable feed time are stored apart.
     """
     raw = read_raw_entries(spark, data_dir)
-    staged, _ = run_together(
-        spark,
-        lambda: stage_entries(raw, load_headers(raw)),
-        lambda: stored_as("unreadable_entries", unreadable_entries(raw)),
-    )
-    with_build_time(staged).createOrReplaceTempView("stage_chart_entries")
-    return staged
+    stored_as("unreadable_entries", unreadable_entries(raw))
+    return define_view("stage_chart_entries", raw).drop("built_at")
 
 
 def chart_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chart's snapshots, numbered and linked to their predecessors, also registered as a view."""
-    snapshots = snapshots_of(load_headers(read_raw_entries(spark, data_dir)))
-    snapshots.createOrReplaceTempView("chart_snapshots")
-    return snapshots
+    return define_view("chart_snapshots", read_raw_entries(spark, data_dir))
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's movement in every snapshot, drops included, also registered as a view."""
-    history = rank_history_of(track_history(read_raw_entries(spark, data_dir)))
-    history.createOrReplaceTempView("rank_history")
-    return history
+    raw = read_raw_entries(spark, data_dir)
+    fact, _ = run_together(spark, lambda: track_history(raw), lambda: define_view("rank_history", raw))
+    return rank_history_of(fact)
 
 
 def track_chart_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -60,8 +55,9 @@ def current_track_momentum(spark: SparkSession, data_dir: str, root: str | None
 def chart_snapshot_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The mart with one row of statistics per snapshot, written and read back."""
     raw = read_raw_entries(spark, data_dir)
-    fact, entries = run_together(spark, lambda: track_history(raw, folded=True), lambda: stage_entries(raw))
-    return stored_as("chart_snapshot_summary", snapshot_summary(fact, entries), root)
+    loads = sized(load_headers(raw))
+    summary = snapshot_summary(track_history(raw, loads.rows, folded=True), stage_entries(raw, loads))
+    return stored_as("chart_snapshot_summary", summary, root)
 
 
 def current_top_50(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +82,7 @@ def trends_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five tracks of every snapshot."""
-    return dashboard.snapshot_heads(placements_of(read_raw_entries(spark, data_dir)))
+    return dashboard.snapshot_heads(read_raw_entries(spark, data_dir))
 
 
 def chart_placements(spark: SparkSession, data_dir: str) -> DataFrame:

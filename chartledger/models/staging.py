@@ -6,6 +6,9 @@ distinct headers, read each once, and look the result up for every row. The look
 whatever else is known per snapshot, such as its number in the chart, at no further cost.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +47,14 @@ MISSPELT_RATING, EXPLICIT_RATING = "Explict", "Explicit"
 HEADER_TEXT = {"country": "country_text", "chart_type": "chart_type_text", "feed_updated": "feed_updated_text"}
 LOAD_TEXT = {**HEADER_TEXT, "ingested_at": "ingested_at_text"}
 
+# Joins rows to the one row per key of a table of headers.
+HeaderJoin = Callable[[DataFrame, Sized, Sequence[str]], DataFrame]
+_LOOK_UP: HeaderJoin = partial(look_up, weight="header_rows")
+
 
-def staged_chart() -> dict[str, Column]:
+def staged_chart(country: str = "country", chart_type: str = "chart_type") -> dict[str, Column]:
     """The chart that a raw row or a lookup names."""
-    return {"country": F.lower(trimmed("country")), "chart_type": trimmed("chart_type")}
+    return {"country": F.lower(trimmed(country)), "chart_type": trimmed(chart_type)}
 
 
 def with_feed_time(raw: DataFrame) -> DataFrame:
@@ -76,13 +83,9 @@ def stage_rows(raw: DataFrame) -> DataFrame:
     return with_feed_time(raw).where("NOT is_unreadable").withColumns(cleaned).select(*STAGED_COLUMNS)
 
 
-def stage_entries(raw: DataFrame, loads: DataFrame | None = None) -> DataFrame:
-    """The rows of ``stage_rows``, faster where their headers fit a broadcast. The rows are never shuffled.
-
-    Given the rows' ``load_headers``, the ingestion time is looked up too.
-    """
-    headers = sized(feed_headers(raw) if loads is None else loads)
-    return entries_under(raw, headers).select(*STAGED_COLUMNS) if headers.is_small else stage_rows(raw)
+def stage_entries(raw: DataFrame, loads: Sized) -> DataFrame:
+    """The rows of ``stage_rows``, faster where their ``load_headers`` are at hand and fit a broadcast."""
+    return entries_under(raw, loads).select(*STAGED_COLUMNS) if loads.is_small else stage_rows(raw)
 
 
 def read_headers(grouped: DataFrame) -> DataFrame:
@@ -115,18 +118,17 @@ def load_headers(raw: DataFrame) -> DataFrame:
     return readable(all_loads(raw))
 
 
-def entries_under(raw: DataFrame, headers: Sized) -> DataFrame:
+def entries_under(raw: DataFrame, headers: Sized, join: HeaderJoin = _LOOK_UP) -> DataFrame:
     """The staged rows whose header is in ``headers``, with any further columns that it has.
 
     ``headers`` are some or all of the rows' ``feed_headers`` or ``load_headers``.
     """
-    known = headers.rows.columns
-    texts = {name: kept for name, kept in LOAD_TEXT.items() if kept in known}
-    further = [name for name in known if name not in (*texts.values(), *STAGED_COLUMNS)]
+    texts = {name: kept for name, kept in LOAD_TEXT.items() if kept in headers.rows.columns}
     cleaned = _staged_body()
     if "ingested_at" not in texts:
         cleaned["ingested_at"] = ingestion_time("ingested_at")
-    rows = look_up(raw.withColumnsRenamed(texts), headers, list(texts.values()), "header_rows")
+    rows = join(raw.withColumnsRenamed(texts), headers, list(texts.values()))
+    further = [name for name in rows.columns if name not in (*raw.columns, *texts.values(), *STAGED_COLUMNS)]
     return rows.withColumns(cleaned).select(*STAGED_COLUMNS, *further)
 
 

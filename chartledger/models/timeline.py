@@ -6,15 +6,17 @@ its size calls for, so neither a deep chart nor a hit in every chart is a hot ke
 track repeated very often in one chart. Those are found beforehand, and folded before the shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from chartledger.functions.columns import computed, named
-from chartledger.keys import CHART_TRACK
+from chartledger.keys import CHART, CHART_TRACK
 from chartledger.models.snapshots import WHOLE_CHART
-from chartledger.models.staging import staged_chart
-from chartledger.operators.sizing import Sized, sized
+from chartledger.models.staging import entries_under, staged_chart
+from chartledger.operators.sizing import Sized, broadcast_if_small, sized
 
 # A shard holds about this many rows at most; smaller data is cut finer, to keep all cores evenly busy.
 SHARD_ROWS = 500_000
@@ -22,7 +24,10 @@ _SHARDS_PER_CORE = 32
 
 # A track with about this many rows in one chart counts as crowded.
 CROWDED_TRACK_ROWS = 20_000
-_PROBE_HITS = 20
+
+# The probe samples so many rows of a crowded track; and so many from one snapshot show a track that multiplies.
+_PROBE_HITS = 50
+_PROBE_REPEATS = 3
 
 TIMELINE_KEY = ("sort_key", "shard", *CHART_TRACK)
 
@@ -37,12 +42,43 @@ def snapshot_at(step: int) -> str:
     return f"{TIMELINE} RANGE BETWEEN {edge} AND {edge}"
 
 
+def _shard(part: str, country: Column | str = "country", chart_type: Column | str = "chart_type") -> Column:
+    return F.xxhash64(country, chart_type, F.expr(part))
+
+
 def on_timelines(entries: DataFrame) -> DataFrame:
-    """Bring each timeline's rows together. Without a column ``shard_count``, each is a shard of its own."""
-    part = "pmod(hash(track_id), shard_count)" if "shard_count" in entries.columns else "track_id"
-    sharded = entries.withColumns(computed(shard=f"xxhash64(country, chart_type, {part})")).drop("shard_count")
+    """Bring each timeline's rows together, unless a column ``shard`` says that they are.
+
+    Without a column ``shard_count``, each timeline is a shard of its own.
+    """
+    if "shard" not in entries.columns:
+        part = "pmod(hash(track_id), shard_count)" if "shard_count" in entries.columns else "track_id"
+        entries = entries.withColumn("shard", _shard(part)).drop("shard_count").repartition("shard")
     # Spark sorts fastest by a leading number that nearly settles the order. This one keeps a shard together.
-    return sharded.repartition("shard").withColumns(computed(sort_key="(shard << 32) | (xxhash64(track_id) >>> 32)"))
+    return entries.withColumns(computed(sort_key="(shard << 32) | (xxhash64(track_id) >>> 32)"))
+
+
+def _join_in_shards(rows: DataFrame, headers: Sized, key: Sequence[str]) -> DataFrame:
+    """Send the rows to their shards, and a copy of each chart's headers to all of that chart's shards.
+
+    They meet there in a window, because a join would shuffle both again by its whole key.
+    """
+    chart_text = ["country_text", "chart_type_text"]
+    split = broadcast_if_small(headers.rows.where("shard_count > 1").select(*chart_text, "shard_count").distinct())
+    own_shard = _shard("pmod(hash(track_id), coalesce(shard_count, 1))", **staged_chart(*chart_text))
+    entries = rows.join(split, chart_text, "left").withColumns({"shard": own_shard, "is_entry": F.lit(True)})
+    copies = headers.rows.selectExpr("*", "explode(sequence(0, shard_count - 1)) AS part")
+    together = entries.unionByName(copies.withColumn("shard", _shard("part")), allowMissingColumns=True)
+
+    same_header = Window.partitionBy("shard", *key)
+    filled = {name: F.max(name).over(same_header) for name in headers.rows.columns if name not in key}
+    joined = together.repartition("shard").withColumns(filled).where("is_entry AND header_rows IS NOT NULL")
+    return joined.drop("is_entry", "part", "shard_count")
+
+
+def entries_for_timelines(raw: DataFrame, headers: Sized) -> DataFrame:
+    """``entries_under`` the headers of ``plan_shards``, such that they reach their timelines in one shuffle in all."""
+    return entries_under(raw, headers) if headers.is_small else entries_under(raw, headers, _join_in_shards)
 
 
 def per_timeline(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
@@ -50,20 +86,47 @@ def per_timeline(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
     return rows.groupBy(*TIMELINE_KEY, *keys).agg(*named(**aggregates)).drop("sort_key", "shard")
 
 
-def crowded_tracks(raw: DataFrame, rows: int) -> DataFrame | None:
-    """The tracks with about that many rows or more in one chart, if there are any.
+def probe_repeats(raw: DataFrame, rows: int) -> Sized:
+    """The charts' tracks that repeat, with the ``extra_events`` that their repeats may multiply into.
 
-    An estimate is enough: it only chooses a route, and all routes give the same result.
+    A track ``is_crowded`` if it has about that many rows in its chart, or a few percent of them in one
+    snapshot. Estimates are enough: they only choose routes, and all routes give the same result.
     """
     fraction = min(1.0, _PROBE_HITS / rows)
-    probe = raw.select(*CHART_TRACK).sample(fraction, seed=0).dropna().withColumns(staged_chart())
-    crowded = sized(probe.groupBy(*CHART_TRACK).count().where(f"count >= {fraction * rows}").drop("count"))
-    return crowded.join_side if crowded.row_count else None
+    probe = raw.select(*CHART_TRACK, "feed_updated").sample(fraction, seed=0).dropna().withColumns(staged_chart())
+    estimates = named(
+        is_crowded=f"sum(count) >= {fraction * rows} OR max(count) >= {_PROBE_REPEATS}",
+        extra_events=f"bigint(sum(count * (count - 1D)) / {fraction**2}D)",
+    )
+    tracks = probe.groupBy(*probe.columns).count().groupBy(*CHART_TRACK).agg(*estimates)
+    return sized(
+        tracks.where("is_crowded OR extra_events > 0"),
+        crowded="count_if(is_crowded)",
+        uncrowded_events="coalesce(sum(IF(is_crowded, 0, extra_events)), 0)",
+    )
 
 
 def has_crowded_tracks(raw: DataFrame) -> bool:
     """Whether any track has so many rows in one chart that its repeats should be merged before the shuffle."""
-    return crowded_tracks(raw, CROWDED_TRACK_ROWS) is not None
+    return probe_repeats(raw, CROWDED_TRACK_ROWS).totals["crowded"] > 0
+
+
+def split_crowded(raw: DataFrame, repeats: Sized) -> tuple[DataFrame, DataFrame]:
+    """The raw rows of the usual tracks, and those of the crowded ones."""
+    chart = {f"staged_{name}": value for name, value in staged_chart().items()}
+    crowded = repeats.where("is_crowded").join_side.select(*CHART_TRACK).toDF(*chart, "track_id")
+    parts = (raw.withColumns(chart).join(crowded, crowded.columns, how) for how in ("left_anti", "left_semi"))
+    return tuple(part.drop(*chart) for part in parts)
+
+
+def with_room_for_repeats(headers: Sized, repeats: Sized) -> Sized:
+    """Give the charts of ``plan_shards`` further shards for the events that their usual tracks' repeats add."""
+    if repeats.totals["uncrowded_events"] < SHARD_ROWS:
+        return headers
+    more = repeats.rows.where("NOT is_crowded").groupBy(*CHART).agg(*named(more=f"sum(extra_events) DIV {SHARD_ROWS}"))
+    widened = headers.rows.join(more, list(CHART), "left")
+    widened = widened.withColumns(computed(shard_count="shard_count + coalesce(more, 0)"))
+    return replace(headers, rows=widened.drop("more"))
 
 
 def plan_shards(calendar: DataFrame) -> Sized:

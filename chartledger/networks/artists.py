@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from chartledger.functions.columns import named
 from chartledger.keys import CHART, SNAPSHOT
+from chartledger.models.placements import leading_placements
 from chartledger.operators.joins import join_in_lanes, with_group_size
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.scratch import written
@@ -11,14 +12,14 @@ from chartledger.sources.scratch import written
 _PAIR = ("artist_a", "artist_b")
 
 
-def artist_meetings(placements: DataFrame, depth: int = 10) -> DataFrame:
+def artist_meetings(raw: DataFrame, depth: int = 10) -> DataFrame:
     """The pairs of artists that were ever in one snapshot's top ``depth``, how often and in how many charts.
 
     Each meeting is produced once and counted at once. A snapshot has at most 45 of them at depth 10,
     unless its tracks share ranks; such a snapshot is split among tasks.
     """
-    on_top = placements.where(f"chart_rank <= {depth} AND artist_id IS NOT NULL")
-    present = written(on_top.select(*SNAPSHOT, "artist_id").distinct(), "top-artists")
+    on_top = leading_placements(raw, depth, lambda placements: placements.where(f"chart_rank <= {depth}"))
+    present = written(on_top.select(*SNAPSHOT, "artist_id").dropna().distinct(), "top-artists")
     line_ups = with_group_size(present, SNAPSHOT, "artists")
     first, second = (line_ups.withColumnRenamed("artist_id", name) for name in _PAIR)
     pairs = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.models.placements import numbered_entries, placed_entries, placement_calendar, placements_of
 from chartledger.models.snapshots import IS_LATEST
-from chartledger.models.staging import stage_entries
+from chartledger.models.staging import stage_rows
 from chartledger.networks import storefronts
 from chartledger.networks.artists import artist_meetings
 from chartledger.networks.songs import song_groups
@@ -18,7 +18,7 @@ def _latest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_charting_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which artists share a top 10, and how often."""
-    return artist_meetings(placements_of(read_raw_entries(spark, data_dir)))
+    return artist_meetings(read_raw_entries(spark, data_dir))
 
 
 def similar_charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track ids that are one song, renamed or issued again."""
-    return song_groups(stage_entries(read_raw_entries(spark, data_dir)))
+    return song_groups(stage_rows(read_raw_entries(spark, data_dir)))
 
 
 def storefront_influence(spark: SparkSession, data_dir: str) -> DataFrame:

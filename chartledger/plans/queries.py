@@ -1,5 +1,6 @@
 """The end-to-end jobs over a data folder. Each works on new tables in the shared folder."""
 
+import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -8,33 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.functions.columns import each, named
 from chartledger.functions.times import epoch_micros, ingestion_date
+from chartledger.ingestion.entry_files import ENTRY_FILES
+from chartledger.ingestion.feeds import FEED_FILES
 from chartledger.keys import CHART
-from chartledger.maintenance.merging import as_it_grew
+from chartledger.maintenance.merging import growth_steps, ingested_since
 from chartledger.maintenance.queries import BATCH_STARTS
 from chartledger.models.marts import SNAPSHOT_SUMMARY
 from chartledger.operators.slices import slice_number
 from chartledger.plans.daily import DailyRun
+from chartledger.plans.tracing import sizes_by_name, trace_storefronts
 from chartledger.plans.warehouse import Warehouse
 from chartledger.quality.repair import first_copies
+from chartledger.session import sibling_session
 from chartledger.sources.inputs import read_feed_files, read_raw_entries
-from chartledger.sources.scratch import fresh_folder
+from chartledger.sources.scratch import scratch_folder
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, check and publish all models; the size of each."""
-    return Warehouse(spark, fresh_folder(spark, "warehouse")).build(read_raw_entries(spark, data_dir)).model_sizes()
+    return Warehouse(spark, scratch_folder(spark, "warehouse")).build(read_raw_entries(spark, data_dir)).model_sizes()
 
 
 def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the charts that pass their checks; for every chart, the first model that failed."""
-    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.build(read_raw_entries(spark, data_dir))
     return warehouse.verdicts.read()
 
 
 def publish_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """``publish_gate`` with only each entry's first copy, which frees the charts that a reloaded feed holds back."""
-    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.build(first_copies(read_raw_entries(spark, data_dir)))
     return warehouse.verdicts.read()
 
@@ -43,18 +48,53 @@ def incremental_publish(
     spark: SparkSession, data_dir: str, batch_starts: Sequence[datetime] = BATCH_STARTS[-1:]
 ) -> DataFrame:
     """Build once, then check and publish only what later loads change; the summary of the charts that pass."""
-    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
-    builds = [warehouse.refresh(raw) for raw in as_it_grew(read_raw_entries(spark, data_dir), batch_starts)]
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    builds = [warehouse.refresh(*step) for step in growth_steps(read_raw_entries(spark, data_dir), batch_starts)]
     return builds[-1].passing(warehouse.summary.read()).select(*SNAPSHOT_SUMMARY)
 
 
 def daily_chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed feed documents through every stage; the published snapshot summary."""
-    daily = DailyRun(spark, fresh_folder(spark, "daily"), base=read_raw_entries(spark, data_dir))
+    daily = DailyRun(spark, scratch_folder(spark, "daily"), base=read_raw_entries(spark, data_dir))
     daily.run(read_feed_files(spark, data_dir))
     return daily.warehouse.summary.read()
 
 
+def manual_chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize each storefront's newest feed, load and build, as three separate commands; the way of each feed."""
+    root = scratch_folder(spark, "manual")
+
+    def installation() -> DailyRun:
+        return DailyRun(spark, root, base=read_raw_entries(spark, data_dir))
+
+    installation().entry_folder.add(FEED_FILES.newest(read_feed_files(spark, data_dir)))
+    if not (files := installation().entry_folder.files()).isEmpty():
+        installation().intake.raw.load_entry_files(ENTRY_FILES.newest(files))
+    installation().publish()
+    return trace_storefronts(installation())
+
+
+def serve_models_by_name(spark: SparkSession, data_dir: str, batch_start: datetime = BATCH_STARTS[-1]) -> DataFrame:
+    """What a SQL client finds under the six models' names after a build, after a further load, and after a rebuild."""
+    client, database = sibling_session(spark), f"charts_{uuid.uuid4().hex}"
+    installation = DailyRun(client, scratch_folder(spark, "served"), database=database)
+    client.catalog.setCurrentDatabase(database)
+    raw, findings = read_raw_entries(client, data_dir), scratch_folder(spark, "findings")
+
+    def look(moment: str) -> DataFrame:
+        found = sizes_by_name(client).selectExpr(f"'{moment}' AS moment", "*")
+        found.write.parquet(findings, mode="append")
+        return found
+
+    installation.intake.raw.append(raw.where(~ingested_since(batch_start)))
+    installation.publish()
+    look("built")
+    installation.intake.raw.append(raw.where(ingested_since(batch_start)))
+    look("loaded")
+    installation.publish()
+    return spark.read.schema(look("rebuilt").schema).parquet(findings)
+
+
 def _stop_after_first_load(stage: str) -> None:
     if stage == "load":
         raise InterruptedError("Stopped for the restart drill")
@@ -62,7 +102,7 @@ def _stop_after_first_load(stage: str) -> None:
 
 def resume_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a daily run amid its loads and start it again; the raw table's rows per file and day."""
-    root = fresh_folder(spark, "daily")
+    root = scratch_folder(spark, "daily")
     base, files = read_raw_entries(spark, data_dir), read_feed_files(spark, data_dir)
 
     # With the earlier files landed beforehand, the run has two loads to do, and stops between them.

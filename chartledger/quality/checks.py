@@ -1,76 +1,137 @@
 """Checks on models, evaluated chart by chart so that one chart's faults never count against another.
 
-All row checks of a model share one pass over it. Each uniqueness check groups the model by its key.
+Models that are mere selections from another are checked on its rows. All row checks on one table then
+share a pass over it, and all uniqueness checks share another, with a single shuffle.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.functions.columns import computed, each, named
 from chartledger.functions.folding import COPIES, as_folded, count_where
-from chartledger.keys import CHART
+from chartledger.keys import CHART, SNAPSHOT
+from chartledger.sources.schemas import Schema
 
 CHECK = ("model", "column_name", "rule")
 
+FAILURES: Schema = {
+    **dict.fromkeys(CHART, "string"),
+    "feed_updated_at": "timestamp_ntz",
+    **dict.fromkeys(CHECK, "string"),
+    "shared_key": "string",
+    "failures": "bigint",
+}
+
 Models = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
 class Expectations:
-    """What must hold for the columns of one model. Nulls break only ``not_null``."""
+    """What must hold for the columns of one model. Nulls break only ``not_null``.
+
+    ``unique_keys`` must be unique over all charts. Each is a ``composite_key`` of the given columns, the
+    chart among them. A model may be the ``rows_of`` another ``where`` a test holds, with columns ``renamed``.
+    """
 
     model: str
     not_null: Sequence[str] = ()
-    unique: Sequence[str] = ()
+    unique_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    unique_in_chart: Sequence[str] = ()
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    rows_of: str | None = None
+    where: str = "true"
+    renamed: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def unique(self) -> tuple[str, ...]:
+        """The columns with a uniqueness check of either kind."""
+        return (*self.unique_keys, *self.unique_in_chart)
 
     def checks(self) -> list[tuple[str, str, str]]:
         """The model, column and rule of every check."""
         rules = {"not_null": self.not_null, "unique": self.unique, "accepted_values": self.accepted_values}
         return [(self.model, column, rule) for rule, columns in rules.items() for column in columns]
 
-    def row_faults(self) -> dict[tuple[str, str], Column]:
-        """For the column and rule of each check that looks at single rows, the test that a failing row meets."""
-        missing = {(name, "not_null"): F.isnull(name) for name in self.not_null}
-        allowed = self.accepted_values
-        return missing | {(name, "accepted_values"): ~F.col(name).isin(*allowed[name]) for name in allowed}
+    def source_of(self, column: str) -> str:
+        """A column's name in the rows on which the model is checked."""
+        return self.renamed.get(column, column)
+
+    def row_faults(self) -> dict[tuple[str, str, str], str]:
+        """For each check that looks at single rows, the SQL test that a failing row meets."""
+        tests = [(name, "not_null", "IS NULL") for name in self.not_null]
+        for name, allowed in self.accepted_values.items():
+            tests.append((name, "accepted_values", f"NOT IN ({', '.join(map(repr, allowed))})"))
+        return {(self.model, name, rule): f"({self.where} AND {self.source_of(name)} {test})" for name, rule, test in tests}
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _row_failures(rows: DataFrame, expected: Expectations) -> DataFrame:
-    faults = expected.row_faults()
-    names = ", ".join(f"'{column}', '{rule}', counts[{place}]" for place, (column, rule) in enumerate(faults))
-    counts = F.array(*[F.sum(F.when(is_faulty, F.col(COPIES))) for is_faulty in faults.values()])
-    counted = as_folded(rows).groupBy(*CHART).agg(counts.alias("counts"))
-    listed = f"stack({len(faults)}, {names}) AS (column_name, rule, failures)"
-    return counted.selectExpr(*CHART, f"'{expected.model}' AS model", listed).where("failures > 0")
+def _stack(rows: Sequence[Sequence[str]], *columns: str) -> str:
+    return f"stack({len(rows)}, {', '.join(value for row in rows for value in row)}) AS ({', '.join(columns)})"
 
 
-def repeated_keys(models: Models, suite: Sequence[Expectations]) -> DataFrame:
-    """The values that break a uniqueness check, with their ``row_count``."""
+def _by_table(models: Models, suite: Iterable[Expectations]) -> Iterator[tuple[DataFrame, list[Expectations]]]:
+    groups: dict[str, list[Expectations]] = {}
+    for expected in suite:
+        if expected.model in models:
+            groups.setdefault(expected.rows_of or expected.model, []).append(expected)
+    return ((as_folded(models[name]), group) for name, group in groups.items())
+
+
+def _row_failures(rows: DataFrame, group: Sequence[Expectations]) -> DataFrame:
+    faults = {check: test for expected in group for check, test in expected.row_faults().items()}
+    listed = _stack([(*map(repr, check), test) for check, test in faults.items()], *CHECK, "is_faulty")
+    faulty = rows.where(" OR ".join(faults.values())).selectExpr(*SNAPSHOT, COPIES, listed).where("is_faulty")
+    return faulty.selectExpr(*SNAPSHOT, *CHECK, "string(NULL) AS shared_key", f"{COPIES} AS failures")
 
-    def repeats(model: str, column: str) -> DataFrame:
-        keys = as_folded(models[model]).withColumns(computed(key_value=f"string({column})")).dropna(subset="key_value")
-        counted = keys.groupBy(*CHART, "key_value").agg(*named(row_count=count_where())).where("row_count > 1")
-        return counted.selectExpr(f"'{model}' AS model", f"'{column}' AS column_name", "*")
 
-    return _union(repeats(expected.model, column) for expected in suite for column in expected.unique)
+def _suspect_keys(rows: DataFrame, group: Sequence[Expectations]) -> DataFrame:
+    """The values that repeat in a chart, and those that ``may_be_shared`` with another, with their ``row_count``.
+
+    Two charts can share a composite key only if a part of it holds the separator.
+    """
+    checks = [(place, expected, column) for place, expected in enumerate(group) for column in expected.unique]
+    values = {}
+    for _, expected, column in checks:
+        is_checked = " OR ".join(other.where for other in group if column in other.unique)
+        values[column] = (repr(column), f"IF({is_checked}, string({expected.source_of(column)}), NULL)")
+    keys = rows.selectExpr("*", _stack(list(values.values()), "column_name", "key_value")).dropna(subset="key_value")
+    counts = {f"rows_{place}": count_where(expected.where) for place, expected in enumerate(group)}
+    counted = keys.groupBy(*CHART, "column_name", "key_value").agg(*each("min", "feed_updated_at"), *named(**counts))
+
+    def outcome(place: int, expected: Expectations, column: str) -> tuple[str, str, str]:
+        may_be_shared = f"separators >= {len(parts)}" if (parts := expected.unique_keys.get(column)) else "false"
+        return repr(expected.model), f"IF(column_name = {column!r}, rows_{place}, 0L)", may_be_shared
+
+    return (
+        counted.withColumns(computed(separators="octet_length(key_value) - octet_length(replace(key_value, '|'))"))
+        .selectExpr("*", _stack([outcome(*check) for check in checks], "model", "row_count", "may_be_shared"))
+        .where("row_count > IF(may_be_shared, 0, 1)")
+        .select("model", "column_name", *SNAPSHOT, "key_value", "row_count", "may_be_shared")
+    )
+
+
+def repeated_keys(models: Models, suite: Sequence[Expectations]) -> DataFrame:
+    """The values that break a uniqueness check within a chart, with their ``row_count``."""
+    suspects = _union(_suspect_keys(*table) for table in _by_table(models, (one for one in suite if one.unique)))
+    return suspects.where("row_count > 1").drop("feed_updated_at", "may_be_shared")
+
 
+def find_failures(models: Models, suite: Sequence[Expectations]) -> DataFrame:
+    """One row per snapshot and check of the given models that it fails; ``failures`` counts rows or repeated values.
 
-def failures_by_chart(models: Models, suite: Sequence[Expectations]) -> DataFrame:
-    """One row per chart and check that it fails. ``failures`` counts faulty rows, or values that repeat."""
-    found = [_row_failures(models[one.model], one) for one in suite if one.not_null or one.accepted_values]
-    if any(expected.unique for expected in suite):
-        repeats = repeated_keys(models, suite).withColumn("rule", F.lit("unique"))
-        found.append(repeats.groupBy(*CHART, *CHECK).agg(*named(failures="count(*)")))
-    return _union(found)
+    A value that another chart may have too gets a row of its own as ``shared_key``, even with no failures.
+    """
+    found = [_row_failures(*table) for table in _by_table(models, (one for one in suite if one.row_faults()))]
+    repeats = computed(rule="'unique'", shared_key="IF(may_be_shared, key_value, NULL)", failures="bigint(row_count > 1)")
+    for table in _by_table(models, (one for one in suite if one.unique)):
+        found.append(_suspect_keys(*table).withColumns(repeats).select(*FAILURES))
+    return _union(found).groupBy(*SNAPSHOT, *CHECK, "shared_key").agg(*each("sum", "failures"))
 
 
 def _declared(spark: SparkSession, suite: Sequence[Expectations]) -> DataFrame:
@@ -80,6 +141,8 @@ def _declared(spark: SparkSession, suite: Sequence[Expectations]) -> DataFrame:
 
 def check_report(failures: DataFrame, suite: Sequence[Expectations]) -> DataFrame:
     """One row per declared check, with its failures in all charts."""
+    counted = "IF(shared_key IS NULL, sum(failures), bigint(count(*) + sum(failures) > 1))"
+    found = failures.groupBy(*CHECK, "shared_key").agg(*named(failures=counted)).drop("shared_key")
     passing = _declared(failures.sparkSession, suite).withColumns(computed(failures="0L"))
-    totals = failures.drop(*CHART).unionByName(passing).groupBy(*CHECK).agg(*each("sum", "failures"))
+    totals = found.unionByName(passing).groupBy(*CHECK).agg(*each("sum", "failures"))
     return totals.withColumns(computed(passed="failures = 0"))

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.models.graph import build_models
-from chartledger.models.staging import feed_headers, load_headers, stage_entries
+from chartledger.models.staging import feed_headers, load_headers, stage_rows
 from chartledger.quality import monitors
-from chartledger.quality.checks import Models, check_report, failures_by_chart, repeated_keys
+from chartledger.quality.alerts import failure_alerts
+from chartledger.quality.checks import Models, check_report, find_failures, repeated_keys
 from chartledger.quality.profile import profile_columns
 from chartledger.quality.quarantine import SortedEntries
 from chartledger.quality.suite import MODEL_CHECKS, UNCHECKED_FACT_COLUMNS
 from chartledger.sources.inputs import read_raw_entries
-from chartledger.sources.scratch import checkpointed, fresh_folder
+from chartledger.sources.scratch import scratch_folder
 from chartledger.sources.tables import stored_as
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
-    raw = read_raw_entries(spark, data_dir)
-    return build_models(raw, checkpointed(load_headers(raw)), skipped=UNCHECKED_FACT_COLUMNS)
+    return build_models(read_raw_entries(spark, data_dir), skipped=UNCHECKED_FACT_COLUMNS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared check over all charts, written and read back."""
-    failures = failures_by_chart(_models(spark, data_dir), MODEL_CHECKS)
+    failures = find_failures(_models(spark, data_dir), MODEL_CHECKS)
     return stored_as("quality_report", check_report(failures, MODEL_CHECKS))
 
 
@@ -30,9 +30,14 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_as("duplicate_key_report", repeated_keys(_models(spark, data_dir), MODEL_CHECKS))
 
 
+def gate_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each chart that is held back, the load that first broke it and how many snapshots it has missed since."""
+    return failure_alerts(read_raw_entries(spark, data_dir))
+
+
 def quarantine_raw_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the raw rows into a clean and a quarantine table; the faulty ones with their reasons."""
-    tables = SortedEntries(spark, fresh_folder(spark, "sorted-entries"))
+    tables = SortedEntries(spark, scratch_folder(spark, "sorted-entries"))
     tables.sort(read_raw_entries(spark, data_dir))
     return tables.quarantine.read().select(
         "source_file", "rank", "country", "chart_type", "track_id", "feed_updated", "ingested_at", "reasons"
@@ -51,7 +56,7 @@ def stale_feed_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_rank_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that are not a clean list with each rank and each track exactly once."""
-    return monitors.broken_lists(stage_entries(read_raw_entries(spark, data_dir)))
+    return monitors.broken_lists(stage_rows(read_raw_entries(spark, data_dir)))
 
 
 def truncated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The 52 checks that the six models must pass, in the order in which the models are built."""
 
 from chartledger.functions.movement import MOVEMENT_STATUSES, STATUS_COUNTS
+from chartledger.keys import PLACEMENT, SNAPSHOT
 from chartledger.quality.checks import Expectations
 
 _EVENT_IDENTITY = ("chart_history_key", "track_id", "feed_updated_at", "movement_status")
+_EVENT_KEY = {"chart_history_key": PLACEMENT}
 
 MODEL_CHECKS = (
     Expectations(
@@ -17,8 +19,9 @@ MODEL_CHECKS = (
     Expectations(
         "rank_history",
         not_null=_EVENT_IDENTITY,
-        unique=("chart_history_key",),
+        unique_keys=_EVENT_KEY,
         accepted_values={"movement_status": MOVEMENT_STATUSES},
+        rows_of="track_chart_history",
     ),
     Expectations(
         "track_chart_history",
@@ -31,7 +34,7 @@ MODEL_CHECKS = (
             "is_currently_charting",
             "chart_appearances_to_date",
         ),
-        unique=("chart_history_key",),
+        unique_keys=_EVENT_KEY,
         accepted_values={"movement_status": MOVEMENT_STATUSES},
     ),
     Expectations(
@@ -45,8 +48,12 @@ MODEL_CHECKS = (
             "best_rank_to_date",
             "chart_appearances_to_date",
         ),
-        unique=("chart_history_key", "track_id"),
+        unique_keys=_EVENT_KEY,
+        unique_in_chart=("track_id",),
         accepted_values={"movement_status": [status for status in MOVEMENT_STATUSES if status != "dropped"]},
+        rows_of="track_chart_history",
+        where="is_currently_charting",
+        renamed={"current_rank": "chart_rank"},
     ),
     Expectations(
         "chart_snapshot_summary",
@@ -58,7 +65,7 @@ MODEL_CHECKS = (
             "charting_track_count",
             *[count for count in STATUS_COUNTS if count != "baseline_count"],
         ),
-        unique=("snapshot_key",),
+        unique_keys={"snapshot_key": SNAPSHOT},
     ),
 )
 

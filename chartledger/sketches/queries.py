@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.models.placements import placements_of
-from chartledger.models.staging import stage_entries
+from chartledger.models.staging import stage_rows
 from chartledger.sketches import estimates
 from chartledger.sources.inputs import read_raw_entries
 from chartledger.sources.tables import stored_as
@@ -11,7 +11,7 @@ from chartledger.sources.tables import stored_as
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct tracks and artists chart each week and overall, from stored weekly sketches."""
-    sketches = estimates.weekly_reach_sketches(stage_entries(read_raw_entries(spark, data_dir)))
+    sketches = estimates.weekly_reach_sketches(stage_rows(read_raw_entries(spark, data_dir)))
     return estimates.reach_estimates(stored_as("weekly_reach_sketches", sketches))
 
 
@@ -22,4 +22,4 @@ def approx_rank_change_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists who fill the most chart rows."""
-    return estimates.frequent_artists(stage_entries(read_raw_entries(spark, data_dir)))
+    return estimates.frequent_artists(stage_rows(read_raw_entries(spark, data_dir)))

@@ -1,5 +1,6 @@
 """The few file system calls that Spark's Python API lacks, on whatever storage the path names."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +22,15 @@ class Folder:
         found = self._system.listStatus(path) if self._system.exists(path) else []
         return sorted(status.getPath().getName() for status in found)
 
+    def empty_files(self) -> dict[str, int]:
+        """The files of no bytes, with their modification times in milliseconds since 1970."""
+        empty = (status for status in self._system.listStatus(self._child("")) if not status.getLen())
+        return {status.getPath().getName(): status.getModificationTime() for status in empty if status.isFile()}
+
+    def set_time(self, name: str, millis: int) -> None:
+        """Give a file a modification time."""
+        self._system.setTimes(self._child(name), millis, -1)
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._system.mkdirs(self._child(name))
@@ -29,6 +39,16 @@ class Folder:
         """Create an empty file that must not exist yet."""
         self._system.create(self._child(name), False).close()
 
+    def claim(self, name: str) -> bool:
+        """``touch``, and whether this call was the one that created the file."""
+        try:
+            self.touch(name)
+        except Py4JJavaError:
+            if not self._system.exists(self._child(name)):
+                raise
+            return False
+        return True
+
     def move(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a new name."""
         if not self._system.rename(self._child(name), self._child(new_name)):

@@ -14,8 +14,8 @@ from chartledger.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
-# The folders that ``written`` has created in this process.
-_written_folders: list[str] = []
+# The folders that ``scratch_folder`` has named in this process.
+_scratch_folders: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +37,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``fresh_folder`` for something that only the running job needs."""
+    _scratch_folders.append(folder := fresh_folder(spark, purpose))
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -52,21 +58,20 @@ def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into Parquet; better than a checkpoint for many rows, or if readers need few columns."""
-    folder = fresh_folder(rows.sparkSession, purpose)
+    folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    _written_folders.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
-    """Wrap a whole job: on leaving, the folders that ``written`` created meanwhile are removed.
+    """Wrap a whole job: on leaving, the scratch folders that it created are removed.
 
     Frames built inside the block must be written or shown inside it, and the process may run no other job meanwhile.
     """
-    earlier = len(_written_folders)
+    earlier = len(_scratch_folders)
     try:
         yield
     finally:
-        while len(_written_folders) > earlier:
-            Folder(spark, _written_folders.pop()).remove()
+        while len(_scratch_folders) > earlier:
+            Folder(spark, _scratch_folders.pop()).remove()

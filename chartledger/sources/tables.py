@@ -45,6 +45,7 @@ class Journal:
         self.spark = spark
         self.path = path.rstrip("/")
         self._markers = Folder(spark, f"{self.path}/_committed")
+        self._claims = Folder(spark, f"{self.path}/_claimed")
 
     def versions(self) -> list[str]:
         """The finished versions, oldest first."""
@@ -58,12 +59,13 @@ class Journal:
     def commit(self, label: str | None = None) -> Iterator[str]:
         """Yield a new version to write to; readers see it only if the block ends without an error."""
         label = label or _random_label()
-        before = self.versions()
+        claimed, before = self._claims.names(), self.versions()
         if not _LABEL.fullmatch(label) or label in map(label_of, before):
             raise ValueError(f"A label must be new and hold only letters, digits, '_' and '-': {label!r}")
-        version = f"{len(before) + 1:010d}.{label}.{_random_label()}"
+        number = f"{max(map(number_of, claimed + before), default=0) + 1:010d}"
+        version = f"{number}.{label}.{_random_label()}"
         yield version
-        if self.versions() != before:
+        if not self._claims.claim(number) or self.versions() != before:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run one writer at a time")
         self._markers.touch(version)
 
@@ -107,6 +109,16 @@ class Table:
         """What the given versions wrote to this table, whether they are finished or not."""
         return self._load([self.folder_of(version) for version in self._written(versions)])
 
+    def _subfolders(self) -> list[tuple[str, str, str]]:
+        """The version, the value of ``split_by`` and the path of every finished subfolder, oldest first."""
+        prefix = f"{self._split_by}="
+        return [
+            (version, name.removeprefix(prefix), f"{self.folder_of(version)}/{name}")
+            for version in self.versions()
+            for name in self._folder.names(f"version={version}")
+            if name.startswith(prefix)
+        ]
+
     def _written(self, versions: Iterable[str]) -> list[str]:
         present = set(self._folder.names())
         return [version for version in versions if f"version={version}" in present]
@@ -129,6 +141,10 @@ class AppendTable(Table):
         """The rows that were added under a label."""
         return self.read_versions(version for version in self.journal.versions() if label_of(version) == label)
 
+    def partitions(self) -> dict[tuple[str, str], str]:
+        """For a table that is split, the folder of each version and value."""
+        return {(version, value): folder for version, value, folder in self._subfolders()}
+
 
 class ReplacedTable(Table):
     """A table whose every write takes the place of all that it held."""
@@ -156,8 +172,26 @@ class PeriodTable(Table):
         """Replace the periods that occur in the rows, and empty those of ``periods`` that don't."""
         # The rebalance gives each period few files, and Spark splits a period too large for one task.
         super().write(rows.withColumn(self._split_by, self._period).hint("rebalance", self._split_by), version)
-        for period in periods:
-            self._folder.make(f"version={version}/{self._split_by}={period or _NO_PERIOD_FOLDER}")
+        self._open_periods(periods, version)
+
+    def write_except(self, rows: DataFrame, version: str, flag: str, periods: Iterable[str] = ()) -> DataFrame:
+        """``write`` the rows whose column ``flag`` is false. The same pass sets the others aside, and returns them."""
+        aside, parts = f"set_aside/{version}", (flag, self._split_by)
+        dated = rows.withColumn(self._split_by, self._period).hint("rebalance", *parts)
+        dated.write.parquet(f"{self.path}/{aside}", partitionBy=parts)
+        self._folder.make(f"{aside}/{flag}=false")
+        self._folder.move(f"{aside}/{flag}=false", f"version={version}")
+        self._open_periods(periods, version)
+        return self.journal.spark.read.schema(rows.schema).parquet(f"{self.path}/{aside}").drop(*parts)
+
+    def add(self, rows: DataFrame, version: str) -> None:
+        """Add rows to what an open commit has written."""
+        dated = rows.withColumn(self._split_by, self._period).select(*self.schema).hint("rebalance", self._split_by)
+        dated.write.parquet(self.folder_of(version), mode="append", partitionBy=self._split_by)
+
+    def periods(self) -> dict[str, str]:
+        """The folder that holds each period now."""
+        return {value.replace(_NO_PERIOD_FOLDER, NO_PERIOD): folder for _, value, folder in self._subfolders()}
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given periods without opening the other folders."""
@@ -165,23 +199,19 @@ class PeriodTable(Table):
 
     def read_with_period(self, periods: Iterable[str] | None = None) -> DataFrame:
         """``read`` with the period as a column."""
-        live = dict(self._period_folders())
+        live = self.periods()
         return self._load([live[period] for period in sorted(live if periods is None else live.keys() & periods)])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
-        folders = self._period_folders()
-        live = set(dict(folders).values())
-        return [folder for _, folder in folders if folder not in live]
+        live = set(self.periods().values())
+        aside = sorted(set(self._folder.names("set_aside")).intersection(self.versions()))
+        replaced = [folder for _, _, folder in self._subfolders() if folder not in live]
+        return replaced + [f"{self.path}/set_aside/{version}" for version in aside]
 
-    def _period_folders(self) -> list[tuple[str, str]]:
-        prefix = f"{self._split_by}="
-        return [
-            (name.removeprefix(prefix).replace(_NO_PERIOD_FOLDER, NO_PERIOD), f"{self.folder_of(version)}/{name}")
-            for version in self.versions()
-            for name in self._folder.names(f"version={version}")
-            if name.startswith(prefix)
-        ]
+    def _open_periods(self, periods: Iterable[str], version: str) -> None:
+        for period in periods:
+            self._folder.make(f"version={version}/{self._split_by}={period or _NO_PERIOD_FOLDER}")
 
 
 def weeks_of(time: str) -> str:
@@ -189,6 +219,11 @@ def weeks_of(time: str) -> str:
     return f"collect_set(string(trunc({time}, 'week')))"
 
 
+def first_week_of(time: str) -> str:
+    """The SQL aggregate for the earliest of ``weeks_of``; ``NO_PERIOD``, which precedes all, if a time is null."""
+    return f"min(coalesce(string(trunc({time}, 'week')), '{NO_PERIOD}'))"
+
+
 def stored_as(name: str, rows: DataFrame, root: str | None = None) -> DataFrame:
     """Make the rows the whole content of a table, point the view ``name`` at it and return it as read back.
 

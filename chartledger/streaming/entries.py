@@ -112,5 +112,5 @@ class TrackSessions(MergedTable):
         pieces = self._seen.read_versions([version]).withColumns(as_session).select(*SESSIONS)
         in_reach = named(cut_at=f"min(feed_updated_at) - INTERVAL {SESSION_GAP_HOURS} HOURS")
         tails = Tails(headers.rows.groupBy(*CHART).agg(*in_reach))
-        sessions = join_sessions(pieces.union(tails.within(self.read(), "last_seen_at")))
+        sessions = join_sessions(pieces.union(self.table.read_tails(tails)))
         self.table.replace_tails(tails, sessions, version)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.functions.columns import computed, named
-from chartledger.keys import CHART, PLACEMENT, SNAPSHOT
+from chartledger.keys import CHART, CHART_TRACK, PLACEMENT, SNAPSHOT
 from chartledger.maintenance.merging import RANK_COLUMNS, MergedTable
 from chartledger.maintenance.tails import Tails, TailTable
 from chartledger.models.placements import MOVEMENTS, merge_on_timelines, movement_events, placeable
@@ -15,7 +15,7 @@ from chartledger.models.timeline import has_crowded_tracks
 from chartledger.operators.concurrency import run_together
 from chartledger.operators.sizing import sized
 from chartledger.sources.scratch import checkpointed
-from chartledger.sources.tables import AppendTable
+from chartledger.sources.tables import AppendTable, weeks_of
 
 _HEADERS = {
     **dict.fromkeys((*HEADER_TEXT.values(), *CHART), "string"),
@@ -53,7 +53,8 @@ class RankMovements(MergedTable):
     """One movement per snapshot and track. Rows are corrected or withdrawn as the rest of a snapshot arrives.
 
     The table is its own state: its rows with a rank are the placements seen so far. Each chart is
-    classified again from its earliest arriving snapshot on, against the snapshot just before that.
+    classified again from its earliest arriving snapshot on, against the snapshot just before that. Of the
+    older history a batch reads only the headers, and when each track was first seen.
     """
 
     source_columns = RANK_COLUMNS
@@ -62,6 +63,7 @@ class RankMovements(MergedTable):
         super().__init__(spark, path)
         self.table = TailTable(self.journal, "rank_movements", MOVEMENTS)
         self._headers = AppendTable(self.journal, "headers", _HEADERS)
+        self._sightings = AppendTable(self.journal, "first_sightings", {name: MOVEMENTS[name] for name in PLACEMENT})
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -77,22 +79,26 @@ class RankMovements(MergedTable):
         # A stored snapshot has one row without header text, an arriving one has a row for each spelling.
         known = self._headers.read().select(*SNAPSHOT).distinct()
         snapshots = number_snapshots(tails.with_cut(arriving.unionByName(known, allowMissingColumns=True)))
-        calendar = sized(snapshots.where("coalesce(next_feed_updated_at, feed_updated_at) >= cut_at"))
+        needed = snapshots.where("coalesce(next_feed_updated_at, feed_updated_at) >= cut_at")
+        calendar = sized(needed, weeks=weeks_of("feed_updated_at"))
 
-        stored = self.read().where("chart_rank IS NOT NULL")
+        stored = self.table.read(calendar.totals["weeks"]).where("chart_rank IS NOT NULL")
         parts = (
             entries_under(rows, calendar.where("country_text IS NOT NULL")),
             stored.join(calendar.join_side.where("country_text IS NULL"), list(SNAPSHOT)),
-            _earlier_sightings(stored, tails),
+            _earlier_sightings(self._sightings.read(), tails),
         )
         columns = (*PLACEMENT, "chart_rank", "snapshot_number", "next_feed_updated_at", "cut_at")
         entries = reduce(DataFrame.union, [part.select(*columns) for part in parts])
         events = movement_events(merge_on_timelines(entries, is_crowded), "cut_at")
-        self.table.replace_tails(tails, events.where("feed_updated_at >= cut_at"), version)
+        events = self.table.replace_tails(tails, events.where("feed_updated_at >= cut_at"), version)
+        self._sightings.write(events.where("movement_status IN ('baseline', 'first_observed')"), version)
 
 
-def _earlier_sightings(movements: DataFrame, tails: Tails) -> DataFrame:
-    """Each track's first placement before the cut, numbered apart from all others: it tells a return from a debut."""
-    firsts = tails.with_cut(movements.where("movement_status IN ('baseline', 'first_observed')"))
-    long_ago = computed(snapshot_number="-1L", next_feed_updated_at="CAST(NULL AS timestamp_ntz)")
-    return firsts.where("feed_updated_at < cut_at").withColumns(long_ago)
+def _earlier_sightings(sightings: DataFrame, tails: Tails) -> DataFrame:
+    """A placement outside all snapshots for each track seen before the cut: it tells a return from a debut."""
+    tracks = tails.with_cut(sightings).where("feed_updated_at < cut_at").select(*CHART_TRACK, "cut_at").distinct()
+    no_time = "CAST(NULL AS timestamp_ntz)"
+    return tracks.withColumns(
+        computed(snapshot_number="-1L", chart_rank="1L", feed_updated_at=no_time, next_feed_updated_at=no_time)
+    )

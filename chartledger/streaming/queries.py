@@ -9,7 +9,7 @@ from chartledger.maintenance.current_chart import CurrentChart
 from chartledger.maintenance.merging import MergedTable
 from chartledger.sources.files import WHOLE_FILE_OPTIONS
 from chartledger.sources.inputs import read_feed_files, read_raw_entries
-from chartledger.sources.scratch import fresh_folder
+from chartledger.sources.scratch import scratch_folder
 from chartledger.streaming.entries import DistinctEntries, TrackSessions
 from chartledger.streaming.history import RankMovements, SnapshotList
 from chartledger.streaming.running import follow_entries, follow_feeds, replay
@@ -17,7 +17,7 @@ from chartledger.streaming.totals import ArtistActivity, LoadQuality
 
 
 def _replayed(spark: SparkSession, data_dir: str, kind: type[MergedTable]) -> DataFrame:
-    table = kind(spark, fresh_folder(spark, "live-table"))
+    table = kind(spark, scratch_folder(spark, "live-table"))
     load_day = F.expr("unix_date(try_cast(left(ingested_at, 10) AS date))")
     replay(read_raw_entries(spark, data_dir), load_day, table.source_columns, lambda rows: follow_entries(rows, table))
     return table.read()
@@ -25,7 +25,7 @@ def _replayed(spark: SparkSession, data_dir: str, kind: type[MergedTable]) -> Da
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each new day's feed document to a copy of the raw table as it arrives; the appended rows."""
-    intake = FeedIntake(spark, fresh_folder(spark, "intake"), base=read_raw_entries(spark, data_dir))
+    intake = FeedIntake(spark, scratch_folder(spark, "intake"), base=read_raw_entries(spark, data_dir))
     files = read_feed_files(spark, data_dir)
     arrival = epoch_micros("modified_at")
     replay(files, arrival, files.columns, lambda arriving: follow_feeds(arriving, intake), **WHOLE_FILE_OPTIONS)

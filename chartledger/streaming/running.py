@@ -10,7 +10,7 @@ from chartledger.maintenance.merging import MergedTable
 from chartledger.operators.slices import slice_number
 from chartledger.sources.folders import Folder
 from chartledger.sources.schemas import RAW_ENTRIES, ddl, no_rows
-from chartledger.sources.scratch import fresh_folder
+from chartledger.sources.scratch import scratch_folder
 
 REPLAY_DELIVERIES = 3
 
@@ -58,7 +58,7 @@ def replay(
     resumed from its stored progress for the next.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, fresh_folder(spark, "replay"))
+    folder = Folder(spark, scratch_folder(spark, "replay"))
     parts = rows.select(*columns, slice_number(rows, arrival, deliveries).alias("delivery"))
     parts.write.options(**write_options).partitionBy("delivery").parquet(f"{folder.path}/waiting")
 

@@ -35,7 +35,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    samples = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name a folder of samples")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

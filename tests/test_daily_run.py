@@ -6,12 +6,17 @@ import pytest
 
 from chartledger.cli import main
 from chartledger.ingestion.landing import FeedIntake
-from chartledger.maintenance.merging import as_it_grew
+from chartledger.maintenance.merging import growth_steps
 from chartledger.models.graph import VIEWS
 from chartledger.operators.concurrency import run_together
+from chartledger.plans.daily import DailyRun
 from chartledger.plans.warehouse import Warehouse
+from chartledger.quality.suite import MODEL_CHECKS
+from chartledger.session import sibling_session
 from chartledger.sources.folders import Folder
+from chartledger.sources.inputs import read_raw_entries
 from chartledger.sources.schemas import FILES
+from chartledger.sources.scratch import shared_folder
 from tests.builders import PLAYED, entry_file, feed_file, feed_payload, frame, march, put_files, snapshot, values
 from tests.compare import assert_as_defined, assert_same_table
 
@@ -63,21 +68,42 @@ def test_a_failing_chart_keeps_what_was_published_while_the_others_move_on(spark
     assert [spark.table(view).count() for view in VIEWS] == [8, 4, 11]
 
 
-def test_a_refresh_publishes_what_a_full_build_does(spark, messy_raw, tmp_path):
-    def published(update) -> list:
-        warehouse = Warehouse(spark, str(tmp_path / update.__name__))
-        for raw in as_it_grew(messy_raw.union(frame(spark, late_faults)), [march(4), march(11)]):
-            update(warehouse, raw)
-        tables = (warehouse.fact, warehouse.momentum, warehouse.summary, warehouse.verdicts)
-        return [table.read().toArrow() for table in tables]
+def test_a_refresh_publishes_and_reports_what_a_full_build_does(spark, messy_dir, tmp_path):
+    def published(is_incremental: bool) -> list:
+        session = sibling_session(spark)
+        warehouse = Warehouse(session, str(tmp_path / str(is_incremental)))
+        everything = read_raw_entries(session, messy_dir).union(frame(session, late_faults))
+        for raw, arrivals in growth_steps(everything, [march(4), march(11)]):
+            warehouse.refresh(raw, arrivals) if is_incremental else warehouse.build(raw)
+        tables = [table.read() for table in (warehouse.verdicts, warehouse.report, warehouse.failures)]
+        views = [session.table(expected.model).drop("built_at") for expected in MODEL_CHECKS]
+        return [rows.toArrow() for rows in tables + views]
 
     late_faults = snapshot(march(5), "AA", country="ca-2") + snapshot(march(12), "A", country="ca-3", track_name=None)
-    both = run_together(spark, partial(published, Warehouse.build), partial(published, Warehouse.refresh))
-    for full, refreshed in zip(*both):
+    for full, refreshed in zip(*run_together(spark, partial(published, False), partial(published, True))):
         assert_same_table(refreshed, full)
 
 
-def test_the_commands_work_on_real_folders(spark, tmp_path, capsys):
+def test_the_commands_by_hand_publish_what_the_daily_run_does(spark, tmp_path):
+    root = ["--root", str(tmp_path / "root")]
+    emptied = [feed_file("de", march(1), feed_payload(march(1), "A", "de")), feed_file("de", march(2), "")]
+    for files in (FEEDS[:1], FEEDS + emptied):
+        assert main(["normalize", put_files(tmp_path / "landing", files), "--newest", *root], spark) == 0
+    waiting = [entry_file("fr", march(1), snapshot(march(1), "A", country="fr")), entry_file("fr", march(2), [])]
+    assert main(["load", put_files(tmp_path / "waiting", waiting), "--newest", *root], spark) == 0
+    assert main(["load", *root], spark) == 0
+    assert main(["build", *root], spark) == 0
+
+    statement = "SELECT country, track_id, movement_label FROM current_track_momentum"
+    assert main(["sql", statement, *root, "--output", str(tmp_path / "top")], spark) == 0
+    top = spark.read.parquet(str(tmp_path / "top"))
+    assert values(top, *top.columns) == [("us", "B", "Rising"), ("us", "C", "First observed")]
+    installation = DailyRun(spark, root[1])
+    assert values(installation.entry_folder.log.read().where("storefront = 'de'"), "feed_status") == ["malformed"]
+    assert values(installation.intake.raw.quarantine.read(), "file_name", "fault") == [(waiting[1]["file_name"], "empty")]
+
+
+def test_the_commands_work_on_real_folders(spark, tmp_path):
     root = ["--root", str(tmp_path / "root")]
     landing = put_files(tmp_path / "landing", FEEDS)
     for attempt in ("first", "again"):
@@ -86,9 +112,9 @@ def test_the_commands_work_on_real_folders(spark, tmp_path, capsys):
         top = spark.read.parquet(str(tmp_path / attempt))
         assert values(top, "track_id", "movement_label") == [("B", "Rising"), ("C", "First observed")]
 
-    capsys.readouterr()
     assert main(["normalize", landing, "--newest", *root], spark) == 0
-    assert capsys.readouterr().out.count("2026-03-02T12:00:00.000000+00:00") == 2
+    normalized = tmp_path / "root/entry_files/chart_entries_us_20260302T120000Z.jsonl"
+    assert normalized.read_text().count("2026-03-02T12:00:00.000000+00:00") == 2
 
     stale = entry_file("us", march(3), snapshot(march(2), "BC", ingested_at="2026-03-03T12:00:00Z"))
     assert main(["loaded", "us", PLAYED, "2026-03-03", *root], spark) == 1
@@ -98,7 +124,10 @@ def test_the_commands_work_on_real_folders(spark, tmp_path, capsys):
     assert main(["build", "--mode", "without-repeats", *root], spark) == 0
 
 
-def test_any_query_can_be_run_by_name(spark, messy_dir, tmp_path):
+def test_any_query_can_be_run_by_name_and_leaves_no_folder(spark, messy_dir, tmp_path):
     output = str(tmp_path / "snapshots")
-    assert main(["query", "chart_snapshots", messy_dir, "--output", output], spark) == 0
+    before = Folder(spark, shared_folder(spark)).names()
+    assert main(["query", "stream_chart_snapshots", messy_dir, "--output", output], spark) == 0
+    left = set(Folder(spark, shared_folder(spark)).names()) - set(before)
+    assert not [name for name in left if name.startswith(("replay", "live-table"))]
     assert_as_defined(spark.read.parquet(output), "chart_snapshots", messy_dir)

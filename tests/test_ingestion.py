@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
+from chartledger.ingestion.drift import used_paths
 from chartledger.ingestion.entry_files import entry_lines, entry_offers
 from chartledger.ingestion.feeds import FEED_FILES, flatten_feeds
 from chartledger.ingestion.guard import is_day_loaded
-from chartledger.ingestion.landing import FeedArchive, NormalizedFeeds
+from chartledger.ingestion.landing import FeedArchive, FeedIntake, NormalizedFeeds
 from chartledger.ingestion.raw_table import RawTable
 from chartledger.sources.schemas import FILES, RAW_ENTRIES
 from tests.builders import PLAYED, entry_file, feed_file, feed_payload, frame, march, snapshot, values
@@ -23,6 +24,40 @@ def test_the_primary_genre_is_the_first_that_is_not_generic(spark):
     assert values(rows, "rank", "primary_genre") == list(enumerate(expected, start=1))
 
 
+def test_repeated_keys_and_mistyped_values_neither_lose_rows_nor_block_the_load(spark, tmp_path):
+    long_id = "123456789" * 5
+    payloads = {
+        "a": '{"feed":{"country":"a","x":1,"x":2,"results":[{"id":"1","genres":"Pop"}]}}',
+        "b": '{"feed":{"results":[{"id":%s,"genres":[7,{"name":"Pop"}]}],"country":"b"}}' % long_id,
+        "c": r'{"feed":{"country":"z","results":[{"id":"\"3\\"},7,"{\"id\":4}",[{"id":5}],{"id":6}],"country":"c"}}',
+        "d": '{"feed":{"country":"d","results":[{"id":"1"}]}},{"_seal":"end"}]} junk',
+        "e": '{}],"items":[{},{"feed":{"country":"e","results":[{"id":"1"}]}}',
+        "f": r'{"feed":{"country":"f","results":"[{\"id\":1}]"}}',
+    }
+    intake = FeedIntake(spark, str(tmp_path))
+    intake.ingest(frame(spark, [feed_file(name, march(1), text) for name, text in payloads.items()], FILES))
+    landed = [row[1:] for row in values(intake.archive.files.read(), "file_name", "status", "result_count")]
+    assert landed == [("ok", 1), ("ok", 1), ("ok", 5), ("malformed", 0), ("malformed", 0), ("empty", 0)]
+    assert values(intake.raw.read(), "country", "rank", "track_id") == [
+        ("a", 1, "1"),
+        ("b", 1, long_id),
+        *[("c", rank, track) for rank, track in enumerate(['"3\\', None, None, None, "6"], start=1)],
+    ]
+    origin = (intake.raw.appended.path, *intake.raw.journal.versions())
+    assert set(values(intake.raw.audit.read(), "target_table", "run")) == {origin}
+
+
+def test_a_renamed_or_retyped_key_shows_as_not_read(spark):
+    results = [{"id": 1, "name": {"en": "A"}, "genres": [{"label": "{Pop}"}]}]
+    payload = json.dumps({"feed": {"storefront": "us", "results": results}})
+    paths = used_paths(frame(spark, [feed_file("us", march(1), payload)], FILES))
+    assert values(paths.where("NOT is_read"), "path", "json_type") == [
+        ("$.feed.results[].genres[].label", "string"),
+        ("$.feed.results[].name", "object"),
+        ("$.feed.storefront", "string"),
+    ]
+
+
 def test_landing_keeps_payloads_unchanged_and_stores_no_file_twice(spark, tmp_path):
     payload = feed_payload(march(1), "AB") + "\r\n"
     files = [feed_file("us", march(day), text) for day, text in enumerate([payload, "{}", "{", payload], start=1)]

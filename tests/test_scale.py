@@ -9,35 +9,17 @@ from chartledger.catalog import all_queries
 from chartledger.functions.columns import computed
 from chartledger.ingestion.guard import loaded_around
 from chartledger.models import history, timeline
-from chartledger.models.placements import placements_of
+from chartledger.models.placements import placement_calendar, placements_of
 from chartledger.operators import joins, ranking, repeats, set_similarity, sizing
 from chartledger.plans.warehouse import Warehouse
 from chartledger.predictions import chart_life
+from chartledger.session import sibling_session
 from chartledger.sources.schemas import RAW_ENTRIES, no_rows
 from tests.builders import frame, largest_task_share, march, snapshot, values
 from tests.expectations import assert_right_result
 
 QUERIES = all_queries()
 
-SIZE_DEPENDENT = (
-    "expected_chart_life",
-    "stream_rank_movements",
-    "daily_chart_run",
-    "storefront_influence",
-    "market_groups",
-    "recommend_next_entries",
-    "load_newest_entry_files",
-    "upsert_track_catalog",
-    "track_chart_history",
-    "stage_chart_entries",
-    "chart_placements",
-    "chart_runs",
-    "weekly_chart",
-    "co_charting_artists",
-    "similar_charts",
-    "quarantine_raw_entries",
-)
-
 # Limits that the small data exceeds in part or everywhere.
 LOWERED_LIMITS = (
     (sizing, "BROADCAST_BYTES", -1),
@@ -59,11 +41,11 @@ def results_as_if_large(spark, messy_dir):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         for limit in LOWERED_LIMITS:
             patch.setattr(*limit)
-        running = [pool.submit(lambda one: QUERIES[one](session, messy_dir).toArrow(), name) for name in SIZE_DEPENDENT]
-    return dict(zip(SIZE_DEPENDENT, running))
+        running = [pool.submit(lambda one: QUERIES[one](session, messy_dir).toArrow(), name) for name in QUERIES]
+    return dict(zip(QUERIES, running))
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+@pytest.mark.parametrize("name", QUERIES)
 def test_the_route_for_large_data_gives_the_same_result(results_as_if_large, messy_dir, name):
     assert_right_result(name, results_as_if_large[name].result(), messy_dir)
 
@@ -91,6 +73,23 @@ def test_the_events_of_a_track_at_every_rank_are_shared_among_tasks(spark):
     assert largest_task_share(history.track_history(raw).select("rank_change")) < 0.25
 
 
+def test_moderate_repeats_are_folded_and_their_events_are_shared_among_tasks(spark):
+    once = frame(spark, snapshot(march(1), "AB") + snapshot(march(2), "AB"))
+    raw = once.selectExpr("*", "explode(sequence(1, IF(track_id = 'A', 1500, 10))) AS copy").drop("copy")
+    folded = history.track_history(raw, folded=True).collect()
+    assert len(folded) <= 22 and sum(row.copies for row in folded) == 1500 + 1500**2 + 10 + 10**2
+    assert largest_task_share(history.track_history(raw).select("rank_change")) < 0.25
+
+
+def test_a_chart_whose_every_track_repeats_gets_further_shards(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "SHARD_ROWS", 50_000)
+    raw = _with_hot_chart(spark, 40_000, day="id % 2", track="id DIV 40", place="0")
+    headers = timeline.plan_shards(placement_calendar(raw))
+    widened = timeline.with_room_for_repeats(headers, timeline.probe_repeats(raw, history.WINDOW_TRACK_ROWS))
+    before, after = (plan.rows.where("country = 'us'").first().shard_count for plan in (headers, widened))
+    assert 8 <= after - before <= 30
+
+
 def test_a_chart_with_ten_billion_repeated_events_does_not_stall_the_build(spark, tmp_path):
     repeated = frame(spark, snapshot(march(1), "A") + snapshot(march(2), "A"))
     copies = repeated.selectExpr("*", "explode(sequence(1, 100000)) AS copy").drop("copy")
@@ -113,6 +112,15 @@ def test_the_entries_are_shuffled_and_sorted_once(spark, messy_dir, capsys, name
     assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
 
 
+@pytest.mark.parametrize("name", ["rank_history", "chart_runs"])
+def test_the_entries_are_shuffled_once_if_the_headers_are_too_large_to_broadcast(spark, messy_dir, capsys, monkeypatch, name):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
+    session = sibling_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    steps = re.findall(r"^\(\d+\) (\w+)", _plan(QUERIES[name](session, messy_dir), capsys), re.MULTILINE)
+    assert (steps.count("Exchange"), steps.count("Union")) == (1, 1)
+
+
 def test_an_analysis_reads_only_its_columns_and_pushes_its_filters_down(spark, messy_dir, capsys):
     plan = _plan(QUERIES["global_daily_chart"](spark, messy_dir), capsys)
     assert "struct<feed_updated:string,country:string,chart_type:string,rank:bigint,track_id:string>" in plan

@@ -54,6 +54,14 @@ def test_a_write_that_another_overtook_does_not_count(journal):
     assert journal.labels() == ["fast"]
 
 
+def test_of_two_writers_at_the_same_moment_only_one_gets_the_number(journal, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(journal, "versions", list)
+        with pytest.raises(RuntimeError, match="one writer"), journal.commit("slow"), journal.commit("fast"):
+            pass
+    assert journal.labels() == ["fast"]
+
+
 def test_single_periods_are_replaced_or_emptied(spark, journal):
     schema = {"id": "bigint", "due": "date"}
     table = PeriodTable(journal, "days", schema, "day", F.col("due"))
