@@ -29,7 +29,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_feed_files(spark, data_dir)
     arrival = epoch_micros("modified_at")
     replay(files, arrival, files.columns, lambda arriving: follow_feeds(arriving, intake), **WHOLE_FILE_OPTIONS)
-    return intake.raw.appended.read()
+    return intake.raw.read_added()
 
 
 def stream_deduplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
