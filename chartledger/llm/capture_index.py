@@ -61,7 +61,9 @@ def index_captures(records: DataFrame) -> DataFrame:
     from 1, up to its ``capture_count``.
     """
     keys = named(
-        micros=f"coalesce(unix_micros(captured_at), {-(2**63)})", path="coalesce(path, '')", offset="coalesce(offset, -1)"
+        micros=f"coalesce(unix_micros(captured_at), {-(2**63)})",
+        path="coalesce(path, '')",
+        offset="coalesce(offset, -1)",
     )
     runs = packed(records, url_key(F.col("url")).alias("url_key"), *keys).sortWithinPartitions(*_ORDER)
     runs = runs.withColumns(computed(run="spark_partition_id()", place="monotonically_increasing_id()"))

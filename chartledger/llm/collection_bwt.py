@@ -142,8 +142,8 @@ def sorted_suffixes(matrix: np.ndarray, lengths: np.ndarray, max_lcp: int, folde
     try:
         chunks, scan = [empty], _Scan(max_lcp)
         for column in reversed(range(width + 1)):
-            changes = scan.changes(int((lengths > column).sum()), np.flatnonzero(lengths == column) * (width + 1) + column)
-            scan = _Scan(max_lcp)
+            starting = np.flatnonzero(lengths == column) * (width + 1) + column
+            changes, scan = scan.changes(int((lengths > column).sum()), starting), _Scan(max_lcp)
             with files.open_output_stream(f"{path}/{column}") as stream, pa.ipc.new_stream(stream, schema) as writer:
                 for chunk, is_new in _merged(chunks, changes, before):
                     writer.write_batch(pa.record_batch(list(chunk), schema))

@@ -133,7 +133,7 @@ def _rare_seeds(docs: DataFrame, parts: DataFrame, reader: _Reader) -> DataFrame
     """The n-grams that lead to each ``part``."""
     grams = parts.selectExpr("part", "explode(array_distinct(grams)) AS gram")
     wanted = _filter_of(grams)
-    counts = docs.select("text").mapInArrow(lambda batches: reader.count_grams(batches, wanted), "gram bigint, count bigint")
+    counts = docs.select("text").mapInArrow(lambda rows: reader.count_grams(rows, wanted), "gram bigint, count bigint")
     counts = counts.groupBy("gram").agg(*each("sum", "count"))
     counts, corpus = stored(counts, "gram-counts", words="coalesce(sum(IF(gram IS NULL, count, 0)), 0)")
     commonness = F.cume_dist().over(Window.partitionBy("part").orderBy(F.desc("count"), "gram"))
@@ -176,9 +176,12 @@ def flag_contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``contaminated``, the matching ``item_ids`` and the best ``similarity`` (0 if none) to every row."""
     found = named(item_ids="sort_array(collect_list(item_id))", similarity="max(similarity)")
     results = computed(
-        contaminated="similarity IS NOT NULL", item_ids="coalesce(item_ids, array())", similarity="coalesce(similarity, 0)"
+        contaminated="similarity IS NOT NULL",
+        item_ids="coalesce(item_ids, array())",
+        similarity="coalesce(similarity, 0)",
     )
-    return unpacked(join_documents(docs, matches.groupBy(*DOCUMENT_KEY).agg(*found)).withColumns(results), list(results))
+    joined = join_documents(docs, matches.groupBy(*DOCUMENT_KEY).agg(*found))
+    return unpacked(joined.withColumns(results), list(results))
 
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:

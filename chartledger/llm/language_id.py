@@ -72,9 +72,8 @@ def _sample(labelled: DataFrame, limit: int) -> pa.Table:
     if sizes.row_count > MAX_LANGUAGES:
         raise ValueError(f"Found {sizes.row_count} languages; at most {MAX_LANGUAGES} can be learned")
     start = f"1 + pmod(hash(text), greatest(length(text) - {EXCERPT_CHARS}, 1))"
-    drawn = usable.join(sizes.join_side, "lang").select(
-        "lang", *named(turn="abs(xxhash64(text) / pow(2, 63)) * count", excerpt=f"substr(text, {start}, {EXCERPT_CHARS})")
-    )
+    draw = named(turn="abs(xxhash64(text) / pow(2, 63)) * count", excerpt=f"substr(text, {start}, {EXCERPT_CHARS})")
+    drawn = usable.join(sizes.join_side, "lang").select("lang", *draw)
     return drawn.where(F.col("turn") <= limit).distinct().orderBy("turn", "lang", "excerpt").limit(limit).toArrow()
 
 

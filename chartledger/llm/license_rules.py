@@ -43,7 +43,7 @@ SENTENCES = {
     "MitPermission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": r"copyright notice and this permission notice shall be included in all copies",
     "IscName": rf"{_GRANT}isc",
-    "IscPermission": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscPermission": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "AsIs": r"software is provided (?:by .{1,80} )?as is",
     "Bsd2Name": rf"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "Bsd3Name": rf"{_GRANT}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",

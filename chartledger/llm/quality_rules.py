@@ -88,7 +88,9 @@ def host_of(source: Column) -> Column:
     return F.nullif(F.regexp_replace(F.when(in_url != "", in_url).otherwise(name), r"^www\.|\.$", ""), F.lit(""))
 
 
-def beta_prior(hosts: int, documents: int, failures: int, rate_squares: float, size_squares: float) -> tuple[float, float]:
+def beta_prior(
+    hosts: int, documents: int, failures: int, rate_squares: float, size_squares: float
+) -> tuple[float, float]:
     """Mean and weight of the beta distribution of host rates, by the method of moments (Kleinman, 1973).
 
     ``rate_squares`` is the sum over hosts of failures² / documents, ``size_squares`` that of documents².

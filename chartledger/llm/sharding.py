@@ -18,7 +18,6 @@ from chartledger.llm.frames import WORD, packed, stored, unpacked
 from chartledger.operators.joins import look_up
 from chartledger.operators.ranking import number_rows
 from chartledger.operators.sizing import sized
-from chartledger.sources.scratch import written
 
 # What a row takes in a shard besides its text.
 ROW_OVERHEAD_BYTES = 16
@@ -53,8 +52,8 @@ def _group_pieces(rows: DataFrame, shard_bytes: float) -> Column:
     sizes = rows.groupBy("text_group").agg(*each("sum", "size")).where(F.col("size") > shard_bytes)
     pieces = F.lit(1)
     if oversize := sizes.collect():
-        counts = [F.lit(value).cast("bigint") for key, size in oversize for value in (key, ceil(2 * size / shard_bytes))]
-        pieces = F.coalesce(F.try_element_at(F.create_map(*counts), "text_group"), pieces)
+        counts = ", ".join(f"{group}L, {ceil(2 * size / shard_bytes)}" for group, size in oversize)
+        pieces = F.coalesce(F.expr(f"try_element_at(map({counts}), text_group)"), pieces)
     return F.xxhash64("text_group", F.pmod(F.xxhash64("doc_id"), pieces))
 
 
@@ -77,7 +76,8 @@ def _placed(groups: DataFrame, group_count: int, capacity: np.ndarray, n_shards:
     lanes = max(1, group_count // (_LANE_GROUPS_PER_SHARD * n_shards))
     light = groups.where(~is_heavy).withColumn("lane", F.pmod("piece", F.lit(lanes)))
     heavy = heavy.select(["piece", "n_rows"]).append_column("shard", pa.array(shards))
-    return light.groupBy("lane").applyInArrow(fill_lane, schema).union(groups.sparkSession.createDataFrame(heavy, schema))
+    filled = light.groupBy("lane").applyInArrow(fill_lane, schema)
+    return filled.union(groups.sparkSession.createDataFrame(heavy, schema))
 
 
 def weigh_documents(docs: DataFrame) -> DataFrame:

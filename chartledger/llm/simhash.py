@@ -19,6 +19,7 @@ from chartledger.llm.covering_code import CoveringCode, blocks_for
 from chartledger.llm.frames import DOCUMENT_KEY, document_key, join_documents, stored, unpacked
 from chartledger.operators.components import connected_components
 from chartledger.operators.sizing import broadcast_if_small, sized
+from chartledger.sources.schemas import ddl
 from chartledger.sources.scratch import written
 
 SHINGLE_WORDS = 3
@@ -33,6 +34,8 @@ _STEP_SHINGLES = 65_536
 _STEP_FINGERPRINTS = 1024
 _STEP_COMPARISONS = 131_072
 
+_REPLICAS = {"fingerprint": "bigint", "anchor": "bigint", "is_resident": "boolean"}
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
@@ -90,18 +93,16 @@ def _replicas(distinct: DataFrame, code: CoveringCode) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _STEP_FINGERPRINTS):
                 values, anchors, is_home = code.anchors_near(batch[0][start : start + _STEP_FINGERPRINTS].to_numpy())
-                yield pa.record_batch([values, anchors, np.zeros_like(is_home)], names)
-                yield pa.record_batch([values[is_home], anchors[is_home], is_home[is_home]], names)
+                yield pa.record_batch([values, anchors, np.zeros_like(is_home)], list(_REPLICAS))
+                yield pa.record_batch([values[is_home], anchors[is_home], is_home[is_home]], list(_REPLICAS))
 
-    names = ["fingerprint", "anchor", "is_resident"]
-    return distinct.select("fingerprint").mapInArrow(replicate, "fingerprint bigint, anchor bigint, is_resident boolean")
+    return distinct.select("fingerprint").mapInArrow(replicate, ddl(_REPLICAS))
 
 
 def _tiled(replicas: DataFrame) -> DataFrame:
     """Add ``tile``. A crowded anchor is a grid: a resident lies in all tiles of one row, a visitor of one column."""
-    grids = replicas.groupBy("anchor").agg(
-        *named(height=f"int(ceil(count_if(is_resident) / {TILE_RESIDENTS}))", width=f"int(ceil(count(*) / {TILE_VISITORS}))")
-    )
+    height, width = f"int(ceil(count_if(is_resident) / {TILE_RESIDENTS}))", f"int(ceil(count(*) / {TILE_VISITORS}))"
+    grids = replicas.groupBy("anchor").agg(*named(height=height, width=width))
     crowded = grids.where("height > 1 OR width > 1").withColumns(computed(height="greatest(height, 1)"))
     row_start = "pmod(hash(fingerprint), height) * width"
     tiles = f"""

@@ -139,7 +139,8 @@ def _parsed(location: str, with_payloads: bool) -> Iterator[dict]:
                 "refers_to_record": fields.get("warc-refers-to"),
             }
             if record["record_type"] != "revisit":
-                payload = split_head(block)[1] if fields.get("content-type", "").startswith("application/http") else block
+                is_http = fields.get("content-type", "").startswith("application/http")
+                payload = split_head(block)[1] if is_http else block
                 record |= {"payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest()}
                 record |= {"payload": payload} if with_payloads else {}
             yield record
@@ -165,7 +166,8 @@ def read_archives(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    return archives.select("path").repartitionByRange(task_count(archives.sparkSession), "path").mapInArrow(read, result)
+    paths = archives.select("path").repartitionByRange(task_count(archives.sparkSession), "path")
+    return paths.mapInArrow(read, result)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -174,9 +176,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     All three stay null if the original is not among the records, which should be a stored table.
     """
     wanted = records.where("record_type = 'revisit'").selectExpr("refers_to_record AS record_id").distinct()
-    originals = records.join(wanted, "record_id").groupBy(F.col("record_id").alias("refers_to_record"))
-    originals = originals.agg(*named(refers_to="min(page_id)", _bytes="min(payload_bytes)", _digest="min(payload_digest)"))
-    resolved = computed(payload_bytes="coalesce(payload_bytes, _bytes)", payload_digest="coalesce(payload_digest, _digest)")
+    facts = named(refers_to="min(page_id)", _bytes="min(payload_bytes)", _hash="min(payload_digest)")
+    originals = records.join(wanted, "record_id").groupBy(F.col("record_id").alias("refers_to_record")).agg(*facts)
+    resolved = computed(payload_bytes="nvl(payload_bytes, _bytes)", payload_digest="nvl(payload_digest, _hash)")
     records = records.drop("refers_to")
     joined = records.join(broadcast_if_small(originals), "refers_to_record", "left")
     return joined.withColumns(resolved).select(*records.columns, "refers_to")

@@ -51,8 +51,8 @@ class WordSplitter:
     def __init__(self, categories: str):
         self._kinds = np.zeros(sys.maxunicode + 1, np.uint8)
         self._lower = np.zeros(sys.maxunicode + 1, np.uint32)
-        points = np.array([point for point in range(len(self._kinds)) if unicodedata.category(chr(point))[0] in categories])
-        characters = "".join(map(chr, points.tolist()))
+        characters = "".join(c for c in map(chr, range(len(self._kinds))) if unicodedata.category(c)[0] in categories)
+        points = np.frombuffer(characters.encode("utf-32-le"), np.uint32)
         self._kinds[points] = _JOINING
         self._kinds[points[[match.start() for match in _UNSPACED.finditer(characters)]]] = _ALONE
         self._lower[points] = [ord(character.lower()[0]) for character in characters]

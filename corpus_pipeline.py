@@ -29,7 +29,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     cleaned = remove_repeated_lines(packed(docs, "doc_id", "text"))
     is_cut = F.size("removed_lines") > 0
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpacked(cleaned.where(~is_cut | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars), ["text", "n_chars"])
+    remaining = cleaned.where(~is_cut | F.col("text").rlike(WORD))
+    return unpacked(remaining.withColumn("n_chars", n_chars), ["text", "n_chars"])
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

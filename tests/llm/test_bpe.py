@@ -64,7 +64,8 @@ def test_odd_rows_encode_and_decode_with_their_other_columns(spark, vocabulary,
     encoded = encode_texts(with_columns(frame(spark, documents), "token_ids", "decoded", "kept"), vocabulary)
     expected = Counter((doc_id, tuple(encode(text))) for doc_id, text in documents)
     assert Counter((row.doc_id, tuple(row.token_ids)) for row in encoded.collect()) == expected
-    decoded = Counter((row.doc_id, row.kept, bytes(row.decoded)) for row in decode_tokens(encoded, vocabulary).collect())
+    rows = decode_tokens(encoded, vocabulary).collect()
+    decoded = Counter((row.doc_id, row.kept, bytes(row.decoded)) for row in rows)
     assert decoded == Counter((doc_id, "kept", (text or "").encode()) for doc_id, text in documents)
 
 
@@ -74,4 +75,4 @@ def test_the_sample_encodes_like_the_library(spark, sample_dir, sample_documents
         digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc["text"]))
         return doc["doc_id"], len(ids), *digests
 
-    assert sorted(map(tuple, jobs.byte_pair_round_trip(spark, sample_dir).collect())) == sorted(map(row, sample_documents))
+    assert sorted(jobs.byte_pair_round_trip(spark, sample_dir).collect()) == sorted(map(row, sample_documents))

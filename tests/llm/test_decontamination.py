@@ -56,13 +56,14 @@ def test_widely_leaked_and_long_items_are_found_and_clean_rows_stay(spark):
     common, long = "which of the following is true", prose(2, 500)
     items = [(1, f"{common} {prose(1, 20)}"), (2, long), (3, None), (4, "two words"), (None, prose(5, 9))]
     items += [items[0], (6, "这是一个只为测试编造的句子")]
-    leaked = [(number, f"{prose(100 + number, 30)} {items[0][1].replace('a', 'A').replace(' ', ', ')}") for number in range(60)]
+    restyled = items[0][1].replace("a", "A").replace(" ", ", ")
+    leaked = [(number, f"{prose(100 + number, 30)} {restyled}") for number in range(60)]
     leaked += [(70, " ".join(long.split()[200:300])), (None, prose(5, 9)), (71, "前言这是一个只为测试编造的句子后记")]
     clean = [(100 + number, f"{common} {prose(200 + number, 30)} two words") for number in range(60)] + odd_documents()
     docs = with_columns(frame(spark, leaked + clean), "similarity", "text_hash", "row")
     matches = find_contamination(docs, frame(spark, items, "item_id"))
 
-    flags = Counter((row.doc_id, row.contaminated, row.similarity) for row in flag_contamination(docs, matches).collect())
+    flags = Counter(flag_contamination(docs, matches).select("doc_id", "contaminated", "similarity").collect())
     assert flags == Counter([(doc_id, True, 1) for doc_id, _ in leaked] + [(doc_id, False, 0) for doc_id, _ in clean])
     kept = Counter(map(tuple, drop_contaminated(docs, matches).collect()))
     assert kept == Counter((*document, "similarity", "text_hash", "row") for document in clean)

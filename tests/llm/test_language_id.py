@@ -25,7 +25,8 @@ def test_forward_backward_matches_enumeration():
     marginals, moves = np.zeros_like(scores), np.zeros_like(transitions)
     for start, stop in pairwise(np.unique(offsets)):
         paths = list(product(range(3), repeat=stop - start))
-        weights = np.exp([scores[range(start, stop), p].sum() + sum(transitions[m] for m in pairwise(p)) for p in paths])
+        totals = [scores[range(start, stop), p].sum() + sum(transitions[move] for move in pairwise(p)) for p in paths]
+        weights = np.exp(totals)
         for path, probability in zip(paths, weights / weights.sum(), strict=True):
             marginals[range(start, stop), path] += probability
             for move in pairwise(path):

@@ -70,4 +70,5 @@ def test_the_sample_matches_plain_counting(spark, sample_dir, sample_documents):
         failed = found[0] < 50 or 100 * found[-1] > 50 * found[0]
         return doc["doc_id"], *found, failed, not failed
 
-    assert sorted(found[:8] for found in jobs.host_quality(spark, sample_dir).collect()) == sorted(map(row, sample_documents))
+    judged = jobs.host_quality(spark, sample_dir).collect()
+    assert sorted(found[:8] for found in judged) == sorted(map(row, sample_documents))

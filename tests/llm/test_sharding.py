@@ -38,10 +38,12 @@ def test_a_group_goes_where_the_dot_product_is_highest_among_shards_with_room():
 
 def test_unlike_documents_are_balanced_in_every_dimension_on_any_route(spark, monkeypatch):
     draw = random.Random(1)
-    documents = [(n, f"{n} " + draw.choice(["a ", "a" * 19 + " "]) * int(draw.expovariate(1 / 30))) for n in range(3000)]
+    short_and_long = ["a ", "a" * 19 + " "]
+    documents = [(n, f"{n} " + draw.choice(short_and_long) * int(draw.expovariate(1 / 30))) for n in range(3000)]
     documents += [(3000 + number, documents[number % 40][1]) for number in range(200)]
     rows = assign_shards(weigh_documents(frame(spark, documents)), 6).collect()
-    assert imbalance(rows, "size") < 1.005 and imbalance(rows, "n_tokens") < 1.03 and imbalance(rows, "slot", len) < 1.03
+    assert imbalance(rows, "size") < 1.005
+    assert imbalance(rows, "n_tokens") < 1.03 and imbalance(rows, "slot", len) < 1.03
     assert all(len(set(shards)) == 1 for shards in by(rows, "text", "shard").values())
     assert_gapless(rows)
 
@@ -72,7 +74,8 @@ def test_odd_rows_all_get_a_slot_and_are_written_in_order(spark, tmp_path):
 def test_the_sample_fills_forty_even_shards(spark, sample_dir, sample_documents):
     rows = jobs.balanced_shards(spark, sample_dir).collect()
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_documents}
-    assert sorted(row[:4] for row in rows) == [(i, len(t) + 16, zlib.crc32(t), "bytes") for i, t in sorted(texts.items())]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     assert sorted(by(rows, "shard", "size")) == list(range(40))
     assert imbalance(rows, "size") < 1.01 and imbalance(rows, "n_tokens") < 1.1 and imbalance(rows, "slot", len) < 1.3
     assert all(len(set(shards)) == 1 for shards in by(rows, "text_crc32", "shard").values())

@@ -71,7 +71,7 @@ def test_links_connect_what_all_close_pairs_do(spark, monkeypatch, distance, res
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     base = prose(1, 600)
-    documents = [*odd_documents(), *((number, f"{base} {prose(number, 2)}") for number in range(30)), (40, base.upper())]
+    documents = [*odd_documents(), *((n, f"{base} {prose(n, 2)}") for n in range(30)), (40, base.upper())]
     docs = with_columns(frame(spark, documents), "fingerprint", "size", "row", "text_hash")
     rows = simhash.near_duplicate_groups(docs).collect()
     assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows) == expected_rows(documents)

@@ -66,7 +66,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path, monkeypatch, broadcast_bytes
     assert (record.url, record.payload.decode()) == ("http://example.org/a%20b%0D%0AWARC-Type:%20revisit", nested)
     with open(record.path, "rb") as archive:
         member = gzip.decompress(archive.read()[record.offset : record.offset + record.length])
-    assert member.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and b"WARC-Date: 1970-01-01T00:00:00Z\r\n" in member
+    assert member.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    assert b"WARC-Date: 1970-01-01T00:00:00Z\r\n" in member
     assert {str(path) for path in folder.iterdir()} == {row.path for row in archives.collect()}
     with pytest.raises(FileExistsError):
         write_archives(spark.createDataFrame(pages, PAGE), str(folder))
@@ -95,8 +96,8 @@ def test_histories_are_ordered_across_runs_and_ranges(spark, monkeypatch):
     draw = random.Random(1)
     urls = [None, *["http://hot.example.org/"] * 20, *(f"http://example.org/{name}" for name in "abcdéz😀￮")]
     rows = [(draw.choice(urls), datetime(2026, 1, draw.randint(1, 9)), "file", offset) for offset in range(400)]
-    records = spark.createDataFrame(rows, "url string, captured_at timestamp, path string, offset bigint").repartition(7)
-    index = capture_index.index_captures(with_columns(records, "run", "place", "url_key")).collect()
+    records = spark.createDataFrame(rows, "url string, captured_at timestamp, path string, offset bigint")
+    index = capture_index.index_captures(with_columns(records.repartition(7), "run", "place", "url_key")).collect()
 
     index.sort(key=lambda row: (row.url_key, row.captured_at, row.offset))
     assert [(row.index_position, row.run) for row in index] == [(position, "run") for position in range(400)]
