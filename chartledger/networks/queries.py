@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.models.placements import numbered_entries, placed_entries, placement_calendar, placements_of
+from chartledger.models.placements import numbered_entries, placed_entries, placement_calendar
 from chartledger.models.snapshots import IS_LATEST
 from chartledger.models.staging import stage_rows
 from chartledger.networks import storefronts

@@ -10,5 +10,6 @@ WITH model_rows AS (
 SELECT model, gate.country, gate.chart_type, count(*) AS row_count, max(feed_updated_at) AS latest_feed_updated_at,
     model IN ('stage_chart_entries', 'chart_snapshots', 'rank_history') AS is_view, published
 FROM model_rows
-JOIN publish_gate gate ON gate.country IS NOT DISTINCT FROM model_rows.country AND gate.chart_type = model_rows.chart_type
+JOIN publish_gate gate
+    ON gate.country IS NOT DISTINCT FROM model_rows.country AND gate.chart_type = model_rows.chart_type
 GROUP BY ALL

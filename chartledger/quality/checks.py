@@ -64,7 +64,9 @@ class Expectations:
         tests = [(name, "not_null", "IS NULL") for name in self.not_null]
         for name, allowed in self.accepted_values.items():
             tests.append((name, "accepted_values", f"NOT IN ({', '.join(map(repr, allowed))})"))
-        return {(self.model, name, rule): f"({self.where} AND {self.source_of(name)} {test})" for name, rule, test in tests}
+        return {
+            (self.model, name, rule): f"({self.where} AND {self.source_of(name)} {test})" for name, rule, test in tests
+        }
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -128,7 +130,7 @@ def find_failures(models: Models, suite: Sequence[Expectations]) -> DataFrame:
     A value that another chart may have too gets a row of its own as ``shared_key``, even with no failures.
     """
     found = [_row_failures(*table) for table in _by_table(models, (one for one in suite if one.row_faults()))]
-    repeats = computed(rule="'unique'", shared_key="IF(may_be_shared, key_value, NULL)", failures="bigint(row_count > 1)")
+    repeats = computed(rule="'unique'", shared_key="IF(may_be_shared, key_value, NULL)", failures="int(row_count > 1)")
     for table in _by_table(models, (one for one in suite if one.unique)):
         found.append(_suspect_keys(*table).withColumns(repeats).select(*FAILURES))
     return _union(found).groupBy(*SNAPSHOT, *CHECK, "shared_key").agg(*each("sum", "failures"))

@@ -100,7 +100,8 @@ def test_the_commands_by_hand_publish_what_the_daily_run_does(spark, tmp_path):
     assert values(top, *top.columns) == [("us", "B", "Rising"), ("us", "C", "First observed")]
     installation = DailyRun(spark, root[1])
     assert values(installation.entry_folder.log.read().where("storefront = 'de'"), "feed_status") == ["malformed"]
-    assert values(installation.intake.raw.quarantine.read(), "file_name", "fault") == [(waiting[1]["file_name"], "empty")]
+    rejected = installation.intake.raw.quarantine.read()
+    assert values(rejected, "file_name", "fault") == [(waiting[1]["file_name"], "empty")]
 
 
 def test_the_commands_work_on_real_folders(spark, tmp_path):

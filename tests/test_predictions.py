@@ -13,7 +13,7 @@ from chartledger.predictions.genres import genre_proposals
 from chartledger.predictions.next_entries import FADING_DAYS, PRIOR_CHARTS, next_entries, taste_groups
 from chartledger.predictions.outlook import drop_risks, rank_forecasts
 from chartledger.predictions.queries import TRAINING_CUTOFF
-from tests.builders import march, values
+from tests.builders import frame, march, snapshot, values
 
 
 def _fed_before(raw, time):
@@ -51,7 +51,8 @@ def test_suggestions_are_those_of_scoring_every_candidate(spark, messy_raw):
     overall = sum(freshness.values(), Counter())
 
     def order(chart, track):
-        trends = [sums[track] / (len(charts) + PRIOR_CHARTS) for charts, sums in groups if chart in charts and track in sums]
+        shared = [(charts, sums) for charts, sums in groups if chart in charts and track in sums]
+        trends = [sums[track] / (len(charts) + PRIOR_CHARTS) for charts, sums in shared]
         return not trends, -round(max(trends, default=overall[track]), 9), track
 
     expected = [
@@ -67,7 +68,8 @@ def test_a_genre_with_a_tiny_share_still_counts_as_evidence(spark):
         return snapshot(march(1), ids, primary_genre=genre, artist_id=artist, country=country)
 
     rows = tracks([f"pop{number}x" for number in range(99)], "Pop", "other", "us") + tracks(["a"], "Rock", "one", "us")
-    rows += tracks([f"jazz{number}x" for number in range(20)], "Jazz", "own", "de") + tracks(["unknown"], None, "own", "us")
+    rows += tracks([f"jazz{number}x" for number in range(20)], "Jazz", "own", "de")
+    rows += tracks(["unknown"], None, "own", "us")
     rows += tracks([f"rock{number}x" for number in range(20)], "Rock", "own", "fr")
     proposals = genre_proposals(placements_of(frame(spark, rows)))
     assert values(proposals.where("track_id = 'unknown'"), "predicted_genre") == ["Rock"]

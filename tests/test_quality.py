@@ -28,7 +28,7 @@ def test_each_rule_counts_its_own_faults(spark):
     rows = snapshot(march(1), ["A", "A", "A", "B", None, None], kind="songs")
     rows += snapshot(march(1), "BC", country="de", kind="films") + snapshot(march(1), "D", country=None, kind=None)
     kinds = {"media_kind": ["songs"]}
-    suite = [Expectations("staged", not_null=["track_id", "chart_rank"], unique_in_chart=["track_id"], accepted_values=kinds)]
+    suite = [Expectations("staged", ["track_id", "chart_rank"], unique_in_chart=["track_id"], accepted_values=kinds)]
     failures = find_failures({"staged": stage_rows(frame(spark, rows))}, suite)
     assert values(failures, "country", "rule") == [("de", "accepted_values"), ("us", "not_null"), ("us", "unique")]
     assert values(check_report(failures, suite), "column_name", "rule", "failures", "passed") == [
@@ -40,8 +40,10 @@ def test_each_rule_counts_its_own_faults(spark):
 
 
 def test_a_key_that_two_charts_share_fails_the_report_once_but_neither_chart(spark):
-    rows = snapshot(march(1), "AB", country="a|b", chart_type="c") + snapshot(march(1), "AC", country="a", chart_type="b|c")
-    rows += snapshot(march(1), "AA", country="x|y", chart_type="z") + snapshot(march(1), "AA", country="x", chart_type="y|z")
+    rows = snapshot(march(1), "AB", country="a|b", chart_type="c")
+    rows += snapshot(march(1), "AC", country="a", chart_type="b|c")
+    rows += snapshot(march(1), "AA", country="x|y", chart_type="z")
+    rows += snapshot(march(1), "AA", country="x", chart_type="y|z")
     failures = checkpointed(find_failures(build_models(frame(spark, rows)), MODEL_CHECKS))
     assert set(values(failures.where("failures > 0"), "country")) == {"x", "x|y"}
     assert values(check_report(failures, MODEL_CHECKS).where("NOT passed"), "rule", "failures") == [("unique", 2)] * 5
@@ -50,7 +52,8 @@ def test_a_key_that_two_charts_share_fails_the_report_once_but_neither_chart(spa
 def test_an_alert_names_the_load_that_first_broke_its_chart(spark):
     reloaded = snapshot(march(2), "A", ingested_at="2026-03-03T12:00:00Z", source_file="reload.json")
     rows = [row for day in (1, 2, 4) for row in snapshot(march(day), "A")] + reloaded + snapshot(march(5), [None])
-    rows += snapshot(march(1), "A", country="de") + snapshot(march(2), "A", country="de", ingested_at="?", source_file="?")
+    rows += snapshot(march(1), "A", country="de")
+    rows += snapshot(march(2), "A", country="de", ingested_at="?", source_file="?")
     alerts = failure_alerts(frame(spark, rows + snapshot(march(1), "A", country="fr"))).drop("chart_type")
     assert values(alerts, *alerts.columns) == [
         ("de", None, "?", "stage_chart_entries", None, 2),

@@ -113,7 +113,7 @@ def test_the_entries_are_shuffled_and_sorted_once(spark, messy_dir, capsys, name
 
 
 @pytest.mark.parametrize("name", ["rank_history", "chart_runs"])
-def test_the_entries_are_shuffled_once_if_the_headers_are_too_large_to_broadcast(spark, messy_dir, capsys, monkeypatch, name):
+def test_the_entries_are_shuffled_once_without_a_broadcast_of_headers(spark, messy_dir, capsys, monkeypatch, name):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
     session = sibling_session(spark)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
