@@ -24,18 +24,36 @@ ROW_OVERHEAD_BYTES = 16
 
 # A group is heavy if so many of its kind would fill a shard in some dimension. This bounds their number.
 _HEAVY_PER_SHARD = 32
-_LANE_GROUPS_PER_SHARD = 64
+
+_LANE_GROUPS_PER_SHARD = 256
+_SWEEP_GROUPS_PER_SHARD = 3
 _LOADS = ("size", "n_tokens", "n_rows")
 
 
+def _placing_order(sizes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The large loads in falling order, each followed by as many small ones as keep the mean size steady.
+
+    If all short texts came last, no shard would have the bytes left to even out its rows. So the small loads
+    come in several sweeps from larger to smaller, and only one sweep is saved to fill the last gaps.
+    """
+    by_size = np.argsort(-sizes, kind="stable")
+    excess = sizes - sizes.sum() / max(len(sizes), 1)
+    large, small = by_size[excess[by_size] > 0], by_size[excess[by_size] <= 0]
+    count = max(len(small) // (_SWEEP_GROUPS_PER_SHARD * n_shards), 2)
+    *sweeps, fillers = (small[sweep::count] for sweep in range(count))
+    small = np.concatenate(sweeps)
+    progress = [np.cumsum(excess[large]) - excess[large], np.cumsum(-excess[small]) * count / len(sweeps)]
+    return np.append(np.concatenate([large, small])[np.argsort(np.concatenate(progress), kind="stable")], fillers)
+
+
 def place_groups(loads: np.ndarray, capacities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each load vector, and the residual capacities. Bytes are the first dimension.
 
-    Loads are placed largest first, each among the shards that still have room for its bytes, or else
+    Each load is placed among the shards that still have room for its bytes, or else
     where most bytes are free. Ties go to the earlier load and the lower shard.
     """
     residual, shards = capacities.astype(np.float64), np.zeros(len(loads), np.int32)
-    for index in np.argsort(-loads.sum(axis=1), kind="stable"):
+    for index in _placing_order(loads[:, 0], len(capacities)):
         load = loads[index]
         fits = residual[:, 0] >= load[0]
         shards[index] = np.argmax(np.where(fits, residual @ load, -np.inf) if fits.any() else residual[:, 0])
