@@ -1,5 +1,7 @@
 """PageRank on a weighted graph."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 
 from chartledger.functions.columns import computed, named
@@ -11,6 +13,7 @@ _STEPS_PER_CHECK = 8
 # The walk's states are the node names behind a prefix, and one more, the hub, through which all jumps go.
 _HUB = "''"
 _STATE = "'>' || {}"
+_IS_NODE = "startswith(state, '>')"
 
 
 def _moves(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
@@ -18,13 +21,17 @@ def _moves(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float)
 
     With the hub a step is a single join, with no total to fetch. The hub keeps half of its mass at each
     step, which leaves the nodes' proportions as they are and stops the mass from swinging back and forth.
+    It reaches the nodes through relays, so that no state leads to more than about the root of their number.
     """
     totals = broadcast_if_small(edges.groupBy("source").agg(*named(total="sum(weight)")))
     source, target = _STATE.format("source"), _STATE.format("target")
     sources = nodes.selectExpr("node AS source").join(totals, "source", "left")
     along_edges = edges.join(totals, "source").selectExpr(source, target, f"{damping}D * weight / total")
     to_hub = sources.selectExpr(source, _HUB, f"IF(total IS NULL, 1, 1 - {damping}D)")
-    from_hub = sources.selectExpr(_HUB, source, f"0.5D / {node_count}")
+    relays = nodes.selectExpr("node AS source", f"'<' || pmod(hash(node), {isqrt(node_count)}) AS relay")
+    relays = relays.withColumns(computed(served="count(*) OVER (PARTITION BY relay)"))
+    to_relays = relays.selectExpr(_HUB, "relay", f"0.5D * served / {node_count}").distinct()
+    from_hub = to_relays.union(relays.selectExpr("relay", source, "1D / served"))
     at_hub = nodes.sparkSession.sql(f"SELECT {_HUB}, {_HUB}, 0.5D")
     return along_edges.union(to_hub).union(from_hub).union(at_hub).toDF("state", "next_state", "chance")
 
@@ -39,7 +46,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     if not counted.row_count:
         return counted.rows.withColumns(computed(score="0D"))
     moves = broadcast_if_small(_moves(counted.rows, counted.row_count, edges, damping))
-    masses = moves.where(f"state = {_HUB}").groupBy(*named(state="next_state")).agg(*named(mass="sum(chance)"))
+    masses = moves.select("state").distinct().withColumns(computed(mass=f"IF({_IS_NODE}, 1D / {counted.row_count}, 0)"))
     masses, found = measured(masses, change="sum(mass)")
     while found["change"] > tolerance:
         walked = masses.select("state", "mass")
@@ -49,7 +56,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         masses, found = measured(
             walked.join(masses.selectExpr("state", "mass AS before"), "state"),
             change="sum(abs(mass - before))",
-            on_nodes=f"sum(IF(state = {_HUB}, 0, mass))",
+            on_nodes=f"sum(IF({_IS_NODE}, mass, 0))",
         )
     scores = named(node="substring(state, 2)", score=f"mass / {found['on_nodes']}D")
-    return masses.where(f"state != {_HUB}").select(*scores)
+    return masses.where(_IS_NODE).select(*scores)
