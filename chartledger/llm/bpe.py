@@ -58,8 +58,8 @@ class _PairRanks:
             self._keys[slot], self._ranks[slot] = key, rank
 
     def _hashed(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = (left.astype(np.uint64) << 32 | right.astype(np.uint64)).ravel()
-        return keys, (keys * GOLDEN >> 64 - self._bits).view(np.int64)
+        keys = ((left.astype(np.uint64) << 32) | right.astype(np.uint64)).ravel()
+        return keys, ((keys * GOLDEN) >> (64 - self._bits)).view(np.int64)
 
     def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys, slots = self._hashed(left, right)

@@ -22,13 +22,13 @@ _MAX_BLOCKS = 3
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
     for shift in reversed(range(_DATA_BITS)):
-        words = words ^ (words >> shift + _CHECK_BITS & 1) * (_GENERATOR << shift)
+        words = words ^ ((words >> (shift + _CHECK_BITS)) & 1) * (_GENERATOR << shift)
     return words
 
 
 def blocks_for(fingerprints: int, per_anchor: int) -> int:
     """The fewest blocks with which an anchor is home to at most ``per_anchor`` fingerprints on average."""
-    enough = (count for count in range(1, _MAX_BLOCKS) if fingerprints <= per_anchor << _DATA_BITS * count)
+    enough = (count for count in range(1, _MAX_BLOCKS) if fingerprints <= per_anchor * 2 ** (_DATA_BITS * count))
     return next(enough, _MAX_BLOCKS)
 
 
@@ -52,11 +52,11 @@ class CoveringCode:
         """
         anchors, spare = np.zeros(len(fingerprints), np.int64), np.full(len(fingerprints), self._max_distance)
         for block in range(self._blocks):
-            words = (fingerprints.view(np.uint64) >> block * _LENGTH).view(np.int64) & 2**_LENGTH - 1
+            words = (fingerprints.view(np.uint64) >> (block * _LENGTH)).view(np.int64) & (2**_LENGTH - 1)
             syndromes = _syndromes(words)
             counts = self._reachable[syndromes, spare]
             chosen = ranges(self._starts[syndromes], counts)
             codewords = np.repeat(words, counts) ^ self._errors[chosen]
-            anchors = np.repeat(anchors, counts) << _DATA_BITS | codewords >> _CHECK_BITS
+            anchors = (np.repeat(anchors, counts) << _DATA_BITS) | (codewords >> _CHECK_BITS)
             fingerprints, spare = np.repeat(fingerprints, counts), np.repeat(spare, counts) - self._excess[chosen]
         return fingerprints, anchors, spare == self._max_distance

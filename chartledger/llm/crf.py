@@ -95,7 +95,7 @@ class _Features:
 
     @staticmethod
     def _ids(hashes: np.ndarray, template: int) -> np.ndarray:
-        return (hashes + template & 2**_FEATURE_BITS - 1).view(np.int64)
+        return ((hashes + template) & (2**_FEATURE_BITS - 1)).view(np.int64)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each word's score for each label, given a row of weights per label."""

@@ -30,7 +30,7 @@ def string_hashes(data: np.ndarray, length: int, starts: np.ndarray | slice = sl
     """A hash of the ``length`` bytes at each of the ``starts``, by default wherever so many bytes begin."""
     count = max(len(data) - length + 1, 0)
     words = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-    hashes = (words[:count][starts] << 8 * max(8 - length, 0)) * GOLDEN
+    hashes = (words[:count][starts] << (8 * max(8 - length, 0))) * GOLDEN
     for skip in range(length - 8, 0, -8):
         hashes ^= hashes >> 32
         hashes += words[skip : skip + count][starts]

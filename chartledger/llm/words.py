@@ -66,7 +66,7 @@ class WordSplitter:
         text_points = offsets_of([len(text) + 1 for text in strings])
         kinds = self._kinds.take(points, mode="clip")
         continues = np.zeros(len(points) + 1, bool)
-        continues[1:-1] = kinds[1:] & kinds[:-1] == _JOINING
+        continues[1:-1] = (kinds[1:] == _JOINING) & (kinds[:-1] == _JOINING)
         in_word = kinds != _SEPARATOR
         starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
         points = self._lower.take(points, mode="clip")
