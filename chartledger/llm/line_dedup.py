@@ -99,7 +99,7 @@ def _cuts(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
             sequence(numbers[int(run DIV {width})], numbers[int(run DIV {width}) + run % {width}])))
     """
     return (
-        copies.join(written(verdicts, "stretch-verdicts"), "stretch")
+        copies.join(verdicts, "stretch")
         .select(*DOCUMENT_KEY, "longest", *named(covered=f"array_distinct({covered})"))
         .groupBy(*DOCUMENT_KEY)
         .agg(*named(removed_lines="sort_array(flatten(collect_list(covered)))", longest_repeat="max(longest)"))
@@ -120,7 +120,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    joined = join_documents(docs, written(_cuts(docs, min_lines, min_chars), "line-cuts"))
+    joined = join_documents(docs, _cuts(docs, min_lines, min_chars))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])"
     results = computed(
         text=f"IF(size(removed_lines) > 0, array_join({kept}, '\\n'), row.text)",

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartledger.functions.columns import computed, named
-from chartledger.llm.frames import stored
 from chartledger.operators.ranking import number_rows
-from chartledger.operators.sizing import broadcast_if_small
+from chartledger.operators.sizing import broadcast_if_small, sized
 from chartledger.sources.scratch import written
 
 _SUFFIX = ("sequence", "offset", "remaining", "before", "names")
+_PAIR = "array_join(array_prepend(tail, head), ' ') AS pair"
 
 
 def _named_suffixes(sequences: DataFrame) -> DataFrame:
@@ -46,12 +46,12 @@ def _named_suffixes(sequences: DataFrame) -> DataFrame:
         )
         pairs = paired.where("unsettled").groupBy("head", "tail")
         pairs = pairs.agg(*named(tied=f"count(*) > 1 AND min(remaining) >= {2 * step}")).orderBy("head", "tail")
-        pairs, found = stored(pairs.withColumn("name", F.monotonically_increasing_id()), "names", ties="count_if(tied)")
-        renamed = paired.where("unsettled").join(pairs, ["head", "tail"])
+        names = sized(pairs.selectExpr(_PAIR, "tied", "monotonically_increasing_id() AS name"), ties="count_if(tied)")
+        renamed = paired.where("unsettled").selectExpr("*", _PAIR).join(names.join_side, "pair")
         renamed = renamed.withColumns(computed(names="array_append(names, name)", unsettled="tied"))
         suffixes = renamed.select(paired.columns).union(paired.where("needed AND NOT unsettled"))
         finished.append(paired.where("NOT needed"))
-        if not found["ties"]:
+        if not names.totals["ties"]:
             return reduce(DataFrame.union, finished, suffixes).select(*_SUFFIX)
         step *= 2
 
@@ -98,8 +98,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     ``lcp`` that it shares with the suffix before it, which lies in ``previous_sequence``. A prefix sorts
     before its extensions, equal suffixes sort by id, and no match runs past the end of a sequence.
     """
-    suffixes = written(_named_suffixes(sequences), "suffixes")
-    ordered = number_rows(suffixes, [], ["names", "sequence"], "place", largest_group=0)
+    ordered = number_rows(_named_suffixes(sequences), [], ["names", "sequence"], "place", largest_group=0)
     neighbours = written(_neighbours(ordered), "neighbours")
     compared = neighbours.join(_first_mismatches(neighbours), ["sequence", "offset"], "left")
     # A match that extends to the left ends where the match of the suffix to its left does.
