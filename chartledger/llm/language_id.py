@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +42,8 @@ class LanguageModel:
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The columns that ``identify_languages`` adds."""
-        readable = [self.tagger is not None and any(map(str.isalpha, text or "")) for text in texts.to_pylist()]
-        words = self.splitter.split(pc.if_else(readable, texts, None))
+        readable = [text if self.tagger and any(map(str.isalpha, text or "")) else None for text in texts.to_pylist()]
+        words = self.splitter.split(pa.array(readable, pa.large_string()))
         probabilities = self.tagger.probabilities(words) if len(words.hashes) else np.zeros((0, 1))
         sizes = np.diff(words.text_words)
         rows = np.repeat(np.arange(len(texts)), sizes)

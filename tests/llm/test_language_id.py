@@ -45,6 +45,11 @@ def test_words_of_code_switched_text_get_their_own_languages(model, sample_docum
     assert (model.tagger.transitions.argmax(axis=1) == np.arange(len(model.languages))).all()
 
 
+def test_a_text_gets_the_same_result_in_any_slice_of_a_batch(model, sample_documents):
+    texts = pa.array([doc["text"] for doc in sample_documents[:60]])
+    assert model.identify(texts[37:]).to_pylist() == model.identify(texts).to_pylist()[37:]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     documents = [*odd_documents(), (1, "123 !? ́ ²"), (2, "x")]
     rows = identify_languages(with_columns(frame(spark, documents), "score", "found", "row"), model).collect()
