@@ -89,7 +89,8 @@ def _recurring_anchors(bucket: pa.Table) -> pa.Table:
     same = pa.array(anchors).dictionary_encode().indices.to_numpy()
     totals = np.bincount(same, flattened(bucket["counts"])[0])[same]
     recurs = totals > 1
-    keys, offsets = bucket["bucket"][0].as_py() << 32 | anchors[recurs].view(np.uint32).astype(np.int64), offsets_of(recurs)[offsets]
+    keys = bucket["bucket"][0].as_py() << 32 | anchors[recurs].view(np.uint32).astype(np.int64)
+    offsets = offsets_of(recurs)[offsets]
     columns = {"recurring": lists(keys, offsets), "is_hot": lists(totals[recurs] > HOT_SEGMENTS, offsets)}
     return pa.table({"block": bucket["block"], **columns}).filter(np.diff(offsets) > 0)
 
@@ -122,7 +123,8 @@ class _Search:
         for batch in batches:
             for block, documents in zip(batch["block"], batch["documents"], strict=True):
                 _, data, offsets = _unpack_block(documents)
-                keys, counts = np.unique(self._keys(cut_segments(data, offsets, self.length).anchor), return_counts=True)
+                anchors = cut_segments(data, offsets, self.length).anchor
+                keys, counts = np.unique(self._keys(anchors), return_counts=True)
                 rows, bounds = _bucket_rows(block, keys >> 32)
                 values = {"anchors": keys.astype(np.int32), "counts": counts.astype(np.int32)}
                 yield pa.record_batch(rows | {name: lists(column, bounds) for name, column in values.items()})
@@ -156,26 +158,37 @@ class _Search:
         rows["windows"] = lists((np.diff(offsets) - self.length + 1).astype(np.int8), bounds)
         return pa.table(rows | {"doc_ids": lists(found.first_ids, bounds)})
 
-    def find_seen_windows(self, bucket: pa.Table) -> pa.Table:
-        """For each string, a mask of its windows that also occur under a smaller document id."""
-        windows, bounds = flattened(bucket["windows"])
-        lengths = windows.astype(np.int64) + self.length - 1
+    def _first_holders(self, strings: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+        """For each string and window, the least id in the window's LCP interval; each string has one id."""
+        content, offsets = joined_bytes(strings)
+        lengths = np.diff(offsets)
         filled = np.arange(lengths.max()) < lengths[:, None]
         matrix = np.zeros(filled.shape, np.uint8)
-        matrix[filled] = joined_bytes(bucket["content"].combine_chunks())[0]
+        matrix[filled] = content
 
-        is_window = (np.arange(matrix.shape[1] + 1) < windows[:, None]).ravel()
+        is_window = (np.arange(matrix.shape[1] + 1) + self.length <= lengths[:, None]).ravel()
         cells, opens = [], []
         for chunk in sorted_suffixes(matrix, lengths, self.length, self.folder):
             rows = np.flatnonzero(is_window.take(chunk.cell))
             cells.append(chunk.cell[rows])
             opens.append(chunk.lcp[rows] < self.length)
-        strings, columns = np.divmod(np.concatenate(cells), matrix.shape[1] + 1)
-        intervals, ids = np.flatnonzero(np.concatenate(opens)), flattened(bucket["doc_ids"])[0][strings]
-        later = ids > np.repeat(np.minimum.reduceat(ids, intervals), np.diff(intervals, append=len(ids)))
+        members, columns = np.divmod(np.concatenate(cells), matrix.shape[1] + 1)
+        intervals = np.flatnonzero(np.concatenate(opens))
+        holders = np.full((len(matrix), MAX_WINDOWS), _NULL_ID)
+        least = np.minimum.reduceat(doc_ids[members], intervals)
+        holders[members, columns] = np.repeat(least, np.diff(intervals, append=len(members)))
+        return holders
 
-        seen = np.zeros((len(matrix), MAX_WINDOWS), bool)
-        seen[strings[later], columns[later]] = True
+    def find_seen_windows(self, bucket: pa.Table) -> pa.Table:
+        """For each string, a mask of its windows that also occur under a smaller document id."""
+        windows, bounds = flattened(bucket["windows"])
+        content, doc_ids = joined_bytes(bucket["content"].combine_chunks())[0], flattened(bucket["doc_ids"])[0]
+        # A string that several blocks send enters the collection once, under the least of their ids.
+        strings = byte_strings(content, offsets_of(windows.astype(np.int64) + self.length - 1)).dictionary_encode()
+        members, first_ids = strings.indices.to_numpy(), np.full(len(strings.dictionary), _NULL_ID)
+        np.minimum.at(first_ids, members, doc_ids)
+        holders = self._first_holders(strings.dictionary, first_ids)
+        seen = np.column_stack([column[members] < doc_ids for column in holders.T])
         return bucket.select(["block", "bucket"]).append_column("seen", lists(np.packbits(seen).view("<i4"), bounds))
 
     def cut_out(self, block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -206,7 +219,9 @@ class _Search:
         )
 
 
-def remove_repeated_substrings(docs: DataFrame, min_length: int = MIN_LENGTH, work_folder: str | None = None) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_length: int = MIN_LENGTH, work_folder: str | None = None
+) -> DataFrame:
     """Remove each byte inside a string of ``min_length`` bytes that a document with a smaller id holds too.
 
     One row per input row: ``doc_id``, the text's UTF-8 length ``n_bytes``, the maximal removed ``spans``
