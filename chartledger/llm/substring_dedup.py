@@ -15,6 +15,7 @@ Hashes only route strings. Whether two windows are equal is decided on their byt
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -40,6 +41,7 @@ BUCKET_BYTES = 4 * 1024 * 1024
 # An anchor with more segments than this is too frequent for one bucket.
 HOT_SEGMENTS = 65_536
 
+_CODEC = "zstd"
 _NULL_ID = np.iinfo(np.int64).max
 
 _ANCHORS = "block bigint, bucket bigint, anchors array<int>, counts array<int>"
@@ -61,7 +63,7 @@ class _Candidates(NamedTuple):
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=_CODEC, use_threads=False)
     for batch in batches:
         for part in text_slices(batch["text"], BLOCK_BYTES):
             sink = pa.BufferOutputStream()
@@ -154,7 +156,8 @@ class _Search:
         found = self._candidates(*_unpack_block(block["documents"][0]), replies)
         rows, bounds = _bucket_rows(block["block"][0], found.buckets)
         content, offsets = joined_bytes(found.strings)
-        rows["content"] = byte_strings(content, offsets[bounds])
+        pieces = (content[start:end] for start, end in pairwise(offsets[bounds]))
+        rows["content"] = pa.array([pa.compress(piece, _CODEC, asbytes=True) for piece in pieces], pa.binary())
         rows["windows"] = lists((np.diff(offsets) - self.length + 1).astype(np.int8), bounds)
         return pa.table(rows | {"doc_ids": lists(found.first_ids, bounds)})
 
@@ -182,9 +185,11 @@ class _Search:
     def find_seen_windows(self, bucket: pa.Table) -> pa.Table:
         """For each string, a mask of its windows that also occur under a smaller document id."""
         windows, bounds = flattened(bucket["windows"])
-        content, doc_ids = joined_bytes(bucket["content"].combine_chunks())[0], flattened(bucket["doc_ids"])[0]
+        offsets, doc_ids = offsets_of(windows.astype(np.int64) + self.length - 1), flattened(bucket["doc_ids"])[0]
+        pieces = zip(bucket["content"], np.diff(offsets[bounds]), strict=True)
+        content = b"".join(pa.decompress(piece.as_buffer(), size, _CODEC) for piece, size in pieces)
         # A string that several blocks send enters the collection once, under the least of their ids.
-        strings = byte_strings(content, offsets_of(windows.astype(np.int64) + self.length - 1)).dictionary_encode()
+        strings = byte_strings(np.frombuffer(content, np.uint8), offsets).dictionary_encode()
         members, first_ids = strings.indices.to_numpy(), np.full(len(strings.dictionary), _NULL_ID)
         np.minimum.at(first_ids, members, doc_ids)
         holders = self._first_holders(strings.dictionary, first_ids)
