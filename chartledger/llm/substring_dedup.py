@@ -91,7 +91,7 @@ def _recurring_anchors(bucket: pa.Table) -> pa.Table:
     same = pa.array(anchors).dictionary_encode().indices.to_numpy()
     totals = np.bincount(same, flattened(bucket["counts"])[0])[same]
     recurs = totals > 1
-    keys = bucket["bucket"][0].as_py() << 32 | anchors[recurs].view(np.uint32).astype(np.int64)
+    keys = (bucket["bucket"][0].as_py() << 32) | anchors[recurs].view(np.uint32).astype(np.int64)
     offsets = offsets_of(recurs)[offsets]
     columns = {"recurring": lists(keys, offsets), "is_hot": lists(totals[recurs] > HOT_SEGMENTS, offsets)}
     return pa.table({"block": bucket["block"], **columns}).filter(np.diff(offsets) > 0)
@@ -119,7 +119,8 @@ class _Search:
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket in the upper half, and 32 further bits of the hash in the lower."""
-        return ((hashes >> 32) * self.bucket_count >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+        buckets = ((hashes >> 32) * self.bucket_count) >> 32
+        return ((buckets << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
 
     def count_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +207,7 @@ class _Search:
         masks = np.where(found.doc_id > found.first_ids[found.string], whole[found.string], masks[found.string])
         is_start, bits = np.zeros(len(data), bool), masks.view(">u4").astype(np.uint32)
         for column in range(MAX_WINDOWS):
-            is_start[found.start[bits >> MAX_WINDOWS - 1 - column & 1 == 1] + column] = True
+            is_start[found.start[(bits & (1 << (MAX_WINDOWS - 1 - column))) != 0] + column] = True
 
         starts, ends = _spans(is_start, offsets, self.length)
         runs = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
