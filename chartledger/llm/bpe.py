@@ -3,12 +3,13 @@
 A task splits its texts into pieces and encodes each distinct piece once. Pieces of similar length are
 padded into one matrix. In each round every row merges its leftmost pair of minimum rank, found through
 a hash table of pairs, and the matrix is compacted: it loses a column, and the rows that are finished.
-Nothing is shuffled. The time for one piece grows with the square of its length.
+A very long piece fills several rows, so that its time stays linear. Nothing is shuffled.
 """
 
 import base64
 import os
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,7 @@ from chartledger.llm.arrays import (
     SLICE_BYTES,
     bounded_slices,
     byte_strings,
+    cut_ranges,
     flattened,
     joined_bytes,
     lists,
@@ -37,6 +39,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Every task gets a copy of the vocabulary, so its size is bounded.
 MAX_TOKENS = 2**20
 
+# A longer piece is cut into rows of so many bytes.
+ROW_BYTES = 512
+
 # The id of padding, and the rank of a pair that does not merge.
 _NONE = np.int32(MAX_TOKENS)
 
@@ -111,20 +116,57 @@ class Vocabulary:
             ranks[rows, changed] = self._pairs.look_up(ids[rows, changed], ids[rows, changed + 1])
         return result
 
+    def _padded(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A matrix of byte ids with one row for each of several consecutive strings."""
+        filled = np.arange(lengths.max() + 1) < lengths[:, None]
+        matrix = np.full(filled.shape, _NONE)
+        matrix[filled] = self._byte_ids[data]
+        return matrix
+
+    def _merged_lists(self, data: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
+        return [row[row != _NONE].tolist() for row in self._merged(self._padded(data, lengths))]
+
+    def _encode_long_piece(self, data: np.ndarray) -> list[int]:
+        """Merge the piece's rows side by side, and then mend the seams between them.
+
+        Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of theirs.
+        So it is enough to merge a seam anew as far out as a token on each side that stays as it was.
+        """
+
+        @cache
+        def merged_anew(*tokens: int) -> list[int]:
+            content, offsets = joined_bytes(self._tokens.take(list(tokens)))
+            return self._merged_lists(content, offsets[-1:])[0]
+
+        *_, lengths = cut_ranges(np.array([0]), np.array([len(data)]), ROW_BYTES)
+        ids, *rows = self._merged_lists(data, lengths)
+        for row in rows:
+            reach, left_holds, right_holds = 1, False, False
+            while not (left_holds and right_holds):
+                reach *= 2
+                seam = merged_anew(*ids[-reach:], *row[:reach])
+                left_holds = reach >= len(ids) or seam[0] == ids[-reach]
+                right_holds = reach >= len(row) or seam[-1] == row[reach - 1]
+            ids[-reach:] = seam + row[reach:]
+        return ids
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces and their offsets. A piece that is a token is taken whole."""
         data, offsets = joined_bytes(pieces)
         starts, lengths = offsets[:-1], np.diff(offsets)
         ids = np.full(len(data), _NONE)
         ids[starts] = pc.index_in(pieces.cast(pa.binary()), self._tokens).fill_null(_NONE).to_numpy()
-        buckets = np.where(ids[starts] == _NONE, np.ceil(2 * np.log2(lengths)), 0)
+        is_open, is_long = ids[starts] == _NONE, lengths > ROW_BYTES
+        buckets = np.where(is_open & ~is_long, np.ceil(2 * np.log2(lengths)), 0)
         for bucket in np.unique(buckets[buckets > 0]):
             members = np.flatnonzero(buckets == bucket)
             cells = ranges(starts[members], lengths[members])
-            filled = np.arange(lengths[members].max() + 1) < lengths[members, None]
-            matrix = np.full(filled.shape, _NONE)
-            matrix[filled] = self._byte_ids[data[cells]]
+            matrix = self._padded(data[cells], lengths[members])
+            filled = matrix != _NONE
             ids[cells] = self._merged(matrix)[filled]
+        for piece in np.flatnonzero(is_open & is_long):
+            tokens = self._encode_long_piece(data[offsets[piece] : offsets[piece + 1]])
+            ids[starts[piece] : starts[piece] + len(tokens)] = tokens
         return ids[ids != _NONE], offsets_of(ids != _NONE)[offsets]
 
     def encode(self, texts: pa.Array) -> pa.Array:

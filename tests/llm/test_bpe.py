@@ -1,10 +1,12 @@
 """Byte-pair encoding against the tiktoken library, and decoding as an exact round trip."""
 
 import base64
+import random
 import unicodedata
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartledger.llm import jobs
+from chartledger.llm import bpe, jobs
 from chartledger.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_tokens, encode_texts
 from tests.llm.builders import frame, odd_documents, with_columns
 
@@ -53,6 +55,27 @@ def test_any_texts_encode_like_the_library(vocabulary, encode, texts):
     assert vocabulary.decode(ids).to_pylist() == [(text or "").encode() for text in texts]
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), min_size=4, max_size=30, unique=True),
+    st.text("ab", min_size=10, max_size=80),
+    st.integers(1, 12),
+)
+def test_cutting_a_piece_into_rows_changes_no_id_under_any_ranks(tokens, text, row_bytes):
+    ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with patch.object(bpe, "ROW_BYTES", row_bytes):
+        assert Vocabulary(ranks).encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
+
+
+@pytest.mark.parametrize("alphabet", ["a", "-", "\n", "ACGT", "0123456789", "=-_*", "的一是不了人", "etaoinshrdlu"])
+def test_a_very_long_piece_encodes_like_the_library_in_narrow_matrices(vocabulary, encode, alphabet):
+    text = " " + "".join(random.Random(0).choices(alphabet, k=30_000))
+    with patch.object(vocabulary, "_merged", wraps=vocabulary._merged) as merged:
+        assert vocabulary.encode(pa.array([text, "next"])).to_pylist() == [encode(text), encode("next")]
+    assert max(call.args[0].shape[1] for call in merged.call_args_list) <= 4 * bpe.ROW_BYTES
+
+
 def test_every_assigned_character_is_split_like_the_library_does(vocabulary, encode):
     characters = (chr(point) for point in range(0x32000))
     texts = [f"{c}'s {c}1" for c in characters if unicodedata.category(c) not in ("Cn", "Cs")]
