@@ -1,11 +1,12 @@
 """What the licence scan knows: sentences of public licence texts and notices, and the rules over them."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 # A sentence is looked at only if its lower-case text has one of these stems.
 LEGAL_STEMS = (
     "licen", "copyright", "rights", "warrant", "permission", "permitted", "redistribut", "public domain",
-    "creative", "cc by", "cc-by", "cc0", "gpl", "endorse", "advertising", "liable",
+    "creative", "cc by", "cc-by", "cc0", "gpl", "gfdl", "endorse", "advertising", "liable", "software is provided",
 )
 
 # Spellings that mean the same, applied in this order once punctuation has become spaces.
@@ -16,6 +17,7 @@ EQUIVALENTS = {
     r"\b(?:gnu )?(?:affero general public license|affero gpl|agpl)\b": "agpl",
     r"\b(?:gnu )?(?:(?:lesser|library) general public license|lesser gpl|lgpl)\b": "lgpl",
     r"\b(?:gnu )?(?:general public license|gpl)\b": "gpl",
+    r"\b(?:gnu )?(?:free documentation license|gfdl)\b": "gfdl",
     r"\b(?:creative commons|creativecommons org licenses)\b": "cc",
     r"\battribution\b": "by",
     r"\bnon ?commercial\b": "nc",
@@ -26,7 +28,8 @@ EQUIVALENTS = {
 # Words that put a work under the licence named next, unless they are negated.
 _UNDER = (
     r"(?:(?<!not |never |no longer |n t |not be )"
-    r"(?:(?:licensed|released|distributed|published|available|provided|shared|modify it) under|subject to|governed by)"
+    r"(?:(?:licensed|released|distributed|published|available|provided|shared|modify it|modify this document) under"
+    r"|subject to|governed by)"
     r"(?: (?:the|an?|terms|and|conditions|of|either))*|spdx license identifier|^license)"
 )
 # The licence may be the second of two that are offered.
@@ -44,6 +47,7 @@ SENTENCES = {
     "MitNotice": r"copyright notice and this permission notice shall be included in all copies",
     "IscName": rf"{_GRANT}isc",
     "IscPermission": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or",
+    "NoConditions": r"without fee is hereby granted$",
     "AsIs": r"software is provided (?:by .{1,80} )?as is",
     "Bsd2Name": rf"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "Bsd3Name": rf"{_GRANT}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
@@ -53,16 +57,39 @@ SENTENCES = {
     "BsdAdvertising": r"all advertising materials mentioning features or use of this software must display",
     "BsdEndorsement": r"used to endorse or promote products derived from this software",
     "Apache2Name": rf"{_GRANT}apache (?:software )?(?:license )?2",
+    "Apache2Title": r"apache license 2\.0 january 2004",
     "ApacheCompliance": r"you may not use this file except in compliance with the license",
     "ApacheCopy": r"apache org licenses license 2\.0",
+    "ZlibName": rf"{_GRANT}zlib",
+    "ZlibPermission": r"permission is granted to anyone to use this software for any purpose including commercial",
+    "BoostName": rf"(?:{_GRANT}|^)(?:boost software license|bsl) 1\.0",
+    "Psf2Name": rf"(?:{_GRANT}|^)(?:python software foundation license|psf) 2",
+    "Artistic1Title": r"^the artistic license$",
+    "Artistic2Name": rf"(?:{_GRANT}|^the )artistic (?:license )?2\.0",
+    "Mpl11Name": rf"{_GRANT}(?:mozilla public license|mpl) 1\.1",
+    "MplPortions": r"portions created by (?:the initial developer )?are copyright",
     "Mpl2Name": rf"{_GRANT}(?:mozilla public license|mpl) 2",
+    "Epl1Name": rf"{_GRANT}(?:eclipse public license|epl) 1",
     "Epl2Name": rf"{_GRANT}(?:eclipse public license|epl) 2",
     "Gpl2Name": rf"{_GRANT}gpl{_BY_FSF} 2",
     "Gpl3Name": rf"{_GRANT}gpl{_BY_FSF} 3",
     "GplName": rf"{_GRANT}gpl(?!{_BY_FSF} [23])",
+    "Lgpl2Name": rf"{_GRANT}lgpl{_BY_FSF} 2(?!\.1)",
     "Lgpl21Name": rf"{_GRANT}lgpl{_BY_FSF} 2\.1",
     "Lgpl3Name": rf"{_GRANT}lgpl{_BY_FSF} 3",
     "Agpl3Name": rf"{_GRANT}agpl{_BY_FSF} 3",
+    "Gfdl12Name": rf"{_GRANT}gfdl 1\.2",
+    "Gfdl13Name": rf"{_GRANT}gfdl 1\.3",
+    "Gpl2Title": r"gpl 2 june 1991",
+    "Gpl3Title": r"gpl 3 29 june 2007",
+    "Lgpl2Title": r"lgpl 2 june 1991",
+    "Lgpl21Title": r"lgpl 2\.1 february 1999",
+    "Lgpl3Title": r"lgpl 3 29 june 2007",
+    "Agpl3Title": r"agpl 3 19 november 2007",
+    "Gfdl12Title": r"gfdl 1\.2 november 2002",
+    "Gfdl13Title": r"gfdl 1\.3 3 november 2008",
+    "VerbatimCopies": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "BlankCopyright": r"copyright c (?:year|yyyy|19yy) (?:name of author|your name)",
     "OrLater": r"or (?:at your option )?any later version|\d or later",
     "Cc0Name": rf"{_GRANT}(?:cc )?(?:cc0|cc zero)",
     "CcByName": rf"{_GRANT}cc by(?! (?:nc|sa|nd)\b)",
@@ -88,11 +115,21 @@ class Rule(NamedTuple):
 
 
 _GNU_LICENSES = (
-    ("AGPL-3.0", "copyleft", "Agpl3Name"),
-    ("GPL-3.0", "copyleft", "Gpl3Name"),
-    ("GPL-2.0", "copyleft", "Gpl2Name"),
-    ("LGPL-3.0", "weak_copyleft", "Lgpl3Name"),
-    ("LGPL-2.1", "weak_copyleft", "Lgpl21Name"),
+    ("AGPL-3.0", "copyleft", "Agpl3"),
+    ("GPL-3.0", "copyleft", "Gpl3"),
+    ("GPL-2.0", "copyleft", "Gpl2"),
+    ("LGPL-3.0", "weak_copyleft", "Lgpl3"),
+    ("LGPL-2.1", "weak_copyleft", "Lgpl21"),
+    ("LGPL-2.0", "weak_copyleft", "Lgpl2"),
+    ("GFDL-1.3", "copyleft", "Gfdl13"),
+    ("GFDL-1.2", "copyleft", "Gfdl12"),
+)
+# A whole licence text ends with a blank notice, which is only an example and grants no later version.
+_GNU_FORMS = (
+    ("-only", "{}Title Copyright? VerbatimCopies"),
+    ("-only", "BlankCopyright {}Name OrLater"),
+    ("-or-later", "{}Name OrLater"),
+    ("-only", "{}Name"),
 )
 _CC_LICENSES = (
     ("CC-BY", "permissive", "CcByName"),
@@ -102,13 +139,12 @@ _CC_LICENSES = (
     ("CC-BY-NC-SA", "restricted", "CcByNcSaName"),
     ("CC-BY-NC-ND", "restricted", "CcByNcNdName"),
 )
+_CC_FORMS = (("-4.0", "{} Cc4"), ("-3.0", "{} Cc3"), ("", "{}"))
 
 
-def _variants(licenses: tuple[tuple[str, str, str], ...], endings: dict[str, str]) -> list[Rule]:
+def _variants(licenses: Sequence[tuple[str, str, str]], forms: Sequence[tuple[str, str]]) -> list[Rule]:
     return [
-        Rule(name + suffix, category, f"{sentence} {ending}")
-        for name, category, sentence in licenses
-        for suffix, ending in endings.items()
+        Rule(name + suffix, category, form.format(stem)) for name, category, stem in licenses for suffix, form in forms
     ]
 
 
@@ -120,15 +156,26 @@ _OPEN_RULES = (
     Rule("BSD-2-Clause", "permissive", "Bsd2Name"),
     Rule("MIT", "permissive", "MitPermission MitNotice AsIs?"),
     Rule("MIT", "permissive", "MitName"),
+    Rule("0BSD", "permissive", "IscPermission NoConditions AsIs"),
     Rule("ISC", "permissive", "IscPermission AsIs"),
     Rule("ISC", "permissive", "IscName"),
     Rule("Apache-2.0", "permissive", "Apache2Name ApacheCompliance? ApacheCopy?"),
     Rule("Apache-2.0", "permissive", "ApacheCompliance ApacheCopy"),
+    Rule("Apache-2.0", "permissive", "Apache2Title"),
+    Rule("Zlib", "permissive", "AsIs? ZlibPermission"),
+    Rule("Zlib", "permissive", "ZlibName"),
+    Rule("BSL-1.0", "permissive", "BoostName"),
+    Rule("PSF-2.0", "permissive", "Psf2Name"),
+    Rule("Artistic-1.0", "weak_copyleft", "Artistic1Title"),
+    Rule("Artistic-2.0", "weak_copyleft", "Artistic2Name"),
+    Rule("MPL-1.1", "weak_copyleft", "Mpl11Name"),
+    Rule("MPL-1.1", "weak_copyleft", "MplPortions Copyright? AllRightsReserved"),
     Rule("MPL-2.0", "weak_copyleft", "Mpl2Name"),
+    Rule("EPL-1.0", "weak_copyleft", "Epl1Name"),
     Rule("EPL-2.0", "weak_copyleft", "Epl2Name"),
-    *_variants(_GNU_LICENSES, {"-or-later": "OrLater", "-only": ""}),
+    *_variants(_GNU_LICENSES, _GNU_FORMS),
     Rule("GPL-1.0-or-later", "copyleft", "GplName"),
-    *_variants(_CC_LICENSES, {"-4.0": "Cc4", "-3.0": "Cc3", "": ""}),
+    *_variants(_CC_LICENSES, _CC_FORMS),
     Rule("CC0-1.0", "public_domain", "Cc0Name"),
     Rule("Unlicense", "public_domain", "UnlicenseGrant PublicDomain"),
     Rule("LicenseRef-PublicDomain", "public_domain", "PublicDomain"),

@@ -78,3 +78,30 @@ def test_the_sample_has_the_licences_that_its_lines_state(spark, sample_dir, sam
     texts = {doc["doc_id"]: doc["text"].lower() for doc in sample_documents}
     expected = {i: {name for name, notice in notices.items() if notice.lower() in text} for i, text in texts.items()}
     assert {row.doc_id: set(row.licenses) for row in jobs.license_scan(spark, sample_dir).collect()} == expected
+
+
+def test_whole_licence_texts_are_known_by_their_titles_and_not_by_their_sample_notices(spark):
+    verbatim = (
+        "\n\nCopyright (C) 2007 Free Software Foundation, Inc.\n"
+        "Everyone is permitted to copy and distribute verbatim copies\nof this license document."
+    )
+    notice = (
+        "\n\nYou can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    cases = {
+        "Apache License\nVersion 2.0, January 2004\n\nTERMS AND CONDITIONS": ["Apache-2.0"],
+        f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007{verbatim}": ["LGPL-3.0-only"],
+        f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991{verbatim}": ["LGPL-2.0-only"],
+        f"GNU Free Documentation License\nVersion 1.3, 3 November 2008{verbatim}": ["GFDL-1.3-only"],
+        f"Copyright (C) <year>  <name of author>{notice}": ["GPL-3.0-only"],
+        f"Copyright (C) 2020 The authors{notice}": ["GPL-3.0-or-later"],
+        f"{isc}hereby granted.\n\nTHE SOFTWARE IS PROVIDED AS IS.": ["0BSD"],
+        f"{isc}hereby granted, provided that this notice appears.\n\nTHE SOFTWARE IS PROVIDED AS IS.": ["ISC"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "The contents of this file are subject to the Mozilla Public License Version 1.1.": ["MPL-1.1"],
+        "The talk was about the GNU General Public License, version 2, June 1991.": [],
+    }
+    rows = scan_licenses(frame(spark, list(enumerate(cases)))).collect()
+    assert {row.text: row.licenses for row in rows} == cases
