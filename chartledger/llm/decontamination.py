@@ -1,6 +1,6 @@
 """Find training documents that hold a test item, verbatim or edited, by seeding and aligning.
 
-1. The word n-grams of the items are counted in the whole corpus. The rare ones become seeds.
+1. Every word n-gram of an item is a seed, however common: it may be the only one that an edited copy keeps.
 2. The passages around seeds are joined to the items with the same seed.
 3. Each such pair is scored by local alignment.
 
@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.functions.columns import computed, each, named
+from chartledger.functions.columns import computed, named
 from chartledger.llm.alignment import MATCH, local_alignment_scores
 from chartledger.llm.arrays import GOLDEN, byte_strings, lists, mixed, offsets_of, ranges, text_slices
-from chartledger.llm.frames import DOCUMENT_KEY, document_key, join_documents, stored, unpacked
+from chartledger.llm.frames import DOCUMENT_KEY, document_key, join_documents, unpacked
 from chartledger.llm.words import Words, WordSplitter
 from chartledger.operators.sizing import broadcast_if_small
 from chartledger.sources.scratch import written
@@ -32,11 +32,6 @@ PART_WORDS = 64
 # An alignment must be worth so many equal words, or else the whole item.
 MIN_EVIDENCE_WORDS = 8
 
-# An n-gram is no seed if it occurs more often than this per word of the corpus and is among this share of
-# its item's commonest. So an item keeps its seeds even if it has leaked into a great many documents.
-COMMON_RATE = 1e-7
-COMMONEST_SHARE = 0.25
-
 _FILTER_CELLS = 2**20
 _STEP_PAIRS = 256
 
@@ -102,13 +97,6 @@ class _Reader:
             parts = items.take(rows).append_column("item_words", self._excerpts(words, starts, lengths))
             yield parts.append_column("grams", lists(grams[ranges(starts, gram_counts)], offsets_of(gram_counts)))
 
-    def count_grams(self, batches: Iterator[pa.RecordBatch], wanted: _BloomFilter) -> Iterator[pa.RecordBatch]:
-        """Partial counts of the wanted n-grams, and under a null n-gram of all words."""
-        for _, words, grams in self._slices(batches):
-            found, counts = np.unique(grams[self._hits(words, grams, wanted)[0]], return_counts=True)
-            found = pa.concat_arrays([pa.array(found), pa.nulls(1, pa.int64())])
-            yield pa.record_batch({"gram": found, "count": np.append(counts, len(grams))})
-
     def cut_passages(self, batches: Iterator[pa.RecordBatch], seeds: _BloomFilter) -> Iterator[pa.RecordBatch]:
         """The seeds in each stretch of a part's length, with enough words around to hold any alignment."""
         for docs, words, grams in self._slices(batches):
@@ -129,19 +117,6 @@ def _align(items: pa.Array, passages: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(scores))
 
 
-def _rare_seeds(docs: DataFrame, parts: DataFrame, reader: _Reader) -> DataFrame:
-    """The n-grams that lead to each ``part``."""
-    grams = parts.selectExpr("part", "explode(array_distinct(grams)) AS gram")
-    wanted = _filter_of(grams)
-    counts = docs.select("text").mapInArrow(lambda rows: reader.count_grams(rows, wanted), "gram bigint, count bigint")
-    counts = counts.groupBy("gram").agg(*each("sum", "count"))
-    counts, corpus = stored(counts, "gram-counts", words="coalesce(sum(IF(gram IS NULL, count, 0)), 0)")
-    commonness = F.cume_dist().over(Window.partitionBy("part").orderBy(F.desc("count"), "gram"))
-    ranked = grams.join(counts, "gram", "left").withColumn("commonness", commonness)
-    is_rare = (F.col("count") <= COMMON_RATE * corpus["words"]) | (F.col("commonness") > COMMONEST_SHARE)
-    return ranked.where(is_rare & (F.col("count") > 0)).select("part", "gram")
-
-
 def find_contamination(
     docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY, seed_words: int = SEED_WORDS
 ) -> DataFrame:
@@ -149,13 +124,14 @@ def find_contamination(
 
     The items have an ``item_id`` and a ``text``. Words are runs of letters, marks and digits, in any case.
     The similarity is the best local alignment's score, over that of a verbatim copy. A copy is found if it
-    keeps one seed of the item intact. Null texts and items shorter than a seed match nothing.
+    keeps any ``seed_words`` successive words of the item intact, whatever else the corpus holds. Null texts
+    and items shorter than a seed match nothing.
     """
     reader = _Reader(WordSplitter("LMN"), seed_words)
     parts = items.selectExpr("bigint(item_id)", "text").distinct()
     parts = parts.mapInArrow(reader.cut_items, "item_id bigint, item_words binary, grams array<bigint>")
     parts = written(parts.withColumn("part", F.monotonically_increasing_id()), "items")
-    seeds = broadcast_if_small(_rare_seeds(docs, parts, reader))
+    seeds = broadcast_if_small(parts.selectExpr("part", "explode(array_distinct(grams)) AS gram"))
 
     wanted = _filter_of(seeds)
     passages = docs.select(*document_key(), "text").mapInArrow(

@@ -52,6 +52,19 @@ def test_edited_copies_score_as_if_every_pair_were_aligned(spark, monkeypatch, b
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == {k: s for k, s in scores.items() if s >= 0.5}
 
 
+@pytest.mark.parametrize(("copies", "verbatim"), [(1, 0), (1000, 0), (1000, 1)])
+def test_copies_that_keep_few_trigrams_are_found_however_many_there_are(spark, copies, verbatim):
+    # The leak is made up for the test: with every fourth word replaced, it keeps a quarter of the trigrams.
+    item = prose(600, 42)
+    leak = " ".join("other" if place % 4 == 3 else word for place, word in enumerate(item.split()))
+    texts = [leak] * copies + [item] * verbatim + [" ".join(item.split()[:3])]
+    documents = [(number, f"{prose(1000 + number, 5)} {text}") for number, text in enumerate(texts)]
+    scores = {doc_id: textbook_score(item.split(), text.split()) / (2 * 42) for doc_id, text in documents}
+    found = find_contamination(frame(spark, documents), frame(spark, [(1, item)], "item_id")).collect()
+    assert len(found) == copies + verbatim
+    assert {row.doc_id: row.similarity for row in found} == {k: s for k, s in scores.items() if s >= 0.5}
+
+
 def test_widely_leaked_and_long_items_are_found_and_clean_rows_stay(spark):
     common, long = "which of the following is true", prose(2, 500)
     items = [(1, f"{common} {prose(1, 20)}"), (2, long), (3, None), (4, "two words"), (None, prose(5, 9))]
