@@ -13,7 +13,9 @@ from chartledger.llm.frames import DOCUMENT_KEY, document_key, join_documents, s
 from chartledger.llm.suffix_array import lcp_intervals, suffix_array
 from chartledger.sources.scratch import written
 
-MIN_LINES = 3
+# Every repeated run counts, as headers and footers are often one line. The characters matter only to a
+# caller who asks for more lines.
+MIN_LINES = 1
 MIN_CHARS = 100
 
 
@@ -109,7 +111,9 @@ def _cuts(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every row, with the later copies of repeated runs of lines deleted from its ``text``.
 
-    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so a short heading may recur.
+    By default no later copy of any line stays. To let short headings recur, raise ``min_lines``: a run
+    counts if it has so many lines or ``min_chars`` characters.
+
     A copy is later if the run also starts in a preferred document, or further up in the same one; equal
     ids are ordered by a hash of the text. Lines are compared without surrounding ASCII white space.
     Blank lines do not interrupt a run, and are deleted only inside one.

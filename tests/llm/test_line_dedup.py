@@ -69,12 +69,20 @@ def test_a_hand_worked_corpus_keeps_first_copies_and_short_repeats(spark):
         (4, "z\nz\nz\nz\nz"),
     ]
     docs = with_columns(frame(spark, documents), "lines", "row", "text_hash", "N_LINES")
-    rows = {row.doc_id: row for row in remove_repeated_lines(docs).collect()}
+    rows = {row.doc_id: row for row in remove_repeated_lines(docs, min_lines=3).collect()}
     texts = {1: documents[1][1], 2: "intro\nend", 3: f"a\nb\nother\nmore\n{long[1:]}", 4: "z"}
     assert {doc_id: row.text for doc_id, row in rows.items()} == texts
     assert rows[2] == (2, "intro\nend", "lines", "row", "text_hash", 7, [1, 2, 3, 4, 5], 4)
 
 
+def test_short_headers_and_footers_stay_only_in_their_first_document(spark):
+    bodies = [prose(number, 8) for number in range(30)]
+    documents = [(number, f"Home\n{body}\nContact\n\nTop") for number, body in enumerate(bodies)]
+    documents += [(30, "first\ntwice"), (31, "twice\nsecond")]
+    texts = {row.doc_id: row.text for row in remove_repeated_lines(frame(spark, documents)).collect()}
+    assert texts == dict(enumerate(bodies)) | {0: documents[0][1], 30: "first\ntwice", 31: "second"}
+
+
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 100), (4, 9)])
 def test_random_and_odd_documents_match_a_plain_search(spark, min_lines, min_chars):
     draw = random.Random(min_lines)
