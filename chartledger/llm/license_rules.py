@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-# A sentence is looked at only if its lower-case text has one of these stems.
+# A sentence whose lower-case text has one of these stems is legal, whether it is known or not.
 LEGAL_STEMS = (
     "licen", "copyright", "rights", "warrant", "permission", "permitted", "redistribut", "public domain",
-    "creative", "cc by", "cc-by", "cc0", "gpl", "gfdl", "endorse", "advertising", "liable", "software is provided",
+    "creative", "cc by", "cc0", "gpl", "gfdl", "endorse", "advertising", "liable", "software is provided",
 )
 
 # Spellings that mean the same, applied in this order once punctuation has become spaces.
@@ -26,10 +26,12 @@ EQUIVALENTS = {
 }
 
 # Words that put a work under the licence named next, unless they are negated.
+_GRANT_PHRASES = (
+    "licensed under", "released under", "distributed under", "published under", "available under", "provided under",
+    "shared under", "modify it under", "modify this document under", "subject to", "governed by",
+)
 _UNDER = (
-    r"(?:(?<!not |never |no longer |n t |not be )"
-    r"(?:(?:licensed|released|distributed|published|available|provided|shared|modify it|modify this document) under"
-    r"|subject to|governed by)"
+    rf"(?:(?<!not |never |no longer |n t |not be )(?:{'|'.join(_GRANT_PHRASES)})"
     r"(?: (?:the|an?|terms|and|conditions|of|either))*|spdx license identifier|^license)"
 )
 # The licence may be the second of two that are offered.
@@ -102,6 +104,13 @@ SENTENCES = {
     "Cc4": r"(?:by|nc|sa|nd) 4\.0",
 }
 
+# These only add to a notice in the same sentence. Alone, as in "needs Python 3 or later", they state nothing.
+QUALIFIERS = ("OrLater", "Cc3", "Cc4")
+
+# Every other known sentence has a legal stem or one of these. Plain prose has them too, so they make a
+# sentence legal only if it is known.
+NOTICE_STEMS = (*_GRANT_PHRASES, "hereby granted", "bsl", "psf")
+
 # What a licence allows, from the most to the least.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 

@@ -5,6 +5,7 @@ ordered rules (German, Manabe and Inoue, "A sentence-matching method for automat
 of source code files", 2010). The scan is one projection of built-in functions and shuffles nothing.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -13,7 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.llm.frames import packed, unpacked
-from chartledger.llm.license_rules import CATEGORIES, EQUIVALENTS, LEGAL_STEMS, RULES, SENTENCES, Rule
+from chartledger.llm.license_rules import (
+    CATEGORIES,
+    EQUIVALENTS,
+    LEGAL_STEMS,
+    NOTICE_STEMS,
+    QUALIFIERS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 # The identifier of a sentence that has a legal word but is not known. It interrupts any rule.
 UNKNOWN = "Unknown"
@@ -21,9 +31,21 @@ UNKNOWN = "Unknown"
 # A sentence ends at a stop before white space, except after some abbreviations, or at a line without words.
 _SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[ \t\r*#/;-]*\n"
 
+# What normalisation turns into the space between two words.
+_WORD_GAP = r"[^\p{L}\p{N}]+"
 
-def _is_legal(text: Column, stems: Sequence[str]) -> Column:
-    return reduce(or_, map(text.contains, stems))
+# Identifiers that do not make a sentence legal.
+_NO_NOTICE = rf"^(?: ?(?:{'|'.join([UNKNOWN, *QUALIFIERS])}))+$"
+
+
+def _has_stem(text: Column, stems: Sequence[str]) -> Column:
+    """Whether a lower-case text has a stem, whose words may be parted by line breaks and comment marks too."""
+
+    def has(words: list[str]) -> Column:
+        present = text.contains(max(words, key=len))
+        return present & text.rlike(_WORD_GAP.join(map(re.escape, words))) if len(words) > 1 else present
+
+    return reduce(or_, (has(stem.split(" ")) for stem in stems))
 
 
 def normalised(sentence: Column) -> Column:
@@ -40,6 +62,22 @@ def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     return F.regexp_replace(found, "^$", UNKNOWN)
 
 
+def _sequence(text: Column, known: Mapping[str, str], stems: Sequence[str]) -> Column:
+    """The identifiers of a lower-case text's legal sentences, each led by a space."""
+
+    def read(sentence: Column) -> Column:
+        return F.struct(_has_stem(sentence, stems).alias("legal"), normalised(sentence).alias("words"))
+
+    def identified(sentence: Column) -> Column:
+        return F.struct(sentence.legal.alias("legal"), _identifiers(sentence.words, known).alias("ids"))
+
+    all_stems = (*stems, *NOTICE_STEMS)
+    candidates = F.filter(F.split(text, _SENTENCE_END), lambda sentence: _has_stem(sentence, all_stems))
+    found = F.transform(F.transform(candidates, read), identified)
+    legal = F.filter(found, lambda sentence: sentence.legal | ~sentence.ids.rlike(_NO_NOTICE))
+    return F.when(_has_stem(text, all_stems), F.concat(F.lit(" "), F.array_join(legal["ids"], " "))).otherwise("")
+
+
 def _marked(sequence: Column, rules: Sequence[Rule]) -> Column:
     """A sequence of identifiers, each led by a space, with every rule's matches replaced by ``#<rule number>``."""
     for number, rule in enumerate(rules):
@@ -61,10 +99,7 @@ def scan_licenses(
     of their categories; it is ``unknown`` for legal sentences that match no rule, and ``none`` without
     any, as for a null or empty text.
     """
-    text = F.col("lowered")
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: _is_legal(sentence, stems))
-    found = F.transform(F.transform(legal, normalised), lambda sentence: _identifiers(sentence, sentences))
-    sequence = F.when(_is_legal(text, stems), F.concat(F.lit(" "), F.array_join(found, " "))).otherwise("")
+    sequence = _sequence(F.col("lowered"), sentences, stems)
     rows = packed(docs, F.lower("text").alias("lowered")).select("row", sequence.alias("sequence"))
 
     matched = F.regexp_extract_all(_marked(F.col("sequence"), rules), F.lit(r"#(\d+)")).cast("array<int>")

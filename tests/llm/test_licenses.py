@@ -61,6 +61,25 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert not uses_python(scanned)
 
 
+def test_notices_need_no_legal_word_and_may_wrap_anywhere(spark):
+    cases = {
+        "Released under MIT.": (["MIT"], "permissive"),
+        "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+        "Available under MPL 2.0.": (["MPL-2.0"], "weak_copyleft"),
+        "This text is in the public\ndomain.": (["LicenseRef-PublicDomain"], "public_domain"),
+        " * This file is in the public\r\n * domain.": (["LicenseRef-PublicDomain"], "public_domain"),
+        "# Its use is governed\n# by the EPL v2.": (["EPL-2.0"], "weak_copyleft"),
+        "BSL-1.0": (["BSL-1.0"], "permissive"),
+        "PSF 2": (["PSF-2.0"], "permissive"),
+        "Not released under MIT.": ([], "none"),
+        "Seats are available under the roof. Fares are subject to a rise by 3.0 percent.": ([], "none"),
+        "Released under GPLv2. It needs Python 3 or later.": (["GPL-2.0-only"], "copyleft"),
+        MIT.replace("\n\n", " Dates are subject to change. "): (["MIT"], "permissive"),
+    }
+    rows = scan_licenses(frame(spark, enumerate(cases))).collect()
+    assert {row.text: (row.licenses, row.license_category) for row in rows} == cases
+
+
 def test_odd_rows_state_no_licence(spark):
     scanned = scan_licenses(with_columns(frame(spark, odd_documents()), "sequence", "row", "licenses"))
     expected = Counter(repr((*document, "sequence", "row", [], "none", [])) for document in odd_documents())
