@@ -36,6 +36,14 @@ def taste_groups(known: DataFrame) -> DataFrame:
     return broadcast_if_small(with_group_size(buckets, ["bucket"], "charts").where("charts > 1"))
 
 
+def _wanted_places(needs: DataFrame) -> DataFrame:
+    """One row per ``place`` up to ``needed``.
+
+    Spark takes these rows to be as few as before they were repeated, and without the hint would broadcast them.
+    """
+    return repeat_rows(needs, "needed", "place").hint("merge")
+
+
 def _group_trends(known: DataFrame, needs: DataFrame, track_count: int) -> DataFrame:
     """Per chart and group, the tracks with the highest ``trend`` there: as many as the chart needs.
 
@@ -43,16 +51,16 @@ def _group_trends(known: DataFrame, needs: DataFrame, track_count: int) -> DataF
     """
     groups = taste_groups(known)
     trend = named(trend=f"round(sum(freshness) / (max(charts) + {PRIOR_CHARTS}), 9)")
-    trends = known.join(groups, list(CHART)).groupBy("bucket", "track_id").agg(*trend)
+    trends = known.hint("merge").join(groups, list(CHART)).groupBy("bucket", "track_id").agg(*trend)
     ordered = number_rows(trends, ["bucket"], [F.desc("trend"), "track_id"], "place", track_count)
-    wanted = repeat_rows(needs.join(groups, list(CHART)), "needed", "place")
+    wanted = _wanted_places(needs.join(groups, list(CHART)))
     return wanted.join(ordered, ["bucket", "place"]).select(*CHART_TRACK, "trend")
 
 
 def _overall_favourites(tracks: Sized, needs: DataFrame) -> DataFrame:
     """Per chart, as many of the freshest tracks of all as it needs."""
     ordered = number_rows(tracks.rows, [], [F.desc("freshness"), "track_id"], "place", tracks.row_count)
-    return repeat_rows(needs, "needed", "place").join(broadcast_if_small(ordered.drop("freshness")), "place")
+    return _wanted_places(needs).join(broadcast_if_small(ordered.drop("freshness")), "place")
 
 
 def next_entries(entries: DataFrame, cutoff: date, count: int = 10) -> DataFrame:

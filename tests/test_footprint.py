@@ -1,8 +1,16 @@
 """What jobs put on disk, on the driver and into a single task stays bounded."""
 
+import re
+
+import pytest
+
+from chartledger.catalog import all_queries
+from chartledger.operators import sizing
 from chartledger.quality import repair
 from tests.builders import frame, march, snapshot, values
 
+QUERIES = all_queries()
+
 
 def test_only_snapshots_with_repeats_are_ranked_for_their_first_copies(spark, monkeypatch):
     ranked, top_k = [], repair.top_k
@@ -13,3 +21,12 @@ def test_only_snapshots_with_repeats_are_ranked_for_their_first_copies(spark, mo
     expected = frame(spark, clean + snapshot(march(2), "AB") + reloaded[1:])
     assert values(kept, *kept.columns) == values(expected, *expected.columns)
     assert ranked == [4]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [sizing.BROADCAST_BYTES, -1])
+def test_the_places_that_charts_want_filled_are_never_broadcast(spark, messy_dir, capsys, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+    QUERIES["recommend_next_entries"](spark, messy_dir).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[bucket#\w+, place#", plan)
+    assert not re.search(r"BroadcastHashJoin .*place#.*BuildLeft", plan)
