@@ -1,12 +1,17 @@
 """What jobs put on disk, on the driver and into a single task stays bounded."""
 
 import re
+import time
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 
 from chartledger.catalog import all_queries
+from chartledger.models.history import live_rank_history
 from chartledger.operators import sizing
 from chartledger.quality import repair
+from chartledger.session import shuffles_released
 from tests.builders import frame, march, snapshot, values
 
 QUERIES = all_queries()
@@ -30,3 +35,25 @@ def test_the_places_that_charts_want_filled_are_never_broadcast(spark, messy_dir
     plan = capsys.readouterr().out
     assert re.search(r"SortMergeJoin \[bucket#\w+, place#", plan)
     assert not re.search(r"BroadcastHashJoin .*place#.*BuildLeft", plan)
+
+
+def test_counting_the_rank_history_view_shuffles_the_titles_only_to_fold_them(messy_raw, capsys):
+    live_rank_history(messy_raw).groupBy("country").count().explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", capsys.readouterr().out, re.MULTILINE)
+    assert sum("track_name" in columns for columns in shuffled) == 1
+
+
+def test_released_shuffles_leave_no_files_and_no_setting_behind(spark, tmp_path):
+    def shuffle_files() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
+
+    earlier = shuffle_files()
+    with shuffles_released(spark):
+        spark.range(1_000).repartition(3).write.parquet(str(tmp_path / "inside"))
+    deadline = time.monotonic() + 20
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+
+    outside = spark.range(1_000).repartition(3)
+    assert len(outside.collect()) == 1_000 and shuffle_files() - earlier
