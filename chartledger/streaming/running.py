@@ -59,12 +59,15 @@ def replay(
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    parts = rows.select(*columns, slice_number(rows, arrival, deliveries).alias("delivery"))
-    parts.write.options(**write_options).partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    delivery, schema = slice_number(rows, arrival, deliveries), rows.select(*columns).schema
 
     folder.make("watched")
-    watched = spark.readStream.schema(rows.select(*columns).schema).option("recursiveFileLookup", "true")
-    for delivery in folder.names("waiting"):
-        if delivery.startswith("delivery="):
-            folder.move(f"waiting/{delivery}", f"watched/{delivery}")
+    watched = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    for number in range(deliveries):
+        # One write for all deliveries would sort the whole rows by delivery, and spill them many times their size.
+        waiting = f"waiting/delivery={number}"
+        part = rows.where(delivery == number).select(*columns)
+        part.write.options(**write_options).parquet(f"{folder.path}/{waiting}")
+        if not spark.read.schema(schema).parquet(f"{folder.path}/{waiting}").isEmpty():
+            folder.move(waiting, f"watched/delivery={number}")
             follow(watched.parquet(f"{folder.path}/watched")).awaitTermination()

@@ -6,12 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark import SparkFiles
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from chartledger.catalog import all_queries
 from chartledger.models.history import live_rank_history
 from chartledger.operators import sizing
 from chartledger.quality import repair
 from chartledger.session import shuffles_released
+from chartledger.streaming.running import replay
 from tests.builders import frame, march, snapshot, values
 
 QUERIES = all_queries()
@@ -57,3 +60,16 @@ def test_released_shuffles_leave_no_files_and_no_setting_behind(spark, tmp_path)
 
     outside = spark.range(1_000).repartition(3)
     assert len(outside.collect()) == 1_000 and shuffle_files() - earlier
+
+
+@pytest.mark.parametrize("arrival, expected", [("id % 3", [[0, 3], [1, 4], [2, 5]]), ("0", [[0, 1, 2, 3, 4, 5]])])
+def test_a_replay_delivers_every_row_without_a_sorting_write(spark, tmp_path, monkeypatch, arrival, expected):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("A partitioned write sorts its rows"))
+    batches = []
+
+    def follow(stream):
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True)
+        return writer.foreachBatch(lambda batch, _: batches.append(values(batch, "id"))).start()
+
+    replay(spark.range(6), F.expr(arrival), ["id"], follow)
+    assert batches == expected
