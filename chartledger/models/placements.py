@@ -93,19 +93,19 @@ def merge_repeats(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*PLACEMENT).agg(*each("min", *others), *named(row_count="count(*)"))
 
 
-def merge_on_timelines(entries: DataFrame, is_crowded: bool) -> DataFrame:
+def merge_on_timelines(entries: DataFrame, is_crowded: bool, row_count: int = 0) -> DataFrame:
     """``merge_repeats`` for numbered entries, which end up on their timelines.
 
     Without crowded tracks the merge takes only the one shuffle and sort that the timelines need anyway.
     """
     if is_crowded:
-        return on_timelines(merge_repeats(entries))
+        return on_timelines(merge_repeats(entries), row_count)
     merged = computed(
         **{name: f"min({name}) OVER ({snapshot_at(0)})" for name in _MERGED if name in entries.columns},
         row_count=f"count(*) OVER ({snapshot_at(0)})",
         is_repeat=f"lag(snapshot_number) OVER ({TIMELINE}) <=> snapshot_number",
     )
-    return on_timelines(entries).withColumns(merged).where("NOT is_repeat").drop("is_repeat")
+    return on_timelines(entries, row_count).withColumns(merged).where("NOT is_repeat").drop("is_repeat")
 
 
 def placements_of(raw: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
@@ -117,7 +117,8 @@ def placements_of(raw: DataFrame, calendar: DataFrame | None = None) -> DataFram
     headers = plan_shards(placement_calendar(raw) if calendar is None else calendar)
     is_crowded = headers.totals["may_be_crowded"] and has_crowded_tracks(rows)
     entries = entries_under(rows, headers) if is_crowded else entries_for_timelines(rows, headers)
-    return merge_on_timelines(entries.drop(*set(STAGED_COLUMNS) - set(PLACEMENT_COLUMNS)), is_crowded)
+    unused = set(STAGED_COLUMNS) - set(PLACEMENT_COLUMNS)
+    return merge_on_timelines(entries.drop(*unused), is_crowded, headers.totals["rows"])
 
 
 def leading_placements(raw: DataFrame, depth: int, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chartledger.catalog import all_queries
-from chartledger.models.history import live_rank_history
+from chartledger.models.history import live_rank_history, track_history
+from chartledger.models.placements import placements_of
 from chartledger.operators import sizing
 from chartledger.quality import repair
 from chartledger.session import shuffles_released
+from chartledger.sources.inputs import read_raw_entries
 from chartledger.streaming.running import replay
-from tests.builders import frame, march, snapshot, values
+from tests.builders import frame, largest_task_share, march, snapshot, values, write_data_folder
 
 QUERIES = all_queries()
 
@@ -73,3 +75,19 @@ def test_a_replay_delivers_every_row_without_a_sorting_write(spark, tmp_path, mo
 
     replay(spark.range(6), F.expr(arrival), ["id"], follow)
     assert batches == expected
+
+
+@pytest.fixture
+def many_tasks_dir(tmp_path, monkeypatch) -> str:
+    """A data folder of 1,800 raw rows, which call for 30 tasks."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", 60)
+    lists = {1: "ABC", 2: "BCD", 10: "DAB"}
+    loads = (snapshot(march(day), lists[day], country=f"c{number}") for number in range(200) for day in lists)
+    return write_data_folder(tmp_path, [row for load in loads for row in load])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [sizing.BROADCAST_BYTES, -1])
+@pytest.mark.parametrize("model", [placements_of, track_history])
+def test_timelines_get_as_many_tasks_as_their_rows_call_for(spark, many_tasks_dir, monkeypatch, model, broadcast_bytes):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+    assert largest_task_share(model(read_raw_entries(spark, many_tasks_dir))) < 0.1
