@@ -90,7 +90,7 @@ def artist_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a few artists dominate each snapshot."""
-    return shares.artist_dominance(_placements(spark, data_dir))
+    return shares.artist_dominance(read_raw_entries(spark, data_dir))
 
 
 def genre_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

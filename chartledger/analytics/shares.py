@@ -10,9 +10,15 @@ from chartledger.functions.columns import computed, each, named
 from chartledger.functions.movement import rank_points
 from chartledger.keys import CHART, SNAPSHOT
 from chartledger.models.marts import CATALOG_DAYS, NEW_RELEASE_DAYS
+from chartledger.models.placements import placement_calendar, placements_of
 from chartledger.models.snapshots import WHOLE_CHART
 from chartledger.models.staging import EXPLICIT_RATING
 from chartledger.models.timeline import per_timeline
+from chartledger.operators.sizing import spread_by
+from chartledger.sources.scratch import measured
+
+# A snapshot's artists are counted by one task; a deeper list is dealt by artist into lanes of about this size.
+LANE_PLACEMENTS = 20_000
 
 
 def _track_weeks(placements: DataFrame, detail: str) -> DataFrame:
@@ -40,17 +46,28 @@ def artist_weeks(placements: DataFrame) -> DataFrame:
     return weeks.withColumns(computed(points_change=f"points - {points_before}"))
 
 
-def artist_dominance(placements: DataFrame) -> DataFrame:
+def artist_dominance(raw: DataFrame) -> DataFrame:
     """Per snapshot, the artist with most placements and the sum of all artists' squared shares."""
-    artists = placements.where("artist_id IS NOT NULL").groupBy(*SNAPSHOT, "artist_id").agg(*named(held="count(*)"))
-    return artists.groupBy(*SNAPSHOT).agg(
-        *named(
-            artist_count="count(*)",
-            top_artist_id="min(struct(-held, artist_id)).artist_id",
-            top_artist_share="max(held) / sum(held)",
-            concentration="sum(double(held) * held) / (double(sum(held)) * sum(held))",
-        )
+    lanes = computed(lanes=f"sum(header_rows) OVER ({WHOLE_CHART}, snapshot_number) DIV {LANE_PLACEMENTS} + 1")
+    calendar, found = measured(placement_calendar(raw).withColumns(lanes), rows="coalesce(sum(header_rows), 0)")
+    credited = placements_of(raw, calendar).where("artist_id IS NOT NULL")
+    lane = [*SNAPSHOT, "lane"]
+    dealt = spread_by(credited.withColumns(computed(lane="pmod(hash(artist_id), lanes)")), lane, found["rows"])
+    artists = dealt.groupBy(*lane, "artist_id").agg(*named(held="count(*)"))
+    sums = named(
+        artists="count(*)",
+        leader="min(struct(-held, artist_id))",
+        most="max(held)",
+        total="sum(held)",
+        squares="sum(double(held) * held)",
+    )
+    shares = named(
+        artist_count="sum(artists)",
+        top_artist_id="min(leader).artist_id",
+        top_artist_share="max(most) / sum(total)",
+        concentration="sum(squares) / (double(sum(total)) * sum(total))",
     )
+    return artists.groupBy(*lane).agg(*sums).groupBy(*SNAPSHOT).agg(*shares)
 
 
 def genre_weeks(placements: DataFrame) -> DataFrame:

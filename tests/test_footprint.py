@@ -9,6 +9,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from chartledger.analytics import shares
 from chartledger.catalog import all_queries
 from chartledger.models.history import live_rank_history, track_history
 from chartledger.models.placements import placements_of
@@ -18,6 +19,7 @@ from chartledger.session import shuffles_released
 from chartledger.sources.inputs import read_raw_entries
 from chartledger.streaming.running import replay
 from tests.builders import frame, largest_task_share, march, snapshot, values, write_data_folder
+from tests.expectations import assert_right_result
 
 QUERIES = all_queries()
 
@@ -91,3 +93,19 @@ def many_tasks_dir(tmp_path, monkeypatch) -> str:
 def test_timelines_get_as_many_tasks_as_their_rows_call_for(spark, many_tasks_dir, monkeypatch, model, broadcast_bytes):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
     assert largest_task_share(model(read_raw_entries(spark, many_tasks_dir))) < 0.1
+
+
+def _fewest_tasks(rows, capsys, column: str) -> int:
+    """The least number of tasks among the planned shuffles that carry a column."""
+    rows.explain("formatted")
+    shuffle = rf"\) Exchange\nInput .*\b{column}#.*\nArguments: \w+\(.*, (\d+)\), [A-Z_]+"
+    return min(map(int, re.findall(shuffle, capsys.readouterr().out)))
+
+
+def test_artists_are_counted_by_as_many_tasks_as_their_rows_call_for(spark, many_tasks_dir, capsys):
+    assert _fewest_tasks(QUERIES["artist_concentration"](spark, many_tasks_dir), capsys, "artist_id") >= 30
+
+
+def test_a_list_dealt_into_lanes_has_the_same_concentration(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(shares, "LANE_PLACEMENTS", 3)
+    assert_right_result("artist_concentration", QUERIES["artist_concentration"](spark, messy_dir).toArrow(), messy_dir)
