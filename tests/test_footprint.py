@@ -15,6 +15,7 @@ from chartledger.models.history import live_rank_history, track_history
 from chartledger.models.placements import placements_of
 from chartledger.operators import sizing
 from chartledger.quality import repair
+from chartledger.quality.checks import Expectations, repeated_keys
 from chartledger.session import shuffles_released
 from chartledger.sources.inputs import read_raw_entries
 from chartledger.streaming.running import replay
@@ -109,3 +110,10 @@ def test_artists_are_counted_by_as_many_tasks_as_their_rows_call_for(spark, many
 def test_a_list_dealt_into_lanes_has_the_same_concentration(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(shares, "LANE_PLACEMENTS", 3)
     assert_right_result("artist_concentration", QUERIES["artist_concentration"](spark, messy_dir).toArrow(), messy_dir)
+
+
+def test_keys_are_checked_by_as_many_tasks_as_their_rows_call_for(spark, many_tasks_dir, capsys):
+    models = {"placed": placements_of(read_raw_entries(spark, many_tasks_dir))}
+    repeated = repeated_keys(models, [Expectations("placed", unique_in_chart=("track_id",))])
+    assert _fewest_tasks(repeated, capsys, "key_value") >= 30
+    assert values(repeated.where("country = 'c7'"), "key_value", "row_count") == list(zip("ABCD", (2, 3, 2, 2)))
