@@ -10,25 +10,23 @@ from chartledger.keys import CHART, CHART_TRACK, SNAPSHOT
 from chartledger.models.placements import numbered_entries, placeable, placement_calendar, placements_of
 from chartledger.models.snapshots import BY_FEED_TIME, WHOLE_CHART
 from chartledger.models.staging import HEADER_TEXT, read_headers, readable
-from chartledger.models.timeline import TRACK, on_timelines
+from chartledger.models.timeline import TRACK, on_timelines, per_timeline
 from chartledger.operators.ranking import number_rows, top_k
-from chartledger.sources.scratch import measured
+from chartledger.sources.scratch import measured, written
 
 
 def weekly_ranking(raw: DataFrame) -> DataFrame:
     """Every chart's tracks of each week, ranked by most appearances and then by the least sum of ranks."""
     week_rows = computed(week_rows=f"sum(header_rows) OVER ({WHOLE_CHART}, week)")
     calendar, found = measured(placement_calendar(raw).withColumns(week_rows), largest="coalesce(max(week_rows), 0)")
-    totals = (
-        placements_of(raw, calendar)
-        .groupBy(*CHART, "week", "track_id")
-        .agg(*named(appearances="count(*)", rank_sum="sum(chart_rank)"))
-    )
+    weeks = per_timeline(placements_of(raw, calendar), "week", appearances="count(*)", rank_sum="sum(chart_rank)")
+    totals = written(weeks.select(*CHART, "week", "track_id", "appearances", "rank_sum"), "weekly-totals")
+    row_count = totals.count()
     order = [F.desc("appearances"), "rank_sum", "track_id"]
-    ranked = number_rows(totals, [*CHART, "week"], order, "weekly_rank", found["largest"])
+    ranked = number_rows(totals, [*CHART, "week"], order, "weekly_rank", found["largest"], row_count)
     by_week = f"{TRACK} ORDER BY week"
     rank_before = f"IF(lag(week) OVER ({by_week}) = week - 7, lag(weekly_rank) OVER ({by_week}), NULL)"
-    return on_timelines(ranked).select(*ranked.columns, *named(previous_weekly_rank=rank_before))
+    return on_timelines(ranked, row_count).select(*ranked.columns, *named(previous_weekly_rank=rank_before))
 
 
 def last_of_each_day(calendar: DataFrame) -> DataFrame:

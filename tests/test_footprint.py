@@ -13,7 +13,7 @@ from chartledger.analytics import shares
 from chartledger.catalog import all_queries
 from chartledger.models.history import live_rank_history, track_history
 from chartledger.models.placements import placements_of
-from chartledger.operators import sizing
+from chartledger.operators import ranking, sizing
 from chartledger.quality import repair
 from chartledger.quality.checks import Expectations, repeated_keys
 from chartledger.session import shuffles_released
@@ -117,3 +117,11 @@ def test_keys_are_checked_by_as_many_tasks_as_their_rows_call_for(spark, many_ta
     repeated = repeated_keys(models, [Expectations("placed", unique_in_chart=("track_id",))])
     assert _fewest_tasks(repeated, capsys, "key_value") >= 30
     assert values(repeated.where("country = 'c7'"), "key_value", "row_count") == list(zip("ABCD", (2, 3, 2, 2)))
+
+
+@pytest.mark.parametrize("one_task_rows", [ranking.ONE_TASK_ROWS, 2])
+def test_weeks_are_ranked_by_as_many_tasks_as_they_call_for(spark, many_tasks_dir, capsys, monkeypatch, one_task_rows):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
+    weekly = QUERIES["weekly_chart"](spark, many_tasks_dir)
+    assert _fewest_tasks(weekly, capsys, "track_id") >= 24
+    assert_right_result("weekly_chart", weekly.toArrow(), many_tasks_dir)
