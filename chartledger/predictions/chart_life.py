@@ -4,6 +4,8 @@ A chart of usual size is solved inside one task, which spares a shuffle for ever
 more rows than that allows is solved by joins.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from chartledger.functions.columns import computed, named
 from chartledger.keys import CHART
 from chartledger.models.placements import NEXT_RANK, placement_calendar, placements_of
 from chartledger.models.snapshots import IS_LATEST, WHOLE_CHART
-from chartledger.operators.sizing import broadcast_if_small
+from chartledger.operators.sizing import broadcast_if_small, spread_by
 from chartledger.sources.schemas import Schema, ddl
 from chartledger.sources.scratch import measured, written
 
@@ -27,10 +29,10 @@ CHART_LIFE: Schema = {
 }
 
 
-def _transitions(placements: DataFrame) -> DataFrame:
-    """How often a track went from one rank to another in each chart; rank 0 is outside."""
+def _transitions(placements: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """How often a track went from one rank to another in each chart, shuffled by ``key``; rank 0 is outside."""
     steps = placements.withColumns(computed(next_rank=f"coalesce({NEXT_RANK}, 0)")).where(f"NOT {IS_LATEST}")
-    return steps.groupBy(*CHART, "chart_rank", "next_rank").agg(*named(times="count(*)"))
+    return spread_by(steps, key, row_count).groupBy(*CHART, "chart_rank", "next_rank").agg(*named(times="count(*)"))
 
 
 def _solve_in_tasks(transitions: DataFrame, horizon: int) -> DataFrame:
@@ -67,8 +69,14 @@ def chart_life(raw: DataFrame, horizon: int = 14) -> DataFrame:
     """Per chart and rank, how many of the next ``horizon`` snapshots a track there stays without a break."""
     chart_rows = computed(chart_rows=f"sum(header_rows) OVER ({WHOLE_CHART})")
     is_large = f"chart_rows > {ONE_TASK_CHART_ROWS}"
-    calendar, found = measured(placement_calendar(raw).withColumns(chart_rows), large=f"count_if({is_large})")
-    life = _solve_in_tasks(_transitions(placements_of(raw, calendar.where(f"NOT {is_large}"))), horizon)
+    calendar, found = measured(
+        placement_calendar(raw).withColumns(chart_rows),
+        usual=f"coalesce(sum(IF({is_large}, 0, header_rows)), 0)",
+        large=f"coalesce(sum(IF({is_large}, header_rows, 0)), 0)",
+    )
+    usual = placements_of(raw, calendar.where(f"NOT {is_large}"))
+    life = _solve_in_tasks(_transitions(usual, CHART, found["usual"]), horizon)
     if found["large"]:
-        life = life.union(_solve_by_joins(_transitions(placements_of(raw, calendar.where(is_large))), horizon))
+        large, step = placements_of(raw, calendar.where(is_large)), [*CHART, "chart_rank", "next_rank"]
+        life = life.union(_solve_by_joins(_transitions(large, step, found["large"]), horizon))
     return life

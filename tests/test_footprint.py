@@ -125,3 +125,7 @@ def test_weeks_are_ranked_by_as_many_tasks_as_they_call_for(spark, many_tasks_di
     weekly = QUERIES["weekly_chart"](spark, many_tasks_dir)
     assert _fewest_tasks(weekly, capsys, "track_id") >= 24
     assert_right_result("weekly_chart", weekly.toArrow(), many_tasks_dir)
+
+
+def test_charts_are_solved_by_as_many_tasks_as_their_rows_call_for(spark, many_tasks_dir, capsys):
+    assert _fewest_tasks(QUERIES["expected_chart_life"](spark, many_tasks_dir), capsys, "chart_rank") >= 30
