@@ -129,3 +129,13 @@ def test_weeks_are_ranked_by_as_many_tasks_as_they_call_for(spark, many_tasks_di
 
 def test_charts_are_solved_by_as_many_tasks_as_their_rows_call_for(spark, many_tasks_dir, capsys):
     assert _fewest_tasks(QUERIES["expected_chart_life"](spark, many_tasks_dir), capsys, "chart_rank") >= 30
+
+
+ON_TIMELINES = (
+    "placement_movements",
+)
+
+
+@pytest.mark.parametrize("name", ON_TIMELINES)
+def test_a_query_sorts_its_timelines_in_as_many_tasks_as_they_call_for(spark, many_tasks_dir, capsys, name):
+    assert _fewest_tasks(QUERIES[name](spark, many_tasks_dir), capsys, "shard") >= 30
