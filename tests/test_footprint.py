@@ -134,6 +134,7 @@ def test_charts_are_solved_by_as_many_tasks_as_their_rows_call_for(spark, many_t
 ON_TIMELINES = (
     "placement_movements",
     "re_entry_gaps",
+    "track_chart_careers",
 )
 
 
