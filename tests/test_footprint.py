@@ -135,6 +135,7 @@ ON_TIMELINES = (
     "placement_movements",
     "re_entry_gaps",
     "track_chart_careers",
+    "rolling_track_momentum",
 )
 
 
