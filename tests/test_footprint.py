@@ -136,6 +136,7 @@ ON_TIMELINES = (
     "re_entry_gaps",
     "track_chart_careers",
     "rolling_track_momentum",
+    "rank_band_transitions",
 )
 
 
