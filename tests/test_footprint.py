@@ -137,6 +137,7 @@ ON_TIMELINES = (
     "track_chart_careers",
     "rolling_track_momentum",
     "rank_band_transitions",
+    "approx_rank_change_quantiles",
 )
 
 
