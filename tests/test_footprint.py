@@ -14,6 +14,7 @@ from chartledger.catalog import all_queries
 from chartledger.models.history import live_rank_history, track_history
 from chartledger.models.placements import placements_of
 from chartledger.operators import ranking, sizing
+from chartledger.predictions.debuts import debut_trajectories
 from chartledger.quality import repair
 from chartledger.quality.checks import Expectations, repeated_keys
 from chartledger.session import shuffles_released
@@ -144,3 +145,7 @@ ON_TIMELINES = (
 @pytest.mark.parametrize("name", ON_TIMELINES)
 def test_a_query_sorts_its_timelines_in_as_many_tasks_as_they_call_for(spark, many_tasks_dir, capsys, name):
     assert _fewest_tasks(QUERIES[name](spark, many_tasks_dir), capsys, "shard") >= 30
+
+
+def test_the_steps_of_debuts_are_stored_by_as_many_tasks_as_they_call_for(spark, many_tasks_dir):
+    assert len(debut_trajectories(placements_of(read_raw_entries(spark, many_tasks_dir))).inputFiles()) > 20
