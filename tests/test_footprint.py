@@ -139,6 +139,7 @@ ON_TIMELINES = (
     "rolling_track_momentum",
     "rank_band_transitions",
     "approx_rank_change_quantiles",
+    "debut_cohort_retention",
 )
 
 
