@@ -140,6 +140,7 @@ ON_TIMELINES = (
     "rank_band_transitions",
     "approx_rank_change_quantiles",
     "debut_cohort_retention",
+    "snapshot_selectors",
 )
 
 
