@@ -141,6 +141,7 @@ ON_TIMELINES = (
     "approx_rank_change_quantiles",
     "debut_cohort_retention",
     "snapshot_selectors",
+    "trends_over_time",
 )
 
 
