@@ -142,6 +142,7 @@ ON_TIMELINES = (
     "debut_cohort_retention",
     "snapshot_selectors",
     "trends_over_time",
+    "biggest_movers",
 )
 
 
