@@ -143,6 +143,7 @@ ON_TIMELINES = (
     "snapshot_selectors",
     "trends_over_time",
     "biggest_movers",
+    "climbing_streaks",
 )
 
 
