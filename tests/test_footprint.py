@@ -144,6 +144,7 @@ ON_TIMELINES = (
     "trends_over_time",
     "biggest_movers",
     "climbing_streaks",
+    "chart_run_survival",
 )
 
 
