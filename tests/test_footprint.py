@@ -5,7 +5,6 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark import SparkFiles
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -53,8 +52,10 @@ def test_counting_the_rank_history_view_shuffles_the_titles_only_to_fold_them(me
 
 
 def test_released_shuffles_leave_no_files_and_no_setting_behind(spark, tmp_path):
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs())
+
     def shuffle_files() -> set[Path]:
-        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
     earlier = shuffle_files()
     with shuffles_released(spark):
@@ -145,6 +146,7 @@ ON_TIMELINES = (
     "biggest_movers",
     "climbing_streaks",
     "chart_run_survival",
+    "chart_runs",
 )
 
 
