@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.columns import named
+from chartledger.operators.sizing import tasks_for
 from chartledger.sources.scratch import measured
 
 Centre = Sequence[float]
@@ -21,6 +22,17 @@ def _nearest(point: str, centres: Sequence[Centre]) -> Column:
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
+def _distinct_points(rows: DataFrame, point: str) -> DataFrame:
+    """Each point once, with its ``weight``. Many rows are counted in lanes first, so a common point is no hot key."""
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    if not tasks:
+        return rows.groupBy(point).agg(*named(weight="count(*)"))
+    # Spark normalises floats before it groups them, and so would not reuse a shuffle by the point itself.
+    dealt = rows.select(point, F.xxhash64(point).alias("_key"), (F.xxhash64(*rows.columns) % tasks).alias("_lane"))
+    lanes = dealt.repartition(tasks, "_key", "_lane").groupBy("_key", "_lane", point).agg(*named(weight="count(*)"))
+    return lanes.repartition(tasks, "_key").groupBy("_key", point).agg(*named(weight="sum(weight)")).drop("_key")
+
+
 def kmeans(rows: DataFrame, point: str, dimensions: int, k: int, start: Column, tolerance: float = 0.005) -> Column:
     """Fit ``k`` non-empty clusters to an array column, fewer if it has fewer values, and return the cluster column.
 
@@ -28,8 +40,7 @@ def kmeans(rows: DataFrame, point: str, dimensions: int, k: int, start: Column,
     a share ``tolerance`` of the rows lies nearer to another cluster's mean than to their own's. Each
     step is one aggregation over the distinct points, and only the ``k`` means are collected.
     """
-    points = rows.groupBy(point).agg(*named(weight="count(*)"))
-    points, found = measured(points, points="count(*)", weight="sum(weight)")
+    points, found = measured(_distinct_points(rows, point), points="count(*)", weight="sum(weight)")
     k = min(k, found["points"])
     mean = ", ".join(f"sum(weight * {point}[{axis}]) / sum(weight)" for axis in range(dimensions))
     cluster, settled = start.cast("bigint"), None

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chartledger.functions.columns import named
 from chartledger.keys import CHART, CHART_TRACK
 from chartledger.models.placements import DEBUT_NUMBER
+from chartledger.operators.joins import look_up
 from chartledger.operators.kmeans import kmeans
-from chartledger.operators.sizing import broadcast_if_small
+from chartledger.operators.sizing import sized, spread_by
 from chartledger.sources.scratch import written
 
 TRAJECTORY_LENGTH = 7
@@ -23,11 +24,13 @@ def debut_trajectories(placements: DataFrame) -> DataFrame:
     is_followed = f"{DEBUT_NUMBER} BETWEEN 2 AND latest_snapshot_number - {TRAJECTORY_LENGTH - 1}"
     step = named(step=f"IF({is_followed}, snapshot_number - {DEBUT_NUMBER}, NULL)")
     ranks = written(placements.select(*_SNAPSHOT, "track_id", "chart_rank", *step), "debut-steps")
-    depths = broadcast_if_small(ranks.groupBy(*_SNAPSHOT).agg(*named(depth="max(chart_rank)")))
+    is_step = f"step < {TRAJECTORY_LENGTH}"
+    snapshots = ranks.groupBy(*_SNAPSHOT).agg(*named(depth="max(chart_rank)", step_count=f"count_if({is_step})"))
+    depths = sized(snapshots, steps="coalesce(sum(step_count), 0)")
+    steps = look_up(ranks.where(is_step), depths, _SNAPSHOT, "step_count")
     shares = [f"coalesce(min(IF(step = {number}, chart_rank / depth, NULL)), 1)" for number in range(TRAJECTORY_LENGTH)]
     return (
-        ranks.where(f"step < {TRAJECTORY_LENGTH}")
-        .join(depths, _SNAPSHOT)
+        spread_by(steps, CHART_TRACK, depths.totals["steps"])
         .groupBy(*CHART_TRACK)
         .agg(*named(trajectory=f"array({', '.join(shares)})"))
     )
