@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chartledger.analytics import rankings, retention, shares, tracks, turnover
 from chartledger.analytics.as_of import charts_as_of
 from chartledger.analytics.spread import spread_of_tracks
-from chartledger.models.placements import placed_entries, placements_of
+from chartledger.models.placements import placed_entries, placement_calendar, placements_of
+from chartledger.operators.sizing import sized
 from chartledger.sources.inputs import read_lookups, read_raw_entries
 
 
@@ -20,7 +21,9 @@ def chart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biggest_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest risers and fallers of every snapshot."""
-    return turnover.top_movers(_placements(spark, data_dir))
+    raw = read_raw_entries(spark, data_dir)
+    calendar = sized(placement_calendar(raw))
+    return turnover.top_movers(placements_of(raw, calendar.rows), snapshot_count=calendar.row_count)
 
 
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from chartledger.keys import CHART, SNAPSHOT
 from chartledger.models.placements import PREVIOUS_RANK, movement_events
 from chartledger.models.snapshots import BY_FEED_TIME, WHOLE_CHART
 from chartledger.operators.ranking import top_k
+from chartledger.operators.sizing import tasks_for
 
 
 def with_rank_change(placements: DataFrame) -> DataFrame:
@@ -16,11 +17,15 @@ def with_rank_change(placements: DataFrame) -> DataFrame:
     return compared.withColumns(computed(rank_change="previous_chart_rank - chart_rank"))
 
 
-def top_movers(placements: DataFrame, depth: int = 5) -> DataFrame:
-    """The strongest risers and fallers of every snapshot."""
+def top_movers(placements: DataFrame, depth: int = 5, snapshot_count: int = 0) -> DataFrame:
+    """The strongest risers and fallers of every snapshot. A known ``snapshot_count`` sizes the tasks."""
     moves = with_rank_change(placements).where("rank_change != 0")
     moves = moves.withColumns(computed(direction="IF(rank_change > 0, 'up', 'down')", distance="abs(rank_change)"))
-    movers = top_k(moves, [*SNAPSHOT, "direction"], [F.desc("distance"), "chart_rank", "track_id"], depth, "position")
+    group, order = [*SNAPSHOT, "direction"], [F.desc("distance"), "chart_rank", "track_id"]
+    if tasks := tasks_for(placements.sparkSession, 2 * depth * snapshot_count):
+        # Each shard picks its own strongest where it lies, so that only those are shuffled.
+        moves = top_k(moves, ["shard", *group], order, depth, "position").repartition(tasks, *group)
+    movers = top_k(moves, group, order, depth, "position")
     return movers.select(
         *SNAPSHOT, "direction", "position", "track_id", "chart_rank", "previous_chart_rank", "rank_change"
     )

@@ -133,6 +133,15 @@ def test_charts_are_solved_by_as_many_tasks_as_their_rows_call_for(spark, many_t
     assert _fewest_tasks(QUERIES["expected_chart_life"](spark, many_tasks_dir), capsys, "chart_rank") >= 30
 
 
+def test_movers_are_picked_by_as_many_tasks_as_their_snapshots_call_for(spark, many_tasks_dir, capsys):
+    assert _fewest_tasks(QUERIES["biggest_movers"](spark, many_tasks_dir), capsys, "direction") >= 30
+
+
+def test_movers_picked_in_each_shard_first_are_the_same(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    assert_right_result("biggest_movers", QUERIES["biggest_movers"](spark, messy_dir).toArrow(), messy_dir)
+
+
 ON_TIMELINES = (
     "placement_movements",
     "re_entry_gaps",
