@@ -4,6 +4,9 @@ The method is that of Bauer, Cox, Rosone and Sciortino, "Lightweight LCP constru
 sequencing datasets", 2012. Each round inserts one more symbol of every string, from right to left. It
 reads the previous round's file front to back and writes the next, so memory holds only one chunk and a
 few numbers per string.
+
+Since every round copies every row, a row is a single number: the suffix's LCP, offset and BWT symbol.
+Its string is not copied along. Suffixes of one offset keep their order, so their strings are listed once.
 """
 
 import uuid
@@ -20,6 +23,7 @@ from chartledger.llm.storage import open_storage
 CHUNK_ROWS = 262_144
 
 _ALPHABET = np.arange(256, dtype=np.uint8)
+_SYMBOL_BITS = 8
 
 
 class Chunk(NamedTuple):
@@ -30,18 +34,34 @@ class Chunk(NamedTuple):
     cell: np.ndarray  # Where it starts: string * (width + 1) + offset.
 
 
+class _Layout:
+    """How a row is packed: the LCP in its highest bits, then the offset, and the symbol in the lowest."""
+
+    def __init__(self, width: int, max_lcp: int):
+        self.max_lcp = min(max_lcp, width)
+        self.lcp_shift = _SYMBOL_BITS + width.bit_length()
+        self.below_lcp = (1 << self.lcp_shift) - 1
+        self.dtype = np.uint32 if self.max_lcp << self.lcp_shift < 2**32 else np.uint64
+
+    def lcp(self, rows: np.ndarray) -> np.ndarray:
+        return (rows >> self.lcp_shift).astype(np.min_scalar_type(self.max_lcp))
+
+
 class _Changes(NamedTuple):
-    """Rows of the next round that are new or follow a new one, in the order of their places."""
+    """The next round's new rows, and the LCPs of these and of the rows that follow them, in order of place."""
 
+    new_place: np.ndarray
+    new_string: np.ndarray
     place: np.ndarray
     lcp: np.ndarray
-    cell: np.ndarray
-    is_new: np.ndarray
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    least = values.take(starts)
     # In reverse, ascending ranges leave no gaps for ``reduceat`` to scan.
-    return np.minimum.reduceat(values, np.column_stack([starts, stops])[::-1].ravel())[-2::-2]
+    longer = np.flatnonzero(stops - starts > 1)[::-1]
+    least[longer] = np.minimum.reduceat(values, np.column_stack([starts.take(longer), stops.take(longer)]).ravel())[::2]
+    return least
 
 
 class _Scan:
@@ -51,81 +71,99 @@ class _Scan:
     new neighbour one symbol more than the least LCP between their two rows.
     """
 
-    def __init__(self, max_lcp: int):
-        self._max_lcp = max_lcp
+    def __init__(self, layout: _Layout):
+        self._layout = layout
         self._counts = np.zeros(len(_ALPHABET), np.int64)
         self._least_since_last = np.full(len(_ALPHABET), -1)
         self._last_was_new = np.zeros(len(_ALPHABET), bool)
-        self._found = [(_ALPHABET[:0], *(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint32, bool)))]
+        self._found = [tuple(np.zeros(0, kind) for kind in (np.uint8, np.int64, np.int32, bool))]
 
-    def read(self, chunk: Chunk, is_new: np.ndarray) -> None:
-        order = np.argsort(chunk.bwt, kind="stable")
-        bounds = np.append(np.searchsorted(chunk.bwt, _ALPHABET, sorter=order), len(order))
+    def read(self, chunk: np.ndarray, is_new: np.ndarray) -> None:
+        bwt, lcp = chunk.astype(np.uint8), self._layout.lcp(chunk)
+        order = np.argsort(bwt, kind="stable")
+        bounds = np.append(np.searchsorted(bwt, _ALPHABET, sorter=order), len(order))
         present = np.flatnonzero(np.diff(bounds))
         firsts, lasts = bounds[present], bounds[present + 1] - 1
-        lcp = np.append(chunk.lcp, np.full(2, self._max_lcp, chunk.lcp.dtype))
+        lcp = np.append(lcp, np.full(2, self._layout.max_lcp, lcp.dtype))
 
-        is_new = is_new.take(order)
+        is_new = is_new[order]
         follows_new = np.roll(is_new, 1)
         follows_new[firsts] = self._last_was_new[present]
         changed = np.flatnonzero(is_new | follows_new)
         rows = order[changed]
-        symbols = chunk.bwt[rows]
+        symbols = bwt[rows]
         ranks = changed - bounds.take(symbols)
-        least = _range_minima(lcp, np.where(ranks > 0, order[changed - 1] + 1, 0), rows + 1).astype(np.int64)
+        least = _range_minima(lcp, np.where(ranks > 0, order[changed - 1] + 1, 0), rows + 1).astype(np.int32)
         leading = np.flatnonzero(ranks == 0)
         least[leading] = np.minimum(least[leading], self._least_since_last[symbols[leading]])
-        self._found.append((symbols, self._counts.take(symbols) + ranks, least, chunk.cell[rows], is_new[changed]))
+        self._found.append((symbols, self._counts.take(symbols) + ranks, least, is_new[changed]))
 
         self._counts += np.diff(bounds)
         self._last_was_new[present] = is_new[lasts]
         self._least_since_last = np.minimum(self._least_since_last, lcp.min())
         self._least_since_last[present] = _range_minima(lcp, order[lasts] + 1, np.full(len(present), len(lcp) - 1))
 
-    def changes(self, started: int, starting: np.ndarray) -> _Changes:
-        """The changes, led by the empty suffixes (given by their cells) of the strings that now start."""
-        symbols, ranks, least, cells, is_new = map(np.concatenate, zip(*self._found, strict=True))
+    def changes(self, extended: np.ndarray, starting: np.ndarray) -> _Changes:
+        """The changes: the empty suffixes of the ``starting`` strings, then a suffix of each ``extended`` one.
+
+        The latter are the strings of this round's new rows, in order of their BWT symbols and then of their rows.
+        """
+        symbols, ranks, least, is_new = map(np.concatenate, zip(*self._found, strict=True))
         order = np.argsort(symbols, kind="stable")
-        places = started + len(starting) + offsets_of(self._counts).take(symbols) + ranks
-        return _Changes(
-            np.concatenate([started + np.arange(len(starting)), places[order]]),
-            np.concatenate([np.zeros(len(starting), np.int64), np.minimum(least[order] + 1, self._max_lcp)]),
-            np.concatenate([starting.astype(np.uint32), cells[order] - 1]),
-            np.concatenate([np.ones(len(starting), bool), is_new[order]]),
-        )
+        empties = len(extended) + np.arange(len(starting))
+        places = (len(extended) + len(starting) + offsets_of(self._counts)).take(symbols) + ranks
+        places = np.concatenate([empties, places.take(order)])
+        is_new = np.concatenate([np.ones(len(starting), bool), is_new.take(order)])
+        lcp = np.pad(np.minimum(least.take(order) + 1, self._layout.max_lcp), (len(starting), 0))
+        return _Changes(places.compress(is_new), np.concatenate([starting, extended]), places, lcp)
 
 
-def _merged(chunks: Iterable[Chunk], changes: _Changes, before: np.ndarray) -> Iterator[tuple[Chunk, np.ndarray]]:
+def _merged(
+    chunks: Iterable[np.ndarray], changes: _Changes, new_rows: np.ndarray, layout: _Layout
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The chunks with the changes applied, each with a mask of its new rows."""
-    places, cells = changes.place[changes.is_new], changes.cell[changes.is_new]
-    old_rows_above = places - np.arange(len(places))
+    old_rows_above = changes.new_place - np.arange(len(new_rows))
+    lcp = changes.lcp.astype(layout.dtype) << layout.lcp_shift
     old_rows = inserted = 0
     for old in chunks:
         start = old_rows + inserted
-        old_rows += len(old.bwt)
+        old_rows += len(old)
         new = slice(inserted, inserted := int(np.searchsorted(old_rows_above, old_rows, "right")))
-        size, rows = old_rows + inserted - start, places[new] - start
+        size, places = old_rows + inserted - start, changes.new_place[new] - start
         is_old = np.ones(size, bool)
-        is_old[rows] = False
-        chunk = Chunk(*(np.empty(size, column.dtype) for column in old))
-        for column, values in zip(chunk, old, strict=True):
-            column[is_old] = values
-        chunk.bwt[rows], chunk.cell[rows] = before.take(cells[new]), cells[new]
+        is_old[places] = False
+        rows = np.empty(size, layout.dtype)
+        rows[is_old], rows[places] = old, new_rows[new]
         changed = slice(*np.searchsorted(changes.place, [start, start + size]))
-        chunk.lcp[changes.place[changed] - start] = changes.lcp[changed]
+        places = changes.place[changed] - start
+        rows[places] = (rows.take(places) & layout.below_lcp) | lcp[changed]
         if size:
-            pieces = (np.array_split(column, -(-size // CHUNK_ROWS)) for column in (*chunk, ~is_old))
-            yield from ((Chunk(*columns), is_new) for *columns, is_new in zip(*pieces, strict=True))
+            pieces = -(-size // CHUNK_ROWS)
+            yield from zip(np.array_split(rows, pieces), np.array_split(~is_old, pieces), strict=True)
 
 
-def _consumed(files: FileSystem, path: str) -> Iterator[Chunk]:
+def _consumed(files: FileSystem, path: str) -> Iterator[np.ndarray]:
     """Read a round's file, and delete it afterwards."""
     with files.open_input_stream(path) as stream:
         for batch in pa.ipc.open_stream(stream):
-            yield Chunk(*(column.to_numpy() for column in batch.columns))
+            yield batch[0].to_numpy()
     files.delete_file(path)
 
 
+def _unpacked(
+    chunks: Iterable[np.ndarray], lists: pa.NativeFile, starts: np.ndarray, layout: _Layout
+) -> Iterator[Chunk]:
+    """The last round's rows. Each takes the next string of its offset's list, which ``starts`` there in the file."""
+    for rows in chunks:
+        offsets = ((rows & layout.below_lcp) >> _SYMBOL_BITS).astype(np.min_scalar_type(len(starts)))
+        strings = np.empty(len(rows), np.uint32)
+        sizes = np.bincount(offsets, minlength=len(starts)) * strings.itemsize
+        listed = b"".join(lists.read_at(sizes[offset], starts[offset]) for offset in np.flatnonzero(sizes))
+        starts = starts + sizes
+        strings[np.argsort(offsets, kind="stable")] = np.frombuffer(listed, np.uint32)
+        yield Chunk(rows.astype(np.uint8), layout.lcp(rows), strings * len(starts) + offsets)
+
+
 def sorted_suffixes(matrix: np.ndarray, lengths: np.ndarray, max_lcp: int, folder: str) -> Iterator[Chunk]:
     """All suffixes of the strings in a padded byte matrix, the empty ones first, with LCPs up to ``max_lcp``.
 
@@ -134,22 +172,30 @@ def sorted_suffixes(matrix: np.ndarray, lengths: np.ndarray, max_lcp: int, folde
     count, width = matrix.shape
     if count * (width + 1) >= 2**32:
         raise ValueError("A collection must have fewer than 2^32 symbols")
-    before = np.pad(matrix, [(0, 0), (1, 0)]).ravel()
-    empty = Chunk(*(np.zeros(0, kind) for kind in (np.uint8, np.min_scalar_type(max_lcp), np.uint32)))
-    schema = pa.record_batch(empty._asdict()).schema
+    before = np.ascontiguousarray(np.pad(matrix, [(0, 0), (1, 0)]).T)
+    layout = _Layout(width, max_lcp)
+    schema = pa.schema({"row": pa.from_numpy_dtype(layout.dtype)})
     files, path = open_storage(f"{folder}/bwt-{uuid.uuid4().hex}")
     files.create_dir(path)
     try:
-        chunks, scan = [empty], _Scan(max_lcp)
-        for column in reversed(range(width + 1)):
-            starting = np.flatnonzero(lengths == column) * (width + 1) + column
-            changes, scan = scan.changes(int((lengths > column).sum()), starting), _Scan(max_lcp)
-            with files.open_output_stream(f"{path}/{column}") as stream, pa.ipc.new_stream(stream, schema) as writer:
-                for chunk, is_new in _merged(chunks, changes, before):
-                    writer.write_batch(pa.record_batch(list(chunk), schema))
-                    if column:
-                        scan.read(chunk, is_new)
-            chunks = _consumed(files, f"{path}/{column}")
-        yield from chunks
+        chunks, scan, extended = [np.zeros(0, layout.dtype)], _Scan(layout), np.zeros(0, np.uint32)
+        list_starts = np.zeros(width + 1, np.int64)
+        with files.open_output_stream(f"{path}/strings") as lists:
+            for column in reversed(range(width + 1)):
+                starting = np.flatnonzero(lengths == column).astype(np.uint32)
+                changes, scan = scan.changes(extended, starting), _Scan(layout)
+                list_starts[column] = lists.tell()
+                lists.write(changes.new_string.tobytes())
+                symbols = before[column].take(changes.new_string)
+                extended = changes.new_string.take(np.argsort(symbols, kind="stable"))
+                new_rows, file = symbols.astype(layout.dtype) | (column << _SYMBOL_BITS), f"{path}/{column}"
+                with files.open_output_stream(file) as stream, pa.ipc.new_stream(stream, schema) as writer:
+                    for rows, is_new in _merged(chunks, changes, new_rows, layout):
+                        writer.write_batch(pa.record_batch([rows], schema))
+                        if column:
+                            scan.read(rows, is_new)
+                chunks = _consumed(files, file)
+        with files.open_input_file(f"{path}/strings") as lists:
+            yield from _unpacked(chunks, lists, list_starts, layout)
     finally:
         files.delete_dir(path)

@@ -46,9 +46,9 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def cut_segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Segments:
+def cut_segments(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int | None = None) -> Segments:
     """Segments that hold every window of ``length`` bytes of the texts between the ``offsets`` exactly once."""
-    anchor_length = max(length // 2 - 1, 1)
+    anchor_length = anchor_length or max(length // 2 - 1, 1)
     limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = is_cut[limits] = is_cut[::_STEP_WINDOWS] = True

@@ -7,8 +7,9 @@ windows always meet. Each bucket is one collection of bounded size:
 1. The texts are stored as blocks. Each block reports its anchors, and learns which of them recur.
 2. It sends the segments with those anchors to their buckets, each distinct string once. The windows of a
    very frequent anchor are sent one by one, by their own hash, so that they fill no bucket.
-3. A bucket builds its BWT and common prefixes. Equal windows are then neighbours, and all but those of
-   the smallest document id are reported back to their blocks, which cut them out.
+3. A bucket asks again which segments recur, with longer anchors, and builds their BWT and common prefixes.
+   Equal windows are then neighbours, and all but those of the smallest document id are reported back to
+   their blocks, which cut them out.
 
 Hashes only route strings. Whether two windows are equal is decided on their bytes.
 """
@@ -162,6 +163,17 @@ class _Search:
         rows["windows"] = lists((np.diff(offsets) - self.length + 1).astype(np.int8), bounds)
         return pa.table(rows | {"doc_ids": lists(found.first_ids, bounds)})
 
+    def _may_repeat(self, strings: pa.Array, copies: np.ndarray) -> np.ndarray:
+        """The numbers of the strings with an anchor that recurs even if it is nearly as long as a window.
+
+        Short anchors make few segments, but the larger the corpus, the more of them recur as mere phrases.
+        """
+        content, offsets = joined_bytes(strings)
+        parts = cut_segments(content, offsets, self.length, self.length - self.length // 8)
+        string = np.searchsorted(offsets, parts.start, "right") - 1
+        same = pa.array(parts.anchor).dictionary_encode().indices.to_numpy()
+        return np.unique(string[np.bincount(same, copies[string])[same] > 1])
+
     def _first_holders(self, strings: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
         """For each string and window, the least id in the window's LCP interval; each string has one id."""
         content, offsets = joined_bytes(strings)
@@ -193,7 +205,10 @@ class _Search:
         strings = byte_strings(np.frombuffer(content, np.uint8), offsets).dictionary_encode()
         members, first_ids = strings.indices.to_numpy(), np.full(len(strings.dictionary), _NULL_ID)
         np.minimum.at(first_ids, members, doc_ids)
-        holders = self._first_holders(strings.dictionary, first_ids)
+        holders = np.full((len(first_ids), MAX_WINDOWS), _NULL_ID)
+        chosen = self._may_repeat(strings.dictionary, np.bincount(members))
+        if len(chosen):
+            holders[chosen] = self._first_holders(strings.dictionary.take(chosen), first_ids[chosen])
         seen = np.column_stack([column[members] < doc_ids for column in holders.T])
         return bucket.select(["block", "bucket"]).append_column("seen", lists(np.packbits(seen).view("<i4"), bounds))
 

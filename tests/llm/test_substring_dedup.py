@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
-from os.path import commonprefix
+from os.path import commonprefix, getsize
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chartledger.llm import collection_bwt, jobs, segments, substring_dedup
@@ -52,6 +53,46 @@ def test_the_collection_has_the_sorted_suffixes_their_bwt_and_lcp(tmp_path, monk
     assert not list(tmp_path.iterdir())
 
 
+def test_a_round_stores_about_four_bytes_per_suffix(tmp_path, monkeypatch):
+    sizes, read = [], collection_bwt._consumed
+    monkeypatch.setattr(collection_bwt, "_consumed", lambda fs, path: sizes.append(getsize(path)) or read(fs, path))
+    matrix = np.random.default_rng(1).integers(256, size=(500, 81), dtype=np.uint8)
+    chunks = collection_bwt.sorted_suffixes(matrix, np.full(500, 81), 50, str(tmp_path))
+    assert sum(len(chunk.cell) for chunk in chunks) == 500 * 82
+    assert max(sizes) < 4.1 * 500 * 82
+
+
+def test_offsets_and_prefixes_too_long_for_four_bytes_stay_exact(tmp_path):
+    width = 4_100
+    matrix = np.full((1, width), ord("a"), np.uint8)
+    (chunk,) = collection_bwt.sorted_suffixes(matrix, np.array([width]), width, str(tmp_path))
+    assert chunk.cell.tolist() == list(range(width, -1, -1))
+    assert chunk.lcp.tolist() == [0, *range(width)]
+
+
+def test_segments_that_share_only_a_phrase_are_not_sorted(tmp_path, monkeypatch):
+    counts, sort = [], substring_dedup.sorted_suffixes
+    monkeypatch.setattr(substring_dedup, "sorted_suffixes", lambda *args: counts.append(len(args[0])) or sort(*args))
+    draw = random.Random(3)
+    phrase, window, copy = draw.randbytes(30), draw.randbytes(50), draw.randbytes(52)
+    strings = [b"a" + window, window + b"b", copy, copy]
+    strings += [draw.randbytes(20) + phrase + draw.randbytes(20) for _ in range(100)]
+    rows = [
+        {"block": n, "bucket": 0, "content": pa.compress(string, "zstd", asbytes=True), "doc_ids": [n]}
+        for n, string in enumerate(strings)
+    ]
+    bucket = pa.Table.from_pylist(rows).append_column("windows", pa.array([[len(string) - 49] for string in strings]))
+    search = substring_dedup._Search(50, 1, str(tmp_path))
+
+    def seen_windows(part):
+        masks = np.array(search.find_seen_windows(part)["seen"].to_pylist(), "<i4")
+        return np.argwhere(np.unpackbits(masks.view(np.uint8), axis=1)).tolist()
+
+    assert seen_windows(bucket) == [[1, 0], [3, 0], [3, 1], [3, 2]]
+    assert seen_windows(bucket.slice(4)) == []
+    assert counts == [3]
+
+
 def test_fifty_bytes_go_and_forty_nine_stay(spark):
     passage = prose(1, 30).encode("ascii", "ignore").decode()
     documents = [(5, passage + passage), (6, f"[{passage[:49]}]"), (7, f"<{passage[:50]}{passage[70:120]}>")]
